@@ -1,0 +1,4 @@
+SELECT topic_partition, topic_offset, delivery, timestamp, id, bytes,
+       max(timestamp) OVER (ORDER BY delivery RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 60 AS cutoff
+FROM timed_messages SEMI JOIN user_metadata USING (id)
+QUALIFY timestamp // 60 * 60 + 60 <= cutoff
