@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellmeter.session import is_local
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -18,42 +20,58 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def exists(self) -> bool:
-        return self._call("exists")
+        return _on_path(self, "exists")
 
     def is_file(self) -> bool:
-        return self._call("isFile")
+        return _on_path(self, "isFile")
 
     def contains(self, other: "Folder") -> bool:
         """Whether ``other`` is this folder or lies below it, however the two paths are spelled."""
-        outer, inner = (f"{folder._call('makeQualified').toString().rstrip('/')}/" for folder in (self, other))
+        outer, inner = (f"{_on_path(folder, 'makeQualified').toString().rstrip('/')}/" for folder in (self, other))
         return inner.startswith(outer)
 
     def names(self) -> list[str]:
-        """The entries directly inside, or none if the folder is missing."""
+        """The names directly inside in sorted order, or none if the folder is missing."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._call("listStatus"))
+        return sorted(status.getPath().getName() for status in _on_path(self, "listStatus"))
+
+    def entries(self) -> list["Folder"]:
+        return [self / name for name in self.names()]
 
     def make(self) -> None:
-        self._call("mkdirs")
+        _on_path(self, "mkdirs")
 
     def touch(self) -> None:
         """Create an empty marker file here unless there is one."""
-        self._call("createNewFile")
+        _on_path(self, "createNewFile")
+
+    def write_text(self, text: str) -> None:
+        stream = _on_path(self, "create")
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        stream = _on_path(self, "open")
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def is_complete(self) -> bool:
-        """Whether a write to this folder ran to its end."""
+        """Whether the work that this folder stands for ran to its end."""
         return (self / "_SUCCESS").exists()
 
     def mark_complete(self) -> None:
         (self / "_SUCCESS").touch()
 
-    def _call(self, method: str, *arguments):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        file_system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return getattr(file_system, method)(path, *arguments)
-
 
 class Workspace:
     """Intermediate tables written below one folder.
@@ -81,16 +99,26 @@ class Workspace:
     def discard_all_but(self, newest: int) -> None:
         """Remove the tables saved through this object, except for the most recent ones."""
         while len(self._written) > newest:
-            self._written.pop(0)._call("delete", True)
+            _on_path(self._written.pop(0), "delete", True)
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path below the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+    """A new path below the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+    A local session that names none is given a temporary one.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cellmeter-"))
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/cellmeter/{purpose}-{uuid.uuid4().hex}"
+
+
+def _on_path(folder: Folder, method: str, *arguments):
+    """Call a method of Hadoop's ``FileSystem``, for which PySpark has no wrapper."""
+    path = getattr(folder.spark._jvm, "org.apache.hadoop.fs.Path")(folder.path)
+    file_system = path.getFileSystem(folder.spark._jsc.hadoopConfiguration())
+    return getattr(file_system, method)(path, *arguments)

@@ -2,9 +2,12 @@
 
 Bytes per application, per antenna and per e-mail, and the quota check per e-mail. The definitions are shared, so
 the batch code can rebuild the speed layer's tables and the two layers cannot drift apart.
+
+Jobs that publish several metrics read, join and sum the usage once, into *shared totals*: rows that give a
+``dimension`` (app, antenna_id or email), its value as ``name`` and, for e-mails, the ``quota``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,29 +15,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions.labels import quota_verdict
-from cellmeter.functions.time import HOUR, MINUTE
-from cellmeter.operators.totals import windowed_bytes
+from cellmeter.functions.time import HOUR, MINUTE, window_start
+from cellmeter.operators.totals import in_windows, paired, windowed_bytes
+from cellmeter.schemas import BIGINT, TEXT, TIMESTAMP, columns
 from cellmeter.stores import tables
 from cellmeter.stores.base import Store
 
+SHARED_KEY = ("dimension", "name", "quota")
+SHARED_TOTALS = columns(dimension=TEXT, name=TEXT, quota=BIGINT, date=TIMESTAMP, total_bytes=BIGINT)
+
 
 @dataclass(frozen=True)
 class Metric:
-    """Bytes of known users per clock-aligned window of ``seconds`` and per the other key columns of ``table``."""
+    """Bytes of known users per value of the column ``dimension`` and clock-aligned window of ``seconds``."""
 
     table: tables.Table
+    dimension: str
     seconds: int
+    checks_quota: bool = False
 
     @property
     def keys(self) -> tuple[str, ...]:
-        return tuple(name for name in self.table.key if name != "date")
-
-    @property
-    def checks_quota(self) -> bool:
-        return "quota" in self.keys
+        return (self.dimension, "quota") if self.checks_quota else (self.dimension,)
 
     def compute(self, usage: DataFrame, users: DataFrame) -> DataFrame:
-        """The metric over a batch of usage, which may already be summed per device."""
+        """The metric over a batch of usage."""
         return self.from_totals(windowed_bytes(usage, users, self.keys, self.seconds))
 
     def from_totals(self, totals: DataFrame) -> DataFrame:
@@ -42,28 +47,63 @@ class Metric:
         rows = totals.select(*self.keys, "date", "total_bytes")
         return rows.withColumn("fraude", quota_verdict()) if self.checks_quota else rows
 
+    def from_shared(self, totals: DataFrame, among: Sequence["Metric"]) -> DataFrame:
+        """The metric's rows from the shared totals of the metrics that it is ``among``."""
+        own = totals.where(F.col("dimension") == self.dimension).withColumnRenamed("name", self.dimension)
+        split_by_quota = any(other.checks_quota and other.dimension == self.dimension for other in among)
+        if split_by_quota and not self.checks_quota:
+            own = own.groupBy(self.dimension, "date").agg(F.sum("total_bytes").alias("total_bytes"))
+        return self.from_totals(own)
+
 
-APP_5M = Metric(tables.APP_SUM, 5 * MINUTE)
-ANTENNA_1M = Metric(tables.ANTENNA_SUM, MINUTE)
-EMAIL_1M = Metric(tables.EMAIL_SUM, MINUTE)
-QUOTA_1M = Metric(tables.USER_QUOTES, MINUTE)
+APP_5M = Metric(tables.APP_SUM, "app", 5 * MINUTE)
+ANTENNA_1M = Metric(tables.ANTENNA_SUM, "antenna_id", MINUTE)
+EMAIL_1M = Metric(tables.EMAIL_SUM, "email", MINUTE)
+QUOTA_1M = Metric(tables.USER_QUOTES, "email", MINUTE, checks_quota=True)
 SPEED_METRICS = (APP_5M, ANTENNA_1M, EMAIL_1M, QUOTA_1M)
 
-APP_1H = Metric(tables.APP_1H_SUM, HOUR)
-ANTENNA_1H = Metric(tables.ANTENNA_1H_SUM, HOUR)
-EMAIL_1H = Metric(tables.EMAIL_1H_SUM, HOUR)
-QUOTA_1H = Metric(tables.USER_QUOTES_1H, HOUR)
+APP_1H = Metric(tables.APP_1H_SUM, "app", HOUR)
+ANTENNA_1H = Metric(tables.ANTENNA_1H_SUM, "antenna_id", HOUR)
+EMAIL_1H = Metric(tables.EMAIL_1H_SUM, "email", HOUR)
+QUOTA_1H = Metric(tables.USER_QUOTES_1H, "email", HOUR, checks_quota=True)
 HOURLY_METRICS = (APP_1H, ANTENNA_1H, EMAIL_1H, QUOTA_1H)
 
 
-def read_metrics(store: Store, metrics: Iterable[Metric]) -> DataFrame:
+def keys_of(metrics: Sequence[Metric]) -> list[str]:
+    return sorted({key for metric in metrics for key in metric.keys})
+
+
+def per_dimension(rows: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """Each row of a batch or stream once for every dimension of the metrics, under ``SHARED_KEY``."""
+    dimensions = sorted({metric.dimension for metric in metrics})
+    by_quota = [metric.dimension for metric in metrics if metric.checks_quota]
+    quota = F.when(F.col("dimension").isin(by_quota), F.col("quota")) if by_quota else F.lit(None).cast("bigint")
+    others = [name for name in rows.columns if name not in dimensions]
+    return rows.unpivot(others, dimensions, "dimension", "name").withColumn("quota", quota)
+
+
+def shared_totals(usage: DataFrame, users: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """The totals behind all of ``metrics`` from one pass over a batch of usage."""
+    lengths = {metric.dimension: metric.seconds for metric in metrics}
+    if any(metric.seconds != lengths[metric.dimension] for metric in metrics):
+        raise ValueError("metrics that are computed together need one window length per dimension")
+    starts = [F.when(F.col("dimension") == name, window_start("timestamp", length)) for name, length in lengths.items()]
+    rows = paired(in_windows(usage, min(lengths.values())), users, [*keys_of(metrics), "timestamp"])
+    return (
+        per_dimension(rows, metrics)
+        .groupBy(*SHARED_KEY, F.coalesce(*starts).alias("date"))
+        .agg(F.sum("bytes").alias("total_bytes"))
+    )
+
+
+def read_metrics(store: Store, metrics: Sequence[Metric]) -> DataFrame:
     """Several metric tables as one: ``metric`` names the table and ``name`` is its app, antenna or e-mail."""
 
     def labelled(metric: Metric) -> DataFrame:
         quota, verdict = (F.col(name) if metric.checks_quota else F.lit(None) for name in ("quota", "fraude"))
         return store.read(metric.table).select(
             F.lit(metric.table.name).alias("metric"),
-            F.col(metric.keys[0]).alias("name"),
+            F.col(metric.dimension).alias("name"),
             quota.cast("bigint").alias("quota"),
             "date",
             "total_bytes",

@@ -5,6 +5,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellmeter.functions.sums import sum_or_zero
+
+BROADCAST_LIMIT_SETTING = "spark.cellmeter.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# What a row costs in a hash table besides its text.
+ROW_OVERHEAD_BYTES = 64
+
+# A key is hot from this share of the rows, and is then spread over at least this many join keys.
+HOT_SHARE = 0.002
+MIN_SALTS = 256
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table may be broadcast: it is measured, since file sizes mislead and a database reports none.
+
+    Nothing fits in a session that has switched Spark's own broadcast joins off.
+    """
+    conf = table.sparkSession.conf
+    if conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    texts = [F.zeroifnull(F.octet_length(name)) for name, data_type in table.dtypes if data_type == "string"]
+    measured = table.agg(sum_or_zero(sum(texts, F.lit(ROW_OVERHEAD_BYTES)))).first()[0]
+    return measured <= int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def hot_keys(sample: DataFrame, key: str) -> list:
+    """At most ``1 / HOT_SHARE`` keys, among them every one that holds more than that share of the sample."""
+    return sample.dropna(subset=key).stat.freqItems([key], HOT_SHARE).first()[0]
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """An inner join that spreads the rows of each hot key over the cluster; ``rows`` may be a stream.
+
+    Only the table's rows for hot keys are repeated. The salt comes from a row's own values, so a task that is run
+    again sends every row where it went before.
+    """
+    spread = max(MIN_SALTS, table.sparkSession.sparkContext.defaultParallelism)
+    salts = F.when(F.col(key).isin(list(hot)), spread).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, "_salt"]).drop("_salt")
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, match_nulls: bool = False
@@ -18,8 +60,8 @@ def lookup(
 
     With ``match_nulls`` a null key equals a null key, as it does in a grouping.
     """
-    differing = [name for name in on if rows.schema[name].simpleString() != table.schema[name].simpleString()]
-    if differing:
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if differing := [name for name in on if row_types[name] != table_types[name]]:
         raise TypeError(f"join keys must have the same type on both sides: {differing}")
     theirs = {name: f"_their_{name}" for name in on}
     same_hash = F.xxhash64(*theirs) == F.xxhash64(*theirs.values())

@@ -1,4 +1,7 @@
-"""Byte totals of known users, the computation behind every usage metric of the batch layer."""
+"""Byte totals of known users, the computation behind every usage metric of the batch layer.
+
+In this module ``keys`` may name usage columns as well as user details.
+"""
 
 from collections.abc import Sequence
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions.time import round_down
-from cellmeter.operators.joins import lookup
+from cellmeter.operators.joins import fits_broadcast, lookup
 from cellmeter.operators.messages import timed
 from cellmeter.operators.users import USER_DETAILS, user_copies
 from cellmeter.session import enable_overflow_checks
@@ -17,28 +20,37 @@ def in_windows(usage: DataFrame, seconds: int) -> DataFrame:
     return timed(usage).withColumn("timestamp", round_down("timestamp", seconds))
 
 
-def device_totals(usage: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Usage summed per id and ``keys`` into ``bytes`` and ``messages``.
+def device_totals(usage: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Usage summed per id and ``columns`` into ``bytes`` and ``messages``.
 
-    The sum begins before the shuffle, so a gateway with billions of rows arrives as a few rows per key.
+    The sum begins before the shuffle, so a gateway with billions of rows arrives as a few rows per group.
     """
     enable_overflow_checks(usage.sparkSession)
-    return usage.groupBy("id", *keys).agg(F.sum("bytes").alias("bytes"), F.count("*").alias("messages"))
+    return usage.groupBy("id", *columns).agg(F.sum("bytes").alias("bytes"), F.count("*").alias("messages"))
 
 
-def paired_totals(usage: DataFrame, users: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``bytes`` and ``messages`` of usage paired with users, one row per id and ``keys``.
+def matched(usage: DataFrame, users: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Usage as ``bytes`` and ``messages`` beside the ``copies`` of its user rows, ready to be summed by ``keys``.
 
-    Keys may name usage columns and user details. Both sides are reduced before they meet.
+    Users that fit are broadcast, which leaves the caller's sums as the only shuffle. Otherwise both sides are
+    reduced per device before they meet.
     """
+    enable_overflow_checks(usage.sparkSession)
     details = [key for key in keys if key in USER_DETAILS]
-    per_device = device_totals(usage, [key for key in keys if key not in details])
-    return lookup(per_device, user_copies(users, details), ["id"]).select(
-        "id",
-        *keys,
-        (F.col("bytes") * F.col("copies")).alias("bytes"),
-        (F.col("messages") * F.col("copies")).alias("messages"),
-    )
+    accounts = user_copies(users, details)
+    if fits_broadcast(users.select("id", *details)):
+        return usage.withColumn("messages", F.lit(1)).join(F.broadcast(accounts), "id", how)
+    return lookup(device_totals(usage, [key for key in keys if key not in details]), accounts, ["id"], how)
+
+
+def paired(usage: DataFrame, users: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose ``bytes`` and ``messages`` add up, by ``keys``, to those of all pairs of usage and user rows."""
+    return _times_copies(matched(usage, users, keys), keys)
+
+
+def paired_per_device(usage: DataFrame, users: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like ``paired``, but with exactly one row per id and ``columns``, so that devices can be counted."""
+    return _times_copies(lookup(device_totals(usage, columns), user_copies(users), ["id"]), ["id", *columns])
 
 
 def windowed_bytes(usage: DataFrame, users: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
@@ -47,7 +59,11 @@ def windowed_bytes(usage: DataFrame, users: DataFrame, keys: Sequence[str], seco
     A null key is a group like any other, and a group with only null bytes has a null total.
     """
     return (
-        paired_totals(in_windows(usage, seconds), users, [*keys, "timestamp"])
+        paired(in_windows(usage, seconds), users, [*keys, "timestamp"])
         .groupBy(*keys, F.timestamp_seconds("timestamp").alias("date"))
         .agg(F.sum("bytes").alias("total_bytes"))
     )
+
+
+def _times_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*keys, *((F.col(name) * F.col("copies")).alias(name) for name in ("bytes", "messages")))

@@ -9,15 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.operators.joins import lookup
+from cellmeter.operators.joins import fits_broadcast, hot_keys, lookup, salted_join
 from cellmeter.schemas import USER
 
 USER_DETAILS = ("name", "email", "quota")
+# The share of rows looked at to find the busiest devices. It guides how work is spread and affects no result.
+PROBE_FRACTION = 0.01
 
 
 def enrich(usage: DataFrame, users: DataFrame) -> DataFrame:
     """One row per pair of a usage row and a user row: the usage columns, then name, e-mail and quota."""
-    return usage.join(users, "id").select(*usage.columns, *USER_DETAILS)
+    users = users.select(*USER.names)
+    return _join_by_id(usage, users, fits_broadcast(users)).select(*usage.columns, *USER_DETAILS)
 
 
 def user_copies(users: DataFrame, details: Sequence[str] = ()) -> DataFrame:
@@ -28,6 +31,23 @@ def user_copies(users: DataFrame, details: Sequence[str] = ()) -> DataFrame:
     return users.where(F.col("id").isNotNull()).groupBy("id", *details).agg(F.count("*").alias("copies"))
 
 
+def with_users(
+    usage: DataFrame, users: DataFrame, details: Sequence[str] = (), typical: DataFrame | None = None
+) -> DataFrame:
+    """Each usage row of a known id with that id's rows of ``user_copies``.
+
+    A stream cannot be sampled for its busiest devices, so it comes with a batch of ``typical`` rows.
+    """
+    return _join_by_id(usage, user_copies(users, details), fits_broadcast(users.select("id", *details)), typical)
+
+
+def _join_by_id(usage: DataFrame, users: DataFrame, broadcast: bool, typical: DataFrame | None = None) -> DataFrame:
+    if broadcast:
+        return usage.join(F.broadcast(users), "id")
+    sample = usage.sample(PROBE_FRACTION, seed=0) if typical is None else typical
+    return salted_join(usage, users, "id", hot_keys(sample, "id"))
+
+
 def latest_requests(feed: DataFrame, per: Sequence[str] = ("id",)) -> DataFrame:
     """The user details of each id's last request: latest ``valid_from``, then greatest ``request_id``."""
     request = F.struct("valid_from", "request_id", *USER_DETAILS)

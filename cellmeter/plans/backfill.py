@@ -3,15 +3,14 @@
 Misfiled rows and wrong clocks mean that an hour's usage can lie in any folder. Searching the archive for each
 hour would read it over and over, so a backfill has two phases that each read their input once:
 
-1. sum a few days' folders at a time per device, and file the sums under the day of their timestamps;
-2. for a few days at a time, compute each metric from those sums and replace the days in its table.
+1. sum some days' folders at a time for all metrics together, and file the sums under the days they belong to;
+2. for some days at a time, add up those sums and replace the days in each metric's table.
 
 Every finished step leaves a marker in the progress folder. A call resumes the last run there if that one is
 unfinished, and begins a new run otherwise.
 """
 
 import hashlib
-import itertools
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -20,14 +19,16 @@ from pyspark.sql import functions as F
 
 from cellmeter.folders import Folder, Workspace
 from cellmeter.functions.time import DAY, HOUR, LAST_SECOND_OF_9999, Instant, epoch_seconds, round_down
-from cellmeter.metrics import HOURLY_METRICS, Metric
-from cellmeter.operators.totals import device_totals, in_windows
-from cellmeter.schemas import BIGINT, USAGE_MESSAGE, columns
-from cellmeter.session import cached, side_by_side
+from cellmeter.metrics import HOURLY_METRICS, SHARED_KEY, SHARED_TOTALS, Metric, shared_totals
+from cellmeter.schemas import BIGINT, columns
+from cellmeter.session import side_by_side
 from cellmeter.stores.base import Store
 
+# Days are added to a step until it has this many rows, which is about the most work that a failure can undo.
+ROWS_PER_STEP = 5_000_000_000
+
 _DAY_START = "day_start"
-_DEVICE_SUMS = columns(USAGE_MESSAGE, day_start=BIGINT)
+_FILED_SUMS = columns(SHARED_TOTALS, day_start=BIGINT)
 
 
 def backfill(
@@ -39,33 +40,79 @@ def backfill(
     metrics: Sequence[Metric] = HOURLY_METRICS,
     start: Instant | None = None,
     end: Instant | None = None,
-    days_per_step: int = 14,
+    rows_per_step: int = ROWS_PER_STEP,
 ) -> None:
     """Replace the metrics' rows from ``start`` up to ``end``, widened to whole hours; by default all of them."""
     hours = _whole_hours(start, end)
     task = _fingerprint([hours, *(store.name_of(metric.table) for metric in metrics)])
-    run = Workspace(_open_run(Folder(store.spark, progress_root) / task))
-
-    in_range = usage.where((F.col("timestamp") >= hours.start) & (F.col("timestamp") < hours.stop))
-    windowed = in_windows(in_range, min(metric.seconds for metric in metrics))
-    sums = [_sum_folders(run, windowed, days) for days in itertools.batched(_folder_days(usage), days_per_step)]
-    days_with_usage = {int(name.partition("=")[2]) for part in sums for name in part.names() if "=" in name}
-
-    def rebuild(metric: Metric) -> None:
-        store.prepare(metric.table)
-        published_days = {hour - hour % DAY for hour in store.occupied_hours(metric.table) if hour in hours}
-        stale_days = published_days - days_with_usage
-        for days in itertools.batched(sorted(days_with_usage) + sorted(stale_days), days_per_step):
-            marker = run.folder / f"{metric.table.name}-{_fingerprint([*days, *(part.path for part in sums)])}"
+    run = _Run(_open_run(Folder(store.spark, progress_root) / task), store, metrics, hours)
+
+    usage = usage.where((F.col("timestamp") >= hours.start) & (F.col("timestamp") < hours.stop))
+    for folder_days in _steps(usage, _folder_day(), rows_per_step):
+        run.add_sums(usage.where(_folder_day().isin(folder_days)), users, folder_days)
+
+    steps = _steps(run.sums(), F.col(_DAY_START), rows_per_step)
+    for days in steps:
+        run.publish(days)
+    # What was published for days that no longer have any usage is replaced by nothing.
+    run.publish(sorted(run.published_days().difference(*steps)))
+    run.finish()
+
+
+class _Run:
+    """One backfill's progress folder. Each step is skipped if an earlier attempt finished it."""
+
+    def __init__(self, folder: Folder, store: Store, metrics: Sequence[Metric], hours: range):
+        self.folder = folder
+        self.store = store
+        self.metrics = metrics
+        self.hours = hours
+        self._workspace = Workspace(folder)
+        self._parts: list[Folder] = []
+
+    def add_sums(self, usage: DataFrame, users: DataFrame, folder_days: Sequence[int]) -> None:
+        step = self.folder / f"sums-{_fingerprint(folder_days)}"
+        attempts = step.entries()
+        if not attempts or not attempts[-1].is_complete():
+            attempts.append(step / f"{len(attempts) + 1:06}")
+            sums = shared_totals(usage, users, self.metrics)
+            filed = sums.withColumn(_DAY_START, round_down(F.unix_seconds("date"), DAY))
+            self._workspace.save(filed, f"{step.name}/{attempts[-1].name}", [_DAY_START])
+        self._parts.append(attempts[-1])
+
+    def sums(self) -> DataFrame:
+        reader = self.folder.spark.read.schema(_FILED_SUMS)
+        return reduce(DataFrame.unionByName, [reader.parquet(part.path) for part in self._parts])
+
+    def publish(self, days: Sequence[int]) -> None:
+        if not days:
+            return
+        totals = self.sums().where(F.col(_DAY_START).isin(days))
+        if len(self._parts) > 1:
+            totals = totals.groupBy(*SHARED_KEY, "date").agg(F.sum("total_bytes").alias("total_bytes"))
+        hours = [hour for day in days for hour in range(day, day + DAY, HOUR) if hour in self.hours]
+        step = _fingerprint([*days, *(part.path for part in self._parts)])
+
+        def replace(metric: Metric) -> None:
+            marker = self.folder / f"{metric.table.name}-{step}"
             if not marker.is_complete():
-                replaced = [hour for day in days for hour in range(day, day + DAY, HOUR) if hour in hours]
-                store.replace(metric.table, metric.compute(_read_sums(windowed, sums, days), accounts), replaced)
+                self.store.prepare(metric.table)
+                self.store.replace(metric.table, metric.from_shared(totals, self.metrics), hours)
                 marker.mark_complete()
 
-    with cached(users.select("id", "email", "quota")) as accounts:
-        side_by_side(store.spark, rebuild, metrics)
-    run.folder.mark_complete()
-    run.discard_all_but(0)
+        side_by_side(self.folder.spark, replace, self.metrics)
+
+    def published_days(self) -> set[int]:
+        """The days within the run's range on which any of its tables may have rows."""
+        days = set()
+        for metric in self.metrics:
+            self.store.prepare(metric.table)
+            days |= {hour - hour % DAY for hour in self.store.occupied_hours(metric.table) if hour in self.hours}
+        return days
+
+    def finish(self) -> None:
+        self.folder.mark_complete()
+        self._workspace.discard_all_but(0)
 
 
 def _whole_hours(start: Instant | None, end: Instant | None) -> range:
@@ -82,36 +129,26 @@ def _fingerprint(parts: Iterable[object]) -> str:
 
 
 def _open_run(task: Folder) -> Folder:
-    runs = task.names()
-    if runs and not (task / runs[-1]).is_complete():
-        return task / runs[-1]
-    return task / f"{int(runs[-1]) + 1 if runs else 1:06}"
+    runs = task.entries()
+    if runs and not runs[-1].is_complete():
+        return runs[-1]
+    return task / f"{int(runs[-1].name) + 1 if runs else 1:06}"
 
 
 def _folder_day() -> Column:
-    return F.concat_ws("-", "year", F.lpad("month", 2, "0"), F.lpad("day", 2, "0"))
-
-
-def _folder_days(usage: DataFrame) -> list[str]:
-    """The archive's day folders. Only folder names and file footers are read for this."""
-    folders = usage.select("year", "month", "day").distinct()
-    return sorted({row.label for row in folders.select(_folder_day().alias("label")).collect()})
-
-
-def _sum_folders(run: Workspace, usage: DataFrame, folder_days: Sequence[str]) -> Folder:
-    """The folder with the device sums of these day folders, which are computed unless an earlier attempt did."""
-    step = f"sums-{_fingerprint(folder_days)}"
-    attempts = (run.folder / step).names()
-    if attempts and (run.folder / step / attempts[-1]).is_complete():
-        return run.folder / step / attempts[-1]
-    attempt = f"{step}/{len(attempts) + 1:06}"
-    sums = device_totals(usage.where(_folder_day().isin(*folder_days)), ["antenna_id", "app", "timestamp"])
-    run.save(sums.drop("messages").withColumn(_DAY_START, round_down("timestamp", DAY)), attempt, [_DAY_START])
-    return run.folder / attempt
-
-
-def _read_sums(usage: DataFrame, sums: Sequence[Folder], days: Sequence[int]) -> DataFrame:
-    if not sums:
-        return usage.limit(0)
-    parts = [part.spark.read.schema(_DEVICE_SUMS).parquet(part.path) for part in sums]
-    return reduce(DataFrame.unionByName, parts).where(F.col(_DAY_START).isin(*days))
+    """A row's day folder as the number yyyymmdd, with 0 for a null part."""
+    year, month, day = (F.zeroifnull(F.col(name).cast("bigint")) for name in ("year", "month", "day"))
+    return year * 10_000 + month * 100 + day
+
+
+def _steps(rows: DataFrame, day: Column, rows_per_step: int) -> list[list[int]]:
+    """The days on which there are rows, in order and packed into steps; a lone empty step if there are none."""
+    steps: list[list[int]] = [[]]
+    filled = 0
+    for label, count in sorted(rows.groupBy(day.alias("day")).count().collect()):
+        if filled >= rows_per_step:
+            steps.append([])
+            filled = 0
+        steps[-1].append(label)
+        filled += count
+    return steps

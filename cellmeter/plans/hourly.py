@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.labels import STATES
 from cellmeter.functions.time import HOUR, Instant, epoch_seconds
-from cellmeter.metrics import HOURLY_METRICS
+from cellmeter.metrics import HOURLY_METRICS, shared_totals
+from cellmeter.operators.joins import lookup
 from cellmeter.operators.status import failing_antennas, status_percentages
-from cellmeter.operators.totals import device_totals, in_windows
 from cellmeter.plans.archiving import refuse_overlap
 from cellmeter.schemas import ANTENNA_REPORT
 from cellmeter.session import cached, side_by_side
@@ -23,13 +23,12 @@ def run_usage_hour(
 ) -> None:
     """Publish the four hourly metrics for one hour of the usage archive and copy the hour to the history.
 
-    The hour is summed per device once, and all four metrics start from those sums and one reading of the users.
+    The hour is read, joined and summed once for all four metrics.
     """
     refuse_overlap(spark, archive_root, history_root)
     usage = read_hour(spark, archive_root, run_hour)
-    per_device = device_totals(in_windows(usage, HOUR), ["antenna_id", "app", "timestamp"])
-    with cached(per_device), cached(users.select("id", "email", "quota")) as accounts:
-        results = {metric.table: metric.compute(per_device, accounts) for metric in HOURLY_METRICS}
+    with cached(shared_totals(usage, users, HOURLY_METRICS)) as totals:
+        results = {metric.table: metric.from_shared(totals, HOURLY_METRICS) for metric in HOURLY_METRICS}
         _publish(store, run_hour, results)
     write_hours(usage, history_root)
 
@@ -40,8 +39,9 @@ def run_status_hour(
     """Publish the status of listed antennas for one hour of the report archive and copy the hour to the history."""
     refuse_overlap(spark, archive_root, history_root)
     reports = read_hour(spark, archive_root, run_hour, ANTENNA_REPORT)
+    listed = antennas.select("id").distinct()
     results = {
-        ANTENNA_PERCENT_AGG: status_percentages(reports).join(antennas.select("id").distinct(), "id", "left_semi"),
+        ANTENNA_PERCENT_AGG: lookup(status_percentages(reports), listed, ["id"], "left_semi"),
         ANTENNA_ERRORS_AGG: failing_antennas(reports, antennas),
     }
     _publish(store, run_hour, results)

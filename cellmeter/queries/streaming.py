@@ -47,7 +47,7 @@ def speed_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the speed layer, which also archives the topic, and return the closed windows of its four tables."""
     data = Dataset(spark, data_dir)
     with _new_run(spark, "speed-layer") as (streams, store, work):
-        speed_layer.start_speed_layer(streams, data.topic, data.users, store, f"{work}/archive")
+        speed_layer.start_speed_layer(streams, PairedTopic(data.topic, data.users), store, f"{work}/archive")
     return metrics.read_metrics(store, metrics.SPEED_METRICS)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellmeter.functions.sums import sum_if, sum_or_zero
 from cellmeter.functions.time import HOUR, hour_folder, is_usable
 from cellmeter.operators.joins import lookup
-from cellmeter.operators.totals import device_totals, in_windows
+from cellmeter.operators.totals import in_windows, matched
 from cellmeter.operators.users import user_copies
 from cellmeter.schemas import HOUR_FOLDER, STORED_USAGE, USER
 
@@ -14,9 +14,8 @@ from cellmeter.schemas import HOUR_FOLDER, STORED_USAGE, USER
 def join_balance(usage: DataFrame, users: DataFrame) -> DataFrame:
     """Per hour, the bytes that the user join loses to unknown ids and gains through repeated user rows."""
     copies = F.col("copies")
-    per_device = device_totals(in_windows(usage, HOUR), ["timestamp"])
     return (
-        lookup(per_device, user_copies(users), ["id"], "left")
+        matched(in_windows(usage, HOUR), users, ["timestamp"], "left")
         .groupBy(F.timestamp_seconds("timestamp").alias("date"))
         .agg(
             F.sum("messages").alias("stored_rows"),

@@ -10,7 +10,7 @@ from cellmeter.functions.sums import sum_or_zero
 from cellmeter.functions.time import DAY, HOUR, MINUTE, utc_day
 from cellmeter.operators.joins import lookup
 from cellmeter.operators.ranking import top
-from cellmeter.operators.totals import in_windows, paired_totals, windowed_bytes
+from cellmeter.operators.totals import in_windows, paired_per_device, windowed_bytes
 
 
 def app_evolution(usage: DataFrame, users: DataFrame, step: int = 5 * MINUTE) -> DataFrame:
@@ -36,7 +36,7 @@ def subtotals(usage: DataFrame, users: DataFrame) -> DataFrame:
     """
     flags = {"usage_day": "by_day", "app": "by_app", "antenna_id": "by_antenna"}
     return (
-        paired_totals(in_windows(usage, DAY), users, ["timestamp", "app", "antenna_id"])
+        paired_per_device(in_windows(usage, DAY), users, ["timestamp", "app", "antenna_id"])
         .withColumn("usage_day", utc_day("timestamp"))
         .cube(*flags)
         .agg(
@@ -72,7 +72,7 @@ def top_emails(usage: DataFrame, users: DataFrame, count: int = 10) -> DataFrame
 def top_apps(usage: DataFrame, users: DataFrame, count: int = 3) -> DataFrame:
     """The apps that put the most bytes on each antenna over all usage, timed or not, and their devices there."""
     totals = (
-        paired_totals(usage.dropna(subset=["antenna_id", "app"]), users, ["antenna_id", "app"])
+        paired_per_device(usage.dropna(subset=["antenna_id", "app"]), users, ["antenna_id", "app"])
         .groupBy("antenna_id", "app")
         .agg(sum_or_zero("bytes").alias("total_bytes"), F.count("*").alias("devices"))
     )
@@ -84,7 +84,9 @@ def busy_hours(usage: DataFrame, users: DataFrame) -> DataFrame:
     """Each antenna's hour with the most bytes on each day, the earliest among equals, beside the day's total."""
     busiest = F.max(F.struct("total_bytes", (-F.col("timestamp")).alias("earliness"), "devices"))
     return (
-        _antenna_hours(usage, users)
+        paired_per_device(in_windows(usage.dropna(subset="antenna_id"), HOUR), users, ["antenna_id", "timestamp"])
+        .groupBy("antenna_id", "timestamp")
+        .agg(sum_or_zero("bytes").alias("total_bytes"), F.count("*").alias("devices"))
         .groupBy("antenna_id", utc_day("timestamp").alias("usage_day"))
         .agg(
             F.timestamp_seconds(-busiest["earliness"]).alias("busy_hour"),
@@ -98,26 +100,14 @@ def busy_hours(usage: DataFrame, users: DataFrame) -> DataFrame:
 
 def traffic_spikes(usage: DataFrame, users: DataFrame, factor: int = 5, min_baseline_hours: int = 6) -> DataFrame:
     """Hours in which an antenna carried over ``factor`` times the mean of its active hours in the day before."""
-    day_before = Window.partitionBy("antenna_id").orderBy("timestamp").rangeBetween(-DAY, -HOUR)
+    day_before = Window.partitionBy("antenna_id").orderBy(F.unix_seconds("date")).rangeBetween(-DAY, -HOUR)
     exact = F.col("total_bytes").cast("decimal(19, 0)")
     hours, baseline_sum = F.col("baseline_hours"), F.col("baseline_sum")
     return (
-        _antenna_hours(usage, users)
+        windowed_bytes(usage.dropna(subset="antenna_id"), users, ["antenna_id"], HOUR)
+        .withColumn("total_bytes", F.zeroifnull("total_bytes"))
         .withColumns({"baseline_hours": F.count("*").over(day_before), "baseline_sum": F.sum(exact).over(day_before)})
         .where((hours >= min_baseline_hours) & (baseline_sum > 0) & (exact * hours > baseline_sum * factor))
-        .select(
-            "antenna_id",
-            F.timestamp_seconds("timestamp").alias("date"),
-            "total_bytes",
-            hours,
-            (baseline_sum.cast("double") / hours).alias("baseline_bytes"),
-        )
-    )
-
-
-def _antenna_hours(usage: DataFrame, users: DataFrame) -> DataFrame:
-    return (
-        paired_totals(in_windows(usage.dropna(subset="antenna_id"), HOUR), users, ["antenna_id", "timestamp"])
-        .groupBy("antenna_id", "timestamp")
-        .agg(sum_or_zero("bytes").alias("total_bytes"), F.count("*").alias("devices"))
+        .withColumn("baseline_bytes", baseline_sum.cast("double") / hours)
+        .drop("baseline_sum")
     )

@@ -23,6 +23,11 @@ def build_session(name: str = "cellmeter", overrides: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session, executors included, runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def enable_overflow_checks(spark: SparkSession) -> None:
     """Turn ANSI mode on if it is off, because without it a total beyond 64 bits wraps around silently."""
     if spark.conf.get("spark.sql.ansi.enabled").lower() != "true":

@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 
 from cellmeter.folders import Folder
 from cellmeter.functions.time import MINUTE, Instant, parse_instant
+from cellmeter.operators.users import PROBE_FRACTION
 from cellmeter.schemas import TOPIC_RECORD
 
 PROBE_SECONDS = 10 * MINUTE
-PROBE_FRACTION = 0.01
 
 
 class Topic(Protocol):
@@ -47,7 +47,9 @@ class KafkaTopic:
         return from_kafka(self.spark.read.format("kafka").options(**self._subscription() | recent).load())
 
     def _subscription(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **self.options}
+        # Spark cuts the offset ranges into this many even tasks, so a busy topic partition is shared out.
+        tasks = {"minPartitions": str(self.spark.sparkContext.defaultParallelism)}
+        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **tasks, **self.options}
 
 
 def from_kafka(envelopes: DataFrame) -> DataFrame:

@@ -33,14 +33,15 @@ def spans_of(hours: Hours) -> list[Span]:
 def within_hours(time: str, hours: Hours) -> Column:
     """Whether a timestamp lies in one of the hours, as plain ranges that Parquet and databases can evaluate."""
 
-    def within_any(spans: Sequence[Span]) -> Column:
+    # Halving keeps the condition shallow when wrong clocks scatter rows over thousands of hours.
+    def within_any(spans: Sequence[Span]) -> str:
         if len(spans) > 1:
             middle = len(spans) // 2
-            return within_any(spans[:middle]) | within_any(spans[middle:])
-        start, end = (F.timestamp_seconds(F.lit(bound)) for bound in spans[0])
-        return (F.col(time) >= start) & (F.col(time) < end)
+            return f"({within_any(spans[:middle])} OR {within_any(spans[middle:])})"
+        start, end = spans[0]
+        return f"`{time}` >= timestamp_seconds({start}) AND `{time}` < timestamp_seconds({end})"
 
-    return within_any(spans_of(hours)) if hours else F.lit(False)
+    return F.expr(within_any(spans_of(hours))) if hours else F.lit(False)
 
 
 class Store(ABC):
@@ -55,7 +56,7 @@ class Store(ABC):
 
     @abstractmethod
     def prepare(self, table: Table) -> None:
-        """Make a table ready for writing: create it if it is missing, and keep its rows if it is not."""
+        """Make a table ready for writing: create it with its declared schema if it is missing, else keep it."""
 
     @abstractmethod
     def read(self, table: Table, hours: Hours | None = None) -> DataFrame:
@@ -65,6 +66,10 @@ class Store(ABC):
     def occupied_hours(self, table: Table) -> set[int]:
         """Hours outside of which the table has no rows."""
 
+    @abstractmethod
+    def latest_second(self, table: Table) -> int | None:
+        """The epoch second in which the table's latest row lies, or None if it has no rows."""
+
     @abstractmethod
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. A task that is retried does not add its rows twice."""
@@ -80,18 +85,18 @@ class Store(ABC):
     def appender(self, table: Table, among: Column | None = None) -> Callable[[DataFrame], None]:
         """A function that appends rows, leaving out those whose key the table holds at this moment.
 
-        Only stored rows that meet ``among`` count. The table is read just for hours that it shares with the new
-        rows, so a stream stops paying for the check once it has moved past what was published before it began.
+        Only stored rows that meet ``among`` count. Rows later than all stored ones need no check, so a stream
+        stops reading its table once it has moved past what was published before it began.
         """
         self.prepare(table)
-        occupied = self.occupied_hours(table)
+        latest = self.latest_second(table)
 
         def append_unless_present(rows: DataFrame) -> None:
-            if not occupied:
+            if latest is None:
                 self.append(table, rows)
                 return
             with cached(rows):
-                present = self.read(table, occupied & hours_of(rows, table.time))
+                present = self.read(table, hours_of(rows.where(F.unix_seconds(table.time) <= latest), table.time))
                 present = present if among is None else present.where(among)
                 self.append(table, without_keys_of(rows, present, table.key))
 

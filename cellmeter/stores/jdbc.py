@@ -10,15 +10,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellmeter.session import is_local
 from cellmeter.stores.base import Hours, Span, Store, hours_of, spans_of, within_hours
 from cellmeter.stores.tables import Table
 
 SETTING_PREFIX = "spark.cellmeter.jdbc."
 LOAD_ATTEMPTS = 3
-_ROW_ID = "load_row_id"
+_TASK = "load_task"
+# ``monotonically_increasing_id`` counts a task's rows in this many low bits.
+_ROW_COUNTER_BITS = 33
 _HEX_DIGITS = "0123456789abcdef"
 
 
+def session_properties(spark: SparkSession) -> dict[str, str]:
+    """The session's ``spark.cellmeter.jdbc.*`` settings without that prefix."""
+    settings = spark.conf.getAll.items()
+    return {name.removeprefix(SETTING_PREFIX): value for name, value in settings if name.startswith(SETTING_PREFIX)}
+
+
 class JdbcStore(Store):
     """A database at ``url``; ``properties`` hold ``driver``, ``user``, ``password`` and any Spark JDBC option.
 
@@ -46,19 +55,15 @@ class JdbcStore(Store):
 
         A local session without them gets a new embedded database, which only this process can see.
         """
-        given = {
-            name.removeprefix(SETTING_PREFIX): value
-            for name, value in spark.conf.getAll.items()
-            if name.startswith(SETTING_PREFIX)
-        }
-        if "url" in given:
-            return cls(spark, given.pop("url"), given, names)
+        properties = session_properties(spark)
+        if "url" in properties:
+            return cls(spark, properties.pop("url"), properties, names)
         return cls.embedded(spark, names)
 
     @classmethod
     def embedded(cls, spark: SparkSession, names: Mapping[str, str] | None = None) -> "JdbcStore":
         """A new in-memory Derby database, for trying jobs out on one machine."""
-        if not spark.sparkContext._jsc.sc().isLocal():
+        if not is_local(spark):
             raise RuntimeError(f"executors cannot reach an embedded database; set {SETTING_PREFIX}url")
         system_properties = spark._jvm.java.lang.System.getProperties()
         system_properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
@@ -82,6 +87,11 @@ class JdbcStore(Store):
         times = self._read(f"(SELECT DISTINCT {self._quote(table.time)} FROM {self.name_of(table)}) times")
         return hours_of(times, table.time)
 
+    def latest_second(self, table: Table) -> int | None:
+        time = self._quote(table.time)
+        latest = self._read(f"(SELECT MAX({time}) AS {time} FROM {self.name_of(table)}) latest")
+        return latest.select(F.unix_seconds(table.time)).first()[0]
+
     def append(self, table: Table, rows: DataFrame) -> None:
         self._publish(table, rows, [])
 
@@ -105,16 +115,21 @@ class JdbcStore(Store):
     def _loaded(self, table: Table, rows: DataFrame) -> Iterator[str]:
         """A temporary table that holds each of the rows exactly once.
 
-        An executor lost between its commit and its report makes Spark run the task again. The row ids give that
-        away, and the load is then started afresh.
+        An executor lost between its commit and its report makes Spark run the task again. Each task signs its
+        first row, so a signature that occurs twice gives that away, and the load is then started afresh.
         """
-        numbered = table.conform(rows).withColumn(_ROW_ID, F.monotonically_increasing_id())
+        is_first = F.monotonically_increasing_id() % 2**_ROW_COUNTER_BITS == 0
+        signed = (
+            table.conform(rows)
+            .repartition(self.connections, *table.schema.names)
+            .withColumn(_TASK, F.when(is_first, F.spark_partition_id()))
+        )
         for _ in range(LOAD_ATTEMPTS):
             name = f"{self.name_of(table)}_load_{uuid.uuid4().hex[:12]}"
-            self._write(numbered.limit(0), name, "errorifexists")
+            self._write(signed.limit(0), name, "errorifexists")
             try:
-                self._write(numbered.repartition(self.connections, _ROW_ID), name, "append")
-                if not self._repeated_rows(name):
+                self._write(signed, name, "append")
+                if not self._repeated_tasks(name):
                     yield name
                     return
             finally:
@@ -122,9 +137,10 @@ class JdbcStore(Store):
                     self._execute(connection, f"DROP TABLE {name}")
         raise RuntimeError(f"tasks were repeated in each of {LOAD_ATTEMPTS} attempts to load {table.name}")
 
-    def _repeated_rows(self, load_table: str) -> int:
+    def _repeated_tasks(self, load_table: str) -> int:
+        task = self._quote(_TASK)
         with self._transaction() as connection:
-            query = f"SELECT COUNT(*) - COUNT(DISTINCT {self._quote(_ROW_ID)}) FROM {load_table}"
+            query = f"SELECT COUNT(*) - COUNT(DISTINCT {task}) FROM {load_table} WHERE {task} IS NOT NULL"
             result = connection.createStatement().executeQuery(query)
             result.next()
             return result.getLong(1)

@@ -9,21 +9,23 @@ from pyspark.sql import functions as F
 
 from cellmeter.folders import Folder, Workspace
 from cellmeter.functions.time import DAY, HOUR, hour_of_day, utc_day
-from cellmeter.operators.joins import without_keys_of
-from cellmeter.schemas import TEXT, columns
 from cellmeter.stores.base import Hours, Store, within_hours
 from cellmeter.stores.tables import Table
 
 PERIOD = "period"
 VERSION = "version"
+# Earlier versions of a snapshot stay for a while, since a reader may still be at work on one.
 VERSIONS_KEPT = 3
+# A replacement is first saved below ``PENDING``, with a list of the folders it replaces and markers of its progress.
 PENDING = "_pending"
+REPLACES = "_replaces"
+READY = "_READY"
 APPLIED = "_APPLIED"
 
 
 class ParquetStore(Store):
-    """Keeps a table with a time column in ``<root>/<table>/period=<day or hour>`` folders, and a snapshot table
-    in ``<root>/<table>/version=<n>`` folders, of which the newest complete one counts.
+    """Keeps a table with a time column in ``<root>/<table>/period=<yyyymmdd or yyyymmddhh>`` folders, and a
+    snapshot table in ``<root>/<table>/version=<n>`` folders, of which the newest complete one counts.
     """
 
     def __init__(self, spark: SparkSession, root: str, names: Mapping[str, str] | None = None):
@@ -36,32 +38,36 @@ class ParquetStore(Store):
 
     def prepare(self, table: Table) -> None:
         """Also finishes a replacement that was interrupted while it swapped folders."""
-        self.folder(table).make()
-        for name in (self.folder(table) / PENDING).names():
-            pending = self.folder(table) / PENDING / name
-            if pending.is_complete() and not (pending / APPLIED).exists():
+        if not self.folder(table).exists():
+            table.no_rows(self.spark).write.parquet(self.folder(table).path, mode="ignore")
+        for pending in (self.folder(table) / PENDING).entries():
+            if (pending / READY).exists() and not (pending / APPLIED).exists():
                 self._apply(table, pending)
 
     def read(self, table: Table, hours: Hours | None = None) -> DataFrame:
         if not self.folder(table).exists():
             raise FileNotFoundError(f"no table at {self.folder(table).path}")
         if table.time is None:
-            versions = (self.folder(table) / name for name in reversed(self._entries(table, VERSION)))
-            newest = next((version for version in versions if version.is_complete()), None)
+            newest = next((folder for folder in reversed(self._entries(table, VERSION)) if folder.is_complete()), None)
             return self._load(table, [newest] if newest else [])
         if hours is None:
-            return self._load(table, [self.folder(table)]).where(F.col(table.time).isNotNull())
-        periods = [self.folder(table) / name for name in self._periods_of(table, hours)]
-        return self._load(table, periods).where(within_hours(table.time, hours))
+            return self._load(table, [self.folder(table)])
+        return self._load(table, self._periods_of(table, hours)).where(within_hours(table.time, hours))
 
     def occupied_hours(self, table: Table) -> set[int]:
-        return {hour for name in self._entries(table, PERIOD) for hour in _hours_in(table, name)}
+        return {hour for period in self._entries(table, PERIOD) for hour in _hours_in(table, period)}
+
+    def latest_second(self, table: Table) -> int | None:
+        for period in reversed(self._entries(table, PERIOD)):
+            latest = self._load(table, [period]).agg(F.unix_seconds(F.max(table.time))).first()[0]
+            if latest is not None:
+                return latest
+        return None
 
     def append(self, table: Table, rows: DataFrame) -> None:
         # Hadoop commits all task output it finds under the attempt number, even that left by a killed job.
         own_attempt = {"mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31)}
-        writer = _period_writer(table, _with_period(table, rows))
-        writer.options(**own_attempt).mode("append").parquet(self.folder(table).path)
+        _period_writer(table, rows).options(**own_attempt).mode("append").parquet(self.folder(table).path)
 
     def replace(self, table: Table, rows: DataFrame, hours: Hours) -> None:
         """Existing folders are swapped only after their whole new content has been saved, so none can be lost."""
@@ -69,38 +75,42 @@ class ParquetStore(Store):
         if not periods:
             self.append(table, rows)
             return
-        stored = self._load(table, [self.folder(table) / name for name in periods])
-        content = _with_period(table, table.conform(rows).union(stored.where(~within_hours(table.time, hours))))
-        # Spark only swaps folders for which it has rows, so each one gets a row without a time to stand in.
-        labels = F.explode(F.lit([name.partition("=")[2] for name in periods]))
-        stand_ins = self.spark.range(1).select(labels.alias(PERIOD))
-
-        saved, name = Workspace(self.folder(table) / PENDING), uuid.uuid4().hex
-        saved.save(content.unionByName(stand_ins, allowMissingColumns=True), name)
-        self._apply(table, saved.folder / name)
+        other_hours = {hour for period in periods for hour in _hours_in(table, period)} - set(hours)
+        saved = Workspace(self.folder(table) / PENDING)
+        pending = saved.folder / uuid.uuid4().hex
+        saved.save(table.conform(rows).union(self.read(table, other_hours)), pending.name)
+        (pending / REPLACES).write_text("\n".join(period.name for period in periods))
+        (pending / READY).touch()
+        self._apply(table, pending)
         saved.discard_all_but(0)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         versions = self._snapshots.setdefault(table.name, Workspace(self.folder(table)))
-        newest = max((int(name.partition("=")[2]) for name in self._entries(table, VERSION)), default=0)
-        versions.save(table.conform(rows), f"{VERSION}={newest + 1:012}")
+        newest = max(map(_number, self._entries(table, VERSION)), default=0)
+        versions.save(table.conform(rows), f"{VERSION}={newest + 1}")
         versions.discard_all_but(VERSIONS_KEPT)
 
     def _apply(self, table: Table, pending: Folder) -> None:
-        """Swap in saved content. A stand-in row stays only in a folder that has no other; readers skip it."""
-        content = self.spark.read.schema(columns(table.schema, period=TEXT)).parquet(pending.path)
-        real = content.where(F.col(table.time).isNotNull())
-        emptied = without_keys_of(content.where(F.col(table.time).isNull()), real.select(PERIOD).distinct(), [PERIOD])
-        writer = _period_writer(table, real.unionByName(emptied))
+        periods = [self.folder(table) / name for name in (pending / REPLACES).read_text().split()]
+        files_before = {period: period.names() for period in periods}
+        writer = _period_writer(table, self._load(table, [pending]))
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.folder(table).path)
+        # Spark swaps only the folders for which it has rows, and the others must end up with none.
+        for period, files in files_before.items():
+            if period.names() == files:
+                table.no_rows(self.spark).write.parquet(period.path, mode="overwrite")
         (pending / APPLIED).touch()
 
-    def _entries(self, table: Table, kind: str) -> list[str]:
-        return [name for name in self.folder(table).names() if name.startswith(f"{kind}=")]
+    def _entries(self, table: Table, kind: str) -> list[Folder]:
+        """The table's period or version folders, oldest first."""
+        entries = [entry for entry in self.folder(table).entries() if entry.name.startswith(f"{kind}=")]
+        return sorted(entries, key=_number)
 
-    def _periods_of(self, table: Table, hours: Hours) -> list[str]:
+    def _periods_of(self, table: Table, hours: Hours) -> list[Folder]:
         wanted = set(hours)
-        return [name for name in self._entries(table, PERIOD) if not wanted.isdisjoint(_hours_in(table, name))]
+        if not wanted:
+            return []
+        return [period for period in self._entries(table, PERIOD) if not wanted.isdisjoint(_hours_in(table, period))]
 
     def _load(self, table: Table, folders: list[Folder]) -> DataFrame:
         if not folders:
@@ -109,20 +119,22 @@ class ParquetStore(Store):
         return self.spark.read.schema(table.schema).parquet(*paths).select(*table.schema.names)
 
 
-def _with_period(table: Table, rows: DataFrame) -> DataFrame:
-    """Add the folder label: ``2021-02-15`` for a day or ``2021-02-15T14`` for an hour."""
-    seconds = F.unix_seconds(table.time)
-    label = utc_day(seconds).cast("string")
-    if table.folder_seconds != DAY:
-        label = F.concat(label, F.lit("T"), F.lpad(hour_of_day(seconds).cast("string"), 2, "0"))
-    return table.conform(rows).withColumn(PERIOD, label)
+def _number(folder: Folder) -> int:
+    return int(folder.name.partition("=")[2])
 
 
-def _hours_in(table: Table, folder_name: str) -> range:
-    start = int(np.datetime64(folder_name.partition("=")[2], "s").astype(np.int64))
+def _hours_in(table: Table, period: Folder) -> range:
+    date, hour = (_number(period), 0) if table.folder_seconds == DAY else divmod(_number(period), 100)
+    day = np.datetime64(f"{date // 10_000:04}-{date // 100 % 100:02}-{date % 100:02}", "s")
+    start = int(day.astype(np.int64)) + hour * HOUR
     return range(start, start + table.folder_seconds, HOUR)
 
 
 def _period_writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    """Few files per folder, a large folder over many tasks, and rows in time order so that reads can skip."""
-    return rows.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, table.time).write.partitionBy(PERIOD)
+    """Rebalancing gives a small period one file and spreads a large one over as many tasks as its size needs."""
+    seconds = F.unix_seconds(table.time)
+    day = utc_day(seconds)
+    period = F.year(day).cast("bigint") * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    if table.folder_seconds != DAY:
+        period = period * 100 + hour_of_day(seconds)
+    return table.conform(rows).withColumn(PERIOD, period).hint("rebalance", PERIOD).write.partitionBy(PERIOD)

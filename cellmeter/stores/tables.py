@@ -29,14 +29,11 @@ class Table:
         present = set(rows.columns)
         if unknown := present - set(self.schema.names):
             raise ValueError(f"table {self.name} has no column {sorted(unknown)}")
-        values = [
-            (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in self.schema
-        ]
-        return rows.select(*values)
+        missing = {name: F.lit(None) for name in self.schema.names if name not in present}
+        return rows.withColumns(missing).to(self.schema)
 
     def no_rows(self, spark: SparkSession) -> DataFrame:
-        return self.conform(spark.range(0).select())
+        return self.conform(spark.range(0).select().limit(0))
 
 
 _APP = columns(app=TEXT, date=TIMESTAMP, total_bytes=BIGINT)
@@ -85,7 +82,9 @@ QUOTA_ALERTS = Table("quota_alerts", _QUOTA, _QUOTA_KEY, folder_seconds=HOUR)
 MERGED_RECORDS = Table(
     "merged_records", columns(TOPIC_POSITION, antenna_id=TEXT, date=TIMESTAMP, bytes=BIGINT), _RECORD_KEY
 )
-CLEAN_USAGE = Table("clean_usage", columns(USAGE_MESSAGE, date=TIMESTAMP), tuple(USAGE_MESSAGE.names))
+CLEAN_USAGE = Table(
+    "clean_usage", columns(USAGE_MESSAGE, date=TIMESTAMP), tuple(USAGE_MESSAGE.names), folder_seconds=HOUR
+)
 LATE_MESSAGES = Table(
     "late_messages",
     columns(

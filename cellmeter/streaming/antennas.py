@@ -65,7 +65,7 @@ def start_usage_before_errors(
             "salt": F.pmod(F.hash(*TOPIC_POSITION.names), F.lit(SALTS)),
         }
     )
-    errors = reports.where(is_error_code()).select(F.col("id").alias("antenna_id"), F.col("timestamp").alias("error_at"))
+    errors = reports.where(is_error_code()).select("id", "timestamp").toDF("antenna_id", "error_at")
     if max_delay is not None:
         usage, errors = usage.withWatermark("used_until", max_delay), errors.withWatermark("error_at", max_delay)
 
@@ -81,8 +81,8 @@ def start_usage_before_errors(
         F.col("error_at") + F.expr("INTERVAL 1 SECOND"),
     )
     pairs = errors.join(usage, ["antenna_id", "slot", "salt"]).where(in_look_back)
-    streams.to_folder("usage_before_errors", pairs.select(*AFFECTED_USAGE.names), output_root)
+    streams.to_folder("usage_before_errors", pairs.select(*AFFECTED_USAGE.names), output_root, by_day_of="error_at")
 
 
 def read_usage_before_errors(spark: SparkSession, output_root: str) -> DataFrame:
-    return spark.read.schema(AFFECTED_USAGE).parquet(output_root)
+    return spark.read.schema(AFFECTED_USAGE).parquet(output_root).select(*AFFECTED_USAGE.names)

@@ -26,11 +26,11 @@ def start_quarantine(streams: Streams, topic: Topic, archive_root: str, quaranti
         .observe("rejects", *(F.count_if(F.col("reason") == reason).alias(reason) for reason in defects))
     )
     streams.to_archive("accepted", judged.where(F.col("reason").isNull()).select("message.*"), archive_root)
-    streams.to_folder("quarantine", rejected, quarantine_root)
+    streams.to_folder("quarantine", rejected, quarantine_root, by_day_of="received_at")
 
 
 def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
-    return spark.read.schema(QUARANTINED_RECORD).parquet(quarantine_root)
+    return spark.read.schema(QUARANTINED_RECORD).parquet(quarantine_root).select(*QUARANTINED_RECORD.names)
 
 
 def rejects_per_reason(quarantined: DataFrame) -> dict[str, int]:

@@ -5,16 +5,23 @@ from collections.abc import Callable, Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cellmeter.functions.time import hour_folder
+from cellmeter.functions.time import hour_folder, utc_day
 from cellmeter.schemas import HOUR_FOLDER
 from cellmeter.session import enable_overflow_checks, settings
 from cellmeter.stores.base import Store
 from cellmeter.stores.tables import Table
 
 POLL_SECONDS = 0.2
-_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+# State lives in RocksDB, so that it can outgrow the heap, and a commit uploads only what changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class Streams:
@@ -43,15 +50,20 @@ class Streams:
             self.stop()
 
     def start(self, name: str, writer: DataStreamWriter, sql_settings: Mapping[str, str] | None = None) -> None:
-        """Start a query. It takes a copy of the session's settings, so ``sql_settings`` apply to it alone."""
-        # Every state partition costs a commit per micro-batch, so unless told otherwise use one per core.
-        partitions = self.spark.conf.get(_STATE_PARTITIONS, None) or str(self.spark.sparkContext.defaultParallelism)
+        """Start a query. It takes a copy of the session's settings, so ``sql_settings`` apply to it alone.
+
+        Whatever the session has set itself goes before both these and the library's defaults.
+        """
+        # Every state partition costs a commit per micro-batch, so one per core is better than Spark's 200.
+        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        defaults = {**STATE_SETTINGS, **partitions, **(sql_settings or {})}
+        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
         configured = (
             writer.queryName(f"{name}-{zlib.crc32(self.checkpoint_root.encode()):08x}")
             .option("checkpointLocation", f"{self.checkpoint_root}/{name}")
             .trigger(**self._trigger)
         )
-        with settings(self.spark, {_STATE_PARTITIONS: partitions, **(sql_settings or {})}):
+        with settings(self.spark, unset):
             self.queries.append(configured.start())
 
     def each_batch(
@@ -72,13 +84,19 @@ class Streams:
         """Append a stream that emits each key once. Keys published before, even by a lost run, are skipped."""
         self.each_batch(table.name, rows, store.appender(table), sql_settings=sql_settings)
 
-    def to_folder(self, name: str, rows: DataFrame, path: str) -> None:
-        self.start(name, rows.writeStream.format("parquet").option("path", path))
+    def to_folder(self, name: str, rows: DataFrame, root: str, by_day_of: str) -> None:
+        """Write rows exactly once as Parquet, in a ``utc_day`` folder for each day of a timestamp column."""
+        writer = rows.withColumn("utc_day", utc_day(F.unix_seconds(by_day_of))).writeStream.partitionBy("utc_day")
+        self.start(name, writer.format("parquet").option("path", root))
 
     def to_archive(self, name: str, messages: DataFrame, root: str) -> None:
-        """File messages under the UTC hour of their timestamps; those without a usable one get null folders."""
-        writer = messages.withColumns(hour_folder("timestamp")).writeStream.partitionBy(*HOUR_FOLDER.names)
-        self.start(name, writer.format("parquet").option("path", root))
+        """File messages under the UTC hour of their timestamps; those without a usable one get null folders.
+
+        Late messages scatter a micro-batch over many hours. Rebalancing gives each of those one file instead of
+        one per task, and still spreads the current hour over as many tasks as its size needs.
+        """
+        filed = messages.withColumns(hour_folder("timestamp")).hint("rebalance", *HOUR_FOLDER.names)
+        self.start(name, filed.writeStream.partitionBy(*HOUR_FOLDER.names).format("parquet").option("path", root))
 
     def catch_up(self) -> None:
         """Block until the running queries have processed everything that has arrived so far."""
