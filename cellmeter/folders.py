@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellmeter.session import is_local
+from cellmeter.session import is_local, java_class
 
 
 @dataclass(frozen=True)
@@ -118,7 +118,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _on_path(folder: Folder, method: str, *arguments):
-    """Call a method of Hadoop's ``FileSystem``, for which PySpark has no wrapper."""
-    path = getattr(folder.spark._jvm, "org.apache.hadoop.fs.Path")(folder.path)
+    """Call a method of Hadoop's ``FileSystem`` on a folder's path."""
+    path = java_class(folder.spark, "org.apache.hadoop.fs.Path")(folder.path)
     file_system = path.getFileSystem(folder.spark._jsc.hadoopConfiguration())
     return getattr(file_system, method)(path, *arguments)

@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROS = 1_000_000
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -54,7 +55,7 @@ def hour_of(timestamp: Column | str) -> Column:
 
 def first_second_from(timestamp: Column | str) -> Column:
     """The first whole epoch second at or after a timestamp."""
-    return F.unix_seconds(F.timestamp_micros(F.unix_micros(timestamp) + 999_999))
+    return F.unix_seconds(F.timestamp_micros(F.unix_micros(timestamp) + (MICROS - 1)))
 
 
 def utc_day(seconds: Column | str) -> Column:

@@ -9,8 +9,7 @@ from cellmeter.functions.time import HOUR
 from cellmeter.models.fitting import shrunk_mean
 from cellmeter.operators.totals import in_windows
 
-# The usage columns in which a device has habits, by the name of their signal.
-HABITS = {"app": "app", "antenna": "antenna_id"}
+HABITS = ("app", "antenna")
 SIGNALS = ("volume", *HABITS)
 # All devices together count as this many hours of each device's own history.
 PRIOR_HOURS = 4
@@ -48,13 +47,17 @@ def _signals(usage: DataFrame, users: DataFrame) -> DataFrame:
 
     p is the smoothed share of the device's other hours with that value: (hours with it - 1/2) / all hours.
     """
-    uses = F.array(*(F.struct(F.lit(name).alias("habit"), F.col(source).alias("value")) for name, source in HABITS.items()))
     is_habit = {name: (F.col("habit") == name) & F.col("value").isNotNull() for name in HABITS}
     quotas = users.groupBy("id").agg(F.min("quota").alias("quota"))
-    active_hours = F.count("*").over(Window.partitionBy("id"))
+
+    def surprise(habit: str) -> Column:
+        active_hours = F.count("*").over(Window.partitionBy("id"))
+        return F.col(f"{habit}_values") * F.log(active_hours) - F.col(f"{habit}_familiarity")
+
     return (
         in_windows(usage, HOUR)
-        .select("id", "timestamp", "bytes", F.inline(uses))
+        .withColumnRenamed("antenna_id", "antenna")
+        .unpivot(["id", "timestamp", "bytes"], HABITS, "habit", "value")
         .groupBy("id", "habit", "value", "timestamp")
         .agg(F.sum("bytes").alias("bytes"))
         .withColumn("familiarity", F.log(F.count("*").over(Window.partitionBy("id", "habit", "value")) - 0.5))
@@ -71,7 +74,7 @@ def _signals(usage: DataFrame, users: DataFrame) -> DataFrame:
             "total_bytes",
             "quota",
             F.log1p(F.greatest("total_bytes", F.lit(0))).alias("volume"),
-            *((F.col(f"{name}_values") * F.log(active_hours) - F.col(f"{name}_familiarity")).alias(name) for name in HABITS),
+            *(surprise(name).alias(name) for name in HABITS),
         )
     )
 

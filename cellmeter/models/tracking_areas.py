@@ -60,7 +60,8 @@ def _with_ancestry(antennas: DataFrame, ties: DataFrame, levels: int, workspace:
             .drop("top", "group")
         )
         if level < levels - 1:
-            ties = workspace.save(contract(ties, groups).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+            between_groups = contract(ties, groups).groupBy("source", "target")
+            ties = workspace.save(between_groups.agg(F.sum("weight").alias("weight")))
     return antennas
 
 

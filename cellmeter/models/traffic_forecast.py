@@ -73,9 +73,10 @@ def _with_means_of_other_days(grid: DataFrame, history_days: int) -> DataFrame:
     other_days = history_days - (F.col("day") < history_days).cast("int")
     same_hour = (F.sum(known).over(Window.partitionBy("antenna_id", "hour")) - known) / other_days
     own_day = Window.partitionBy("antenna_id", "day").orderBy("hour")
+    whole_day = own_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return grid.withColumn("same_hour", same_hour).withColumns(
         {
             "nearby_hours": F.avg("same_hour").over(own_day.rowsBetween(-1, 1)),
-            "all_hours": F.avg("same_hour").over(own_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "all_hours": F.avg("same_hour").over(whole_day),
         }
     )

@@ -40,3 +40,13 @@ def decode(records: DataFrame, *keep: str) -> DataFrame:
 def timed(usage: DataFrame) -> DataFrame:
     """The usage rows that can be placed in time."""
     return usage.where(is_usable("timestamp"))
+
+
+def not_ahead(messages: DataFrame, max_lead_seconds: int | None) -> DataFrame:
+    """The messages dated at most this long after their ``received_at``; all of them if there is no limit.
+
+    A stream closes windows by the latest timestamp it has seen, so one clock far ahead would close them all.
+    """
+    if max_lead_seconds is None:
+        return messages
+    return messages.where(F.col("timestamp") <= F.unix_seconds("received_at") + max_lead_seconds)

@@ -11,6 +11,7 @@ unfinished, and begins a new run otherwise.
 """
 
 import hashlib
+import logging
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -24,6 +25,8 @@ from cellmeter.schemas import BIGINT, columns
 from cellmeter.session import side_by_side
 from cellmeter.stores.base import Store
 
+log = logging.getLogger(__name__)
+
 # Days are added to a step until it has this many rows, which is about the most work that a failure can undo.
 ROWS_PER_STEP = 5_000_000_000
 
@@ -74,6 +77,7 @@ class _Run:
         step = self.folder / f"sums-{_fingerprint(folder_days)}"
         attempts = step.entries()
         if not attempts or not attempts[-1].is_complete():
+            log.info("summing the day folders %s", folder_days)
             attempts.append(step / f"{len(attempts) + 1:06}")
             sums = shared_totals(usage, users, self.metrics)
             filed = sums.withColumn(_DAY_START, round_down(F.unix_seconds("date"), DAY))
@@ -99,6 +103,7 @@ class _Run:
                 self.store.prepare(metric.table)
                 self.store.replace(metric.table, metric.from_shared(totals, self.metrics), hours)
                 marker.mark_complete()
+                log.info("replaced %d hours of %s", len(hours), self.store.name_of(metric.table))
 
         side_by_side(self.folder.spark, replace, self.metrics)
 
@@ -131,6 +136,7 @@ def _fingerprint(parts: Iterable[object]) -> str:
 def _open_run(task: Folder) -> Folder:
     runs = task.entries()
     if runs and not runs[-1].is_complete():
+        log.info("resuming %s", runs[-1].path)
         return runs[-1]
     return task / f"{int(runs[-1].name) + 1 if runs else 1:06}"
 

@@ -1,5 +1,6 @@
 """The batch layer: the jobs that a scheduler runs once for every hour of an archive."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from cellmeter.sources.archive import read_hour, write_hours
 from cellmeter.stores.base import Store
 from cellmeter.stores.tables import ANTENNA_ERRORS_AGG, ANTENNA_PERCENT_AGG, Table
 
+log = logging.getLogger(__name__)
+
 
 def run_usage_hour(
     spark: SparkSession, run_hour: Instant, archive_root: str, history_root: str, users: DataFrame, store: Store
@@ -67,5 +70,6 @@ def _publish(store: Store, run_hour: Instant, results: Mapping[Table, DataFrame]
 
     def append(table: Table) -> None:
         store.append_new(table, results[table].withColumn("run_hour", this_run), among=covering)
+        log.info("published %s for %s", store.name_of(table), run_hour)
 
     side_by_side(store.spark, append, results)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions.time import HOUR, window_start
-from cellmeter.operators.joins import lookup
 from cellmeter.operators.messages import decode, timed
-from cellmeter.operators.users import user_copies
+from cellmeter.operators.users import with_users
 from cellmeter.schemas import TOPIC_POSITION
 from cellmeter.session import cached, enable_overflow_checks
 from cellmeter.stores.base import Store, hours_of
@@ -21,7 +20,7 @@ def merge_messages(records: DataFrame, users: DataFrame, store: Store) -> None:
     or repeating a merge that failed halfway, changes nothing.
     """
     enable_overflow_checks(store.spark)
-    entries = lookup(timed(decode(records, *TOPIC_POSITION.names)), user_copies(users), ["id"]).select(
+    entries = with_users(timed(decode(records, *TOPIC_POSITION.names)), users).select(
         *TOPIC_POSITION.names,
         "antenna_id",
         window_start("timestamp", HOUR).alias("date"),

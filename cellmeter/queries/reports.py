@@ -75,6 +75,12 @@ def monthly_usage_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return quota.monthly_statements(data.usage, data.users)
 
 
+def quota_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quota that would cover 95% of each account's active hours, and whether to raise or lower its own."""
+    data = Dataset(spark, data_dir)
+    return quota.recommended_quotas(data.usage, data.users)
+
+
 def quota_crossing_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second at which an account passed its hourly quota, and the bytes it used afterwards."""
     data = Dataset(spark, data_dir)
@@ -116,6 +122,12 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.linked_ids(data.users, data.feed)
 
 
+def fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One case per group of linked devices, with its quota breaches and cloned devices taken together."""
+    data = Dataset(spark, data_dir)
+    return accounts.case_files(data.usage, data.users, data.feed)
+
+
 def join_reconciliation_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, how the stored bytes become the joined ones: less unknown ids, plus repeated user rows."""
     data = Dataset(spark, data_dir)
@@ -138,6 +150,16 @@ def archive_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.folder_problems(Dataset(spark, data_dir).usage)
 
 
+def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic partition's lost offsets, last arrival and share of the records."""
+    return audits.topic_problems(Dataset(spark, data_dir).records)
+
+
+def device_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices whose clocks put usage into the wrong window or close live windows early."""
+    return audits.clock_problems(Dataset(spark, data_dir).records)
+
+
 def antenna_outage_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each antenna was disabled or in error."""
     return antennas.outages(Dataset(spark, data_dir).reports)
@@ -161,6 +183,12 @@ def model_version_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return antennas.reliability(data.reports, data.antennas)
 
 
+def model_repair_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each antenna model and firmware version falls into error, and how long it takes to recover."""
+    data = Dataset(spark, data_dir)
+    return antennas.repair_times(data.reports, data.antennas)
+
+
 def antenna_metric_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily statistics of each antenna's temperature, connections and any other measurement."""
     return antennas.daily_measurements(Dataset(spark, data_dir).reports)

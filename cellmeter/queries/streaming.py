@@ -17,7 +17,7 @@ from cellmeter.stores import tables
 from cellmeter.stores.jdbc import JdbcStore
 from cellmeter.stores.parquet import ParquetStore
 from cellmeter.streaming import antennas, late_messages, quarantine, speed_layer
-from cellmeter.streaming.alerts import start_quota_alerts
+from cellmeter.streaming.alerts import start_clone_alerts, start_quota_alerts
 from cellmeter.streaming.deduplication import start_deduplication
 from cellmeter.streaming.pairing import PairedTopic
 from cellmeter.streaming.runner import Streams
@@ -117,7 +117,7 @@ def stream_late_messages(
     data = Dataset(spark, data_dir)
     with _new_run(spark, "late-messages") as (streams, store, _):
         late_messages.start_late_messages(streams, data.topic, data.users, store, delivery_at(*delivery_starts))
-    log.warning("late records per delivery: %s", dict(sorted(late_messages.late_per_delivery(store).collect())))
+    log.warning("late records per delivery: %s", late_messages.late_per_delivery(store))
     return store.read(tables.LATE_MESSAGES).drop("received_at")
 
 
@@ -136,6 +136,14 @@ def stream_hourly_quota_alerts(spark: SparkSession, data_dir: str, *, max_delay:
     return store.read(tables.QUOTA_ALERTS)
 
 
+def stream_clone_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed minutes in which a known id was on four or more antennas, and so is probably cloned."""
+    data = Dataset(spark, data_dir)
+    with _new_run(spark, "clone-alerts") as (streams, store, _):
+        start_clone_alerts(streams, PairedTopic(data.topic, data.users), store)
+    return store.read(tables.CLONE_ALERTS)
+
+
 def stream_antenna_sliding_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each antenna's messages and bytes in closed 15-minute windows that begin every five minutes."""
     data = Dataset(spark, data_dir)

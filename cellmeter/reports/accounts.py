@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellmeter.functions.sums import sum_or_zero
 from cellmeter.operators.graph import connected_components
 from cellmeter.operators.joins import lookup
 from cellmeter.operators.timeline import runs
 from cellmeter.operators.users import USER_DETAILS, latest_requests
+from cellmeter.reports.mobility import clone_suspects
+from cellmeter.reports.quota import breaches
 
 
 def version_history(feed: DataFrame) -> DataFrame:
@@ -39,5 +42,35 @@ def linked_ids(users: DataFrame, feed: DataFrame) -> DataFrame:
         claims.select("id")
         .distinct()
         .join(groups, "id", "left")
-        .select("id", F.coalesce("component", "id").alias("account_id"), F.coalesce("size", F.lit(1)).alias("account_size"))
+        .withColumns({"account_id": F.coalesce("component", "id"), "account_size": F.coalesce("size", F.lit(1))})
+        .select("id", "account_id", "account_size")
+    )
+
+
+def case_files(usage: DataFrame, users: DataFrame, feed: DataFrame) -> DataFrame:
+    """One row per group of linked ids with a quota breach or a cloned device, so that it is investigated once.
+
+    Breaches under a null or empty e-mail pool unrelated users and belong to no case.
+    """
+    addressed = users.where(F.col("email") != "")
+    over_quota = (
+        breaches(usage, addressed)
+        .groupBy("email")
+        .agg(
+            F.count("*").alias("breaches"),
+            F.sum(F.col("total_bytes") - F.col("quota")).alias("excess_bytes"),
+            F.max("date").alias("last_hour"),
+        )
+        .join(addressed.groupBy("email").agg(F.min("id").alias("id")), "email")
+    )
+    signals = over_quota.unionByName(clone_suspects(usage), allowMissingColumns=True)
+    return (
+        lookup(signals, linked_ids(users, feed), ["id"])
+        .groupBy("account_id", "account_size")
+        .agg(
+            sum_or_zero("breaches").alias("breaches"),
+            sum_or_zero("excess_bytes").alias("excess_bytes"),
+            F.count("suspect_minutes").alias("cloned_devices"),
+            F.greatest(F.max("last_hour"), F.max("last_minute")).alias("last_signal_at"),
+        )
     )

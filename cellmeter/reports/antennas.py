@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.folders import Workspace
-from cellmeter.functions.labels import ENABLE, is_error_code, is_status, state_name
+from cellmeter.functions.labels import ENABLE, ERROR, is_error_code, is_status, state_name
 from cellmeter.functions.sums import sum_or_zero
-from cellmeter.functions.time import HOUR, first_second_from, round_down, utc_day
+from cellmeter.functions.time import HOUR, MICROS, first_second_from, round_down, utc_day
 from cellmeter.operators.graph import connected_components
 from cellmeter.operators.joins import lookup
 from cellmeter.operators.messages import timed
@@ -68,7 +68,7 @@ def silent_gaps(reports: DataFrame, antennas: DataFrame, seconds: int = HOUR) ->
         .groupBy("id", round_down(F.unix_seconds("timestamp"), seconds).alias("slot"))
         .agg(F.min("timestamp").alias("first_heard"), F.max("timestamp").alias("last_heard"))
         .select("id", "last_heard", F.lead("first_heard").over(in_time).alias("next_heard"))
-        .where((silence > seconds * 1_000_000) | never_heard)
+        .where((silence > seconds * MICROS) | never_heard)
     )
 
 
@@ -92,6 +92,21 @@ def reliability(reports: DataFrame, antennas: DataFrame) -> DataFrame:
     )
 
 
+def repair_times(reports: DataFrame, antennas: DataFrame) -> DataFrame:
+    """Per model and version, its periods in error and how many seconds those that have ended lasted."""
+    seconds = F.unix_seconds("ended_at") - F.unix_seconds("started_at")
+    return (
+        lookup(state_periods(reports).where(F.col("state") == ERROR), equipment(antennas), ["id"])
+        .groupBy("model", "version")
+        .agg(
+            F.count("*").alias("faults"),
+            F.count_if(F.col("ended_at").isNull()).alias("open_faults"),
+            F.avg(seconds).alias("mean_repair_seconds"),
+            F.max(seconds).alias("max_repair_seconds"),
+        )
+    )
+
+
 def daily_measurements(reports: DataFrame) -> DataFrame:
     """Count, least, mean and greatest value per antenna, day and metric other than the status."""
     return (

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions.sums import sum_if, sum_or_zero
-from cellmeter.functions.time import HOUR, hour_folder, is_usable
+from cellmeter.functions.time import DAY, HOUR, hour_folder, is_usable
 from cellmeter.operators.joins import lookup
+from cellmeter.operators.messages import decode
 from cellmeter.operators.totals import in_windows, matched
 from cellmeter.operators.users import user_copies
 from cellmeter.schemas import HOUR_FOLDER, STORED_USAGE, USER
@@ -107,3 +108,36 @@ def folder_inventory(usage: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_timestamp"),
         F.max("timestamp").alias("last_timestamp"),
     )
+
+
+def topic_problems(records: DataFrame) -> DataFrame:
+    """Per topic partition: the offsets missing between its first and last record, and its ``share`` of all."""
+    first, last = F.min("topic_offset"), F.max("topic_offset")
+    return (
+        records.groupBy("topic_partition")
+        .agg(
+            F.count("*").alias("records"),
+            first.alias("first_offset"),
+            last.alias("last_offset"),
+            (last - first - (F.count("*") - 1)).alias("missing_offsets"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        .withColumn("share", F.col("records") / records.agg(F.count("*")).scalar())
+    )
+
+
+def clock_problems(records: DataFrame) -> DataFrame:
+    """The devices that sent messages without a usable time, dated after their arrival or over a day before it."""
+    lead = F.when(is_usable("timestamp"), F.col("timestamp") - F.unix_seconds("received_at"))
+    problems = {"untimed": lead.isNull(), "ahead": lead > 0, "behind": lead < -DAY}
+    return (
+        decode(records, "received_at")
+        .dropna(subset="id")
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("messages"),
+            *(F.count_if(found).alias(name) for name, found in problems.items()),
+            F.max(lead).alias("max_lead_seconds"),
+        )
+        .where(F.greatest(*problems) > 0)
+    )

@@ -7,10 +7,9 @@ from cellmeter.folders import Workspace
 from cellmeter.functions.sums import sum_if, sum_or_zero
 from cellmeter.functions.time import HOUR, MINUTE, Instant, epoch_seconds, hour_of, round_down, window_start
 from cellmeter.metrics import APP_1H, APP_5M
-from cellmeter.operators.joins import lookup
 from cellmeter.operators.lateness import LATENESS_SECONDS, delivery_cutoff, is_closed, latest_per_delivery
 from cellmeter.operators.messages import decode, timed
-from cellmeter.operators.users import user_copies
+from cellmeter.operators.users import with_users
 
 
 def serving_series(usage: DataFrame, records: DataFrame, users: DataFrame, cutoff: Instant) -> DataFrame:
@@ -44,14 +43,9 @@ def speed_versus_batch(records: DataFrame, users: DataFrame, delivery: Column) -
 
 def _live_windows(messages: DataFrame, users: DataFrame, key: str, seconds: int) -> DataFrame:
     """Known users' ``bytes`` and latest ``timestamp`` per key and window, saved so that decoding happens once."""
-    per_device = (
-        timed(messages)
-        .groupBy("id", key, round_down("timestamp", seconds).alias("window"))
-        .agg(F.sum("bytes").alias("bytes"), F.max("timestamp").alias("timestamp"))
-    )
     windows = (
-        lookup(per_device, user_copies(users), ["id"])
-        .groupBy(key, "window")
+        with_users(timed(messages), users)
+        .groupBy(key, round_down("timestamp", seconds).alias("window"))
         .agg(F.sum(F.col("bytes") * F.col("copies")).alias("bytes"), F.max("timestamp").alias("timestamp"))
     )
     return Workspace.fresh(messages.sparkSession, "live-windows").save(windows)
@@ -66,7 +60,8 @@ def lateness_profile(records: DataFrame) -> DataFrame:
     in_hour = Window.partitionBy("date")
     histogram = (
         timed(decode(records, "received_at"))
-        .groupBy(hour_of("received_at").alias("date"), (F.unix_seconds("received_at") - F.col("timestamp")).alias("delay"))
+        .withColumn("delay", F.unix_seconds("received_at") - F.col("timestamp"))
+        .groupBy(hour_of("received_at").alias("date"), "delay")
         .agg(F.count("*").alias("messages"))
         .withColumns({"so_far": F.sum(messages).over(in_hour.orderBy(delay)), "all": F.sum(messages).over(in_hour)})
     )

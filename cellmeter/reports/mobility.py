@@ -10,6 +10,8 @@ from cellmeter.operators.messages import timed
 from cellmeter.operators.timeline import with_previous
 
 SESSION_GAP_SECONDS = 10 * MINUTE
+# No single device reaches this many antennas within a minute.
+CLONE_ANTENNAS = 4
 
 
 def sessions(usage: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -49,8 +51,8 @@ def sessions(usage: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFr
     )
 
 
-def clone_suspects(usage: DataFrame, min_antennas: int = 4) -> DataFrame:
-    """Ids seen on at least ``min_antennas`` antennas within one clock minute, which no single device manages."""
+def clone_suspects(usage: DataFrame, min_antennas: int = CLONE_ANTENNAS) -> DataFrame:
+    """Ids seen on at least ``min_antennas`` antennas within one clock minute, and how often that happened."""
     suspect_minute = F.when(F.col("antennas") >= min_antennas, F.col("minute"))
     return (
         _located(usage)

@@ -28,12 +28,22 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def java_class(spark: SparkSession, name: str):
+    """A class of the session's JVM, for the file system and JDBC calls that PySpark does not wrap."""
+    return getattr(spark._jvm, name)
+
+
 def enable_overflow_checks(spark: SparkSession) -> None:
     """Turn ANSI mode on if it is off, because without it a total beyond 64 bits wraps around silently."""
     if spark.conf.get("spark.sql.ansi.enabled").lower() != "true":
         spark.conf.set("spark.sql.ansi.enabled", "true")
 
 
+def settings_below(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings whose names begin with a prefix, without that prefix."""
+    return {name.removeprefix(prefix): value for name, value in spark.conf.getAll.items() if name.startswith(prefix)}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier ones back."""

@@ -14,6 +14,7 @@ from cellmeter.functions.time import MINUTE, Instant, parse_instant
 from cellmeter.operators.users import PROBE_FRACTION
 from cellmeter.schemas import TOPIC_RECORD
 
+KAFKA_SETTINGS = "spark.cellmeter.kafka."
 PROBE_SECONDS = 10 * MINUTE
 
 
@@ -37,16 +38,16 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self) -> DataFrame:
-        return from_kafka(self.spark.readStream.format("kafka").options(**self._subscription()).load())
+        return from_kafka(self.spark.readStream.format("kafka").options(**self.reader_options()).load())
 
     def probe(self) -> DataFrame:
         recent = {
             "startingTimestamp": str(int(time.time() - PROBE_SECONDS) * 1000),
             "startingOffsetsByTimestampStrategy": "latest",
         }
-        return from_kafka(self.spark.read.format("kafka").options(**self._subscription() | recent).load())
+        return from_kafka(self.spark.read.format("kafka").options(**self.reader_options() | recent).load())
 
-    def _subscription(self) -> dict[str, str]:
+    def reader_options(self) -> dict[str, str]:
         # Spark cuts the offset ranges into this many even tasks, so a busy topic partition is shared out.
         tasks = {"minPartitions": str(self.spark.sparkContext.defaultParallelism)}
         return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **tasks, **self.options}

@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.functions.time import HOUR, round_down
+from cellmeter.functions.time import HOUR, MICROS, round_down
 from cellmeter.operators.joins import without_keys_of
 from cellmeter.session import cached
 from cellmeter.stores.tables import Table
@@ -22,11 +22,14 @@ def hours_of(rows: DataFrame, time: str = "date") -> set[int]:
 
 
 def spans_of(hours: Hours) -> list[Span]:
-    """Hours as the fewest possible [start, end) ranges of epoch seconds."""
+    """Hours as the fewest possible spans, each given by its first and last epoch microsecond.
+
+    The end is inclusive because databases cannot express the instant that follows the year 9999.
+    """
     spans: list[Span] = []
     for hour in sorted(set(hours)):
-        start = spans.pop()[0] if spans and spans[-1][1] == hour else hour
-        spans.append((start, hour + HOUR))
+        first, last = hour * MICROS, (hour + HOUR) * MICROS - 1
+        spans.append((spans.pop()[0] if spans and spans[-1][1] == first - 1 else first, last))
     return spans
 
 
@@ -38,8 +41,8 @@ def within_hours(time: str, hours: Hours) -> Column:
         if len(spans) > 1:
             middle = len(spans) // 2
             return f"({within_any(spans[:middle])} OR {within_any(spans[middle:])})"
-        start, end = spans[0]
-        return f"`{time}` >= timestamp_seconds({start}) AND `{time}` < timestamp_seconds({end})"
+        first, last = spans[0]
+        return f"`{time}` >= timestamp_micros({first}) AND `{time}` <= timestamp_micros({last})"
 
     return F.expr(within_any(spans_of(hours))) if hours else F.lit(False)
 

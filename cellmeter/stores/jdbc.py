@@ -5,33 +5,35 @@ import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.session import is_local
-from cellmeter.stores.base import Hours, Span, Store, hours_of, spans_of, within_hours
+from cellmeter.functions.time import MICROS
+from cellmeter.session import is_local, java_class, settings_below
+from cellmeter.stores.base import Hours, Span, Store, hours_of, spans_of
 from cellmeter.stores.tables import Table
 
-SETTING_PREFIX = "spark.cellmeter.jdbc."
+JDBC_SETTINGS = "spark.cellmeter.jdbc."
+DEFAULT_PROPERTIES = {
+    "batchsize": "10000",
+    "fetchsize": "10000",
+    # A database may ignore case or trailing spaces, so text is compared by Spark. Hours are selected explicitly.
+    "pushDownPredicate": "false",
+}
 LOAD_ATTEMPTS = 3
+
 _TASK = "load_task"
 # ``monotonically_increasing_id`` counts a task's rows in this many low bits.
 _ROW_COUNTER_BITS = 33
 _HEX_DIGITS = "0123456789abcdef"
 
 
-def session_properties(spark: SparkSession) -> dict[str, str]:
-    """The session's ``spark.cellmeter.jdbc.*`` settings without that prefix."""
-    settings = spark.conf.getAll.items()
-    return {name.removeprefix(SETTING_PREFIX): value for name, value in settings if name.startswith(SETTING_PREFIX)}
-
-
 class JdbcStore(Store):
     """A database at ``url``; ``properties`` hold ``driver``, ``user``, ``password`` and any Spark JDBC option.
 
-    Executors read and write the rows over at most ``connections`` connections at a time. Spark commits each
+    Executors read and write a table over at most ``connections`` connections at a time. Spark commits each
     task on its own, so a write goes to a load table first and is moved into place by one transaction. Readers
     never see half of a write, and neither a failed job nor a repeated task leaves a trace in the table.
     """
@@ -47,7 +49,7 @@ class JdbcStore(Store):
         super().__init__(spark, names)
         self.url = url
         self.connections = connections
-        self._properties = {"batchsize": "10000", "fetchsize": "10000", **(properties or {})}
+        self._properties = {**DEFAULT_PROPERTIES, **(properties or {})}
 
     @classmethod
     def from_settings(cls, spark: SparkSession, names: Mapping[str, str] | None = None) -> "JdbcStore":
@@ -55,7 +57,7 @@ class JdbcStore(Store):
 
         A local session without them gets a new embedded database, which only this process can see.
         """
-        properties = session_properties(spark)
+        properties = settings_below(spark, JDBC_SETTINGS)
         if "url" in properties:
             return cls(spark, properties.pop("url"), properties, names)
         return cls.embedded(spark, names)
@@ -64,8 +66,8 @@ class JdbcStore(Store):
     def embedded(cls, spark: SparkSession, names: Mapping[str, str] | None = None) -> "JdbcStore":
         """A new in-memory Derby database, for trying jobs out on one machine."""
         if not is_local(spark):
-            raise RuntimeError(f"executors cannot reach an embedded database; set {SETTING_PREFIX}url")
-        system_properties = spark._jvm.java.lang.System.getProperties()
+            raise RuntimeError(f"executors cannot reach an embedded database; set {JDBC_SETTINGS}url")
+        system_properties = java_class(spark, "java.lang.System").getProperties()
         system_properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", names=names)
 
@@ -73,43 +75,37 @@ class JdbcStore(Store):
         self._write(table.no_rows(self.spark), self.name_of(table), "ignore")
 
     def read(self, table: Table, hours: Hours | None = None) -> DataFrame:
-        if table.time is None:
-            slices = self._id_slices() if "id" in table.schema.names else None
-            return self._read(self.name_of(table), slices).select(*table.schema.names)
-        ordered = sorted(self.occupied_hours(table) if hours is None else hours)
-        if not ordered:
+        if table.time is not None:
+            slices = self._hour_slices(table, self.occupied_hours(table) if hours is None else hours)
+        else:
+            slices = self._id_slices() if "id" in table.schema.names else ["1 = 1"]
+        if not slices:
             return table.no_rows(self.spark)
-        rows = self._read(self.name_of(table)).select(*table.schema.names)
-        shares = itertools.batched(ordered, math.ceil(len(ordered) / self.connections))
-        return reduce(DataFrame.union, [rows.where(within_hours(table.time, share)) for share in shares])
+        return self._read(self.name_of(table), slices).select(*table.schema.names)
 
     def occupied_hours(self, table: Table) -> set[int]:
         times = self._read(f"(SELECT DISTINCT {self._quote(table.time)} FROM {self.name_of(table)}) times")
         return hours_of(times, table.time)
 
     def latest_second(self, table: Table) -> int | None:
-        time = self._quote(table.time)
-        latest = self._read(f"(SELECT MAX({time}) AS {time} FROM {self.name_of(table)}) latest")
-        return latest.select(F.unix_seconds(table.time)).first()[0]
+        latest = self._value(f"SELECT MAX({self._quote(table.time)}) FROM {self.name_of(table)}")
+        return None if latest is None else latest.getTime() // 1000
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._publish(table, rows, [])
+        self._publish(table, rows, delete_where=[])
 
     def replace(self, table: Table, rows: DataFrame, hours: Hours) -> None:
-        time = self._quote(table.time)
-        delete = f"DELETE FROM {self.name_of(table)} WHERE {time} >= ? AND {time} < ?"
-        self._publish(table, rows, [(delete, span) for span in spans_of(hours)])
+        self._publish(table, rows, delete_where=[self._within(table, span) for span in spans_of(hours)])
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        self._publish(table, rows, [(f"DELETE FROM {self.name_of(table)}", ())])
+        self._publish(table, rows, delete_where=["1 = 1"])
 
-    def _publish(self, table: Table, rows: DataFrame, deletions: Sequence[tuple[str, Span | tuple[()]]]) -> None:
-        """Load rows, then run the deletions and move the rows into the table in a single transaction."""
-        names = self._quote(*table.schema.names)
-        with self._loaded(table, rows) as load_table, self._transaction() as connection:
-            for statement, seconds in deletions:
-                self._execute(connection, statement, seconds)
-            self._execute(connection, f"INSERT INTO {self.name_of(table)} ({names}) SELECT {names} FROM {load_table}")
+    def _publish(self, table: Table, rows: DataFrame, delete_where: Sequence[str]) -> None:
+        """Load rows, then delete the ones they replace and move them into the table in a single transaction."""
+        name, columns = self.name_of(table), self._quote(*table.schema.names)
+        with self._loaded(table, rows) as load_table:
+            deletions = [f"DELETE FROM {name} WHERE {condition}" for condition in delete_where]
+            self._execute(*deletions, f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {load_table}")
 
     @contextmanager
     def _loaded(self, table: Table, rows: DataFrame) -> Iterator[str]:
@@ -124,26 +120,23 @@ class JdbcStore(Store):
             .repartition(self.connections, *table.schema.names)
             .withColumn(_TASK, F.when(is_first, F.spark_partition_id()))
         )
+        task = self._quote(_TASK)
         for _ in range(LOAD_ATTEMPTS):
             name = f"{self.name_of(table)}_load_{uuid.uuid4().hex[:12]}"
             self._write(signed.limit(0), name, "errorifexists")
             try:
                 self._write(signed, name, "append")
-                if not self._repeated_tasks(name):
+                if not self._value(f"SELECT COUNT(*) - COUNT(DISTINCT {task}) FROM {name} WHERE {task} IS NOT NULL"):
                     yield name
                     return
             finally:
-                with self._transaction() as connection:
-                    self._execute(connection, f"DROP TABLE {name}")
+                self._execute(f"DROP TABLE {name}")
         raise RuntimeError(f"tasks were repeated in each of {LOAD_ATTEMPTS} attempts to load {table.name}")
 
-    def _repeated_tasks(self, load_table: str) -> int:
-        task = self._quote(_TASK)
-        with self._transaction() as connection:
-            query = f"SELECT COUNT(*) - COUNT(DISTINCT {task}) FROM {load_table} WHERE {task} IS NOT NULL"
-            result = connection.createStatement().executeQuery(query)
-            result.next()
-            return result.getLong(1)
+    def _hour_slices(self, table: Table, hours: Hours) -> list[str]:
+        """Conditions that share out the given hours among the connections."""
+        shares = itertools.batched(sorted(hours), max(math.ceil(len(hours) / self.connections), 1))
+        return [" OR ".join(self._within(table, span) for span in spans_of(share)) for share in shares]
 
     def _id_slices(self) -> list[str]:
         """Conditions that share out a table by the first digit of its ids; the last takes whatever is left."""
@@ -155,35 +148,52 @@ class JdbcStore(Store):
         ]
         return [*slices, f"{column} IS NULL OR NOT ({' OR '.join(slices) or '1 = 0'})"]
 
+    def _within(self, table: Table, span: Span) -> str:
+        first, last = map(self._timestamp_literal, span)
+        return f"{self._quote(table.time)} BETWEEN {first} AND {last}"
+
+    def _timestamp_literal(self, epoch_micros: int) -> str:
+        timestamp = java_class(self.spark, "java.sql.Timestamp")(epoch_micros // MICROS * 1000)
+        timestamp.setNanos(epoch_micros % MICROS * 1000)
+        return self._dialect.compileValue(timestamp)
+
+    def _quote(self, *names: str) -> str:
+        return ", ".join(self._dialect.quoteIdentifier(name) for name in names)
+
+    @cached_property
+    def _dialect(self):
+        return java_class(self.spark, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
     def _read(self, source: str, slices: list[str] | None = None) -> DataFrame:
         return self.spark.read.jdbc(self.url, source, predicates=slices, properties=self._properties)
 
     def _write(self, rows: DataFrame, name: str, mode: str) -> None:
         rows.write.jdbc(self.url, name, mode, self._properties)
 
-    def _quote(self, *names: str) -> str:
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        return ", ".join(dialect.quoteIdentifier(name) for name in names)
+    def _execute(self, *statements: str) -> None:
+        with self._transaction() as session:
+            for statement in statements:
+                session.executeUpdate(statement)
 
-    def _execute(self, connection, statement: str, seconds: Sequence[int] = ()) -> None:
-        prepared = connection.prepareStatement(statement)
-        for position, second in enumerate(seconds, start=1):
-            prepared.setTimestamp(position, self.spark._jvm.java.sql.Timestamp(second * 1000))
-        prepared.executeUpdate()
+    def _value(self, query: str):
+        with self._transaction() as session:
+            result = session.executeQuery(query)
+            result.next()
+            return result.getObject(1)
 
     @contextmanager
     def _transaction(self) -> Iterator:
-        """A plain JDBC connection for the statements that Spark's writer cannot issue. No rows pass through it."""
-        jvm = self.spark._jvm
+        """A JDBC statement in a transaction of its own, for SQL that Spark cannot issue. No rows pass through it."""
         if "driver" in self._properties:
-            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self._properties["driver"])
-        properties = jvm.java.util.Properties()
+            registry = java_class(self.spark, "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry")
+            registry.register(self._properties["driver"])
+        properties = java_class(self.spark, "java.util.Properties")()
         for name, value in self._properties.items():
             properties.setProperty(name, value)
-        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        connection = java_class(self.spark, "java.sql.DriverManager").getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
-            yield connection
+            yield connection.createStatement()
             connection.commit()
         except BaseException:
             connection.rollback()

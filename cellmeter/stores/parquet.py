@@ -91,8 +91,8 @@ class ParquetStore(Store):
         versions.discard_all_but(VERSIONS_KEPT)
 
     def _apply(self, table: Table, pending: Folder) -> None:
-        periods = [self.folder(table) / name for name in (pending / REPLACES).read_text().split()]
-        files_before = {period: period.names() for period in periods}
+        replaced = set((pending / REPLACES).read_text().split())
+        files_before = {period: period.names() for period in self._entries(table, PERIOD) if period.name in replaced}
         writer = _period_writer(table, self._load(table, [pending]))
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.folder(table).path)
         # Spark swaps only the folders for which it has rows, and the others must end up with none.

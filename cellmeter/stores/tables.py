@@ -79,8 +79,12 @@ ANTENNA_ERRORS_AGG = Table(
 APP_AUDIENCES = Table("app_audiences", columns(app=TEXT, date=TIMESTAMP, devices=BINARY), ("app", "date"))
 OVER_QUOTA = Table("over_quota", _QUOTA, _QUOTA_KEY)
 QUOTA_ALERTS = Table("quota_alerts", _QUOTA, _QUOTA_KEY, folder_seconds=HOUR)
+CLONE_ALERTS = Table("clone_alerts", columns(id=TEXT, date=TIMESTAMP, antennas=BIGINT, messages=BIGINT), ("id", "date"))
 MERGED_RECORDS = Table(
-    "merged_records", columns(TOPIC_POSITION, antenna_id=TEXT, date=TIMESTAMP, bytes=BIGINT), _RECORD_KEY
+    "merged_records",
+    columns(TOPIC_POSITION, antenna_id=TEXT, date=TIMESTAMP, bytes=BIGINT),
+    _RECORD_KEY,
+    folder_seconds=HOUR,
 )
 CLEAN_USAGE = Table(
     "clean_usage", columns(USAGE_MESSAGE, date=TIMESTAMP), tuple(USAGE_MESSAGE.names), folder_seconds=HOUR

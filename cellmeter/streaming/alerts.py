@@ -1,13 +1,15 @@
-"""Quota alerts raised while the hour is still running."""
+"""Fraud alerts raised as messages arrive, without waiting for the batch layer."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions.labels import over_quota
 from cellmeter.operators.joins import without_keys_of
+from cellmeter.operators.lateness import with_watermark
+from cellmeter.reports.mobility import CLONE_ANTENNAS
 from cellmeter.session import cached
 from cellmeter.stores.base import Store, hours_of
-from cellmeter.stores.tables import QUOTA_ALERTS
+from cellmeter.stores.tables import CLONE_ALERTS, QUOTA_ALERTS
 from cellmeter.streaming.pairing import PairedTopic
 from cellmeter.streaming.runner import Streams
 
@@ -37,3 +39,20 @@ def start_quota_alerts(streams: Streams, paired: PairedTopic, store: Store, max_
 
     store.prepare(QUOTA_ALERTS)
     streams.each_batch(QUOTA_ALERTS.name, candidates, update_alerts, mode="update")
+
+
+def start_clone_alerts(streams: Streams, paired: PairedTopic, store: Store, min_antennas: int = CLONE_ANTENNAS) -> None:
+    """Append to ``clone_alerts`` each closed minute in which a known id was on ``min_antennas`` or more antennas.
+
+    A stream cannot count distinct values, so a first aggregation finds the antennas and a second counts them.
+    """
+    suspects = (
+        with_watermark(paired.stream())
+        .groupBy("id", "antenna_id", F.window("event_time", "1 minute"))
+        .agg(F.count("*").alias("messages"))
+        .groupBy("id", "window")
+        .agg(F.count("antenna_id").alias("antennas"), F.sum("messages").alias("messages"))
+        .where(F.col("antennas") >= min_antennas)
+        .select("id", F.col("window.start").alias("date"), "antennas", "messages")
+    )
+    streams.to_table(suspects, store, CLONE_ALERTS)

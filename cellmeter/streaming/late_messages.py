@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.operators.joins import lookup
 from cellmeter.operators.lateness import delivery_cutoff, is_closed, latest_per_delivery
 from cellmeter.operators.messages import decode, timed
-from cellmeter.operators.users import user_copies
+from cellmeter.operators.users import with_users
 from cellmeter.schemas import TOPIC_POSITION
 from cellmeter.session import cached
 from cellmeter.sources.topic import Topic
@@ -25,7 +24,7 @@ def start_late_messages(streams: Streams, topic: Topic, users: DataFrame, store:
     append = store.appender(LATE_MESSAGES)
 
     def keep_late(batch: DataFrame) -> None:
-        with cached(lookup(batch, user_copies(users), ["id"], "left_semi")) as counted:
+        with cached(with_users(batch, users).drop("copies")) as counted:
             cutoff = delivery_cutoff(_advance_marks(store, counted))
             append(counted.withColumn("cutoff", cutoff).where(is_closed(F.col("cutoff"))))
 
@@ -33,8 +32,9 @@ def start_late_messages(streams: Streams, topic: Topic, users: DataFrame, store:
     streams.each_batch(LATE_MESSAGES.name, messages.withColumn("delivery", delivery), keep_late)
 
 
-def late_per_delivery(store: Store) -> DataFrame:
-    return store.read(LATE_MESSAGES).groupBy("delivery").agg(F.count("*").alias("late_records"))
+def late_per_delivery(store: Store) -> dict[int, int]:
+    """The number of late records of each delivery that had any."""
+    return dict(sorted(store.read(LATE_MESSAGES).groupBy("delivery").count().collect()))
 
 
 def _advance_marks(store: Store, counted: DataFrame) -> dict[int, int]:

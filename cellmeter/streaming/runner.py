@@ -98,6 +98,11 @@ class Streams:
         filed = messages.withColumns(hour_folder("timestamp")).hint("rebalance", *HOUR_FOLDER.names)
         self.start(name, filed.writeStream.partitionBy(*HOUR_FOLDER.names).format("parquet").option("path", root))
 
+    def dropped_as_late(self) -> int:
+        """How many rows, each possibly the sum of several messages, recent micro-batches dropped as too late."""
+        batches = [progress for query in self.queries for progress in query.recentProgress]
+        return sum(operator.numRowsDroppedByWatermark for batch in batches for operator in batch.stateOperators)
+
     def catch_up(self) -> None:
         """Block until the running queries have processed everything that has arrived so far."""
         for query in self.queries:

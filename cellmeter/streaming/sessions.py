@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from cellmeter.operators.lateness import LATENESS_SECONDS
-from cellmeter.operators.messages import decode, timed
+from cellmeter.operators.lateness import with_watermark
+from cellmeter.operators.messages import decode, not_ahead, timed
 from cellmeter.reports.mobility import SESSION_GAP_SECONDS
 from cellmeter.sources.topic import Topic
 from cellmeter.stores.base import Store
@@ -14,13 +14,17 @@ from cellmeter.streaming.runner import Streams
 _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
-def start_sessions(streams: Streams, topic: Topic, store: Store, gap_seconds: int = SESSION_GAP_SECONDS) -> None:
+def start_sessions(
+    streams: Streams,
+    topic: Topic,
+    store: Store,
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    max_lead_seconds: int | None = None,
+) -> None:
     """Append each session to ``device_sessions`` when the stream has moved a gap and a minute past its end."""
+    messages = not_ahead(timed(decode(topic.stream(), "received_at")), max_lead_seconds).dropna(subset="id")
     sessions = (
-        timed(decode(topic.stream()))
-        .where(F.col("id").isNotNull())
-        .select("id", "bytes", "timestamp", F.timestamp_seconds("timestamp").alias("event_time"))
-        .withWatermark("event_time", f"{LATENESS_SECONDS} seconds")
+        with_watermark(messages.withColumn("event_time", F.timestamp_seconds("timestamp")))
         .groupBy("id", F.session_window("event_time", f"{gap_seconds} seconds"))
         .agg(
             F.timestamp_seconds(F.min("timestamp")).alias("started_at"),
