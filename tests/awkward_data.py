@@ -6,11 +6,8 @@ Few keys and few distinct times make ties, repeats and exact boundaries common,
 import json
 import random
 
-from tests.support import at, write_dataset
-
-FEB_15 = 1_613_347_200
-FEB_16 = FEB_15 + 86_400
-HOUR = 3_600
+from cellmeter.functions.time import HOUR
+from tests.support import FEB_15, FEB_16, at, write_dataset
 
 IDS = ["a", "a", "a", "b", "c", "d", "e", "f", "A", "a ", "", "unknown", None]
 ANTENNAS = ["n1", "n1", "n2", "n3", "n4", "n5", "N1", "", "～", "\U0001f4e1", None]

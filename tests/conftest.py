@@ -3,10 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from cellmeter.schemas import USER
 from cellmeter.session import build_session
 from cellmeter.stores.jdbc import JdbcStore
 from cellmeter.stores.parquet import ParquetStore
 from tests.awkward_data import write_awkward_dataset, write_empty_dataset
+from tests.support import Producer, frame
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +21,9 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.maxMetadataStringLength": "2000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -51,3 +56,14 @@ def data_dir(request):
 @pytest.fixture(params=["parquet", "database"])
 def store(request, spark, tmp_path):
     return ParquetStore(spark, str(tmp_path / "tables")) if request.param == "parquet" else JdbcStore.embedded(spark)
+
+
+@pytest.fixture
+def users(spark):
+    """Two users, made up for the tests: device ``a`` may use 15 bytes an hour and device ``b`` 100."""
+    return frame(spark, USER, [("a", "Ana", "ana@example.org", 15), ("b", "Ben", "ben@example.org", 100)])
+
+
+@pytest.fixture
+def producer(spark, tmp_path):
+    return Producer(spark, tmp_path / "topic")

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
 from collections import Counter
 from datetime import UTC, datetime
@@ -11,6 +12,11 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cellmeter import schemas
+from cellmeter.sources.topic import FileTopic
+
+FEB_15 = 1_613_347_200
+FEB_16 = FEB_15 + 86_400
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 TABLES = {
     "usage_messages": schemas.TOPIC_RECORD,
@@ -26,6 +32,16 @@ def at(seconds):
     return datetime.fromtimestamp(seconds, UTC)
 
 
+def usage_row(second, device="a", size=10, *, antenna="n1", app="chat", filed_at=None):
+    """A stored usage row, filed under its own hour unless ``filed_at`` names another second."""
+    folder = at(second if filed_at is None else filed_at)
+    return second, device, antenna, size, app, folder.year, folder.month, folder.day, folder.hour
+
+
+def message(second, device="a", size=10, *, antenna="n1", app="chat"):
+    return {"timestamp": second, "id": device, "antenna_id": antenna, "bytes": size, "app": app}
+
+
 def arrow_table(schema, rows):
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
 
@@ -34,6 +50,54 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def usage_frame(spark, *rows):
+    return frame(spark, schemas.STORED_USAGE, rows)
+
+
+def add_file(folder, table):
+    """Add a Parquet file to a folder that a stream may be watching; it becomes visible only when whole."""
+    folder.mkdir(exist_ok=True)
+    name = f"{len(list(folder.iterdir())):04}.parquet"
+    pq.write_table(table, folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
+
+
+class Producer:
+    """Sends messages to a topic kept in a folder, one file per call."""
+
+    def __init__(self, spark, folder):
+        folder.mkdir()
+        self.folder = folder
+        self.topic = FileTopic(spark, str(folder))
+        self._sent = 0
+
+    def send(self, *messages, received=None):
+        records = [
+            (0, offset, at(received or fields["timestamp"]), json.dumps(fields).encode())
+            for offset, fields in enumerate(messages, start=self._sent)
+        ]
+        self._sent += len(records)
+        add_file(self.folder, arrow_table(schemas.TOPIC_RECORD, records))
+
+
+class Interruption(Exception):
+    """Stands for a crash of the process that runs a job."""
+
+
+def crash_after(monkeypatch, owner, method, calls=1):
+    """Let a method do its work, but raise once it has finished for the given time."""
+    original, finished = getattr(owner, method), []
+
+    def crashing(*arguments, **keywords):
+        result = original(*arguments, **keywords)
+        finished.append(method)
+        if len(finished) == calls:
+            raise Interruption
+        return result
+
+    monkeypatch.setattr(owner, method, crashing)
+
+
 def write_dataset(folder, **rows):
     """Write the six input tables, each with the given rows or with none."""
     Path(folder).mkdir(exist_ok=True)
@@ -56,8 +120,8 @@ def run_sql(data_dir, statement):
 
 
 def _without_zones(table):
-    plain = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
-    return table.cast(pa.schema(plain))
+    types = [pa.timestamp("us") if pa.types.is_timestamp(found) else found for found in table.schema.types]
+    return table.cast(pa.schema(zip(table.column_names, types, strict=True)))
 
 
 def _tuples(table):
@@ -69,6 +133,23 @@ def bag(rows):
     return Counter(_tuples(rows.toArrow()))
 
 
+def keyed(table, *key):
+    """The rows of an Arrow table by their key, which must be unique."""
+    rows = {tuple(row[name] for name in key): row for row in _without_zones(table).to_pylist()}
+    assert len(rows) == table.num_rows
+    return rows
+
+
+def assert_rows(actual, *expected):
+    assert bag(actual) == Counter(expected)
+
+
+def final_plan(rows):
+    """The physical plan that Spark ends up running for these rows."""
+    rows.toArrow()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
+
+
 def assert_same_rows(actual, expected):
     """Compare a DataFrame with an Arrow table: names, types and rows in any order, doubles within rounding."""
     tables = [_without_zones(table) for table in (actual.toArrow(), expected)]

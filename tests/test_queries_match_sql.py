@@ -4,9 +4,27 @@ import pytest
 
 from cellmeter.queries import plain_sql, stated_in_sql
 from cellmeter.queries.catalog import all_queries
-from tests.support import assert_same_rows, run_sql
+from cellmeter.session import settings
+from tests.support import NO_BROADCASTS, assert_same_rows, run_sql
+
+# One query for each place in which the size of the user table decides how it is joined.
+SIZE_DEPENDENT = [
+    "batch_layer_job",
+    "enrich_usage",
+    "join_reconciliation_1h",
+    "late_usage_restatement",
+    "speed_layer_job",
+    "stream_late_messages",
+    "user_quota_1h",
+]
 
 
 @pytest.mark.parametrize("name", stated_in_sql())
 def test_query_matches_its_sql(spark, data_dir, name):
     assert_same_rows(all_queries()[name](spark, data_dir), run_sql(data_dir, plain_sql(name)))
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_result_is_the_same_when_users_are_too_many_to_broadcast(spark, awkward_dir, name):
+    with settings(spark, NO_BROADCASTS):
+        assert_same_rows(all_queries()[name](spark, awkward_dir), run_sql(awkward_dir, plain_sql(name)))
