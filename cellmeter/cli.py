@@ -68,6 +68,7 @@ OPTIONS = {
     "--delivery-minutes": {"type": int, "default": 1, "help": "the speed layer's interval (default: %(default)s)"},
     "--console": {"action": "store_true", "help": "also show each metric's closed windows"},
     "--archive": {"required": True, "help": "root of the year/month/day/hour archive"},
+    "--retention": {"help": "how long the archive lists a file, such as 30d; without it, for good"},
     "--history": {"required": True, "help": "root of the compact historical archive"},
     "--progress": {"required": True, "help": "folder in which finished steps are recorded"},
     "--root": {"required": True, "help": "folder for the archive and the progress of both layers"},
@@ -160,11 +161,12 @@ def _import_users(job: Job) -> None:
     provisioning.import_users(job.store, job.read(job.args.users, schemas.USER))
 
 
-@command("speed-layer", *PAIRED_STREAM, "--archive", "--console")
+@command("speed-layer", *PAIRED_STREAM, "--archive", "--retention", "--console")
 def _speed_layer(job: Job) -> None:
     """Archive the topic by hour and publish the four live metrics."""
+    args = job.args
     with job.streams() as streams:
-        speed_layer.start_speed_layer(streams, job.paired(), job.store, job.args.archive, job.args.console)
+        speed_layer.start_speed_layer(streams, job.paired(), job.store, args.archive, args.console, args.retention)
     log.info("partial totals dropped as too late: %d", streams.dropped_as_late())
 
 

@@ -39,7 +39,10 @@ class Folder:
         """The names directly inside in sorted order, or none if the folder is missing."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in _on_path(self, "listStatus"))
+        # Joined in the JVM, since fetching thousands of entries one by one would take seconds.
+        paths = java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(_on_path(self, "listStatus"))
+        listing = java_class(self.spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def entries(self) -> list["Folder"]:
         return [self / name for name in self.names()]

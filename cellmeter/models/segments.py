@@ -33,7 +33,7 @@ def segment_devices(usage: DataFrame, users: DataFrame, segments: int = 5, seed:
 
 def _profiles(usage: DataFrame, users: DataFrame) -> DataFrame:
     counts = usage.where(F.col("app").isNotNull()).groupBy("id", "app").count()
-    totals = counts.groupBy("id").agg(F.sum("count").alias("messages")).join(user_copies(users), "id", "left_semi")
+    totals = counts.groupBy("id").agg(F.sum("count").alias("messages")).join(user_copies(users), "id").drop("copies")
     return lookup(counts, totals, ["id"]).withColumn("share", F.col("count") / F.col("messages")).drop("count")
 
 

@@ -20,9 +20,11 @@ from cellmeter.operators.joins import lookup
 from cellmeter.operators.ranking import with_running_total
 from cellmeter.reports.mobility import neighbours
 
+MIN_AREAS = 3
+
 
 def plan_areas(
-    usage: DataFrame, antennas_per_area: int = 25, tolerance: float = 0.1, refinements: int = 2
+    usage: DataFrame, antennas_per_area: int = 75, tolerance: float = 0.1, refinements: int = 2
 ) -> DataFrame:
     """Each antenna with its ``area``, its load in ``messages``, and its handovers within and across the border.
 
@@ -34,12 +36,13 @@ def plan_areas(
         usage.dropna(subset="antenna_id").groupBy(F.col("antenna_id").alias("node")).agg(F.count("*").alias("messages"))
     )
     count, messages = antennas.agg(F.count("*"), sum_or_zero("messages")).first()
-    areas = max(math.ceil(count / antennas_per_area), 2)
+    areas = max(math.ceil(count / antennas_per_area), MIN_AREAS)
     antennas = antennas.withColumn("load", F.least("messages", F.lit(math.ceil(messages / areas))))
     area_load = max(antennas.agg(sum_or_zero("load")).first()[0], 1) / areas
 
-    levels = math.ceil(math.log(antennas_per_area, 3)) + 1
-    line = with_running_total(_with_ancestry(antennas, ties, levels, workspace), "ancestry", "load", workspace)
+    levels = math.ceil(math.log(max(count / areas, 1), 3)) + 1
+    placed = _with_place(workspace.save(_with_ancestry(antennas, ties, levels, workspace)))
+    line = with_running_total(placed, "place", "load", workspace)
     midpoint = F.col("running_total") - F.col("load") / 2
     plan = workspace.save(line.select("node", "messages", "load", F.floor(midpoint / area_load).alias("area")))
     for step in range(refinements):
@@ -65,6 +68,19 @@ def _with_ancestry(antennas: DataFrame, ties: DataFrame, levels: int, workspace:
     return antennas
 
 
+def _with_place(antennas: DataFrame) -> DataFrame:
+    """Turn ``ancestry`` into ``place``, a sort key with one entry per level that keeps every group together.
+
+    The group with the busiest antenna goes first at each level. It is the costliest to cut through, and the
+    start of the line is the farthest from a cut.
+    """
+    own = ["node", "messages", "load"]
+    members = antennas.select(*own, F.posexplode("ancestry").alias("depth", "group"))
+    peaks = members.groupBy("depth", "group").agg((-F.max("load")).alias("lightness"))
+    place = F.sort_array(F.collect_list(F.struct("depth", "lightness", "group")))
+    return lookup(members, peaks, ["depth", "group"]).groupBy(*own).agg(place.alias("place"))
+
+
 def _closest_groups(ties: DataFrame) -> DataFrame:
     """Group each node by the tie it reaches after following the strongest ties twice.
 

@@ -43,14 +43,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and the groups become the nodes of the next step. Each step removes a constant share of the nodes, so the
     number of steps is logarithmic even for one long chain, and every step is smaller than the last.
     """
-    workspace = Workspace.fresh(edges.sparkSession, "components")
-    edges = workspace.save(edges.select("source", "target"))
+    spark = edges.sparkSession
+    workspace, remaining = Workspace.fresh(spark, "component-groups"), Workspace.fresh(spark, "component-edges")
+    edges = remaining.save(edges.select("source", "target"))
     steps: list[DataFrame] = []
     while not steps or not edges.isEmpty():
         lowest = F.least(_ranked("source", len(steps)), _ranked("target", len(steps)))
         groups = both_ways(edges).groupBy(F.col("source").alias("node")).agg(F.min(lowest)["node"].alias("group"))
         steps.append(workspace.save(groups))
-        edges = workspace.save(contract(edges, steps[-1]).distinct())
+        edges = remaining.save(contract(edges, steps[-1]).distinct())
+        remaining.discard_all_but(1)
 
     labels = steps.pop()
     for groups in reversed(steps):

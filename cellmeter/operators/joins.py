@@ -1,20 +1,24 @@
 """Joins that do not depend on either side being small or evenly spread."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from cellmeter.functions.sums import sum_or_zero
+from cellmeter.schemas import INT, TEXT
+from cellmeter.session import parallelism
 
 BROADCAST_LIMIT_SETTING = "spark.cellmeter.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # What a row costs in a hash table besides its text.
 ROW_OVERHEAD_BYTES = 64
 
-# A key is hot from this share of the rows, and is then spread over at least this many join keys.
-HOT_SHARE = 0.002
-MIN_SALTS = 256
+# Hot keys are cut into pieces of which a task gets this many, so that it matters little where each one lands.
+PIECES_PER_TASK = 8
+PROBE_FRACTION = 0.01
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -30,22 +34,40 @@ def fits_broadcast(table: DataFrame) -> bool:
     return measured <= int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def hot_keys(sample: DataFrame, key: str) -> list:
-    """At most ``1 / HOT_SHARE`` keys, among them every one that holds more than that share of the sample."""
-    return sample.dropna(subset=key).stat.freqItems([key], HOT_SHARE).first()[0]
+def probe(rows: DataFrame) -> DataFrame:
+    """A few typical rows of a batch. They only guide how work is spread and never affect a result."""
+    return rows.sample(PROBE_FRACTION, seed=0)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: Sequence) -> DataFrame:
-    """An inner join that spreads the rows of each hot key over the cluster; ``rows`` may be a stream.
+def hot_keys(typical: DataFrame, key: str) -> dict[str, int]:
+    """The text keys that hold more than one piece of the rows, each with the number of pieces it needs.
 
-    Only the table's rows for hot keys are repeated. The salt comes from a row's own values, so a task that is run
-    again sends every row where it went before.
+    There can be no more of them than pieces, so their number follows the cluster's size and not the data's.
     """
-    spread = max(MIN_SALTS, table.sparkSession.sparkContext.defaultParallelism)
-    salts = F.when(F.col(key).isin(list(hot)), spread).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "_salt"]).drop("_salt")
+    counts = typical.dropna(subset=key).groupBy(key).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    needed = counts.select(key, F.ceil(share * _pieces(typical)).alias("pieces"))
+    return dict(needed.where(F.col("pieces") > 1).collect())
+
+
+def with_salt(rows: DataFrame, key: str, hot: Mapping[str, int]) -> DataFrame:
+    """Add a ``salt`` that cuts the rows of each hot key, and those without a key, into pieces.
+
+    The salt comes from a row's own values, so a task that is run again sends every row where it went before.
+    """
+    pieces = F.when(F.col(key).isNull(), _pieces(rows)).otherwise(_pieces_of(key, hot))
+    return rows.withColumn("salt", F.pmod(F.hash(*rows.columns), pieces))
+
+
+def for_every_salt(table: DataFrame, key: str, hot: Mapping[str, int]) -> DataFrame:
+    """Each row that has a key once for every ``salt`` that ``with_salt`` can give that key."""
+    return table.dropna(subset=key).withColumn("salt", F.explode(F.sequence(F.lit(0), _pieces_of(key, hot) - 1)))
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, typical: DataFrame, how: str = "inner") -> DataFrame:
+    """An inner or left join that spreads the keys which dominate the batch ``typical``; ``rows`` may be a stream."""
+    hot = hot_keys(typical, key)
+    return with_salt(rows, key, hot).join(for_every_salt(table, key, hot), [key, "salt"], how).drop("salt")
 
 
 def lookup(
@@ -75,3 +97,13 @@ def lookup(
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not among those of ``others``; null equals null."""
     return lookup(rows, others.select(*key), key, "left_anti", match_nulls=True)
+
+
+def _pieces(rows: DataFrame) -> int:
+    return PIECES_PER_TASK * parallelism(rows.sparkSession)
+
+
+def _pieces_of(key: str, hot: Mapping[str, int]) -> Column:
+    """A map is searched entry by entry, so a set lets the ordinary keys past it."""
+    pieces = F.from_json(F.lit(json.dumps(hot)), MapType(TEXT, INT))
+    return F.when(F.col(key).isin(list(hot)), pieces[F.col(key)]).otherwise(1)

@@ -9,18 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.operators.joins import fits_broadcast, hot_keys, lookup, salted_join
+from cellmeter.operators.joins import fits_broadcast, lookup, probe, salted_join
 from cellmeter.schemas import USER
 
 USER_DETAILS = ("name", "email", "quota")
-# The share of rows looked at to find the busiest devices. It guides how work is spread and affects no result.
-PROBE_FRACTION = 0.01
 
 
 def enrich(usage: DataFrame, users: DataFrame) -> DataFrame:
     """One row per pair of a usage row and a user row: the usage columns, then name, e-mail and quota."""
     users = users.select(*USER.names)
-    return _join_by_id(usage, users, fits_broadcast(users)).select(*usage.columns, *USER_DETAILS)
+    if fits_broadcast(users):
+        pairs = usage.join(F.broadcast(users), "id")
+    else:
+        pairs = salted_join(usage, users, "id", probe(usage))
+    return pairs.select(*usage.columns, *USER_DETAILS)
 
 
 def user_copies(users: DataFrame, details: Sequence[str] = ()) -> DataFrame:
@@ -32,20 +34,21 @@ def user_copies(users: DataFrame, details: Sequence[str] = ()) -> DataFrame:
 
 
 def with_users(
-    usage: DataFrame, users: DataFrame, details: Sequence[str] = (), typical: DataFrame | None = None
+    usage: DataFrame,
+    users: DataFrame,
+    details: Sequence[str] = (),
+    *,
+    typical: DataFrame | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Each usage row of a known id with that id's rows of ``user_copies``.
+    """Each usage row with its id's rows of ``user_copies``.
 
-    A stream cannot be sampled for its busiest devices, so it comes with a batch of ``typical`` rows.
+    Usage that is a stream, or costly to compute, comes with a batch of ``typical`` rows to be probed in its place.
     """
-    return _join_by_id(usage, user_copies(users, details), fits_broadcast(users.select("id", *details)), typical)
-
-
-def _join_by_id(usage: DataFrame, users: DataFrame, broadcast: bool, typical: DataFrame | None = None) -> DataFrame:
-    if broadcast:
-        return usage.join(F.broadcast(users), "id")
-    sample = usage.sample(PROBE_FRACTION, seed=0) if typical is None else typical
-    return salted_join(usage, users, "id", hot_keys(sample, "id"))
+    accounts = user_copies(users, details)
+    if fits_broadcast(users.select("id", *details)):
+        return usage.join(F.broadcast(accounts), "id", how)
+    return salted_join(usage, accounts, "id", probe(usage) if typical is None else typical, how)
 
 
 def latest_requests(feed: DataFrame, per: Sequence[str] = ("id",)) -> DataFrame:

@@ -1,4 +1,7 @@
-SELECT topic_partition, topic_offset, delivery, timestamp, id, bytes,
-       max(timestamp) OVER (ORDER BY delivery RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 60 AS cutoff
-FROM timed_messages SEMI JOIN user_metadata USING (id)
-QUALIFY timestamp // 60 * 60 + 60 <= cutoff
+WITH counted AS (SELECT * FROM timed_messages SEMI JOIN user_metadata USING (id)),
+judged AS (
+    SELECT topic_partition, topic_offset, delivery, timestamp, id, bytes,
+           (SELECT max(timestamp) FROM counted earlier WHERE earlier.delivery < own.delivery) - 60 AS cutoff
+    FROM counted own
+)
+SELECT * FROM judged WHERE timestamp // 60 * 60 + 60 <= cutoff

@@ -31,23 +31,14 @@ def join_balance(usage: DataFrame, users: DataFrame) -> DataFrame:
 
 def unknown_devices(usage: DataFrame, users: DataFrame) -> DataFrame:
     """The usage of each id that no user has, which escapes every metric and quota. Null ids form one row."""
-    per_antenna = usage.groupBy("id", "antenna_id").agg(
+    per_device = usage.groupBy("id").agg(
         F.count("*").alias("messages"),
-        F.sum("bytes").alias("bytes"),
+        F.sum("bytes").alias("total_bytes"),
+        F.count_distinct("antenna_id").alias("antennas"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
     )
-    return (
-        lookup(per_antenna, user_copies(users), ["id"], "left_anti")
-        .groupBy("id")
-        .agg(
-            F.sum("messages").alias("messages"),
-            F.sum("bytes").alias("total_bytes"),
-            F.count("antenna_id").alias("antennas"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-    )
+    return per_device.join(user_copies(users), "id", "left_anti")
 
 
 def user_problems(users: DataFrame) -> DataFrame:

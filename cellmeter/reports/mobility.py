@@ -20,22 +20,15 @@ def sessions(usage: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFr
     Rows in a slot as long as the gap always share a session, so sessions are cut over one row per device and
     slot, however much a device sends.
     """
-    visits = (
-        timed(usage)
-        .where(F.col("id").isNotNull())
-        .groupBy("id", round_down("timestamp", gap_seconds).alias("slot"), "antenna_id")
-        .agg(
-            F.min("timestamp").alias("first"),
-            F.max("timestamp").alias("last"),
-            F.count("*").alias("messages"),
-            F.sum("bytes").alias("bytes"),
-        )
+    slotted = timed(usage).dropna(subset="id").withColumn("slot", round_down("timestamp", gap_seconds))
+    visits = slotted.groupBy("id", "slot", "antenna_id").agg(
+        F.max("timestamp").alias("last"), F.count("*").alias("messages"), F.sum("bytes").alias("bytes")
     )
     in_time = Window.partitionBy("id").orderBy("slot")
     continues = F.col("first") - F.lag("last").over(in_time) <= gap_seconds
     slots = (
-        visits.groupBy("id", "slot")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        slotted.groupBy("id", "slot")
+        .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
         .withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
         .select("id", "slot", F.timestamp_seconds(F.max("opening").over(in_time)).alias("started_at"))
     )

@@ -16,6 +16,7 @@ SETTINGS = {
     # Recording the Python call site of every expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+MIN_CLUSTER_TASKS = 200
 
 
 def build_session(name: str = "cellmeter", overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,6 +29,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to plan for. A cluster gets a minimum, since its executors may still be starting."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, MIN_CLUSTER_TASKS)
+
+
 def java_class(spark: SparkSession, name: str):
     """A class of the session's JVM, for the file system and JDBC calls that PySpark does not wrap."""
     return getattr(spark._jvm, name)

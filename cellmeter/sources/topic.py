@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from cellmeter.folders import Folder
 from cellmeter.functions.time import MINUTE, Instant, parse_instant
-from cellmeter.operators.users import PROBE_FRACTION
+from cellmeter.operators.joins import probe
 from cellmeter.schemas import TOPIC_RECORD
+from cellmeter.session import parallelism
 
 KAFKA_SETTINGS = "spark.cellmeter.kafka."
 PROBE_SECONDS = 10 * MINUTE
@@ -49,7 +50,7 @@ class KafkaTopic:
 
     def reader_options(self) -> dict[str, str]:
         # Spark cuts the offset ranges into this many even tasks, so a busy topic partition is shared out.
-        tasks = {"minPartitions": str(self.spark.sparkContext.defaultParallelism)}
+        tasks = {"minPartitions": str(parallelism(self.spark))}
         return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **tasks, **self.options}
 
 
@@ -75,7 +76,7 @@ class FileTopic:
         return stream_files(self.spark, self.path, TOPIC_RECORD, self.options)
 
     def probe(self) -> DataFrame:
-        return self.spark.read.schema(TOPIC_RECORD).parquet(self.path).sample(PROBE_FRACTION, seed=0)
+        return probe(self.spark.read.schema(TOPIC_RECORD).parquet(self.path))
 
 
 @dataclass(frozen=True)

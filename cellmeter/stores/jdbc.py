@@ -22,9 +22,9 @@ DEFAULT_PROPERTIES = {
     # A database may ignore case or trailing spaces, so text is compared by Spark. Hours are selected explicitly.
     "pushDownPredicate": "false",
 }
-LOAD_ATTEMPTS = 3
+LOAD_ATTEMPTS = 8
 
-_TASK = "load_task"
+_TASK, _FIRST = "load_task", "load_first"
 # ``monotonically_increasing_id`` counts a task's rows in this many low bits.
 _ROW_COUNTER_BITS = 33
 _HEX_DIGITS = "0123456789abcdef"
@@ -88,7 +88,7 @@ class JdbcStore(Store):
         return hours_of(times, table.time)
 
     def latest_second(self, table: Table) -> int | None:
-        latest = self._value(f"SELECT MAX({self._quote(table.time)}) FROM {self.name_of(table)}")
+        [latest] = self._values(f"SELECT MAX({self._quote(table.time)}) FROM {self.name_of(table)}")
         return None if latest is None else latest.getTime() // 1000
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -109,29 +109,37 @@ class JdbcStore(Store):
 
     @contextmanager
     def _loaded(self, table: Table, rows: DataFrame) -> Iterator[str]:
-        """A temporary table that holds each of the rows exactly once.
-
-        An executor lost between its commit and its report makes Spark run the task again. Each task signs its
-        first row, so a signature that occurs twice gives that away, and the load is then started afresh.
-        """
+        """A temporary table that holds each of the rows exactly once, beside the task that wrote it."""
         is_first = F.monotonically_increasing_id() % 2**_ROW_COUNTER_BITS == 0
         signed = (
             table.conform(rows)
-            .repartition(self.connections, *table.schema.names)
-            .withColumn(_TASK, F.when(is_first, F.spark_partition_id()))
+            .repartition(self.connections, *(table.key or table.schema.names))
+            .withColumns({_TASK: F.spark_partition_id(), _FIRST: is_first.cast("int")})
         )
-        task = self._quote(_TASK)
+        name = f"{self.name_of(table)}_load_{uuid.uuid4().hex[:12]}"
+        self._write(signed.limit(0), name, "errorifexists")
+        try:
+            self._fill(name, signed)
+            yield name
+        finally:
+            self._execute(f"DROP TABLE {name}")
+
+    def _fill(self, load_table: str, signed: DataFrame) -> None:
+        """Write the rows until no task has committed twice.
+
+        An executor lost between its commit and its report makes Spark run the task again. A task with two first
+        rows gives that away, and its share alone is then deleted and written afresh.
+        """
+        task, first = self._quote(_TASK), self._quote(_FIRST)
+        find_repeated = f"SELECT {task} FROM {load_table} WHERE {first} = 1 GROUP BY {task} HAVING COUNT(*) > 1"
         for _ in range(LOAD_ATTEMPTS):
-            name = f"{self.name_of(table)}_load_{uuid.uuid4().hex[:12]}"
-            self._write(signed.limit(0), name, "errorifexists")
-            try:
-                self._write(signed, name, "append")
-                if not self._value(f"SELECT COUNT(*) - COUNT(DISTINCT {task}) FROM {name} WHERE {task} IS NOT NULL"):
-                    yield name
-                    return
-            finally:
-                self._execute(f"DROP TABLE {name}")
-        raise RuntimeError(f"tasks were repeated in each of {LOAD_ATTEMPTS} attempts to load {table.name}")
+            self._write(signed, load_table, "append")
+            repeated = [int(number) for number in self._values(find_repeated)]
+            if not repeated:
+                return
+            self._execute(f"DELETE FROM {load_table} WHERE {task} IN ({', '.join(map(str, repeated))})")
+            signed = signed.where(F.col(_TASK).isin(repeated))
+        raise RuntimeError(f"tasks were repeated in each of {LOAD_ATTEMPTS} attempts to fill {load_table}")
 
     def _hour_slices(self, table: Table, hours: Hours) -> list[str]:
         """Conditions that share out the given hours among the connections."""
@@ -175,15 +183,15 @@ class JdbcStore(Store):
             for statement in statements:
                 session.executeUpdate(statement)
 
-    def _value(self, query: str):
+    def _values(self, query: str) -> list:
+        """The first column of a short result."""
         with self._transaction() as session:
             result = session.executeQuery(query)
-            result.next()
-            return result.getObject(1)
+            return [result.getObject(1) for _ in iter(result.next, False)]
 
     @contextmanager
     def _transaction(self) -> Iterator:
-        """A JDBC statement in a transaction of its own, for SQL that Spark cannot issue. No rows pass through it."""
+        """A JDBC statement in a transaction of its own, for the SQL that Spark cannot issue."""
         if "driver" in self._properties:
             registry = java_class(self.spark, "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry")
             registry.register(self._properties["driver"])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.labels import ERROR, STATES, is_error_code, severity, state_name, state_severity
 from cellmeter.functions.time import MINUTE, round_down
+from cellmeter.operators.joins import for_every_salt, hot_keys, with_salt
 from cellmeter.operators.messages import decode, timed
 from cellmeter.operators.status import status_reports
 from cellmeter.schemas import BIGINT, TEXT, TIMESTAMP, TOPIC_POSITION, columns
@@ -14,7 +15,6 @@ from cellmeter.stores.tables import ANTENNA_STATE
 from cellmeter.streaming.runner import Streams
 
 LOOK_BACK_SECONDS = 20 * MINUTE
-SALTS = 16
 AFFECTED_USAGE = columns(
     columns(antenna_id=TEXT, error_at=TIMESTAMP), TOPIC_POSITION, timestamp=BIGINT, id=TEXT, bytes=BIGINT
 )
@@ -54,15 +54,15 @@ def start_usage_before_errors(
     Both streams are remembered for ``max_delay`` (such as ``"2 days"``), or for good if it is None.
 
     The join key holds the 20-minute slot and a salt besides the antenna. An error is thus compared with two slots
-    of messages instead of the antenna's whole history, and a busy antenna's messages are spread over many tasks.
-    Errors are rare, so they are the side that is repeated for each slot and salt.
+    of messages instead of the antenna's whole history, and the antennas that were busiest when the job first
+    started are spread over many tasks. Errors are rare, so they are the side that is repeated.
     """
-    usage = timed(decode(topic.stream(), *TOPIC_POSITION.names)).withColumns(
+    busiest = streams.remembered("busiest_antennas", lambda: hot_keys(decode(topic.probe()), "antenna_id"))
+    usage = with_salt(timed(decode(topic.stream(), *TOPIC_POSITION.names)), "antenna_id", busiest).withColumns(
         {
             # The end of the message's second: Spark's first watermark, the epoch, would drop a clock reset to 0.
             "used_until": F.timestamp_seconds(F.col("timestamp") + 1),
             "slot": round_down("timestamp", LOOK_BACK_SECONDS),
-            "salt": F.pmod(F.hash(*TOPIC_POSITION.names), F.lit(SALTS)),
         }
     )
     errors = reports.where(is_error_code()).select("id", "timestamp").toDF("antenna_id", "error_at")
@@ -70,12 +70,8 @@ def start_usage_before_errors(
         usage, errors = usage.withWatermark("used_until", max_delay), errors.withWatermark("error_at", max_delay)
 
     last_slot = round_down(F.unix_seconds("error_at"), LOOK_BACK_SECONDS)
-    errors = (
-        errors.dropna()
-        .dropDuplicates()
-        .withColumn("slot", F.explode(F.array(last_slot - LOOK_BACK_SECONDS, last_slot)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    )
+    slots = F.explode(F.array(last_slot - LOOK_BACK_SECONDS, last_slot))
+    errors = for_every_salt(errors.dropna().dropDuplicates(), "antenna_id", busiest).withColumn("slot", slots)
     in_look_back = F.col("used_until").between(
         F.col("error_at") - F.expr(f"INTERVAL {LOOK_BACK_SECONDS - 1} SECONDS"),
         F.col("error_at") + F.expr("INTERVAL 1 SECOND"),

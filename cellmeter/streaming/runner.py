@@ -1,5 +1,6 @@
 """Starting streaming queries, waiting for them, and getting their rows into tables exactly once."""
 
+import json
 import zlib
 from collections.abc import Callable, Mapping
 from typing import Self
@@ -8,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cellmeter.folders import Folder
 from cellmeter.functions.time import hour_folder, utc_day
 from cellmeter.schemas import HOUR_FOLDER
-from cellmeter.session import enable_overflow_checks, settings
+from cellmeter.session import enable_overflow_checks, parallelism, settings
 from cellmeter.stores.base import Store
 from cellmeter.stores.tables import Table
 
@@ -54,8 +56,8 @@ class Streams:
 
         Whatever the session has set itself goes before both these and the library's defaults.
         """
-        # Every state partition costs a commit per micro-batch, so one per core is better than Spark's 200.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        # Every state partition costs a commit per micro-batch, so there is one for each core.
+        partitions = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
         defaults = {**STATE_SETTINGS, **partitions, **(sql_settings or {})}
         unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
         configured = (
@@ -89,14 +91,26 @@ class Streams:
         writer = rows.withColumn("utc_day", utc_day(F.unix_seconds(by_day_of))).writeStream.partitionBy("utc_day")
         self.start(name, writer.format("parquet").option("path", root))
 
-    def to_archive(self, name: str, messages: DataFrame, root: str) -> None:
+    def to_archive(self, name: str, messages: DataFrame, root: str, retention: str | None = None) -> None:
         """File messages under the UTC hour of their timestamps; those without a usable one get null folders.
 
         Late messages scatter a micro-batch over many hours. Rebalancing gives each of those one file instead of
         one per task, and still spreads the current hour over as many tasks as its size needs.
+
+        Readers find the files in the stream's log. A ``retention`` such as ``"30d"`` keeps that log from growing
+        for ever: older files stay on disk but are no longer listed, so copy them to the history in time.
         """
         filed = messages.withColumns(hour_folder("timestamp")).hint("rebalance", *HOUR_FOLDER.names)
-        self.start(name, filed.writeStream.partitionBy(*HOUR_FOLDER.names).format("parquet").option("path", root))
+        writer = filed.writeStream.partitionBy(*HOUR_FOLDER.names).format("parquet").option("path", root)
+        self.start(name, writer if retention is None else writer.option("retention", retention))
+
+    def remembered[T](self, name: str, decide: Callable[[], T]) -> T:
+        """A decision that saved state depends on: taken by the first run, and read as JSON by all later ones."""
+        kept = Folder(self.spark, self.checkpoint_root) / name
+        if not kept.is_complete():
+            (kept / "value.json").write_text(json.dumps(decide()))
+            kept.mark_complete()
+        return json.loads((kept / "value.json").read_text())
 
     def dropped_as_late(self) -> int:
         """How many rows, each possibly the sum of several messages, recent micro-batches dropped as too late."""

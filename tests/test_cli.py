@@ -52,7 +52,7 @@ def test_both_layers_publish_to_a_database(spark, run, awkward_dir):
     store = JdbcStore.embedded(spark, {"app_sum": "live_apps"})
     database = f"--store '{store.url}' --table app_sum=live_apps"
     run(f"import-users {database} --users {{data}}/user_metadata.parquet")
-    run(f"speed-layer {database} {STREAM} --archive {{work}}/archive")
+    run(f"speed-layer {database} {STREAM} --archive {{work}}/archive --retention 30d")
     run(f"usage-hour {database} {RUN_HOUR} {ARCHIVE} --history {{work}}/history")
 
     layers = {"speed_layer_job": metrics.SPEED_METRICS, "batch_layer_job": metrics.HOURLY_METRICS}

@@ -34,9 +34,11 @@ FROM timed_usage WHERE id IS NOT NULL AND antenna_id IS NOT NULL GROUP BY ALL
 """
 APP_REACH = """
 WITH seen AS (SELECT DISTINCT app, used_at::DATE AS usage_day, id FROM timed_usage WHERE id IS NOT NULL)
-SELECT DISTINCT app, usage_day, count(*) OVER (PARTITION BY app, usage_day) AS devices_1d,
-       count(DISTINCT id) OVER (PARTITION BY app ORDER BY usage_day RANGE INTERVAL 6 DAY PRECEDING) AS devices_7d
-FROM seen
+SELECT own.app, own.usage_day, count(*) FILTER (seen.usage_day = own.usage_day) AS devices_1d,
+       count(DISTINCT id) AS devices_7d
+FROM (SELECT DISTINCT app, usage_day FROM seen) own
+JOIN seen ON seen.app IS NOT DISTINCT FROM own.app AND own.usage_day - seen.usage_day BETWEEN 0 AND 6
+GROUP BY own.app, own.usage_day
 """
 HOURLY_TOTALS = """
 SELECT quota, list(total_bytes ORDER BY total_bytes) AS totals

@@ -3,7 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cellmeter.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup, salted_join, without_keys_of
+from cellmeter.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    PIECES_PER_TASK,
+    fits_broadcast,
+    hot_keys,
+    lookup,
+    salted_join,
+    without_keys_of,
+)
 from cellmeter.operators.users import enrich
 from cellmeter.schemas import BIGINT, INT, TEXT, columns
 from cellmeter.session import settings
@@ -39,11 +47,18 @@ def test_users_beyond_the_limit_are_joined_without_a_task_getting_the_hot_id(spa
     assert max(per_task) < ROWS / 5
 
 
-@pytest.mark.parametrize("hot", [[], ["a"], ["a", "b", "absent"]])
-def test_salting_changes_no_result(spark, hot):
-    rows = frame(spark, columns(id=TEXT, size=INT), [("a", 1), ("a", 1), ("a", None), ("b", 2), ("c", 3), (None, 4)])
+def test_only_a_hot_key_is_cut_and_in_proportion_to_its_share(spark, skewed):
+    pieces = PIECES_PER_TASK * spark.sparkContext.defaultParallelism
+    assert hot_keys(skewed, "id") == {"0": pytest.approx(pieces / 3, abs=1.5)}
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("probed", [[], ["a", "a", 'q"\n', "absent", None]], ids=["nothing probed", "odd keys"])
+def test_salting_changes_no_result(spark, probed, how):
+    rows = frame(spark, columns(id=TEXT, size=INT), [("a", 1), ("a", 1), ("a", None), ("b", 2), ('q"\n', 3), (None, 4)])
     table = frame(spark, columns(id=TEXT, quota=INT), [("a", 7), ("a", 7), ("a", 8), ("b", None), (None, 9)])
-    assert bag(salted_join(rows, table, "id", hot)) == bag(rows.join(table, "id"))
+    typical = frame(spark, columns(id=TEXT), [(key,) for key in probed])
+    assert bag(salted_join(rows, table, "id", typical, how)) == bag(rows.join(table, "id", how))
 
 
 def test_a_hot_key_is_split_even_if_the_table_was_just_aggregated(spark, skewed, many_users):

@@ -13,8 +13,10 @@ SIZE_DEPENDENT = [
     "enrich_usage",
     "join_reconciliation_1h",
     "late_usage_restatement",
+    "quota_check_as_of",
     "speed_layer_job",
     "stream_late_messages",
+    "top_apps_per_antenna",
     "user_quota_1h",
 ]
 
