@@ -64,6 +64,7 @@ OPTIONS = {
     "--checkpoints": {"required": True, "help": "folder in which the streams keep their progress"},
     "--interval": {"help": "time between micro-batches, such as '10 seconds'; without it, catch up and stop"},
     "--max-lead-seconds": {"type": int, "help": "ignore messages dated more than this after their arrival"},
+    "--keep-users": {"action": "store_true", "help": "read the users once instead of for every micro-batch"},
     "--max-delay": {"default": "2 days", "help": "how long to wait for late rows (default: %(default)s)"},
     "--delivery-minutes": {"type": int, "default": 1, "help": "the speed layer's interval (default: %(default)s)"},
     "--console": {"action": "store_true", "help": "also show each metric's closed windows"},
@@ -91,7 +92,7 @@ OPTIONS = {
 STORE = ("--store", "--table")
 TOPIC = ("--topic", "--brokers", "--topic-option")
 STREAMS = ("--checkpoints", "--interval")
-PAIRED_STREAM = (*STORE, *TOPIC, *STREAMS, "--max-lead-seconds")
+PAIRED_STREAM = (*STORE, *TOPIC, *STREAMS, "--max-lead-seconds", "--keep-users")
 
 
 class Job:
@@ -123,7 +124,7 @@ class Job:
         return self.store.read(USERS)
 
     def paired(self) -> PairedTopic:
-        return PairedTopic(self.topic, self.users(), self.args.max_lead_seconds)
+        return PairedTopic(self.topic, self.users(), self.args.max_lead_seconds, self.args.keep_users)
 
     def streams(self) -> Streams:
         return Streams(self.spark, self.args.checkpoints, self.args.interval)

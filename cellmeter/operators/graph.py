@@ -3,7 +3,7 @@
 Each step is written to the shared work folder, so plans stay short and a lost executor costs one step at most.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.folders import Workspace
@@ -73,8 +73,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     The nodes are the ends of ``edges``; one of ``weight`` 0 adds its ends and nothing else. A node without
     outgoing weight gives to all nodes evenly.
 
-    Scores add up to 1, so whatever did not travel along an edge is the part that all nodes share evenly. Only
-    that one number leaves the executors in an iteration.
+    Scores add up to 1, so whatever did not travel along an edge is the part that all nodes share evenly.
     """
     spark = edges.sparkSession
     graph, progress = Workspace.fresh(spark, "rank-graph"), Workspace.fresh(spark, "rank-scores")
@@ -89,15 +88,15 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     stays = received.select("source", F.col("source").alias("target"), F.lit(0.0).alias("share"))
     links = graph.save(shares.select(*stays.columns).union(stays))
 
-    even_part = 1 / max(nodes, 1)
+    def scores(received: DataFrame) -> DataFrame:
+        even_part = (1 - received.agg(F.sum("received")).scalar()) / nodes
+        return received.select("source", (F.col("received") + even_part).alias("score"))
+
     for _ in range(iterations if nodes else 0):
-        travelled = Observation()
         received = progress.save(
-            lookup(links, received, ["source"])
+            lookup(links, scores(received), ["source"])
             .groupBy(F.col("target").alias("source"))
-            .agg(F.sum(F.col("share") * (F.col("received") + even_part)).alias("received"))
-            .observe(travelled, F.sum("received").alias("total"))
+            .agg(F.sum(F.col("share") * F.col("score")).alias("received"))
         )
-        even_part = (1 - travelled.get["total"]) / nodes
         progress.discard_all_but(1)
-    return received.select(F.col("source").alias("node"), (F.col("received") + even_part).alias("score"))
+    return scores(received).withColumnRenamed("source", "node")

@@ -12,7 +12,7 @@ unfinished, and begins a new run otherwise.
 
 import hashlib
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -52,11 +52,11 @@ def backfill(
 
     usage = usage.where((F.col("timestamp") >= hours.start) & (F.col("timestamp") < hours.stop))
     for folder_days in _steps(usage, _folder_day(), rows_per_step):
-        run.add_sums(usage.where(_folder_day().isin(folder_days)), users, folder_days)
+        run.add_sums(usage.where(_folder_day().isin(list(folder_days))), users, folder_days)
 
     steps = _steps(run.sums(), F.col(_DAY_START), rows_per_step)
     for days in steps:
-        run.publish(days)
+        run.publish(list(days))
     # What was published for days that no longer have any usage is replaced by nothing.
     run.publish(sorted(run.published_days().difference(*steps)))
     run.finish()
@@ -73,11 +73,12 @@ class _Run:
         self._workspace = Workspace(folder)
         self._parts: list[Folder] = []
 
-    def add_sums(self, usage: DataFrame, users: DataFrame, folder_days: Sequence[int]) -> None:
-        step = self.folder / f"sums-{_fingerprint(folder_days)}"
+    def add_sums(self, usage: DataFrame, users: DataFrame, folder_days: Mapping[int, int]) -> None:
+        """Sums of an earlier attempt are used only if their folders still have the same numbers of rows."""
+        step = self.folder / f"sums-{_fingerprint(folder_days.items())}"
         attempts = step.entries()
         if not attempts or not attempts[-1].is_complete():
-            log.info("summing the day folders %s", folder_days)
+            log.info("summing the day folders %s", list(folder_days))
             attempts.append(step / f"{len(attempts) + 1:06}")
             sums = shared_totals(usage, users, self.metrics)
             filed = sums.withColumn(_DAY_START, round_down(F.unix_seconds("date"), DAY))
@@ -147,14 +148,11 @@ def _folder_day() -> Column:
     return year * 10_000 + month * 100 + day
 
 
-def _steps(rows: DataFrame, day: Column, rows_per_step: int) -> list[list[int]]:
-    """The days on which there are rows, in order and packed into steps; a lone empty step if there are none."""
-    steps: list[list[int]] = [[]]
-    filled = 0
+def _steps(rows: DataFrame, day: Column, rows_per_step: int) -> list[dict[int, int]]:
+    """Each day with its number of rows, in order and packed into steps; a lone empty step if there are no rows."""
+    steps: list[dict[int, int]] = [{}]
     for label, count in sorted(rows.groupBy(day.alias("day")).count().collect()):
-        if filled >= rows_per_step:
-            steps.append([])
-            filled = 0
-        steps[-1].append(label)
-        filled += count
+        if sum(steps[-1].values()) >= rows_per_step:
+            steps.append({})
+        steps[-1][label] = count
     return steps

@@ -35,6 +35,11 @@ def parallelism(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, MIN_CLUSTER_TASKS)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions of a shuffle that adaptive execution cannot size: the session's own number, or one per core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or parallelism(spark))
+
+
 def java_class(spark: SparkSession, name: str):
     """A class of the session's JVM, for the file system and JDBC calls that PySpark does not wrap."""
     return getattr(spark._jvm, name)

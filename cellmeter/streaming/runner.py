@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cellmeter.folders import Folder
 from cellmeter.functions.time import hour_folder, utc_day
 from cellmeter.schemas import HOUR_FOLDER
-from cellmeter.session import enable_overflow_checks, parallelism, settings
+from cellmeter.session import enable_overflow_checks, settings, shuffle_partitions
 from cellmeter.stores.base import Store
 from cellmeter.stores.tables import Table
 
@@ -56,8 +56,7 @@ class Streams:
 
         Whatever the session has set itself goes before both these and the library's defaults.
         """
-        # Every state partition costs a commit per micro-batch, so there is one for each core.
-        partitions = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
+        partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(self.spark))}
         defaults = {**STATE_SETTINGS, **partitions, **(sql_settings or {})}
         unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
         configured = (

@@ -55,6 +55,13 @@ def test_a_backfill_that_is_interrupted_in_both_phases_repeats_no_finished_sums(
     assert_same_rows(read_metrics(store, HOURLY_METRICS), run_sql(awkward_dir, plain_sql("batch_backfill_job")))
 
 
+def test_a_resumed_backfill_notices_that_the_archive_has_grown(rebuild, store, monkeypatch):
+    crash_after(monkeypatch, store, "replace")
+    with pytest.raises(Interruption):
+        rebuild(APP_1H, usage_row(FEB_15))
+    assert_rows(rebuild(APP_1H, usage_row(FEB_15), usage_row(FEB_15 + 5)), (at(FEB_15), 20))
+
+
 def test_a_second_backfill_replaces_totals_and_clears_days_that_lost_their_usage(rebuild):
     rebuild(APP_1H, usage_row(FEB_15), usage_row(FEB_15 + HOUR), usage_row(FEB_16))
     assert_rows(rebuild(APP_1H, usage_row(FEB_15, size=7)), (at(FEB_15), 7))

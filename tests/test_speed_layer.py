@@ -7,6 +7,7 @@ from cellmeter.functions.time import DAY
 from cellmeter.metrics import ANTENNA_1M, EMAIL_1M, SPEED_METRICS, read_metrics
 from cellmeter.plans.both_layers import archive_and_backfill
 from cellmeter.plans.provisioning import import_users
+from cellmeter.session import settings
 from cellmeter.sources.archive import read_archive, read_hour
 from cellmeter.stores.jdbc import JdbcStore
 from cellmeter.stores.parquet import ParquetStore
@@ -14,7 +15,7 @@ from cellmeter.stores.tables import APP_1H_SUM, USERS
 from cellmeter.streaming.pairing import PairedTopic
 from cellmeter.streaming.runner import Streams
 from cellmeter.streaming.speed_layer import start_archive, start_metrics, start_speed_layer
-from tests.support import FEB_16, assert_rows, at, crash_after, message, usage_frame, usage_row
+from tests.support import FEB_16, NO_BROADCASTS, assert_rows, at, crash_after, message, usage_frame, usage_row
 
 START = FEB_16
 
@@ -95,6 +96,19 @@ def test_users_added_to_the_database_count_without_a_restart(spark, producer, us
     assert_rows(store.read(EMAIL_1M.table), ("ben@example.org", at(START), 2))
 
 
+def test_kept_users_are_not_shuffled_again_for_a_micro_batch(spark, producer, users, tmp_path, capsys):
+    store = ParquetStore(spark, str(tmp_path / "tables"))
+    producer.send(message(START, "b", 2), message(START + 120))
+    with settings(spark, NO_BROADCASTS), Streams(spark, str(tmp_path / "run")) as streams:
+        start_metrics(streams, PairedTopic(producer.topic, users, keep_users=True), store, [EMAIL_1M])
+    spark.catalog.clearCache()
+    assert_rows(store.read(EMAIL_1M.table), ("ben@example.org", at(START), 2))
+
+    streams.queries[0].explain()
+    join_inputs = capsys.readouterr().out.partition("SortMergeJoin")[2].partition("InMemoryTableScan")[0]
+    assert join_inputs.count("Exchange") == 1
+
+
 def test_files_that_a_failed_attempt_left_in_the_archive_are_not_read(spark, producer, tmp_path):
     archive = str(tmp_path / "archive")
     producer.send(message(START))
