@@ -29,7 +29,7 @@ from cellmeter.sources.topic import KAFKA_SETTINGS, FileTopic, KafkaTopic, Topic
 from cellmeter.stores.base import Store
 from cellmeter.stores.jdbc import JDBC_SETTINGS, JdbcStore
 from cellmeter.stores.parquet import ParquetStore
-from cellmeter.stores.tables import USERS
+from cellmeter.stores.tables import ANTENNAS, USERS
 from cellmeter.streaming import alerts, antennas, speed_layer
 from cellmeter.streaming.deduplication import start_deduplication
 from cellmeter.streaming.enrichment import start_enrichment
@@ -54,6 +54,11 @@ def instant(text: str) -> datetime:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+READ_OPTIONS = {
+    "parquet": {},
+    "json": {"mode": "FAILFAST"},
+    "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "multiLine": "true", "escape": '"'},
+}
 _ASSIGNMENTS = {"type": assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 OPTIONS = {
     "--store": {"required": True, "help": "where the tables are kept: a jdbc: URL or a folder"},
@@ -79,11 +84,12 @@ OPTIONS = {
     "--start": {"type": instant, "help": "first instant to rebuild"},
     "--end": {"type": instant, "help": "instant at which to stop"},
     "--speed-tables": {"action": "store_true", "help": "rebuild the speed layer's tables, not the hourly ones"},
-    "--users": {"required": True, "help": "Parquet rows of the user table"},
-    "--feed": {"required": True, "help": "Parquet requests to add or change users"},
-    "--records": {"required": True, "help": "Parquet topic records"},
+    "--users": {"required": True, "help": "files with the rows of the user table"},
+    "--feed": {"required": True, "help": "files with requests to add or change users"},
+    "--records": {"required": True, "help": "files with topic records"},
     "--reports": {"required": True, "help": "Parquet folder to which antenna reports are added"},
-    "--antennas": {"required": True, "help": "Parquet equipment list"},
+    "--antennas": {"required": True, "help": "files with the equipment list"},
+    "--format": {"choices": list(READ_OPTIONS), "default": "parquet", "help": "of those files (default: %(default)s)"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "a query that the list command shows"},
     "--data": {"required": True, "help": "folder with the input tables"},
     "--set": {**_ASSIGNMENTS, "help": "a parameter of the query; separate the items of a list with commas"},
@@ -98,12 +104,13 @@ PAIRED_STREAM = (*STORE, *TOPIC, *STREAMS, "--max-lead-seconds", "--keep-users")
 class Job:
     """The objects that a command's arguments describe, each made when it is first used."""
 
-    def __init__(self, args: argparse.Namespace):
+    def __init__(self, args: argparse.Namespace, spark: SparkSession | None = None):
         self.args = args
+        self._given_session = spark
 
     @cached_property
     def spark(self) -> SparkSession:
-        return SparkSession.getActiveSession() or build_session(f"cellmeter-{self.args.command}")
+        return self._given_session or build_session(f"cellmeter-{self.args.command}")
 
     @cached_property
     def store(self) -> Store:
@@ -133,7 +140,15 @@ class Job:
         return stream_files(self.spark, self.args.reports, schemas.ANTENNA_REPORT)
 
     def read(self, path: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.load(path, self.args.format, schema, **READ_OPTIONS[self.args.format])
+
+    def query_result(self) -> DataFrame:
+        query = all_queries()[self.args.name]
+        defaults = query.__kwdefaults__ or {}
+        if unknown := dict(self.args.set).keys() - defaults.keys():
+            raise SystemExit(f"{self.args.name} has no parameter {sorted(unknown)}; it has {sorted(defaults)}")
+        given = {name: text.split(",") if isinstance(defaults[name], tuple) else text for name, text in self.args.set}
+        return query(self.spark, self.args.data, **given)
 
 
 type Command = Callable[[Job], None]
@@ -150,18 +165,24 @@ def command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("provision", *STORE, "--feed")
+@command("provision", *STORE, "--feed", "--format")
 def _provision(job: Job) -> None:
     """Create the user and result tables where they are missing, and apply a feed of users."""
     provisioning.provision(job.store, job.read(job.args.feed, schemas.USER_REQUEST))
 
 
-@command("import-users", *STORE, "--users")
+@command("import-users", *STORE, "--users", "--format")
 def _import_users(job: Job) -> None:
     """Replace the user table by an exact copy of the given rows."""
     provisioning.import_users(job.store, job.read(job.args.users, schemas.USER))
 
 
+@command("import-antennas", *STORE, "--antennas", "--format")
+def _import_antennas(job: Job) -> None:
+    """Replace the equipment list by an exact copy of the given rows."""
+    provisioning.import_antennas(job.store, job.read(job.args.antennas, schemas.ANTENNA))
+
+
 @command("speed-layer", *PAIRED_STREAM, "--archive", "--retention", "--console")
 def _speed_layer(job: Job) -> None:
     """Archive the topic by hour and publish the four live metrics."""
@@ -177,10 +198,10 @@ def _usage_hour(job: Job) -> None:
     hourly.run_usage_hour(job.spark, job.args.run_hour, job.args.archive, job.args.history, job.users(), job.store)
 
 
-@command("status-hour", *STORE, "--run-hour", "--archive", "--history", "--antennas")
+@command("status-hour", *STORE, "--run-hour", "--archive", "--history")
 def _status_hour(job: Job) -> None:
     """Publish the antennas' status for one hour of the report archive and copy the hour to the history."""
-    equipment = job.read(job.args.antennas, schemas.ANTENNA)
+    equipment = job.store.read(ANTENNAS)
     hourly.run_status_hour(job.spark, job.args.run_hour, job.args.archive, job.args.history, equipment, job.store)
 
 
@@ -198,7 +219,7 @@ def _both_layers(job: Job) -> None:
     archive_and_backfill(job.topic, job.users(), job.store, job.args.root)
 
 
-@command("restate", *STORE, "--records")
+@command("restate", *STORE, "--records", "--format")
 def _restate(job: Job) -> None:
     """Merge records that the archive lacked into the published hourly antenna totals."""
     merge_messages(job.read(job.args.records, schemas.TOPIC_RECORD), job.users(), job.store)
@@ -310,18 +331,19 @@ def _list(_: Job) -> None:
 @command("query", "name", "--data", "--set", "--output")
 def _query(job: Job) -> None:
     """Run a query over a folder of input tables."""
-    query = all_queries()[job.args.name]
-    defaults = query.__kwdefaults__ or {}
-    if unknown := dict(job.args.set).keys() - defaults.keys():
-        raise SystemExit(f"{job.args.name} has no parameter {sorted(unknown)}; it has {sorted(defaults)}")
-    given = {name: text.split(",") if isinstance(defaults[name], tuple) else text for name, text in job.args.set}
-    result = query(job.spark, job.args.data, **given)
+    result = job.query_result()
     if job.args.output:
         result.write.parquet(job.args.output)
     else:
         result.show(truncate=False)
 
 
+@command("publish", "name", "--data", "--set", *STORE)
+def _publish(job: Job) -> None:
+    """Run a query and make its result the table report_NAME, for dashboards to read."""
+    provisioning.publish_report(job.store, job.args.name, job.query_result())
+
+
 def parser() -> argparse.ArgumentParser:
     root = argparse.ArgumentParser(prog="cellmeter", description=__doc__)
     commands = root.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -333,8 +355,8 @@ def parser() -> argparse.ArgumentParser:
     return root
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cellmeter").setLevel(logging.INFO)
-    args.run(Job(args))
+    args.run(Job(args, spark))

@@ -145,7 +145,7 @@ def user_metadata_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def over_quota_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the users into the session's database, append their hourly breaches there, and read those back."""
+    """Replace the users in the session's database, append their hourly breaches there, and read those back."""
     data, store = Dataset(spark, data_dir), JdbcStore.from_settings(spark)
     provisioning.import_users(store, data.users)
     export_over_quota(data.usage, store)

@@ -7,7 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellmeter.functions.time import DAY, HOUR
-from cellmeter.schemas import BIGINT, BINARY, DOUBLE, INT, TEXT, TIMESTAMP, TOPIC_POSITION, USAGE_MESSAGE, USER, columns
+from cellmeter.schemas import (
+    ANTENNA,
+    BIGINT,
+    BINARY,
+    DOUBLE,
+    INT,
+    TEXT,
+    TIMESTAMP,
+    TOPIC_POSITION,
+    USAGE_MESSAGE,
+    USER,
+    columns,
+)
 
 
 @dataclass(frozen=True)
@@ -45,6 +57,7 @@ _QUOTA_KEY = ("email", "quota", "date")
 _RECORD_KEY = tuple(TOPIC_POSITION.names)
 
 USERS = Table("user_metadata", USER, key=(), time=None)
+ANTENNAS = Table("antenna_metadata", ANTENNA, key=(), time=None)
 
 # The speed layer's results.
 APP_SUM = Table("app_sum", _APP, ("app", "date"))

@@ -1,7 +1,10 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from cellmeter.schemas import USER
 from cellmeter.session import build_session
@@ -10,6 +13,34 @@ from cellmeter.stores.parquet import ParquetStore
 from tests.awkward_data import write_awkward_dataset, write_empty_dataset
 from tests.support import Producer, frame
 
+CASES_AT_A_TIME = 6
+_OUTCOME = pytest.StashKey()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run all selected cases of a test marked ``side_by_side`` together, since one small job leaves most cores idle.
+
+    Each case gets a session of its own and is still reported on its own. It may use the data folders and
+    ``tmp_path_factory``, but no fixture that is made anew for every test.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        cases = [item for item in pyfuncitem.session.items if item.function is pyfuncitem.function]
+        with ThreadPoolExecutor(CASES_AT_A_TIME) as pool:
+            for case in cases:
+                case.stash[_OUTCOME] = pool.submit(case.function, **_arguments(case, pyfuncitem.funcargs))
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
+
+def _arguments(case, fixtures):
+    values = {**fixtures, **case.callspec.params, "spark": fixtures["spark"].newSession()}
+    if "data_dir" in values:
+        values["data_dir"] = fixtures[values["data_dir"]]
+    return {name: values[name] for name in inspect.signature(case.function).parameters}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -31,6 +62,8 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("OFF")
+    # PySpark does this for the first ``foreachBatch``, but not safely from several threads at once.
+    ensure_callback_server_started(session.sparkContext._gateway)
     yield session
     session.stop()
 
@@ -51,7 +84,7 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
-def data_dir(request):
+def data_dir(request, sample_dir, awkward_dir, empty_dir):
     return request.getfixturevalue(request.param)
 
 

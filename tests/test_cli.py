@@ -1,6 +1,7 @@
 """The commands, run as an operator would run them."""
 
 import shlex
+from functools import partial
 
 import pytest
 
@@ -10,7 +11,8 @@ from cellmeter.queries.catalog import all_queries
 from cellmeter.session import settings
 from cellmeter.stores import tables
 from cellmeter.stores.jdbc import JdbcStore
-from tests.support import assert_same_rows, run_sql
+from cellmeter.stores.parquet import ParquetStore
+from tests.support import assert_rows, assert_same_rows, run_sql
 
 STORE = "--store {work}/tables"
 STREAM = "--topic {data}/usage_messages.parquet --checkpoints {work}/checkpoints"
@@ -21,8 +23,8 @@ RUN_HOUR = "--run-hour 2021-02-15T15:30+01:00"
 # Commands, each with a folder in which it must leave rows.
 OUTPUTS = {
     f"provision {STORE} --feed {{data}}/user_feed.parquet": "tables/user_metadata/version=2",
-    f"status-hour {STORE} {RUN_HOUR} --archive {REPORTS} --history {{work}}/history"
-    " --antennas {data}/antenna_metadata.parquet": "tables/antenna_errors_agg",
+    f"status-hour {STORE} {RUN_HOUR} --archive {REPORTS} --history {{work}}/history": "tables/antenna_errors_agg",
+    f"publish top_emails_per_day --data {{data}} {STORE}": "tables/report_top_emails_per_day",
     f"backfill {STORE} {ARCHIVE} --progress {{work}}/run --speed-tables --end 2021-02-16T00:00Z": "tables/app_sum",
     f"both-layers {STORE} --topic {{data}}/usage_messages.parquet --root {{work}}/root": "tables/email_1h_sum",
     f"restate {STORE} --records {{data}}/usage_messages.parquet": "tables/antenna_1h_sum",
@@ -43,9 +45,13 @@ OUTPUTS = {
 }
 
 
+def run_command(spark, data, work, line):
+    cli.main(shlex.split(line.format(data=data, work=work)), spark)
+
+
 @pytest.fixture
 def run(spark, awkward_dir, tmp_path):
-    return lambda line: cli.main(shlex.split(line.format(data=awkward_dir, work=tmp_path)))
+    return partial(run_command, spark, awkward_dir, tmp_path)
 
 
 def test_both_layers_publish_to_a_database(spark, run, awkward_dir):
@@ -62,10 +68,25 @@ def test_both_layers_publish_to_a_database(spark, run, awkward_dir):
 
 
 @pytest.mark.parametrize("line", OUTPUTS, ids=lambda line: line.split()[0])
-def test_command_writes_its_output(spark, run, tmp_path, line):
-    run(f"import-users {STORE} --users {{data}}/user_metadata.parquet")
-    run(line)
-    assert not spark.read.parquet(str(tmp_path / OUTPUTS[line])).isEmpty()
+@pytest.mark.side_by_side
+def test_command_writes_its_output(spark, awkward_dir, tmp_path_factory, line):
+    work = tmp_path_factory.mktemp(line.split()[0])
+    run_command(spark, awkward_dir, work, f"import-users {STORE} --users {{data}}/user_metadata.parquet")
+    run_command(spark, awkward_dir, work, f"import-antennas {STORE} --antennas {{data}}/antenna_metadata.parquet")
+    run_command(spark, awkward_dir, work, line)
+    assert not spark.read.parquet(str(work / OUTPUTS[line])).isEmpty()
+
+
+def test_users_can_be_loaded_from_csv_whose_header_is_checked(spark, run, tmp_path):
+    # The users are made up for the test.
+    (tmp_path / "users.csv").write_text('id,name,email,quota\na,"Ruiz, ""Ana""\nJr",ana@example.org,15\nb,,,\n')
+    run(f"import-users {STORE} --users {{work}}/users.csv --format csv")
+    (tmp_path / "swapped.csv").write_text("id,email,name,quota\nc,cleo@example.org,Cleo,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        run(f"import-users {STORE} --users {{work}}/swapped.csv --format csv")
+
+    users = ParquetStore(spark, str(tmp_path / "tables")).read(tables.USERS)
+    assert_rows(users, ("a", 'Ruiz, "Ana"\nJr', "ana@example.org", 15), ("b", None, None, None))
 
 
 def test_a_query_takes_its_parameters_from_the_command_line(spark, run, tmp_path):
@@ -92,7 +113,7 @@ def test_kafka_options_come_from_the_arguments_and_the_session(spark):
     line = "quarantine --brokers broker.example:9092 --topic usage --topic-option startingOffsets=earliest"
     args = cli.parser().parse_args(shlex.split(f"{line} --checkpoints c --archive a --target t"))
     with settings(spark, {"spark.cellmeter.kafka.security.protocol": "SSL"}):
-        options = cli.Job(args).topic.reader_options()
+        options = cli.Job(args, spark).topic.reader_options()
     assert options == {
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "usage",

@@ -77,11 +77,13 @@ def crowd(spark):
     )
 
 
+@pytest.mark.side_by_side
 def test_failing_antennas(spark, data_dir):
     counted = exact(data_dir, FAILING_ANTENNAS.format(folders="true"))
     assert_close_counts(batch.error_antennas_1h(spark, data_dir), counted, "antennas_num")
 
 
+@pytest.mark.side_by_side
 def test_status_job(spark, data_dir):
     result = batch.batch_status_job(spark, data_dir)
     counted = exact(data_dir, FAILING_ANTENNAS.format(folders=RUN_HOUR))
@@ -90,15 +92,18 @@ def test_status_job(spark, data_dir):
     assert_same_rows(result.where("result = 'antenna_percent_agg'").select(*percentages.column_names), percentages)
 
 
+@pytest.mark.side_by_side
 def test_devices_per_antenna(spark, data_dir):
     assert_close_counts(reports.approx_antenna_devices_1h(spark, data_dir), exact(data_dir, ANTENNA_DEVICES), "devices")
 
 
+@pytest.mark.side_by_side
 def test_app_reach(spark, data_dir):
     reach = reports.approx_app_reach_7d(spark, data_dir)
     assert_close_counts(reach, exact(data_dir, APP_REACH), "devices_1d", "devices_7d")
 
 
+@pytest.mark.side_by_side
 def test_quantiles_are_real_totals_of_nearly_the_right_rank(spark, data_dir):
     found = keyed(reports.approx_usage_quantiles_by_quota(spark, data_dir).toArrow(), "quota")
     wanted = keyed(exact(data_dir, HOURLY_TOTALS), "quota")
@@ -111,6 +116,7 @@ def test_quantiles_are_real_totals_of_nearly_the_right_rank(spark, data_dir):
             assert any(abs(rank - share * len(totals)) <= 0.002 * len(totals) + 1 for rank in ranks)
 
 
+@pytest.mark.side_by_side
 def test_heavy_devices(spark, data_dir):
     found = keyed(reports.approx_heavy_devices(spark, data_dir).toArrow(), "app", "id", "app_messages")
     wanted = keyed(exact(data_dir, DEVICE_MESSAGES), "app", "id", "app_messages")

@@ -22,6 +22,7 @@ GRAPHS = {
 
 
 @pytest.mark.parametrize("shape", GRAPHS)
+@pytest.mark.side_by_side
 def test_components_are_named_after_their_smallest_node(spark, shape):
     members = {}
     for ends in GRAPHS[shape]:
@@ -32,6 +33,7 @@ def test_components_are_named_after_their_smallest_node(spark, shape):
     assert_rows(found, *((node, min(group), len(group)) for node, group in members.items()))
 
 
+@pytest.mark.side_by_side
 def test_antenna_rank_equals_twenty_matrix_products(spark, data_dir):
     sighted = "SELECT DISTINCT antenna_id FROM timed_usage WHERE id IS NOT NULL AND antenna_id IS NOT NULL"
     antennas = run_sql(data_dir, with_inputs(sighted))["antenna_id"].to_pylist()

@@ -79,6 +79,7 @@ def profiles_of(data_dir):
     [(models.quota_breach_prediction, BREACHES), (models.antenna_failure_prediction, FAILURES)],
     ids=["breaches", "failures"],
 )
+@pytest.mark.side_by_side
 def test_every_outcome_gets_a_probability(spark, data_dir, query, outcomes):
     result = query(spark, data_dir)
     assert_same_rows(result.drop("probability"), exact(data_dir, outcomes))
@@ -107,6 +108,7 @@ def test_failures_are_predicted_from_earlier_reports_alone(spark, sample_dir):
     assert_same_rows(cut_off.drop("failed"), real.where(F.col("date") < noon).drop("failed").toArrow())
 
 
+@pytest.mark.side_by_side
 def test_every_antenna_of_the_week_gets_a_forecast_for_every_hour(spark, data_dir):
     result = models.antenna_traffic_forecast(spark, data_dir)
     assert_same_rows(result.drop("forecast_bytes"), exact(data_dir, LOADS.format(since="2021-02-15")))
@@ -127,6 +129,7 @@ def test_the_forecast_beats_yesterday_and_the_weekly_mean_without_seeing_its_day
     assert error(predicted) < min(error(history[:, -24:]), error(history.mean(axis=1, keepdims=True)))
 
 
+@pytest.mark.side_by_side
 def test_segment_distances_are_exact_over_all_apps(spark, data_dir):
     profiles, messages = profiles_of(data_dir)
     found = to_pandas(models.device_usage_segments(spark, data_dir)).set_index("id").sort_index()
@@ -147,6 +150,7 @@ def test_segments_are_settled_and_explain_the_profiles(spark, sample_dir):
     assert found.distance.sum() <= 0.8 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+@pytest.mark.side_by_side
 def test_every_active_hour_of_a_known_device_gets_a_score(spark, data_dir):
     result = models.usage_anomaly_scores(spark, data_dir)
     assert_same_rows(result.select("id", "date", "total_bytes"), exact(data_dir, DEVICE_HOURS))
@@ -174,6 +178,7 @@ def test_each_kind_of_departure_from_a_habit_is_found(spark, users):
     )
 
 
+@pytest.mark.side_by_side
 def test_every_antenna_gets_an_area_and_its_true_border_traffic(spark, data_dir):
     result = models.antenna_tracking_areas(spark, data_dir)
     assert_same_rows(result.select("antenna_id", "messages"), exact(data_dir, ANTENNA_MESSAGES))

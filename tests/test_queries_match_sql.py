@@ -22,11 +22,13 @@ SIZE_DEPENDENT = [
 
 
 @pytest.mark.parametrize("name", stated_in_sql())
+@pytest.mark.side_by_side
 def test_query_matches_its_sql(spark, data_dir, name):
     assert_same_rows(all_queries()[name](spark, data_dir), run_sql(data_dir, plain_sql(name)))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
+@pytest.mark.side_by_side
 def test_result_is_the_same_when_users_are_too_many_to_broadcast(spark, awkward_dir, name):
     with settings(spark, NO_BROADCASTS):
         assert_same_rows(all_queries()[name](spark, awkward_dir), run_sql(awkward_dir, plain_sql(name)))

@@ -17,6 +17,7 @@ def read_columns(plan):
 
 
 @pytest.mark.parametrize("name", REPORTS)
+@pytest.mark.side_by_side
 def test_no_report_needs_a_broadcast_all_pairs_python_or_a_global_window(spark, awkward_dir, name):
     with settings(spark, NO_BROADCASTS):
         plan = final_plan(all_queries()[name](spark, awkward_dir))
