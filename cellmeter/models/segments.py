@@ -26,7 +26,8 @@ def segment_devices(usage: DataFrame, users: DataFrame, segments: int = 5, seed:
     if vectors.isEmpty():
         assigned = vectors.withColumn("segment", F.lit(0))
     else:
-        estimator = KMeans(k=segments, seed=seed, maxIter=30, predictionCol="segment")
+        # The block solver fails when there are fewer distinct profiles than segments.
+        estimator = KMeans(k=segments, seed=seed, maxIter=30, solver="row", predictionCol="segment")
         assigned = estimator.fit(vectors).transform(vectors)
     return _with_distances(profiles, workspace.save(assigned.select("id", "segment")))
 

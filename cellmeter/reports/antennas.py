@@ -109,13 +109,14 @@ def repair_times(reports: DataFrame, antennas: DataFrame) -> DataFrame:
 
 def daily_measurements(reports: DataFrame) -> DataFrame:
     """Count, least, mean and greatest value per antenna, day and metric other than the status."""
+    exact_sum = F.sum(F.col("value").cast("decimal(19, 0)"))
     return (
         reports.where(~is_status() & F.col("id").isNotNull() & F.col("timestamp").isNotNull())
         .groupBy("id", "metric", utc_day(F.unix_seconds("timestamp")).alias("report_day"))
         .agg(
             F.count("value").alias("readings"),
             F.min("value").alias("min_value"),
-            F.avg("value").alias("avg_value"),
+            (exact_sum.cast("double") / F.count("value")).alias("avg_value"),
             F.max("value").alias("max_value"),
         )
     )

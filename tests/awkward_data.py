@@ -111,4 +111,4 @@ def _reports(rng):
         metric = rng.choice(["status"] * 6 + ["temperature", "STATUS", "status ", None])
         value = rng.choice([1, 1, 1, 1, 1, 0, -1, -1, 7, None])
         reports.append((*_folder(rng, second), instant, rng.choice(ANTENNAS), metric, value))
-    return reports
+    return reports + [(2021, 2, 14, 23, at(FEB_15 - 1), "n1", "temperature", value) for value in (2**63 - 1, -(2**63))]

@@ -11,6 +11,7 @@ from cellmeter.functions.time import DAY, HOUR
 from cellmeter.models.anomalies import score_hours
 from cellmeter.models.antenna_failure import predict_failures
 from cellmeter.models.quota_breach import predict_breaches
+from cellmeter.models.segments import segment_devices
 from cellmeter.models.tracking_areas import plan_areas
 from cellmeter.models.traffic_forecast import forecast_traffic
 from cellmeter.queries import models, plain_sql, with_inputs
@@ -151,6 +152,11 @@ def test_segments_are_settled_and_explain_the_profiles(spark, sample_dir):
 
 
 @pytest.mark.side_by_side
+def test_fewer_profiles_than_segments_get_one_each(spark, users):
+    found = to_pandas(segment_devices(usage_frame(spark, usage_row(0, "a"), usage_row(0, "b", app="mail")), users))
+    assert found.segment.nunique() == 2 and list(found.distance) == [0, 0]
+
+
 def test_every_active_hour_of_a_known_device_gets_a_score(spark, data_dir):
     result = models.usage_anomaly_scores(spark, data_dir)
     assert_same_rows(result.select("id", "date", "total_bytes"), exact(data_dir, DEVICE_HOURS))
