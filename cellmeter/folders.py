@@ -30,6 +30,10 @@ class Folder:
     def is_file(self) -> bool:
         return _on_path(self, "isFile")
 
+    def size(self) -> int:
+        """The length of a file in bytes."""
+        return _on_path(self, "getFileStatus").getLen()
+
     def contains(self, other: "Folder") -> bool:
         """Whether ``other`` is this folder or lies below it, however the two paths are spelled."""
         outer, inner = (f"{_on_path(folder, 'makeQualified').toString().rstrip('/')}/" for folder in (self, other))

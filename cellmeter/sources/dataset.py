@@ -27,7 +27,7 @@ class Dataset:
     @property
     def records(self) -> DataFrame:
         """Records of the usage topic that are not archived yet."""
-        return self._read("usage_messages", schemas.TOPIC_RECORD)
+        return self.topic.batch()
 
     @property
     def topic(self) -> FileTopic:
