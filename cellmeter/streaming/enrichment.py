@@ -10,7 +10,7 @@ from cellmeter.operators.messages import decode
 from cellmeter.operators.users import enrich
 from cellmeter.schemas import BIGINT, TEXT, TOPIC_POSITION, USAGE_MESSAGE, columns
 from cellmeter.sources.topic import Topic
-from cellmeter.streaming.runner import Streams
+from cellmeter.streaming.runner import Streams, batch_writer
 
 ENRICHED_RECORD = columns(TOPIC_POSITION, USAGE_MESSAGE, name=TEXT, email=TEXT, quota=BIGINT)
 
@@ -28,7 +28,7 @@ def start_enrichment(streams: Streams, topic: Topic, read_users: Callable[[], Da
         writer.mode("overwrite").parquet(output_root)
 
     Folder(streams.spark, output_root).make()
-    streams.start("enrichment", decode(topic.stream(), *TOPIC_POSITION.names).writeStream.foreachBatch(write_pairs))
+    streams.start("enrichment", batch_writer(decode(topic.stream(), *TOPIC_POSITION.names), write_pairs))
 
 
 def read_enriched(spark: SparkSession, output_root: str) -> DataFrame:

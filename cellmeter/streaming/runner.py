@@ -1,6 +1,7 @@
 """Starting streaming queries, waiting for them, and getting their rows into tables exactly once."""
 
 import json
+import threading
 import zlib
 from collections.abc import Callable, Mapping
 from typing import Self
@@ -23,7 +24,17 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state for progress reports costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Neither lending settings to a query nor PySpark's first ``foreachBatch`` is safe from two threads at once.
+_STARTING = threading.Lock()
+
+
+def batch_writer(rows: DataFrame, action: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands every micro-batch and its number to ``action``."""
+    with _STARTING:
+        return rows.writeStream.foreachBatch(action)
 
 
 class Streams:
@@ -64,7 +75,7 @@ class Streams:
             .option("checkpointLocation", f"{self.checkpoint_root}/{name}")
             .trigger(**self._trigger)
         )
-        with settings(self.spark, unset):
+        with _STARTING, settings(self.spark, unset):
             self.queries.append(configured.start())
 
     def each_batch(
@@ -76,8 +87,7 @@ class Streams:
         sql_settings: Mapping[str, str] | None = None,
     ) -> None:
         """Hand every micro-batch to ``action``, which gets the last one again if the query stopped during it."""
-        writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: action(batch))
-        self.start(name, writer, sql_settings)
+        self.start(name, batch_writer(rows, lambda batch, _: action(batch)).outputMode(mode), sql_settings)
 
     def to_table(
         self, rows: DataFrame, store: Store, table: Table, sql_settings: Mapping[str, str] | None = None

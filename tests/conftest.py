@@ -4,7 +4,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.java_gateway import ensure_callback_server_started
 
 from cellmeter.schemas import USER
 from cellmeter.session import build_session
@@ -62,8 +61,6 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    # PySpark does this for the first ``foreachBatch``, but not safely from several threads at once.
-    ensure_callback_server_started(session.sparkContext._gateway)
     yield session
     session.stop()
 

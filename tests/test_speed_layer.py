@@ -54,6 +54,12 @@ def test_neither_a_stranger_nor_a_clock_far_ahead_closes_windows(producer, run_a
     assert_rows(run_antenna_totals(max_lead_seconds=300), (at(START), 3))
 
 
+def test_a_live_total_beyond_64_bits_fails_the_stream(producer, run_antenna_totals):
+    producer.send(message(START, size=2**63 - 1), message(START, size=1))
+    with pytest.raises(StreamingQueryException, match="ARITHMETIC_OVERFLOW"):
+        run_antenna_totals()
+
+
 def test_closed_windows_can_be_shown_on_the_console(producer, run_antenna_totals, capsys):
     producer.send(message(START, size=4321), message(START + 120, size=8765))
     assert_rows(run_antenna_totals(console=True), (at(START), 4321))
