@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cellmeter.folders import Workspace
 from cellmeter.functions.sums import sum_if, sum_or_zero
-from cellmeter.functions.time import HOUR, MINUTE, Instant, epoch_seconds, hour_of, round_down, window_start
+from cellmeter.functions.time import DAY, HOUR, MINUTE, Instant, epoch_seconds, hour_of, round_down, window_start
 from cellmeter.metrics import APP_1H, APP_5M
+from cellmeter.operators.joins import lookup
 from cellmeter.operators.lateness import LATENESS_SECONDS, delivery_cutoff, is_closed, latest_per_delivery
 from cellmeter.operators.messages import decode, timed
 from cellmeter.operators.users import with_users
@@ -57,13 +58,11 @@ def lateness_profile(records: DataFrame) -> DataFrame:
     The percentiles are exact. They are read off a histogram with one row per second of delay.
     """
     delay, messages = F.col("delay"), F.col("messages")
-    in_hour = Window.partitionBy("date")
-    histogram = (
+    histogram = _with_cumulative_counts(
         timed(decode(records, "received_at"))
         .withColumn("delay", F.unix_seconds("received_at") - F.col("timestamp"))
         .groupBy(hour_of("received_at").alias("date"), "delay")
         .agg(F.count("*").alias("messages"))
-        .withColumns({"so_far": F.sum(messages).over(in_hour.orderBy(delay)), "all": F.sum(messages).over(in_hour)})
     )
 
     def percentile(percent: int) -> Column:
@@ -77,3 +76,20 @@ def lateness_profile(records: DataFrame) -> DataFrame:
         percentile(99),
         F.max(delay).alias("delay_max"),
     )
+
+
+def _with_cumulative_counts(histogram: DataFrame) -> DataFrame:
+    """Add the hour's messages up to each delay (``so_far``) and in ``all``.
+
+    Wrong clocks scatter delays over years, so they are counted up within bands of a day, side by side.
+    """
+    banded = histogram.withColumn("band", round_down("delay", DAY))
+    in_hour, messages = Window.partitionBy("date"), F.sum("messages")
+    below = messages.over(in_hour.orderBy("band")) - F.col("messages")
+    bands = (
+        banded.groupBy("date", "band")
+        .agg(messages.alias("messages"))
+        .select("date", "band", below.alias("below"), messages.over(in_hour).alias("all"))
+    )
+    in_band = messages.over(Window.partitionBy("date", "band").orderBy("delay"))
+    return lookup(banded, bands, ["date", "band"], match_nulls=True).withColumn("so_far", F.col("below") + in_band)
