@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,13 +59,16 @@ class Folder:
         """Create an empty marker file here unless there is one."""
         _on_path(self, "createNewFile")
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         stream = _on_path(self, "create")
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def read_text(self) -> str:
         stream = _on_path(self, "open")
         try:
@@ -98,7 +102,7 @@ class Workspace:
     def save(self, rows: DataFrame, name: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write rows to a folder that does not exist yet and read them back from it."""
         target = self.folder / (name or uuid.uuid4().hex)
-        rows.write.parquet(target.path, mode="errorifexists", partitionBy=list(partition_by) or None)
+        rows.write.parquet(target.path, "errorifexists", list(partition_by) or None, compression="zstd")
         target.mark_complete()
         self._written.append(target)
         return self.folder.spark.read.schema(rows.schema).parquet(target.path)
@@ -112,16 +116,17 @@ class Workspace:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path below the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-    A local session that names none is given a temporary one.
+    A local session that names none works in a temporary folder; its settings stay as they are.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cellmeter-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/cellmeter/{purpose}-{uuid.uuid4().hex}"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{(shared or _single_process_folder()).rstrip('/')}/cellmeter/{purpose}-{uuid.uuid4().hex}"
+
+
+@cache
+def _single_process_folder() -> str:
+    return tempfile.mkdtemp(prefix="cellmeter-")
 
 
 def _on_path(folder: Folder, method: str, *arguments):
