@@ -25,6 +25,11 @@ class Folder:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same in every process."""
+        return _on_path(self, "makeQualified").toString().rstrip("/")
+
     def exists(self) -> bool:
         return _on_path(self, "exists")
 
@@ -37,8 +42,7 @@ class Folder:
 
     def contains(self, other: "Folder") -> bool:
         """Whether ``other`` is this folder or lies below it, however the two paths are spelled."""
-        outer, inner = (f"{_on_path(folder, 'makeQualified').toString().rstrip('/')}/" for folder in (self, other))
-        return inner.startswith(outer)
+        return f"{other.uri}/".startswith(f"{self.uri}/")
 
     def names(self) -> list[str]:
         """The names directly inside in sorted order, or none if the folder is missing."""
