@@ -1,20 +1,27 @@
 """A convolutional text classifier in numpy: hashed word embeddings, filters of several widths and max pooling.
 
+A word is embedded as the sum of two hash buckets, its own and its stem's, so that a form never seen in training
+still resembles its relatives.
+
 Max pooling lets a few telling words decide a text of any length. For the same reason one unlucky hash collision
-would, so words are hashed into 2**31 buckets, of which only those met in training have an embedding stored.
+would, so there are 2**31 buckets, of which only those met in training have an embedding stored.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cellmeter.llm.arrays import from_lists, offsets_of, owners, ranges, run_starts, sigmoid, to_lists
+from cellmeter.llm.arrays import from_lists, offsets_of, owners, ranges, run_hashes, run_starts, sigmoid, to_lists
 from cellmeter.llm.words import Words
 
+STEM_BYTES = 6
+# Embeddings learn at this share of the rate, or single words would soon explain away every wrong label.
+EMBEDDING_PACE = 0.1
+
 
 @dataclass(frozen=True)
 class Training:
@@ -24,16 +31,18 @@ class Training:
     widths: Sequence[int] = (1, 2, 3)
     filters_per_width: int = 4
     max_embeddings: int = 1 << 17
-    epochs: int = 3
-    min_steps: int = 6000
+    epochs: int = 2
+    min_steps: int = 4000
     learning_rate: float = 0.05
     seed: int = 0
 
 
 def word_buckets(texts: pa.Array) -> pa.ListArray:
-    """The hash bucket of each word of each text, regardless of case and punctuation."""
+    """For each text, two buckets per word: the word's and its stem's, regardless of case and punctuation."""
     terms = Words.terms_of(texts)
-    return to_lists((terms.hashes() >> 33).astype(np.int32), terms.offsets)
+    stems = replace(terms, ends=np.minimum(terms.ends, terms.starts + STEM_BYTES))
+    buckets = np.column_stack([terms.hashes() >> 33, stems.hashes() << 31 >> 33])
+    return to_lists(buckets.astype(np.int32).ravel(), 2 * terms.offsets)
 
 
 @dataclass
@@ -53,9 +62,10 @@ class TextCnn:
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability of label 1 for each text."""
         rows, offsets = self._padded_rows(word_buckets(texts))
-        responses = self._responses[0].take(rows, axis=0)
-        for place in range(1, len(self.filters)):
-            responses[:-place] += self._responses[place].take(rows[place:], axis=0)
+        responses = np.zeros((len(rows), len(self.output)), np.float32)
+        for place, table in enumerate(self._responses):
+            for part in rows[place:].T:
+                responses[: len(part)] += table.take(part, axis=0)
         # Windows that start in a text's padding would reach into the next text.
         ends = offsets[1:] - len(self.filters) + 1
         responses[ranges(ends, offsets[1:] - ends)] = 0
@@ -65,13 +75,14 @@ class TextCnn:
     @classmethod
     def fit(cls, sequences: pa.ListArray, labels: np.ndarray, training: Training) -> "TextCnn":
         """Minimise the logistic loss on sequences of word buckets by stochastic gradient descent."""
+        sequences, labels = _without_copies(sequences, labels)
         random = np.random.default_rng(training.seed)
         widths = np.repeat(training.widths, training.filters_per_width)
         in_use = (np.arange(widths.max())[:, None] < widths)[:, None, :]
         buckets, evidence = _word_evidence(sequences, labels, training.max_embeddings)
         # Pooling passes the gradient to one window only, so from a random start few texts would ever teach the
         # telling words. The first coordinate therefore starts as each word's evidence, with the filters tuned to it.
-        embeddings = random.normal(0, 0.1, (len(buckets) + 1, training.dimensions))
+        embeddings = random.normal(0, 0.01, (len(buckets) + 1, training.dimensions))
         embeddings[1:, 0], embeddings[0] = evidence, 0
         filters = random.normal(0, 0.1, (widths.max(), training.dimensions, len(widths)))
         filters[:, 0] += 1 / widths
@@ -89,7 +100,7 @@ class TextCnn:
 
     def _descend(self, rows: np.ndarray, label: int, rate: float, in_use: np.ndarray) -> None:
         """One gradient step on one padded text."""
-        widest, vectors = len(self.filters), self.embeddings.take(rows, axis=0)
+        widest, vectors = len(self.filters), sum(self.embeddings.take(part, axis=0) for part in rows.T)
         windows = len(rows) - widest + 1
         responses = sum(self.filters[place].T @ vectors[place : place + windows].T for place in range(widest))
         pooled = np.maximum(responses.max(axis=1) + self.filter_biases, 0)
@@ -97,28 +108,40 @@ class TextCnn:
 
         filter_steps = step * self.output * (pooled > 0)
         winners = responses.argmax(axis=1) + np.arange(widest)[:, None]
-        np.subtract.at(self.embeddings, rows[winners], (self.filters * filter_steps).transpose(0, 2, 1))
+        np.subtract.at(self.embeddings, rows[winners], EMBEDDING_PACE * (self.filters * filter_steps).mT[:, :, None])
         self.embeddings[0] = 0
-        self.filters -= vectors[winners].transpose(0, 2, 1) * filter_steps * in_use
+        self.filters -= vectors[winners].mT * filter_steps * in_use
         self.filter_biases -= filter_steps
         self.output -= step * pooled
         self.output_bias -= step
 
     def _padded_rows(self, sequences: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """The embedding row of each word, every text followed by one window of padding, and the texts' offsets."""
-        lengths = sequences.value_lengths().to_numpy()
+        """The two embedding rows of each word, every text followed by one window of padding, and the texts' offsets."""
+        lengths = sequences.value_lengths().to_numpy() // 2
         offsets = offsets_of(lengths + len(self.filters))
-        rows = np.zeros(offsets[-1], np.int32)
+        rows = np.zeros((offsets[-1], 2), np.int32)
         found = pc.index_in(sequences.flatten(), pa.array(self.buckets))
-        rows[ranges(offsets[:-1], lengths)] = found.fill_null(-1).to_numpy() + 1
+        rows[ranges(offsets[:-1], lengths)] = found.fill_null(-1).to_numpy().reshape(-1, 2) + 1
         return rows, offsets
 
     @cached_property
     def _responses(self) -> np.ndarray:
-        """What each word adds to each filter from each place in a window, which turns convolution into lookups."""
+        """What each bucket adds to each filter from each place in a window, which turns convolution into lookups."""
         return (self.embeddings @ self.filters).astype(np.float32)
 
 
+def _without_copies(sequences: pa.ListArray, labels: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
+    """One of the texts that share a label and the lowest and highest hash of their word triples.
+
+    Copies would make every rare word of one toxic text look like evidence from many.
+    """
+    buckets, offsets = from_lists(sequences)
+    triples = (run_hashes(text.astype(np.uint64), 3) for text in np.split(buckets[::2], offsets // 2)[1:-1])
+    marks = np.array([hashes.min() ^ (hashes.max() >> 1) if len(hashes) else 0 for hashes in triples], np.uint64)
+    kept = np.unique(marks << 1 | labels.astype(np.uint64), return_index=True)[1]
+    return sequences.take(kept), labels[kept]
+
+
 def _word_evidence(sequences: pa.ListArray, labels: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets found in most texts, at least two, and how surely each comes with label 1 beyond the base rate."""
     buckets, offsets = from_lists(sequences)
