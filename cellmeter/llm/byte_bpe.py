@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from functools import cached_property, lru_cache
 from hashlib import sha256
 from itertools import batched, pairwise
+from math import inf
 
 import ahocorasick
 import numpy as np
@@ -73,24 +74,33 @@ class ByteBpe:
         untried: list[list[str]] = [[] for _ in piece]
         for last, token in self._automaton.iter(piece):
             untried[last + 1 - len(token)].append(token)
-        tokens, position, compatible = [], 0, self._remembered_pair
+        tokens, position, compatible = [""], 0, self._remembered_pair
         while position < len(piece):
             if not untried[position]:
                 position -= len(tokens.pop())
                 continue
             longest = untried[position].pop()
-            if not tokens or compatible(tokens[-1], longest):
+            if compatible(tokens[-1], longest):
                 tokens.append(longest)
                 position += len(longest)
-        return [self.ranks[token] for token in tokens]
+        return [self.ranks[token] for token in tokens[1:]]
 
     def compatible(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first and leftmost among equals, ends in just these."""
-        parts, ranks = list(left + right), self.ranks
-        while merges := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
-            at = min(merges)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [left, right]
+        """Whether merging the bytes of two tokens, lowest rank first and leftmost among equals, ends in just these.
+
+        An empty ``left`` stands for the start of a piece.
+        """
+        parts, rank = list(left + right), self.ranks.get
+        ranks = [rank(a + b, inf) for a, b in pairwise(parts)]
+        while ranks and (lowest := min(ranks)) < inf:
+            at = ranks.index(lowest)
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            if at > 0:
+                ranks[at - 1] = rank(parts[at - 1] + parts[at], inf)
+            if at < len(ranks):
+                ranks[at] = rank(parts[at] + parts[at + 1], inf)
+        return parts == ([left, right] if left else [right])
 
     def _packed_ids(self, piece: str) -> bytes:
         ids = self.encode_piece(piece.encode().decode("latin-1"))
