@@ -34,7 +34,11 @@ _LEAK = f"{ROW_KEY_SCHEMA}, item_id long, first_term long, cosine double, overla
 
 @dataclass(frozen=True)
 class Search:
-    """The latent space (see ``latent_space.fit``), the bars that a leak must clear, and the size of a block."""
+    """The latent space (see ``latent_space.fit``), the bars that a leak must clear, and the size of a block.
+
+    Overlaps are shares of an item's weight. Short of the whole item, the matched terms must also weigh
+    ``min_evidence`` in all, since in a large corpus chance alone repeats most of a few common words.
+    """
 
     term_columns: int = 1 << 15
     rank: int = 192
@@ -43,25 +47,27 @@ class Search:
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.45
     min_answer_share: float = 0.8
+    min_evidence: float = 30.0
     min_item_terms: int = 8
     block_bytes: int = 16 << 20
 
 
 @dataclass(frozen=True)
 class WeightedTerms:
-    """A sequence of term hashes with each one's share of the sequence's total inverse frequency."""
+    """A sequence of term hashes with each one's share of the sequence's ``weight``, its total inverse frequency."""
 
     hashes: np.ndarray
     shares: np.ndarray
+    weight: float
 
     @classmethod
     def of(cls, hashes: np.ndarray, space: LatentSpace) -> "WeightedTerms":
         weights = space.idf[term_columns(hashes, len(space.idf))].astype(np.float64)
-        return cls(hashes, weights / weights.sum())
+        return cls(hashes, weights / weights.sum(), float(weights.sum()))
 
     def share_among(self, others: set[int]) -> float:
         """The share of the weight whose terms are among the others in any order. It bounds ``share_in_order``."""
-        return sum(map(self._share_by_term.get, self._share_by_term.keys() & others))
+        return round(sum(map(self._share_by_term.get, self._share_by_term.keys() & others)), 9)
 
     def share_in_order(self, others: np.ndarray) -> float:
         """The weight of the longest common subsequence with another sequence."""
@@ -148,9 +154,11 @@ def verify(probe: Probe, nearby: np.ndarray, search: Search) -> tuple[float, boo
     present = set(nearby.tolist())
     answer_found = probe.answer.share_among(present) >= search.min_answer_share
     needed = search.min_overlap_with_answer if answer_found else search.min_overlap
-    if round(probe.text.share_among(present), 9) >= needed <= (overlap := probe.text.share_in_order(nearby)):
-        return overlap, answer_found
-    return None
+    needed = max(needed, min(1.0, search.min_evidence / probe.text.weight))
+    if probe.text.share_among(present) < needed:
+        return None
+    overlap = probe.text.share_in_order(nearby)
+    return (overlap, answer_found) if overlap >= needed else None
 
 
 def _term_sequences(texts: pa.Array) -> list[np.ndarray]:
