@@ -19,8 +19,8 @@ from cellmeter.llm.arrays import from_lists, offsets_of, owners, ranges, run_has
 from cellmeter.llm.words import Words
 
 STEM_BYTES = 6
-# Embeddings learn at this share of the rate, or single words would soon explain away every wrong label.
-EMBEDDING_PACE = 0.1
+# A rare word's embedding starts near zero and learns slowly, or it would soon explain away its texts' wrong labels.
+TEXTS_FOR_HALF_FREEDOM = 100
 
 
 @dataclass(frozen=True)
@@ -79,11 +79,12 @@ class TextCnn:
         random = np.random.default_rng(training.seed)
         widths = np.repeat(training.widths, training.filters_per_width)
         in_use = (np.arange(widths.max())[:, None] < widths)[:, None, :]
-        buckets, evidence = _word_evidence(sequences, labels, training.max_embeddings)
+        buckets, texts, evidence = _word_evidence(sequences, labels, training.max_embeddings)
+        freedom = np.append(0, texts / (texts + TEXTS_FOR_HALF_FREEDOM))[:, None]
         # Pooling passes the gradient to one window only, so from a random start few texts would ever teach the
         # telling words. The first coordinate therefore starts as each word's evidence, with the filters tuned to it.
-        embeddings = random.normal(0, 0.01, (len(buckets) + 1, training.dimensions))
-        embeddings[1:, 0], embeddings[0] = evidence, 0
+        embeddings = random.normal(0, 0.3, (len(buckets) + 1, training.dimensions)) * freedom
+        embeddings[1:, 0] = evidence
         filters = random.normal(0, 0.1, (widths.max(), training.dimensions, len(widths)))
         filters[:, 0] += 1 / widths
         base_odds = (labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)
@@ -95,10 +96,10 @@ class TextCnn:
             epochs = max(training.epochs, training.min_steps // len(labels))
             order = np.concatenate([random.permutation(len(labels)) for _ in range(epochs)])
             for text, rate in zip(order, np.linspace(training.learning_rate, 0, len(order)), strict=True):
-                network._descend(rows[offsets[text] : offsets[text + 1]], labels[text], rate, in_use)
+                network._descend(rows[offsets[text] : offsets[text + 1]], labels[text], rate, in_use, freedom)
         return network
 
-    def _descend(self, rows: np.ndarray, label: int, rate: float, in_use: np.ndarray) -> None:
+    def _descend(self, rows: np.ndarray, label: int, rate: float, in_use: np.ndarray, freedom: np.ndarray) -> None:
         """One gradient step on one padded text."""
         widest, vectors = len(self.filters), sum(self.embeddings.take(part, axis=0) for part in rows.T)
         windows = len(rows) - widest + 1
@@ -108,8 +109,8 @@ class TextCnn:
 
         filter_steps = step * self.output * (pooled > 0)
         winners = responses.argmax(axis=1) + np.arange(widest)[:, None]
-        np.subtract.at(self.embeddings, rows[winners], EMBEDDING_PACE * (self.filters * filter_steps).mT[:, :, None])
-        self.embeddings[0] = 0
+        word_steps = (self.filters * filter_steps).mT[:, :, None] * freedom[rows[winners]]
+        np.subtract.at(self.embeddings, rows[winners], word_steps)
         self.filters -= vectors[winners].mT * filter_steps * in_use
         self.filter_biases -= filter_steps
         self.output -= step * pooled
@@ -143,7 +144,7 @@ def _without_copies(sequences: pa.ListArray, labels: np.ndarray) -> tuple[pa.Lis
 
 
 def _word_evidence(sequences: pa.ListArray, labels: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets found in most texts, at least two, and how surely each comes with label 1 beyond the base rate."""
+    """The commonest buckets, their numbers of texts, at least two, and how surely each favours label 1."""
     buckets, offsets = from_lists(sequences)
     seen = np.sort((buckets.astype(np.int64) << 32) | owners(np.diff(offsets)))
     seen = seen[run_starts(seen)]
@@ -154,4 +155,4 @@ def _word_evidence(sequences: pa.ListArray, labels: np.ndarray, limit: int) -> t
     texts, positive = texts[kept], positive[kept]
     # The lower end of Wilson's interval at two standard deviations.
     surely = (positive + 2 - 2 * np.sqrt(positive * (1 - positive / texts) + 1)) / (texts + 4)
-    return (seen[firsts[kept]] >> 32).astype(np.int32), np.maximum(surely - base_rate, 0) / (1 - base_rate)
+    return (seen[firsts[kept]] >> 32).astype(np.int32), texts, np.maximum(surely - base_rate, 0) / (1 - base_rate)
