@@ -1,14 +1,15 @@
 """Turning topic records into usage messages. Everything here works on batches and on streams."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cellmeter.functions.time import is_usable
-from cellmeter.schemas import BOOLEAN, USAGE_MESSAGE, columns
+from cellmeter.schemas import USAGE_MESSAGE
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ENVELOPE = columns(payloads=ArrayType(USAGE_MESSAGE), complete=BOOLEAN)
 
 
 def with_message(records: DataFrame) -> DataFrame:
@@ -16,19 +17,19 @@ def with_message(records: DataFrame) -> DataFrame:
 
     A field that is missing or has the wrong type is null on its own.
 
-    ``from_json`` ignores text after the first object and answers alike for ``{}`` and for garbage. Parsing the
-    payload inside an envelope tells these apart in a single pass: the closing field is reached only if the
-    payload was well formed to its end. Unpacking the envelope with a generator also keeps later filters from
-    being pushed below the parse, where each would parse the payload again.
+    ``from_json`` ignores text after the first object and answers alike for ``{}`` and for garbage. So the payload
+    is parsed as the first item of an array, and a seal as the second, which is reached only if the payload was one
+    well-formed value. No sender can forge the seal, since it is drawn at random for each query. Unpacking the array
+    with a generator also keeps later filters from being pushed below the parse, where each would parse again.
     """
+    seal = secrets.token_hex(12)
     text = F.try_validate_utf8(F.col("value").cast("string"))
-    wrapped = F.concat(F.lit('{"payloads":['), text, F.lit('],"complete":true}'))
-    payloads = F.col("envelope.payloads")
-    single = F.when(F.col("envelope.complete") & (F.size(payloads) == 1), payloads)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"id":"{seal}"}}]'))
+    intact = (F.size("items") == 2) & (F.get("items", 1)["id"] == seal)
     return (
-        records.withColumn("envelope", F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
-        .withColumn("message", F.explode_outer(single))
-        .drop("envelope")
+        records.withColumn("items", F.from_json(sealed, ArrayType(USAGE_MESSAGE), _STRICT_JSON))
+        .withColumn("message", F.explode_outer(F.when(intact, F.slice("items", 1, 1))))
+        .drop("items")
     )
 
 

@@ -12,14 +12,11 @@ from pyspark.sql.types import StructType
 from cellmeter.folders import Folder
 from cellmeter.functions.time import MINUTE, Instant, parse_instant
 from cellmeter.operators.joins import probe
-from cellmeter.schemas import TOPIC_POSITION, TOPIC_RECORD
+from cellmeter.schemas import TOPIC_RECORD
 from cellmeter.session import parallelism
 
 KAFKA_SETTINGS = "spark.cellmeter.kafka."
 PROBE_SECONDS = 10 * MINUTE
-# The least of a file that is worth a decoding task, and the amount from which Spark's own splits will do.
-MIN_TASK_BYTES = 256 * 1024
-SPLIT_BYTES = 16 * 1024 * 1024
 
 
 class Topic(Protocol):
@@ -76,26 +73,14 @@ class FileTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self) -> DataFrame:
-        return self._spread(stream_files(self.spark, self.path, TOPIC_RECORD, self.options))
+        return stream_files(self.spark, self.path, TOPIC_RECORD, self.options)
 
     def batch(self) -> DataFrame:
         """The records that are there now."""
-        return self._spread(self._read())
-
-    def probe(self) -> DataFrame:
-        return probe(self._read())
-
-    def _read(self) -> DataFrame:
         return self.spark.read.schema(TOPIC_RECORD).parquet(self.path)
 
-    def _spread(self, records: DataFrame) -> DataFrame:
-        """Share out a lone file that has too few row groups for the cores: decoding costs more than a shuffle."""
-        file, cores = Folder(self.spark, self.path), self.spark.sparkContext.defaultParallelism
-        size = file.size() if file.is_file() else 0
-        tasks = min(size // MIN_TASK_BYTES, cores)
-        if tasks < 2 or size >= cores * SPLIT_BYTES:
-            return records
-        return records.repartition(tasks, *TOPIC_POSITION.names)
+    def probe(self) -> DataFrame:
+        return probe(self.batch())
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,9 @@
 """Decoding topic records."""
 
-import os
-
-import pyarrow.parquet as pq
-from pyspark.sql import functions as F
-
 from cellmeter import schemas
 from cellmeter.operators.messages import decode, with_message
-from cellmeter.sources.topic import MIN_TASK_BYTES, FileTopic, from_kafka
-from tests.support import arrow_table, assert_rows, at, frame
+from cellmeter.sources.topic import from_kafka
+from tests.support import assert_rows, at, frame
 
 # All payloads are made up for the test, and most are corrupted on purpose.
 READABLE = {
@@ -34,6 +29,12 @@ UNREADABLE = [
     b"{'id':'a'}",
     b'{"id":"a","bytes":NaN}',
     b'{"id":"\xff"}',
+    b'{"timestamp":5,"id":"a","bytes":7}],"x":[1',
+    b'{"timestamp":5,"id":"a","bytes":7}],"complete":true} junk',
+    b'],"payloads":[{"timestamp":5,"id":"a","bytes":7}',
+    b'{"timestamp":5,"id":"a","bytes":7},{"id":"seal"}] junk',
+    b'{"timestamp":5,"id":"a","bytes":7}]',
+    b'{"timestamp":5,"id":"a","bytes":[7',
 ]
 
 
@@ -55,16 +56,6 @@ def test_an_object_without_known_fields_is_told_from_an_unreadable_payload(spark
     assert_rows(unreadable.select("value"), *((payload,) for payload in UNREADABLE))
 
 
-def test_a_lone_file_is_shared_out_for_decoding_and_a_folder_is_not(spark, tmp_path):
-    records = [(0, offset, at(0), os.urandom(MIN_TASK_BYTES // 40)) for offset in range(100)]
-    pq.write_table(arrow_table(schemas.TOPIC_RECORD, records), tmp_path / "topic.parquet")
-    from_file, from_folder = (FileTopic(spark, str(path)).batch() for path in (tmp_path / "topic.parquet", tmp_path))
-
-    assert_rows(from_file, *records)
-    tasks = [rows.select(F.spark_partition_id()).distinct().count() for rows in (from_file, from_folder)]
-    assert tasks == [min(2, spark.sparkContext.defaultParallelism), 1]
-
-
 def test_kafka_rows_become_topic_records(spark):
     envelopes = spark.createDataFrame(
         [(b"key", b"{}", "usage", 3, 41, at(60), 0)],
