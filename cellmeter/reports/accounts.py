@@ -50,7 +50,8 @@ def linked_ids(users: DataFrame, feed: DataFrame) -> DataFrame:
 def case_files(usage: DataFrame, users: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per group of linked ids with a quota breach or a cloned device, so that it is investigated once.
 
-    Breaches under a null or empty e-mail pool unrelated users and belong to no case.
+    Breaches under a null or empty e-mail pool unrelated users and belong to no case. A cloned device that no user
+    record knows is an account of its own.
     """
     addressed = users.where(F.col("email") != "")
     over_quota = (
@@ -65,7 +66,9 @@ def case_files(usage: DataFrame, users: DataFrame, feed: DataFrame) -> DataFrame
     )
     signals = over_quota.unionByName(clone_suspects(usage), allowMissingColumns=True)
     return (
-        lookup(signals, linked_ids(users, feed), ["id"])
+        lookup(signals, linked_ids(users, feed), ["id"], "left")
+        .withColumn("account_id", F.coalesce("account_id", "id"))
+        .fillna({"account_size": 1})
         .groupBy("account_id", "account_size")
         .agg(
             sum_or_zero("breaches").alias("breaches"),
