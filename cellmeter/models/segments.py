@@ -1,28 +1,26 @@
 """Sorting devices into segments by the mix of applications they use."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.folders import Workspace
 from cellmeter.operators.joins import lookup
 from cellmeter.operators.users import user_copies
-
-# For clustering, the apps that weigh most get a dimension each and all others share a few by hash.
-OWN_DIMENSIONS = 56
-SHARED_DIMENSIONS = 8
+from cellmeter.schemas import TEXT, columns
+from cellmeter.session import shuffle_partitions
 
 
 def segment_devices(usage: DataFrame, users: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each known device with its ``messages``, its k-means ``segment`` and its squared ``distance`` from the
     segment's mean. A device's profile is the share of its messages that goes to each app.
 
-    The distance is exact over all apps, although clustering works on vectors of a fixed length.
+    Profiles are sparse vectors in which every app, however rare, has a dimension of its own.
     """
     workspace = Workspace.fresh(usage.sparkSession, "segments")
     profiles = workspace.save(_profiles(usage, users))
-    vectors = workspace.save(_vectors(profiles)).withColumn("features", array_to_vector("features"))
+    vectors = _vectors(profiles, workspace)
     if vectors.isEmpty():
         assigned = vectors.withColumn("segment", F.lit(0))
     else:
@@ -38,19 +36,24 @@ def _profiles(usage: DataFrame, users: DataFrame) -> DataFrame:
     return lookup(counts, totals, ["id"]).withColumn("share", F.col("count") / F.col("messages")).drop("count")
 
 
-def _vectors(profiles: DataFrame) -> DataFrame:
-    weights = profiles.groupBy("app").agg(F.round(F.sum(F.col("share") ** 2), 6).alias("weight"))
-    leading = [row.app for row in weights.orderBy(F.desc("weight"), "app").limit(OWN_DIMENSIONS).collect()]
-    own = F.nullif(F.array_position(F.lit(leading).cast("array<string>"), F.col("app")), F.lit(0)) - 1
-    shared = OWN_DIMENSIONS + F.pmod(F.xxhash64("app"), F.lit(SHARED_DIMENSIONS))
-    dimensions = F.sequence(F.lit(0), F.lit(OWN_DIMENSIONS + SHARED_DIMENSIONS - 1).cast("bigint"))
-    return (
-        profiles.groupBy("id", F.coalesce(own, shared).alias("dimension"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy("id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("shares"))
-        .select("id", F.transform(dimensions, lambda index: F.zeroifnull(F.col("shares")[index])).alias("features"))
+def _vectors(profiles: DataFrame, workspace: Workspace) -> DataFrame:
+    """Each id's ``features``. SQL cannot build a sparse vector, but it can write the fields that one is read from."""
+    spark = profiles.sparkSession
+    # Apps are numbered within hash buckets that take turns, so that no task has to see them all.
+    buckets = shuffle_partitions(spark)
+    bucket = F.pmod(F.hash("app"), F.lit(buckets))
+    dimension = (F.row_number().over(Window.partitionBy(bucket).orderBy("app")) - 1) * buckets + bucket
+    apps = workspace.save(profiles.select("app").distinct().withColumn("dimension", dimension))
+    sparse = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        (apps.agg(F.max("dimension")).scalar() + 1).alias("size"),
+        F.col("entries.dimension").alias("indices"),
+        F.col("entries.share").alias("values"),
     )
+    entries = F.sort_array(F.collect_list(F.struct("dimension", "share"))).alias("entries")
+    vectors = lookup(profiles, apps, ["app"]).groupBy("id").agg(entries).select("id", sparse.alias("features"))
+    workspace.save(vectors, "vectors")
+    return spark.read.schema(columns(id=TEXT, features=VectorUDT())).parquet((workspace.folder / "vectors").path)
 
 
 def _with_distances(profiles: DataFrame, assigned: DataFrame) -> DataFrame:

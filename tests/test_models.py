@@ -151,6 +151,17 @@ def test_segments_are_settled_and_explain_the_profiles(spark, sample_dir):
     assert found.distance.sum() <= 0.8 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_segments_follow_groups_that_differ_only_in_rare_apps(spark):
+    rng = random.Random(0)
+    uses = [(str(device), f"app{device % 5 * 60 + rng.randrange(60)}") for device in range(400) for _ in range(30)]
+    usage = usage_frame(spark, *(usage_row(0, device, app=app) for device, app in uses))
+    found = to_pandas(segment_devices(usage, usage.select("id"))).set_index("id").sort_index()
+    profiles = to_pandas(usage).groupby(["id", "app"]).size().unstack(fill_value=0) / 30
+    means = profiles.groupby(found.segment).mean()
+    nearest = ((profiles.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2).argmin(axis=1)
+    assert means.shape == (5, 300) and (nearest == found.segment).mean() >= 0.95
+
+
 def test_fewer_profiles_than_segments_get_one_each(spark, users):
     found = to_pandas(segment_devices(usage_frame(spark, usage_row(0, "a"), usage_row(0, "b", app="mail")), users))
     assert found.segment.nunique() == 2 and list(found.distance) == [0, 0]
