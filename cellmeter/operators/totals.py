@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions.time import round_down
-from cellmeter.operators.joins import fits_broadcast, probe, salted_join
+from cellmeter.operators.joins import fits_broadcast, lookup
 from cellmeter.operators.messages import timed
 from cellmeter.operators.users import USER_DETAILS, user_copies, with_users
 from cellmeter.session import enable_overflow_checks
@@ -33,7 +33,8 @@ def matched(usage: DataFrame, users: DataFrame, keys: Sequence[str], how: str =
     """Usage as ``bytes`` and ``messages`` beside the ``copies`` of its user rows, ready to be summed by ``keys``.
 
     Users that fit are broadcast, which leaves the caller's sums as the only shuffle. Otherwise both sides are
-    reduced per device before they meet, and what is left of the busiest devices is salted.
+    reduced per device before they meet, and adaptive execution splits what is left of the busiest devices.
+    Either way the usage is read once.
     """
     enable_overflow_checks(usage.sparkSession)
     details = [key for key in keys if key in USER_DETAILS]
@@ -41,7 +42,7 @@ def matched(usage: DataFrame, users: DataFrame, keys: Sequence[str], how: str =
     if fits_broadcast(users.select("id", *details)):
         return usage.withColumn("messages", F.lit(1)).join(F.broadcast(accounts), "id", how)
     per_device = device_totals(usage, [key for key in keys if key not in details])
-    return salted_join(per_device, accounts, "id", probe(usage), how)
+    return lookup(per_device, accounts, ["id"], how)
 
 
 def paired(usage: DataFrame, users: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,7 +52,7 @@ def paired(usage: DataFrame, users: DataFrame, keys: Sequence[str]) -> DataFrame
 
 def paired_per_device(usage: DataFrame, users: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Like ``paired``, but with exactly one row per id and ``columns``, so that devices can be counted."""
-    return _times_copies(with_users(device_totals(usage, columns), users, typical=probe(usage)), ["id", *columns])
+    return _times_copies(with_users(device_totals(usage, columns), users), ["id", *columns])
 
 
 def windowed_bytes(usage: DataFrame, users: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:

@@ -44,13 +44,15 @@ def with_users(
 ) -> DataFrame:
     """Each usage row with its id's rows of ``user_copies``.
 
-    Usage that is a stream, or costly to compute, comes with a batch of ``typical`` rows to be probed in its place.
+    Usage that is a stream comes with a batch of ``typical`` rows, by which its busiest ids are salted.
     With ``keep`` a stream reads the users once instead of for every micro-batch.
     """
     accounts = user_copies(users, details)
     if fits_broadcast(users.select("id", *details)):
         return usage.join(F.broadcast(accounts.persist() if keep else accounts), "id", how)
-    return salted_join(usage, accounts, "id", probe(usage) if typical is None else typical, how, keep=keep)
+    if typical is None:
+        return lookup(usage, accounts, ["id"], how)
+    return salted_join(usage, accounts, "id", typical, how, keep=keep)
 
 
 def latest_requests(feed: DataFrame, per: Sequence[str] = ("id",)) -> DataFrame:

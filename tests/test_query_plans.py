@@ -43,6 +43,15 @@ def test_with_many_users_usage_is_summed_before_it_is_first_shuffled(spark, samp
     assert "SortMergeJoin" in steps and steps[-2:] == ["Exchange", "partial_sum"]
 
 
+def test_with_many_users_usage_is_read_once(spark, sample_dir):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "planning")
+    with settings(spark, NO_BROADCASTS):
+        verdicts = batch.user_quota_1h(spark, sample_dir)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+        assert final_plan(verdicts).count("stored_usage.parquet") == 1
+
+
 def test_filters_reach_the_scan(spark, sample_dir):
     assert "EqualTo(hour,20)" in final_plan(batch.read_hour_with_offset(spark, sample_dir))
     assert "EqualTo(value,-1)" in final_plan(batch.error_antennas_1h(spark, sample_dir))
