@@ -144,9 +144,15 @@ def user_metadata_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return provisioning.upsert_users(store, data.feed)
 
 
-def over_quota_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the users in the session's database, append their hourly breaches there, and read those back."""
-    data, store = Dataset(spark, data_dir), JdbcStore.from_settings(spark)
+def over_quota_to_database(
+    spark: SparkSession, data_dir: str, *, users_table: str = "over_quota_users", result_table: str = "over_quota"
+) -> DataFrame:
+    """Load the users into the session's database, append their hourly breaches there, and read those back.
+
+    ``users_table`` is replaced, so by default it is a copy and not the table that the other jobs read.
+    """
+    names = {tables.USERS.name: users_table, tables.OVER_QUOTA.name: result_table}
+    data, store = Dataset(spark, data_dir), JdbcStore.from_settings(spark, names)
     provisioning.import_users(store, data.users)
     export_over_quota(data.usage, store)
     return store.read(tables.OVER_QUOTA)

@@ -87,14 +87,14 @@ def stream_to_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_database_replay(
-    spark: SparkSession, data_dir: str, *, lost_at: Instant = "2021-02-16T12:00:00Z"
+    spark: SparkSession, data_dir: str, *, lost_at: Instant = "2021-02-16T12:00:00Z", table: str = "antenna_sum"
 ) -> DataFrame:
     """Recover from a lost checkpoint, and return the antenna totals that the session's database then holds.
 
     The first run publishes until ``lost_at``. The second has no checkpoint and replays the topic from its start,
     which adds the missing windows and repeats none.
     """
-    data, store = Dataset(spark, data_dir), JdbcStore.from_settings(spark)
+    data, store = Dataset(spark, data_dir), JdbcStore.from_settings(spark, {tables.ANTENNA_SUM.name: table})
     for topic in (ReceivedBefore(data.topic, lost_at), data.topic):
         with Streams(spark, work_folder(spark, "replay")) as streams:
             speed_layer.start_metrics(streams, PairedTopic(topic, data.users), store, [metrics.ANTENNA_1M])

@@ -14,6 +14,9 @@ from cellmeter.stores.tables import Table
 type Hours = Collection[int]
 type Span = tuple[int, int]
 
+# Up to this many seconds are selected one by one; with more, their whole hours are read.
+MAX_LISTED_SECONDS = 500
+
 
 def hours_of(rows: DataFrame, time: str = "date") -> set[int]:
     """The hours in which rows lie. Their number follows the calendar, not the number of rows."""
@@ -21,20 +24,20 @@ def hours_of(rows: DataFrame, time: str = "date") -> set[int]:
     return {row.hour for row in hours.collect()}
 
 
-def spans_of(hours: Hours) -> list[Span]:
-    """Hours as the fewest possible spans, each given by its first and last epoch microsecond.
+def spans_of(starts: Collection[int], length: int = HOUR) -> list[Span]:
+    """Hours, or periods of another length, as the fewest spans, each given by its first and last epoch microsecond.
 
     The end is inclusive because databases cannot express the instant that follows the year 9999.
     """
     spans: list[Span] = []
-    for hour in sorted(set(hours)):
-        first, last = hour * MICROS, (hour + HOUR) * MICROS - 1
+    for start in sorted(set(starts)):
+        first, last = start * MICROS, (start + length) * MICROS - 1
         spans.append((spans.pop()[0] if spans and spans[-1][1] == first - 1 else first, last))
     return spans
 
 
-def within_hours(time: str, hours: Hours) -> Column:
-    """Whether a timestamp lies in one of the hours, as plain ranges that Parquet and databases can evaluate."""
+def within(time: str, spans: Sequence[Span]) -> Column:
+    """Whether a timestamp lies in one of the spans, as plain ranges by which Parquet can skip files and pages."""
 
     # Halving keeps the condition shallow when wrong clocks scatter rows over thousands of hours.
     def within_any(spans: Sequence[Span]) -> str:
@@ -44,7 +47,7 @@ def within_hours(time: str, hours: Hours) -> Column:
         first, last = spans[0]
         return f"`{time}` >= timestamp_micros({first}) AND `{time}` <= timestamp_micros({last})"
 
-    return F.expr(within_any(spans_of(hours))) if hours else F.lit(False)
+    return F.expr(within_any(spans)) if spans else F.lit(False)
 
 
 class Store(ABC):
@@ -62,8 +65,12 @@ class Store(ABC):
         """Make a table ready for writing: create it with its declared schema if it is missing, else keep it."""
 
     @abstractmethod
-    def read(self, table: Table, hours: Hours | None = None) -> DataFrame:
-        """All rows of a table, or those of the given hours."""
+    def read(self, table: Table, starts: Collection[int] | None = None, length: int = HOUR) -> DataFrame:
+        """All rows of a table, or those of the hours that begin at ``starts``; with ``length`` 1, of those seconds."""
+
+    @abstractmethod
+    def version(self, table: Table) -> object:
+        """A value that changes whenever the content of a snapshot table does."""
 
     @abstractmethod
     def occupied_hours(self, table: Table) -> set[int]:
@@ -85,11 +92,15 @@ class Store(ABC):
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the content of a snapshot table in one step. They may derive from the table."""
 
-    def appender(self, table: Table, among: Column | None = None) -> Callable[[DataFrame], None]:
+    def compactor(self, table: Table) -> Callable[[], None]:
+        """A function to call after each of many small appends in time order, for stores that need tidying up."""
+        return lambda: None
+
+    def appender(self, table: Table) -> Callable[[DataFrame], None]:
         """A function that appends rows, leaving out those whose key the table holds at this moment.
 
-        Only stored rows that meet ``among`` count. Rows later than all stored ones need no check, so a stream
-        stops reading its table once it has moved past what was published before it began.
+        Only the stored rows of the same seconds are read for that. Rows later than all stored ones need no check, so
+        a stream stops reading its table once it has moved past what was published before it began.
         """
         self.prepare(table)
         latest = self.latest_second(table)
@@ -99,12 +110,17 @@ class Store(ABC):
                 self.append(table, rows)
                 return
             with cached(rows):
-                present = self.read(table, hours_of(rows.where(F.unix_seconds(table.time) <= latest), table.time))
-                present = present if among is None else present.where(among)
+                present = self._at_times_of(table, rows.where(F.unix_seconds(table.time) <= latest))
                 self.append(table, without_keys_of(rows, present, table.key))
 
         return append_unless_present
 
-    def append_new(self, table: Table, rows: DataFrame, among: Column | None = None) -> None:
+    def append_new(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key the table lacks, which makes repeating the call harmless."""
-        self.appender(table, among)(rows)
+        self.appender(table)(rows)
+
+    def _at_times_of(self, table: Table, rows: DataFrame) -> DataFrame:
+        seconds = rows.select(F.unix_seconds(table.time)).distinct().take(MAX_LISTED_SECONDS + 1)
+        if len(seconds) > MAX_LISTED_SECONDS:
+            return self.read(table, hours_of(rows, table.time))
+        return self.read(table, [second for (second,) in seconds], length=1)

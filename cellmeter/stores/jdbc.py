@@ -3,14 +3,14 @@
 import itertools
 import math
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.functions.time import MICROS
+from cellmeter.functions.time import HOUR, MICROS
 from cellmeter.session import is_local, java_class, settings_below
 from cellmeter.stores.base import Hours, Span, Store, hours_of, spans_of
 from cellmeter.stores.tables import Table
@@ -23,19 +23,21 @@ DEFAULT_PROPERTIES = {
     "pushDownPredicate": "false",
 }
 LOAD_ATTEMPTS = 8
+DEFAULT_CONNECTIONS = 8
+DEFAULT_ROWS_PER_TRANSACTION = 5_000_000
 
 _TASK, _FIRST = "load_task", "load_first"
 # ``monotonically_increasing_id`` counts a task's rows in this many low bits.
 _ROW_COUNTER_BITS = 33
-_HEX_DIGITS = "0123456789abcdef"
 
 
 class JdbcStore(Store):
     """A database at ``url``; ``properties`` hold ``driver``, ``user``, ``password`` and any Spark JDBC option.
 
-    Executors read and write a table over at most ``connections`` connections at a time. Spark commits each
-    task on its own, so a write goes to a load table first and is moved into place by one transaction. Readers
-    never see half of a write, and neither a failed job nor a repeated task leaves a trace in the table.
+    Executors read and write a table over as many connections as the property ``connections`` allows. Spark commits
+    each task on its own, so a write goes to a load table first and is moved into place by one transaction, or by
+    one for each hour if it has more than ``rowsPerTransaction`` rows. Readers never see half of an hour's write, and
+    neither a failed load nor a repeated task leaves a trace in the table.
     """
 
     def __init__(
@@ -44,12 +46,13 @@ class JdbcStore(Store):
         url: str,
         properties: Mapping[str, str] | None = None,
         names: Mapping[str, str] | None = None,
-        connections: int = 8,
     ):
         super().__init__(spark, names)
         self.url = url
-        self.connections = connections
         self._properties = {**DEFAULT_PROPERTIES, **(properties or {})}
+        self.connections = int(self._properties.pop("connections", DEFAULT_CONNECTIONS))
+        self.rows_per_transaction = int(self._properties.pop("rowsPerTransaction", DEFAULT_ROWS_PER_TRANSACTION))
+        self._id_bounds: dict[tuple[str, int], list[str]] = {}
 
     @classmethod
     def from_settings(cls, spark: SparkSession, names: Mapping[str, str] | None = None) -> "JdbcStore":
@@ -74,38 +77,49 @@ class JdbcStore(Store):
     def prepare(self, table: Table) -> None:
         self._write(table.no_rows(self.spark), self.name_of(table), "ignore")
 
-    def read(self, table: Table, hours: Hours | None = None) -> DataFrame:
+    def read(self, table: Table, starts: Collection[int] | None = None, length: int = HOUR) -> DataFrame:
         if table.time is not None:
-            slices = self._hour_slices(table, self.occupied_hours(table) if hours is None else hours)
+            slices = self._time_slices(table, self.occupied_hours(table) if starts is None else starts, length)
         else:
-            slices = self._id_slices() if "id" in table.schema.names else ["1 = 1"]
+            slices = self._id_slices(table) if "id" in table.schema.names else ["1 = 1"]
         if not slices:
             return table.no_rows(self.spark)
         return self._read(self.name_of(table), slices).select(*table.schema.names)
 
+    def version(self, table: Table) -> tuple:
+        """A checksum, since anyone may change a database table. It costs a scan, but no shuffle of the rows."""
+        return tuple(self.read(table).agg(F.count("*"), F.sum(F.hash(F.to_json(F.struct("*"))))).first())
+
     def occupied_hours(self, table: Table) -> set[int]:
-        times = self._read(f"(SELECT DISTINCT {self._quote(table.time)} FROM {self.name_of(table)}) times")
-        return hours_of(times, table.time)
+        return self._hours_in(self.name_of(table), table.time)
 
     def latest_second(self, table: Table) -> int | None:
         [latest] = self._values(f"SELECT MAX({self._quote(table.time)}) FROM {self.name_of(table)}")
         return None if latest is None else latest.getTime() // 1000
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._publish(table, rows, delete_where=[])
+        self.replace(table, rows, hours=())
 
     def replace(self, table: Table, rows: DataFrame, hours: Hours) -> None:
-        self._publish(table, rows, delete_where=[self._within(table, span) for span in spans_of(hours)])
+        replaced = set(hours)
+        with self._loaded(table, rows) as load_table:
+            if self._values(f"SELECT COUNT(*) FROM {load_table}")[0] <= self.rows_per_transaction:
+                self._move(table, load_table, [self._within(table, span) for span in spans_of(replaced)])
+                return
+            self._execute(f"CREATE INDEX load_{uuid.uuid4().hex[:12]} ON {load_table} ({self._quote(table.time)})")
+            for hour in sorted(replaced | self._hours_in(load_table, table.time)):
+                in_hour = self._within(table, *spans_of([hour]))
+                self._move(table, load_table, [in_hour] if hour in replaced else [], in_hour)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        self._publish(table, rows, delete_where=["1 = 1"])
+        with self._loaded(table, rows) as load_table:
+            self._move(table, load_table, delete_where=["1 = 1"])
 
-    def _publish(self, table: Table, rows: DataFrame, delete_where: Sequence[str]) -> None:
-        """Load rows, then delete the ones they replace and move them into the table in a single transaction."""
+    def _move(self, table: Table, load_table: str, delete_where: list[str], move_where: str = "1 = 1") -> None:
+        """Delete rows of a table and put loaded ones in their place, in a single transaction."""
         name, columns = self.name_of(table), self._quote(*table.schema.names)
-        with self._loaded(table, rows) as load_table:
-            deletions = [f"DELETE FROM {name} WHERE {condition}" for condition in delete_where]
-            self._execute(*deletions, f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {load_table}")
+        insertion = f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {load_table} WHERE {move_where}"
+        self._execute(*(f"DELETE FROM {name} WHERE {condition}" for condition in delete_where), insertion)
 
     @contextmanager
     def _loaded(self, table: Table, rows: DataFrame) -> Iterator[str]:
@@ -141,20 +155,31 @@ class JdbcStore(Store):
             signed = signed.where(F.col(_TASK).isin(repeated))
         raise RuntimeError(f"tasks were repeated in each of {LOAD_ATTEMPTS} attempts to fill {load_table}")
 
-    def _hour_slices(self, table: Table, hours: Hours) -> list[str]:
-        """Conditions that share out the given hours among the connections."""
-        shares = itertools.batched(sorted(hours), max(math.ceil(len(hours) / self.connections), 1))
-        return [" OR ".join(self._within(table, span) for span in spans_of(share)) for share in shares]
-
-    def _id_slices(self) -> list[str]:
-        """Conditions that share out a table by the first digit of its ids; the last takes whatever is left."""
-        column = self._quote("id")
-        count = min(self.connections, len(_HEX_DIGITS))
-        slices = [
-            " OR ".join(f"{column} LIKE '{digit}%'" for digit in _HEX_DIGITS[index::count])
-            for index in range(count - 1)
-        ]
-        return [*slices, f"{column} IS NULL OR NOT ({' OR '.join(slices) or '1 = 0'})"]
+    def _hours_in(self, name: str, time: str) -> set[int]:
+        return hours_of(self._read(f"(SELECT DISTINCT {self._quote(time)} FROM {name}) times"), time)
+
+    def _time_slices(self, table: Table, starts: Collection[int], length: int) -> list[str]:
+        """Conditions that share out the given hours or seconds among the connections."""
+        shares = itertools.batched(sorted(set(starts)), max(math.ceil(len(starts) / self.connections), 1))
+        return [" OR ".join(self._within(table, span) for span in spans_of(share, length)) for share in shares]
+
+    def _id_slices(self, table: Table) -> list[str]:
+        """Conditions that cut a table into ranges of ids with about equally many rows, in the database's own order.
+
+        Any bounds cover every row once, so they are sought anew only when the table has doubled or halved.
+        """
+        name, key = self.name_of(table), f"CAST({self._quote('id')} AS VARCHAR(200))"
+        rows = int(self._values(f"SELECT COUNT(*) FROM {name} WHERE {key} IS NOT NULL")[0])
+        if (name, rows.bit_length()) not in self._id_bounds:
+            ordered = f"SELECT {key} FROM {name} WHERE {key} IS NOT NULL ORDER BY 1"
+            places = sorted({rows * share // self.connections for share in range(self.connections)} - {0})
+            found = (self._values(f"{ordered} OFFSET {place} ROWS FETCH FIRST 1 ROW ONLY") for place in places)
+            self._id_bounds[name, rows.bit_length()] = list(map(self._dialect.compileValue, itertools.chain(*found)))
+        bounds = self._id_bounds[name, rows.bit_length()]
+        if not bounds:
+            return ["1 = 1"]
+        inner = [f"{key} >= {low} AND {key} < {high}" for low, high in itertools.pairwise(bounds)]
+        return [f"{key} IS NULL OR {key} < {bounds[0]}", *inner, f"{key} >= {bounds[-1]}"]
 
     def _within(self, table: Table, span: Span) -> str:
         first, last = map(self._timestamp_literal, span)

@@ -1,7 +1,7 @@
 """Tables as Parquet folders below one root, for results too large for a database or when there is none."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.folders import Folder, Workspace
 from cellmeter.functions.time import DAY, HOUR, hour_of_day, utc_day
-from cellmeter.stores.base import Hours, Store, within_hours
+from cellmeter.stores.base import Hours, Store, spans_of, within
 from cellmeter.stores.tables import Table
 
 PERIOD = "period"
@@ -44,15 +44,19 @@ class ParquetStore(Store):
             if (pending / READY).exists() and not (pending / APPLIED).exists():
                 self._apply(table, pending)
 
-    def read(self, table: Table, hours: Hours | None = None) -> DataFrame:
+    def read(self, table: Table, starts: Collection[int] | None = None, length: int = HOUR) -> DataFrame:
         if not self.folder(table).exists():
             raise FileNotFoundError(f"no table at {self.folder(table).path}")
         if table.time is None:
-            newest = next((folder for folder in reversed(self._entries(table, VERSION)) if folder.is_complete()), None)
-            return self._load(table, [newest] if newest else [])
-        if hours is None:
+            newest = self.version(table)
+            return self._load(table, [self.folder(table) / newest] if newest else [])
+        if starts is None:
             return self._load(table, [self.folder(table)])
-        return self._load(table, self._periods_of(table, hours)).where(within_hours(table.time, hours))
+        rows = self._load(table, self._periods_of(table, {start - start % HOUR for start in starts}))
+        return rows if length == table.folder_seconds else rows.where(within(table.time, spans_of(starts, length)))
+
+    def version(self, table: Table) -> str | None:
+        return next((folder.name for folder in reversed(self._entries(table, VERSION)) if folder.is_complete()), None)
 
     def occupied_hours(self, table: Table) -> set[int]:
         return {hour for period in self._entries(table, PERIOD) for hour in _hours_in(table, period)}
@@ -90,6 +94,17 @@ class ParquetStore(Store):
         versions.save(table.conform(rows), f"{VERSION}={newest + 1}")
         versions.discard_all_but(VERSIONS_KEPT)
 
+    def compactor(self, table: Table) -> Callable[[], None]:
+        """Once a newer period has begun, the one that was newest is rewritten in as few files as its size needs."""
+        newest = self._entries(table, PERIOD)[-1:]
+
+        def compact_closed_period() -> None:
+            before, newest[:] = list(newest), self._entries(table, PERIOD)[-1:]
+            if before and before != newest and sum(name.endswith(".parquet") for name in before[0].names()) > 1:
+                self.replace(table, self._load(table, before), _hours_in(table, before[0]))
+
+        return compact_closed_period
+
     def _apply(self, table: Table, pending: Folder) -> None:
         replaced = set((pending / REPLACES).read_text().split())
         files_before = {period: period.names() for period in self._entries(table, PERIOD) if period.name in replaced}
@@ -131,10 +146,14 @@ def _hours_in(table: Table, period: Folder) -> range:
 
 
 def _period_writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    """Rebalancing gives a small period one file and spreads a large one over as many tasks as its size needs."""
+    """Rebalancing gives a small period one file and spreads a large one over as many tasks as its size needs.
+
+    Files are in time order, so that a read of a few seconds skips most of their pages.
+    """
     seconds = F.unix_seconds(table.time)
     day = utc_day(seconds)
     period = F.year(day).cast("bigint") * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
     if table.folder_seconds != DAY:
         period = period * 100 + hour_of_day(seconds)
-    return table.conform(rows).withColumn(PERIOD, period).hint("rebalance", PERIOD).write.partitionBy(PERIOD)
+    balanced = table.conform(rows).withColumn(PERIOD, period).hint("rebalance", PERIOD)
+    return balanced.sortWithinPartitions(PERIOD, table.time).write.partitionBy(PERIOD)

@@ -59,6 +59,18 @@ def test_hours_are_read_on_their_own(store):
     assert store.latest_second(APP_SUM) == NEXT_DAY
 
 
+def test_single_seconds_are_read_on_their_own(store):
+    assert_rows(filled(store).read(APP_SUM, [FIRST + 1, SECOND, SECOND + 300], length=1), STORED[1])
+
+
+def test_a_snapshot_has_a_new_version_only_after_it_changed(store, users):
+    store.prepare(USERS)
+    store.overwrite(USERS, users)
+    first, unchanged = store.version(USERS), store.version(USERS)
+    store.overwrite(USERS, users.withColumn("quota", F.lit(1)))
+    assert first == unchanged != store.version(USERS)
+
+
 def test_replacing_hours_keeps_all_others_and_empties_those_without_new_rows(store):
     doubled = filled(store).read(APP_SUM, [SECOND]).withColumn("total_bytes", F.col("total_bytes") * 2)
     store.replace(APP_SUM, doubled, [SECOND, NEXT_DAY])
@@ -132,3 +144,21 @@ def test_the_database_and_its_credentials_come_from_the_session(spark):
         session.conf.set(f"spark.cellmeter.jdbc.{name}", value)
     filled(JdbcStore.from_settings(session, {"app_sum": "apps"}))
     assert_rows(spark.read.jdbc(given["url"], "reporter.apps"), *STORED)
+
+
+def test_ids_with_a_common_prefix_are_shared_evenly_among_the_connections(spark):
+    store = JdbcStore(spark, JdbcStore.embedded(spark).url, {"connections": "3"})
+    store.prepare(USERS)
+    store.overwrite(USERS, spark.range(30).select(F.format_string("0000'0000-%04d", "id").alias("id")))
+    assert_rows(store.read(USERS).groupBy(F.spark_partition_id()).count(), (0, 10), (1, 10), (2, 10))
+
+
+def test_a_large_load_is_published_hour_by_hour_and_can_be_repeated(spark, monkeypatch):
+    store = filled(JdbcStore(spark, JdbcStore.embedded(spark).url, {"rowsPerTransaction": "1"}))
+    new = [("new", at(FIRST), 5), ("new", at(SECOND), 6)]
+    crash_after(monkeypatch, store, "_move")
+    with pytest.raises(Interruption):
+        store.replace(APP_SUM, totals(store, *new), [FIRST, SECOND, NEXT_DAY])
+    assert_rows(store.read(APP_SUM), new[0], *STORED[1:])
+    store.replace(APP_SUM, totals(store, *new), [FIRST, SECOND, NEXT_DAY])
+    assert_rows(store.read(APP_SUM), *new)
