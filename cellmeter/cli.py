@@ -19,8 +19,9 @@ from cellmeter.functions.time import delivery_every, parse_instant
 from cellmeter.plans import archiving, hourly, provisioning
 from cellmeter.plans.audiences import update_audiences
 from cellmeter.plans.backfill import backfill
-from cellmeter.plans.both_layers import archive_and_backfill
+from cellmeter.plans.both_layers import archive_and_publish
 from cellmeter.plans.over_quota import export_over_quota
+from cellmeter.plans.plain_tables import append_missing_totals
 from cellmeter.plans.restatement import merge_messages
 from cellmeter.queries.catalog import all_queries
 from cellmeter.session import build_session, settings_below
@@ -74,7 +75,7 @@ OPTIONS = {
     "--delivery-minutes": {"type": int, "default": 1, "help": "the speed layer's interval (default: %(default)s)"},
     "--console": {"action": "store_true", "help": "also show each metric's closed windows"},
     "--archive": {"required": True, "help": "root of the year/month/day/hour archive"},
-    "--retention": {"help": "how long the archive lists a file, such as 30d; without it, for good"},
+    "--before": {"required": True, "type": instant, "help": "an instant in the first hour that stays"},
     "--history": {"required": True, "help": "root of the compact historical archive"},
     "--progress": {"required": True, "help": "folder in which finished steps are recorded"},
     "--root": {"required": True, "help": "folder for the archive and the progress of both layers"},
@@ -183,12 +184,12 @@ def _import_antennas(job: Job) -> None:
     provisioning.import_antennas(job.store, job.read(job.args.antennas, schemas.ANTENNA))
 
 
-@command("speed-layer", *PAIRED_STREAM, "--archive", "--retention", "--console")
+@command("speed-layer", *PAIRED_STREAM, "--archive", "--console")
 def _speed_layer(job: Job) -> None:
     """Archive the topic by hour and publish the four live metrics."""
     args = job.args
     with job.streams() as streams:
-        speed_layer.start_speed_layer(streams, job.paired(), job.store, args.archive, args.console, args.retention)
+        speed_layer.start_speed_layer(streams, job.paired(), job.store, args.archive, args.console)
     log.info("partial totals dropped as too late: %d", streams.dropped_as_late())
 
 
@@ -215,16 +216,22 @@ def _backfill(job: Job) -> None:
 
 @command("both-layers", *STORE, *TOPIC, "--root")
 def _both_layers(job: Job) -> None:
-    """Archive what is new on the topic, then rebuild the hourly tables from the archive."""
-    archive_and_backfill(job.topic, job.users(), job.store, job.args.root)
+    """Archive what is new on the topic, and restate the hours of the hourly tables that it touches."""
+    archive_and_publish(job.topic, job.users(), job.store, job.args.root)
 
 
 @command("restate", *STORE, "--records", "--format")
 def _restate(job: Job) -> None:
-    """Merge records that the archive lacked into the published hourly antenna totals."""
+    """Merge records that the archive lacked into the published hourly tables."""
     merge_messages(job.read(job.args.records, schemas.TOPIC_RECORD), job.users(), job.store)
 
 
+@command("append-totals", *STORE, "--archive", "--start")
+def _append_totals(job: Job) -> None:
+    """Append the hourly totals per app, antenna and e-mail that existing tables lack, changing none of their rows."""
+    append_missing_totals(read_archive(job.spark, job.args.archive), job.users(), job.store, start=job.args.start)
+
+
 @command("over-quota", *STORE, "--archive")
 def _over_quota(job: Job) -> None:
     """Append the archive's hourly quota breaches to the table over_quota."""
@@ -243,6 +250,12 @@ def _copy_history(job: Job) -> None:
     archiving.copy_to_history(job.spark, job.args.archive, job.args.history, job.args.hour)
 
 
+@command("expire", "--archive", "--history", "--before")
+def _expire(job: Job) -> None:
+    """Move the archive's old hours to the history, where hourly runs and backfills still find them."""
+    archiving.expire(job.spark, job.args.archive, job.args.history, job.args.before)
+
+
 @command("repair-archive", "--archive", "--target")
 def _repair_archive(job: Job) -> None:
     """Write a new archive with each message once and in the folder of its own hour."""

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, and working space that every executor can see."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -48,10 +49,13 @@ class Folder:
         """The names directly inside in sorted order, or none if the folder is missing."""
         if not self.exists():
             return []
-        # Joined in the JVM, since fetching thousands of entries one by one would take seconds.
-        paths = java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(_on_path(self, "listStatus"))
-        listing = java_class(self.spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(path.rpartition("/")[2] for path in _paths(self.spark, _on_path(self, "listStatus")))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern, relative to it and in sorted order."""
+        escaped = Folder(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path))
+        found = _paths(self.spark, _on_path(escaped / pattern, "globStatus"))
+        return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found)
 
     def entries(self) -> list["Folder"]:
         return [self / name for name in self.names()]
@@ -59,6 +63,12 @@ class Folder:
     def make(self) -> None:
         _on_path(self, "mkdirs")
 
+    def move_to(self, target: "Folder") -> None:
+        """Rename a file within its file system, into a folder that is made if need be. No file is ever replaced."""
+        Folder(self.spark, target.path.rpartition("/")[0]).make()
+        if target.exists() or not _on_path(self, "rename", _hadoop_path(target)):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
     def touch(self) -> None:
         """Create an empty marker file here unless there is one."""
         _on_path(self, "createNewFile")
@@ -133,8 +143,18 @@ def _single_process_folder() -> str:
     return tempfile.mkdtemp(prefix="cellmeter-")
 
 
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """The paths of a listing, joined in the JVM, since fetching thousands of entries one by one would take seconds."""
+    paths = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
+
+
+def _hadoop_path(folder: Folder):
+    return java_class(folder.spark, "org.apache.hadoop.fs.Path")(folder.path)
+
+
 def _on_path(folder: Folder, method: str, *arguments):
     """Call a method of Hadoop's ``FileSystem`` on a folder's path."""
-    path = java_class(folder.spark, "org.apache.hadoop.fs.Path")(folder.path)
+    path = _hadoop_path(folder)
     file_system = path.getFileSystem(folder.spark._jsc.hadoopConfiguration())
     return getattr(file_system, method)(path, *arguments)

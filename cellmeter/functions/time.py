@@ -73,6 +73,25 @@ def hour_folder(seconds: Column | str) -> dict[str, Column]:
     return {"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day), "hour": hour_of_day(usable)}
 
 
+def folder_of(instant: Instant) -> dict[str, int]:
+    """The values of the folder columns for the UTC hour that contains an instant."""
+    utc = parse_instant(instant)
+    return {"year": utc.year, "month": utc.month, "day": utc.day, "hour": utc.hour}
+
+
+def filed_under(*instants: Instant) -> Column:
+    """Whether a row's folder columns name the hour of one of the instants; never null."""
+    folders = ["/".join(map(str, folder_of(instant).values())) for instant in instants]
+    return F.concat_ws("/", *folder_of(EPOCH)).isin(folders)
+
+
+def filed_before(instant: Instant) -> Column:
+    """Whether a row's folder comes before that of an instant. One with a null column never does."""
+    limit = folder_of(instant)
+    earlier = F.array(*limit) < F.lit(list(limit.values()))
+    return F.forall(F.array(*limit), F.isnotnull) & earlier
+
+
 def delivery_at(*starts: Instant) -> Column:
     """Number topic records from 1 by arrival time, a new delivery beginning at each of ``starts``."""
     passed = [(F.col("received_at") >= F.lit(parse_instant(start))).cast("int") for start in starts]

@@ -47,13 +47,19 @@ class Metric:
         rows = totals.select(*self.keys, "date", "total_bytes")
         return rows.withColumn("fraude", quota_verdict()) if self.checks_quota else rows
 
+    def added_up(self, parts: DataFrame) -> DataFrame:
+        """Like ``from_totals``, for any number of rows per key and window."""
+        return self.from_totals(parts.groupBy(*self.keys, "date").agg(F.sum("total_bytes").alias("total_bytes")))
+
+    def own_totals(self, totals: DataFrame) -> DataFrame:
+        """Those of the shared totals that are of this metric's dimension, with its column name."""
+        return totals.where(F.col("dimension") == self.dimension).withColumnRenamed("name", self.dimension)
+
     def from_shared(self, totals: DataFrame, among: Sequence["Metric"]) -> DataFrame:
         """The metric's rows from the shared totals of the metrics that it is ``among``."""
-        own = totals.where(F.col("dimension") == self.dimension).withColumnRenamed("name", self.dimension)
+        own = self.own_totals(totals)
         split_by_quota = any(other.checks_quota and other.dimension == self.dimension for other in among)
-        if split_by_quota and not self.checks_quota:
-            own = own.groupBy(self.dimension, "date").agg(F.sum("total_bytes").alias("total_bytes"))
-        return self.from_totals(own)
+        return self.added_up(own) if split_by_quota and not self.checks_quota else self.from_totals(own)
 
 
 APP_5M = Metric(tables.APP_SUM, "app", 5 * MINUTE)
@@ -82,16 +88,16 @@ def per_dimension(rows: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     return rows.unpivot(others, dimensions, "dimension", "name").withColumn("quota", quota)
 
 
-def shared_totals(usage: DataFrame, users: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    """The totals behind all of ``metrics`` from one pass over a batch of usage."""
+def shared_totals(usage: DataFrame, users: DataFrame, metrics: Sequence[Metric], per: Sequence[str] = ()) -> DataFrame:
+    """The totals behind all of ``metrics`` from one pass over a batch of usage, kept apart by its columns ``per``."""
     lengths = {metric.dimension: metric.seconds for metric in metrics}
     if any(metric.seconds != lengths[metric.dimension] for metric in metrics):
         raise ValueError("metrics that are computed together need one window length per dimension")
     starts = [F.when(F.col("dimension") == name, window_start("timestamp", length)) for name, length in lengths.items()]
-    rows = paired(in_windows(usage, min(lengths.values())), users, [*keys_of(metrics), "timestamp"])
+    rows = paired(in_windows(usage, min(lengths.values())), users, [*keys_of(metrics), *per, "timestamp"])
     return (
         per_dimension(rows, metrics)
-        .groupBy(*SHARED_KEY, F.coalesce(*starts).alias("date"))
+        .groupBy(*SHARED_KEY, F.coalesce(*starts).alias("date"), *per)
         .agg(F.sum("bytes").alias("total_bytes"))
     )
 

@@ -35,20 +35,38 @@ def equipment(antennas: DataFrame) -> DataFrame:
     return antennas.where(F.col("id").isNotNull()).select(*ANTENNA.names).distinct()
 
 
+def status_counts(reports: DataFrame) -> DataFrame:
+    """Per hour and antenna, how many status reports say each state: ``enable_reports`` and so on."""
+    counts = [F.count_if(severity() == position).alias(f"{state}_reports") for position, state in enumerate(STATES)]
+    return status_reports(reports).groupBy(hour_of("timestamp").alias("date"), "id").agg(*counts)
+
+
+def percentages_of(counts: DataFrame) -> DataFrame:
+    """The percentage of each state, from any number of rows of ``status_counts`` per hour and antenna."""
+    sums = {state: F.sum(f"{state}_reports") for state in STATES}
+    shares = [(own * 100.0 / sum(sums.values())).alias(state) for state, own in sums.items()]
+    return counts.groupBy("date", "id").agg(*shares)
+
+
 def status_percentages(reports: DataFrame) -> DataFrame:
     """Per hour and antenna, the percentages of status reports that say enable, disable and error."""
-    shares = [
-        (F.count_if(severity() == position) * 100.0 / F.count("*")).alias(state)
-        for position, state in enumerate(STATES)
-    ]
-    return status_reports(reports).groupBy(hour_of("timestamp").alias("date"), "id").agg(*shares)
+    return percentages_of(status_counts(reports))
 
 
-def failing_antennas(reports: DataFrame, antennas: DataFrame, relative_error: float = 0.03) -> DataFrame:
-    """Per model, version and hour, an estimate of how many listed antennas reported the error code."""
+def failing_equipment(reports: DataFrame, antennas: DataFrame) -> DataFrame:
+    """The ``failing_hours`` of listed antennas, with their model and version."""
+    return lookup(failing_hours(reports), equipment(antennas), ["id"])
+
+
+def antennas_per_model(failing: DataFrame, relative_error: float = 0.03) -> DataFrame:
+    """Per model, version and hour, an estimate of the different antennas among rows of ``failing_equipment``."""
     return (
-        lookup(failing_hours(reports), equipment(antennas), ["id"])
-        .groupBy("model", "version", "date")
+        failing.groupBy("model", "version", "date")
         .agg(F.approx_count_distinct("id", relative_error).alias("antennas_num"))
         .select("model", "version", "antennas_num", "date")
     )
+
+
+def failing_antennas(reports: DataFrame, antennas: DataFrame, relative_error: float = 0.03) -> DataFrame:
+    """Per model, version and hour, an estimate of how many listed antennas reported the error code."""
+    return antennas_per_model(failing_equipment(reports, antennas), relative_error)

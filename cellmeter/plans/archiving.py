@@ -1,14 +1,28 @@
-"""Copying and repairing hourly archives."""
+"""Copying, expiring and repairing hourly archives."""
+
+import re
+from itertools import groupby
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellmeter.folders import Folder
-from cellmeter.functions.time import Instant, hour_folder
-from cellmeter.schemas import BIGINT, HOUR_FOLDER, USAGE_MESSAGE, columns
-from cellmeter.sources.archive import read_archive, read_hour, write_hours
+from cellmeter.functions.time import Instant, filed_before, folder_of, hour_folder
+from cellmeter.schemas import BIGINT, HOUR_FOLDER, STORED_USAGE, USAGE_MESSAGE, columns
+from cellmeter.sources.archive import (
+    DATA_FILES,
+    EXPIRED,
+    Expiry,
+    read_archive,
+    read_hour,
+    refuse_stream_log,
+    write_hours,
+)
 
 REPAIRED_USAGE = columns(columns(USAGE_MESSAGE, copies=BIGINT), HOUR_FOLDER)
+SUPERSEDED = "_superseded-"
 
 
 def refuse_overlap(spark: SparkSession, source_root: str, target_root: str) -> None:
@@ -18,16 +32,60 @@ def refuse_overlap(spark: SparkSession, source_root: str, target_root: str) -> N
         raise ValueError(f"the archives {source_root} and {target_root} must not lie inside one another")
 
 
-def copy_to_history(spark: SparkSession, source_root: str, history_root: str, hour: Instant | None = None) -> None:
-    """Copy one hour of the usage archive, or all of it, unchanged into the history, compacting its files.
+def copy_to_history(
+    spark: SparkSession,
+    source_root: str,
+    history_root: str,
+    hour: Instant | None = None,
+    schema: StructType = STORED_USAGE,
+) -> None:
+    """Copy one hour of an archive, or all of it, unchanged into the history, compacting its files.
 
-    Copying an hour again replaces that hour and no other.
+    Copying an hour again replaces that hour and no other. Hours that expire to this history are left to ``expire``.
     """
     refuse_overlap(spark, source_root, history_root)
-    rows = read_archive(spark, source_root) if hour is None else read_hour(spark, source_root, hour)
+    rows = read_archive(spark, source_root, schema) if hour is None else read_hour(spark, source_root, hour, schema)
+    expiry = Expiry.of(Folder(spark, source_root))
+    if expiry and expiry.history_root == Folder(spark, history_root).uri:
+        rows = rows.where(~filed_before(expiry.cutoff))
     write_hours(rows, history_root)
 
 
+def expire(spark: SparkSession, live_root: str, history_root: str, cutoff: Instant) -> None:
+    """Move the files of all folders before the hour of ``cutoff`` from a live archive to the history.
+
+    Files are renamed, not copied, so each is in exactly one of the two at any moment, no row is read, and an
+    interrupted or repeated expiry loses and doubles nothing. Both must therefore be on one file system. Late rows
+    join their hour at the next expiry, and folders with a null column never expire.
+
+    A copy that the history has of such an hour may lack late rows, so it is hidden under a name that begins with
+    ``_superseded-``. Nothing is deleted.
+    """
+    refuse_overlap(spark, live_root, history_root)
+    live, history = Folder(spark, live_root), Folder(spark, history_root)
+    refuse_stream_log(live)
+    if urlsplit(live.uri)[:2] != urlsplit(history.uri)[:2]:
+        raise ValueError(f"{live_root} and {history_root} must be on the same file system")
+    if (earlier := Expiry.of(live)) and earlier.history_root != history.uri:
+        raise ValueError(f"{live_root} already expires to {earlier.history_root}")
+    history.make()
+    Expiry(cutoff, history.uri).note_in(live)
+
+    first_kept = list(folder_of(cutoff).values())
+    for folder, files in groupby(live.matching(DATA_FILES), lambda file: file.rpartition("/")[0]):
+        hour = list(map(int, re.findall(r"=(-?\d+)", folder)))
+        if len(hour) == len(first_kept) and hour < first_kept:
+            _move_hour([live / file for file in files], history / folder)
+
+
+def _move_hour(files: list[Folder], target: Folder) -> None:
+    for name in target.names():
+        if not name.startswith((EXPIRED, "_", ".")):
+            (target / name).move_to(target / f"{SUPERSEDED}{name}")
+    for file in files:
+        file.move_to(target / f"{EXPIRED}{file.name}")
+
+
 def repair_archive(spark: SparkSession, source_root: str, repaired_root: str) -> DataFrame:
     """Write each distinct message once, filed under its own UTC hour, and return the new archive.
 

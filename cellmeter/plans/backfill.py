@@ -4,7 +4,8 @@ Misfiled rows and wrong clocks mean that an hour's usage can lie in any folder.
 hour would read it over and over, so a backfill has two phases that each read their input once:
 
 1. sum some days' folders at a time for all metrics together, and file the sums under the days they belong to;
-2. for some days at a time, add up those sums and replace the days in each metric's table.
+2. for some days at a time, replace the days in each metric's table. The sums for an hourly table go through its
+   ledger, folder by folder, so that hourly runs and restatements before or after a backfill still count once.
 
 Every finished step leaves a marker in the progress folder. A call resumes the last run there if that one is
 unfinished, and begins a new run otherwise.
@@ -12,26 +13,32 @@ unfinished, and begins a new run otherwise.
 
 import hashlib
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+import re
+import uuid
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.folders import Folder, Workspace
-from cellmeter.functions.time import DAY, HOUR, LAST_SECOND_OF_9999, Instant, epoch_seconds, round_down
-from cellmeter.metrics import HOURLY_METRICS, SHARED_KEY, SHARED_TOTALS, Metric, shared_totals
-from cellmeter.schemas import BIGINT, columns
+from cellmeter.functions.time import DAY, HOUR, LAST_SECOND_OF_9999, Instant, epoch_seconds, filed_before, round_down
+from cellmeter.metrics import HOURLY_METRICS, SHARED_TOTALS, Metric, shared_totals
+from cellmeter.plans.ledger import enter_totals, is_merged
+from cellmeter.schemas import BIGINT, HOUR_FOLDER, columns
 from cellmeter.session import side_by_side
 from cellmeter.stores.base import Store
 
 log = logging.getLogger(__name__)
 
-# Days are added to a step until it has this many rows, which is about the most work that a failure can undo.
-ROWS_PER_STEP = 5_000_000_000
+# Days are added to a step until it has this many files, which is about the most work that a failure can undo.
+FILES_PER_STEP = 5_000
 
 _DAY_START = "day_start"
-_FILED_SUMS = columns(SHARED_TOTALS, day_start=BIGINT)
+_FILED_SUMS = columns(SHARED_TOTALS, HOUR_FOLDER, day_start=BIGINT)
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def backfill(
@@ -43,44 +50,58 @@ def backfill(
     metrics: Sequence[Metric] = HOURLY_METRICS,
     start: Instant | None = None,
     end: Instant | None = None,
-    rows_per_step: int = ROWS_PER_STEP,
+    folders_before: Instant | None = None,
+    files_per_step: int = FILES_PER_STEP,
 ) -> None:
-    """Replace the metrics' rows from ``start`` up to ``end``, widened to whole hours; by default all of them."""
+    """Replace the metrics' rows from ``start`` up to ``end``, widened to whole hours; by default all of them.
+
+    With ``folders_before`` only the folders before that hour are read, and what hourly runs found in others stays.
+    """
     hours = _whole_hours(start, end)
-    task = _fingerprint([hours, *(store.name_of(metric.table) for metric in metrics)])
-    run = _Run(_open_run(Folder(store.spark, progress_root) / task), store, metrics, hours)
+    covered = F.lit(True) if folders_before is None else filed_before(folders_before)
+    task = _fingerprint([hours, folders_before, *(store.name_of(metric.table) for metric in metrics)])
+    run = _Run(_open_run(Folder(store.spark, progress_root) / task), store, metrics, hours, covered)
 
-    usage = usage.where((F.col("timestamp") >= hours.start) & (F.col("timestamp") < hours.stop))
-    for folder_days in _steps(usage, _folder_day(), rows_per_step):
-        run.add_sums(usage.where(_folder_day().isin(list(folder_days))), users, folder_days)
+    wanted = covered & (F.col("timestamp") >= hours.start) & (F.col("timestamp") < hours.stop)
+    for step in _steps(usage, ["year", "month", "day"], files_per_step):
+        run.add_sums(usage.where(wanted & step.holds), users, step.name)
 
-    steps = _steps(run.sums(), F.col(_DAY_START), rows_per_step)
-    for days in steps:
-        run.publish(list(days))
+    summed = [list(map(int, step.folders)) for step in _steps(run.sums(), [_DAY_START], files_per_step)]
+    for days in summed:
+        run.publish(days)
     # What was published for days that no longer have any usage is replaced by nothing.
-    run.publish(sorted(run.published_days().difference(*steps)))
+    run.publish(sorted(run.published_days().difference(*summed)))
     run.finish()
 
 
+@dataclass(frozen=True)
+class _Step:
+    """Some folders of an input, the condition that selects their rows, and a name that changes with their files."""
+
+    folders: list[str]
+    holds: Column
+    name: str
+
+
 class _Run:
     """One backfill's progress folder. Each step is skipped if an earlier attempt finished it."""
 
-    def __init__(self, folder: Folder, store: Store, metrics: Sequence[Metric], hours: range):
+    def __init__(self, folder: Folder, store: Store, metrics: Sequence[Metric], hours: range, covered: Column):
         self.folder = folder
         self.store = store
         self.metrics = metrics
         self.hours = hours
+        self.covered = covered
         self._workspace = Workspace(folder)
         self._parts: list[Folder] = []
 
-    def add_sums(self, usage: DataFrame, users: DataFrame, folder_days: Mapping[int, int]) -> None:
-        """Sums of an earlier attempt are used only if their folders still have the same numbers of rows."""
-        step = self.folder / f"sums-{_fingerprint(folder_days.items())}"
+    def add_sums(self, usage: DataFrame, users: DataFrame, name: str) -> None:
+        step = self.folder / f"sums-{name}"
         attempts = step.entries()
         if not attempts or not attempts[-1].is_complete():
-            log.info("summing the day folders %s", list(folder_days))
+            log.info("summing usage into %s", step.path)
             attempts.append(step / f"{len(attempts) + 1:06}")
-            sums = shared_totals(usage, users, self.metrics)
+            sums = shared_totals(usage, users, self.metrics, per=HOUR_FOLDER.names)
             filed = sums.withColumn(_DAY_START, round_down(F.unix_seconds("date"), DAY))
             self._workspace.save(filed, f"{step.name}/{attempts[-1].name}", [_DAY_START])
         self._parts.append(attempts[-1])
@@ -93,16 +114,17 @@ class _Run:
         if not days:
             return
         totals = self.sums().where(F.col(_DAY_START).isin(days))
-        if len(self._parts) > 1:
-            totals = totals.groupBy(*SHARED_KEY, "date").agg(F.sum("total_bytes").alias("total_bytes"))
         hours = [hour for day in days for hour in range(day, day + DAY, HOUR) if hour in self.hours]
         step = _fingerprint([*days, *(part.path for part in self._parts)])
 
         def replace(metric: Metric) -> None:
             marker = self.folder / f"{metric.table.name}-{step}"
             if not marker.is_complete():
-                self.store.prepare(metric.table)
-                self.store.replace(metric.table, metric.from_shared(totals, self.metrics), hours)
+                if metric in HOURLY_METRICS:
+                    enter_totals(self.store, [metric], totals, hours, replacing=self.covered & ~is_merged())
+                else:
+                    self.store.prepare(metric.table)
+                    self.store.replace(metric.table, metric.added_up(metric.own_totals(totals)), hours)
                 marker.mark_complete()
                 log.info("replaced %d hours of %s", len(hours), self.store.name_of(metric.table))
 
@@ -142,17 +164,24 @@ def _open_run(task: Folder) -> Folder:
     return task / f"{int(runs[-1].name) + 1 if runs else 1:06}"
 
 
-def _folder_day() -> Column:
-    """A row's day folder as the number yyyymmdd, with 0 for a null part."""
-    year, month, day = (F.zeroifnull(F.col(name).cast("bigint")) for name in ("year", "month", "day"))
-    return year * 10_000 + month * 100 + day
-
-
-def _steps(rows: DataFrame, day: Column, rows_per_step: int) -> list[dict[int, int]]:
-    """Each day with its number of rows, in order and packed into steps; a lone empty step if there are no rows."""
-    steps: list[dict[int, int]] = [{}]
-    for label, count in sorted(rows.groupBy(day.alias("day")).count().collect()):
-        if sum(steps[-1].values()) >= rows_per_step:
-            steps.append({})
-        steps[-1][label] = count
+def _steps(rows: DataFrame, levels: Sequence[str], files_per_step: int) -> list[_Step]:
+    """An input's folders at the given ``levels``, packed into steps by their files' names alone, so no row is read.
+
+    An input that has no such folders is a single step, under a new name, since nothing tells whether it changed.
+    """
+    pattern = re.compile("".join(f"/{level}=0*([^/]+)" for level in levels))
+    files_in: dict[str | None, list[str]] = defaultdict(list)
+    for file in sorted(rows.inputFiles()):
+        found = pattern.search(file)
+        files_in["/".join(found.groups()) if found else None].append(file)
+    if not files_in or None in files_in:
+        return [_Step([], F.lit(True), uuid.uuid4().hex)]
+
+    folder = F.concat_ws("/", *(F.coalesce(F.col(level).cast("string"), F.lit(_NULL_FOLDER)) for level in levels))
+    steps, folders, files = [], [], []
+    for name, own in files_in.items():
+        folders, files = [*folders, name], [*files, *own]
+        if len(files) >= files_per_step or name == next(reversed(files_in)):
+            steps.append(_Step(folders, folder.isin(folders), _fingerprint(files)))
+            folders, files = [], []
     return steps

@@ -1,18 +1,30 @@
 """The two layers in a row, for installations that run on a schedule instead of around the clock."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 
-from cellmeter.plans.backfill import backfill
-from cellmeter.sources.archive import read_archive
+from cellmeter.metrics import HOURLY_METRICS
+from cellmeter.operators.messages import decode
+from cellmeter.plans.hourly import publish_folders
+from cellmeter.schemas import HOUR_FOLDER
+from cellmeter.session import side_by_side
 from cellmeter.sources.topic import Topic
 from cellmeter.stores.base import Store
 from cellmeter.streaming.runner import Streams
-from cellmeter.streaming.speed_layer import start_archive
 
 
-def archive_and_backfill(topic: Topic, users: DataFrame, store: Store, storage_root: str) -> None:
-    """Add what is new on the topic to the archive below ``storage_root``, then rebuild the hourly tables from it."""
+def archive_and_publish(topic: Topic, users: DataFrame, store: Store, storage_root: str) -> None:
+    """Add what is new on the topic to the archive below ``storage_root``, and restate the hours that it touches.
+
+    A micro-batch counts as done only when its hours are published, so a run that fails in between is made up for.
+    """
     archive_root = f"{storage_root}/archive"
+
+    def publish_touched(added: DataFrame) -> None:
+        folders = added.select(*HOUR_FOLDER.names).dropna().distinct().collect()
+        publish_folders(archive_root, [datetime(*folder, tzinfo=UTC) for folder in folders], users, store)
+
+    side_by_side(store.spark, store.prepare, [metric.table for metric in HOURLY_METRICS])
     with Streams(store.spark, f"{storage_root}/checkpoints") as streams:
-        start_archive(streams, topic, archive_root)
-    backfill(read_archive(store.spark, archive_root), users, store, f"{storage_root}/backfill")
+        streams.to_archive("archive", decode(topic.stream()), archive_root, then=publish_touched)

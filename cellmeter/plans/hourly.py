@@ -1,39 +1,52 @@
 """The batch layer: the jobs that a scheduler runs once for every hour of an archive."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.functions.labels import STATES
-from cellmeter.functions.time import HOUR, Instant, epoch_seconds
+from cellmeter.functions.time import Instant, filed_under, folder_of
 from cellmeter.metrics import HOURLY_METRICS, shared_totals
+from cellmeter.operators import status
 from cellmeter.operators.joins import lookup
-from cellmeter.operators.status import failing_antennas, status_percentages
-from cellmeter.plans.archiving import refuse_overlap
-from cellmeter.schemas import ANTENNA_REPORT
+from cellmeter.operators.messages import timed
+from cellmeter.plans.archiving import copy_to_history, refuse_overlap
+from cellmeter.plans.ledger import Ledger, enter_totals
+from cellmeter.schemas import ANTENNA, ANTENNA_REPORT, BIGINT, HOUR_FOLDER, TEXT, TIMESTAMP, columns
 from cellmeter.session import cached, side_by_side
-from cellmeter.sources.archive import read_hour, write_hours
-from cellmeter.stores.base import Store
-from cellmeter.stores.tables import ANTENNA_ERRORS_AGG, ANTENNA_PERCENT_AGG, Table
+from cellmeter.sources.archive import read_hour, read_hours
+from cellmeter.stores.base import Store, hours_of
+from cellmeter.stores.tables import ANTENNA_ERRORS_AGG, ANTENNA_PERCENT_AGG
 
 log = logging.getLogger(__name__)
 
+_STATUS_COUNTS = columns(date=TIMESTAMP, id=TEXT, **{f"{state}_reports": BIGINT for state in STATES})
+PERCENT_LEDGER = Ledger(ANTENNA_PERCENT_AGG, _STATUS_COUNTS, status.percentages_of)
+ERRORS_LEDGER = Ledger(ANTENNA_ERRORS_AGG, columns(ANTENNA, date=TIMESTAMP), status.antennas_per_model)
+
 
 def run_usage_hour(
     spark: SparkSession, run_hour: Instant, archive_root: str, history_root: str, users: DataFrame, store: Store
 ) -> None:
-    """Publish the four hourly metrics for one hour of the usage archive and copy the hour to the history.
+    """Publish the four hourly metrics for one hour of the usage archive and copy the hour to the history."""
+    refuse_overlap(spark, archive_root, history_root)
+    publish_folders(archive_root, [run_hour], users, store)
+    copy_to_history(spark, archive_root, history_root, run_hour)
+
+
+def publish_folders(archive_root: str, folder_hours: Sequence[Instant], users: DataFrame, store: Store) -> None:
+    """Bring the four hourly tables up to date with some folders, which are joined and summed once for all four.
 
-    The hour is read, joined and summed once for all four metrics.
+    A misfiled row restates the hour of its timestamp, whichever job published that. Other hours stay untouched.
     """
-    refuse_overlap(spark, archive_root, history_root)
-    usage = read_hour(spark, archive_root, run_hour)
-    with cached(shared_totals(usage, users, HOURLY_METRICS)) as totals:
-        results = {metric.table: metric.from_shared(totals, HOURLY_METRICS) for metric in HOURLY_METRICS}
-        _publish(store, run_hour, results)
-    write_hours(usage, history_root)
+    usage = read_hours(store.spark, archive_root, folder_hours)
+    # Taken before the join, so that a rerun also clears an hour whose only user has since been removed.
+    hours = hours_of(timed(usage).select(F.timestamp_seconds("timestamp").alias("date")))
+    with cached(shared_totals(usage, users, HOURLY_METRICS, per=HOUR_FOLDER.names)) as totals:
+        enter_totals(store, HOURLY_METRICS, totals, hours, replacing=filed_under(*folder_hours))
+    log.info("published %d hours from %d folders", len(hours), len(folder_hours))
 
 
 def run_status_hour(
@@ -42,13 +55,16 @@ def run_status_hour(
     """Publish the status of listed antennas for one hour of the report archive and copy the hour to the history."""
     refuse_overlap(spark, archive_root, history_root)
     reports = read_hour(spark, archive_root, run_hour, ANTENNA_REPORT)
-    listed = antennas.select("id").distinct()
-    results = {
-        ANTENNA_PERCENT_AGG: lookup(status_percentages(reports), listed, ["id"], "left_semi"),
-        ANTENNA_ERRORS_AGG: failing_antennas(reports, antennas),
-    }
-    _publish(store, run_hour, results)
-    write_hours(reports, history_root)
+    hours = hours_of(status.status_reports(reports), "timestamp")
+    origin = {name: F.lit(value) for name, value in folder_of(run_hour).items()}
+    counts = lookup(status.status_counts(reports), antennas.select("id").distinct(), ["id"], "left_semi")
+
+    def enter(entry: tuple[Ledger, DataFrame]) -> None:
+        ledger, parts = entry
+        ledger.enter(store, parts.withColumns(origin), hours, replacing=filed_under(run_hour))
+
+    side_by_side(spark, enter, [(PERCENT_LEDGER, counts), (ERRORS_LEDGER, status.failing_equipment(reports, antennas))])
+    copy_to_history(spark, archive_root, history_root, run_hour, ANTENNA_REPORT)
 
 
 def read_status(store: Store) -> DataFrame:
@@ -58,18 +74,3 @@ def read_status(store: Store) -> DataFrame:
     )
     both = percentages.unionByName(errors, allowMissingColumns=True)
     return both.select("result", "id", "model", "version", "date", *STATES, "antennas_num")
-
-
-def _publish(store: Store, run_hour: Instant, results: Mapping[Table, DataFrame]) -> None:
-    """Append each result, except for rows that an earlier run of this hour or a backfill has covered.
-
-    Rows that another hour's run wrote for the same key do not count: they come from other usage.
-    """
-    this_run = F.timestamp_seconds(F.lit(epoch_seconds(run_hour, HOUR)))
-    covering = F.col("run_hour").isNull() | (F.col("run_hour") == this_run)
-
-    def append(table: Table) -> None:
-        store.append_new(table, results[table].withColumn("run_hour", this_run), among=covering)
-        log.info("published %s for %s", store.name_of(table), run_hour)
-
-    side_by_side(store.spark, append, results)

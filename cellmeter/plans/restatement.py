@@ -1,60 +1,40 @@
-"""Bringing published hourly antenna totals up to date with messages that the archive did not have."""
+"""Bringing the published hourly totals up to date with messages that the archive did not have."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.functions.time import HOUR, window_start
+from cellmeter.metrics import ANTENNA_1H, HOURLY_METRICS, Metric, shared_totals
+from cellmeter.operators.joins import lookup
 from cellmeter.operators.messages import decode, timed
-from cellmeter.operators.users import with_users
+from cellmeter.plans.ledger import Ledger, enter_totals, is_merged
 from cellmeter.schemas import TOPIC_POSITION
-from cellmeter.session import cached, enable_overflow_checks
+from cellmeter.session import cached
 from cellmeter.stores.base import Store, hours_of
-from cellmeter.stores.tables import ANTENNA_1H_SUM, MERGED_RECORDS
+from cellmeter.stores.tables import MERGED_RECORDS
 
 
-def merge_messages(records: DataFrame, users: DataFrame, store: Store) -> None:
-    """Add topic records to ``antenna_1h_sum``, rewriting only the hours they fall in.
+def merge_messages(
+    records: DataFrame, users: DataFrame, store: Store, metrics: Sequence[Metric] = HOURLY_METRICS
+) -> None:
+    """Add topic records to the hourly tables, rewriting only the hours they fall in.
 
-    Each record is entered once in a ledger under its topic position, and each total remembers how much of it
-    came from the ledger. A restated total is the published part plus the whole ledger, so merging a record again,
-    or repeating a merge that failed halfway, changes nothing.
+    Each record is kept once under its topic position, and an hour's merged part is summed from all its records. So
+    merging a record again, or repeating a merge that failed halfway, changes nothing.
     """
-    enable_overflow_checks(store.spark)
-    entries = with_users(timed(decode(records, *TOPIC_POSITION.names)), users).select(
-        *TOPIC_POSITION.names,
-        "antenna_id",
-        window_start("timestamp", HOUR).alias("date"),
-        (F.col("bytes") * F.col("copies")).alias("bytes"),
-    )
-    with cached(entries):
-        hours = hours_of(entries)
-        store.append_new(MERGED_RECORDS, entries)
-
-    store.prepare(ANTENNA_1H_SUM)
-    restated = _restate(store.read(ANTENNA_1H_SUM, hours), store.read(MERGED_RECORDS, hours))
-    store.replace(ANTENNA_1H_SUM, restated, hours)
-
-
-def restated_totals(store: Store) -> DataFrame:
-    """The hourly antenna totals, each 'kept' as published, 'updated' by messages or 'inserted' for them."""
-    change = F.coalesce("change", F.lit("kept")).alias("change")
-    return store.read(ANTENNA_1H_SUM).select("antenna_id", "date", "total_bytes", change)
-
-
-def _restate(totals: DataFrame, ledger: DataFrame) -> DataFrame:
-    published = totals.where(~F.col("change").eqNullSafe("inserted")).select(
-        "antenna_id",
-        "date",
-        (F.col("total_bytes") - F.zeroifnull("merged_bytes")).alias("bytes"),
-        F.lit(False).alias("merged"),
-    )
-    merged = ledger.select("antenna_id", "date", "bytes", F.lit(True).alias("merged"))
-    return (
-        published.unionByName(merged)
-        .groupBy("antenna_id", "date")
-        .agg(
-            F.sum("bytes").alias("total_bytes"),
-            F.sum(F.when(F.col("merged"), F.col("bytes"))).alias("merged_bytes"),
-            F.when(F.bool_and("merged"), "inserted").when(F.bool_or("merged"), "updated").alias("change"),
-        )
-    )
+    messages = timed(decode(records, *TOPIC_POSITION.names)).withColumn("date", F.timestamp_seconds("timestamp"))
+    with cached(messages):
+        hours = hours_of(messages)
+        store.append_new(MERGED_RECORDS, messages)
+    totals = shared_totals(store.read(MERGED_RECORDS, hours).drop("date"), users, metrics)
+    with cached(totals.withColumn("merged", F.lit(True))) as merged:
+        enter_totals(store, metrics, merged, hours, replacing=is_merged())
+
+
+def restated_totals(store: Store, metric: Metric = ANTENNA_1H) -> DataFrame:
+    """A metric's table, each row 'kept' as the archive has it, 'updated' by messages or 'inserted' for them."""
+    change = F.when(F.bool_and(is_merged()), "inserted").when(F.bool_or(is_merged()), "updated")
+    changes = store.read(Ledger.of(metric).parts_table(store)).groupBy(*metric.table.key).agg(change.alias("change"))
+    rows = lookup(store.read(metric.table), changes, metric.table.key, "left", match_nulls=True)
+    return rows.fillna({"change": "kept"})

@@ -1,5 +1,7 @@
 """The batch layer: its metrics, its jobs and the upkeep of its archive and user table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter import metrics
@@ -101,6 +103,18 @@ def batch_backfill_job(
     return metrics.read_metrics(store, metrics.HOURLY_METRICS)
 
 
+def batch_hour_after_misfiled_rows(
+    spark: SparkSession, data_dir: str, *, run_hours: Sequence[Instant] = (RUN_HOUR, "2021-02-15T15:00:00Z", RUN_HOUR)
+) -> DataFrame:
+    """Backfill the folders before the first run hour, run the hourly job for each, and return the four tables."""
+    data, work = Dataset(spark, data_dir), work_folder(spark, "successive-hours")
+    store = ParquetStore(spark, f"{work}/tables")
+    backfill(data.usage, data.users, store, f"{work}/progress", folders_before=run_hours[0])
+    for run_hour in run_hours:
+        hourly.run_usage_hour(spark, run_hour, data.path("stored_usage"), f"{work}/history", data.users, store)
+    return metrics.read_metrics(store, metrics.HOURLY_METRICS)
+
+
 def speed_tables_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the speed layer's four tables from the archive, which has the rows that came too late for them."""
     data, work = Dataset(spark, data_dir), work_folder(spark, "speed-rebuild")
@@ -111,9 +125,10 @@ def speed_tables_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_usage_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish hourly antenna totals from the archive, merge the topic into them, and mark what that changed."""
-    data, store = Dataset(spark, data_dir), ParquetStore(spark, work_folder(spark, "restatement"))
-    store.append_new(tables.ANTENNA_1H_SUM, metrics.ANTENNA_1H.compute(data.usage, data.users))
-    restatement.merge_messages(data.records, data.users, store)
+    data, work = Dataset(spark, data_dir), work_folder(spark, "restatement")
+    store = ParquetStore(spark, f"{work}/tables")
+    backfill(data.usage, data.users, store, f"{work}/progress", metrics=[metrics.ANTENNA_1H])
+    restatement.merge_messages(data.records, data.users, store, [metrics.ANTENNA_1H])
     return restatement.restated_totals(store)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellmeter import metrics
 from cellmeter.folders import work_folder
 from cellmeter.functions.time import Instant, delivery_at
-from cellmeter.plans.both_layers import archive_and_backfill
+from cellmeter.plans.both_layers import archive_and_publish
 from cellmeter.sources.archive import read_archive
 from cellmeter.sources.dataset import Dataset
 from cellmeter.sources.topic import ReceivedBefore
@@ -82,7 +82,7 @@ def stream_to_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic, build the four hourly tables from that archive, and return them."""
     data, work = Dataset(spark, data_dir), work_folder(spark, "both-layers")
     store = ParquetStore(spark, f"{work}/tables")
-    archive_and_backfill(data.topic, data.users, store, work)
+    archive_and_publish(data.topic, data.users, store, work)
     return metrics.read_metrics(store, metrics.HOURLY_METRICS)
 
 

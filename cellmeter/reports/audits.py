@@ -101,6 +101,16 @@ def folder_inventory(usage: DataFrame) -> DataFrame:
     )
 
 
+def tier_inventory(live: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows, devices and bytes in each hour folder of a live archive and of its history, told apart by ``tier``."""
+    rows = live.withColumn("tier", F.lit("live")).unionByName(history.withColumn("tier", F.lit("history")))
+    return rows.groupBy(*HOUR_FOLDER.names, "tier").agg(
+        F.count("*").alias("archived_rows"),
+        F.count_distinct("id").alias("devices"),
+        F.sum("bytes").alias("total_bytes"),
+    )
+
+
 def topic_problems(records: DataFrame) -> DataFrame:
     """Per topic partition: the offsets missing between its first and last record, and its ``share`` of all."""
     first, last = F.min("topic_offset"), F.max("topic_offset")

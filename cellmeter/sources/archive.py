@@ -1,36 +1,102 @@
-"""Parquet archives in ``year=/month=/day=/hour=`` folders."""
+"""Parquet archives in ``year=/month=/day=/hour=`` folders.
+
+An hour's folder holds only committed files, so reading an hour lists that folder and nothing else. Old hours of a
+live archive may have expired to a history. The archive then says where to, and readers find those rows too.
+"""
+
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellmeter.folders import Folder
-from cellmeter.functions.time import Instant, parse_instant
+from cellmeter.folders import Folder, Workspace
+from cellmeter.functions.time import HOUR, Instant, epoch_seconds, filed_under, folder_of
 from cellmeter.schemas import HOUR_FOLDER, STORED_USAGE
 
 STREAM_LOG = "_spark_metadata"
+INCOMING = "_incoming"
+EXPIRIES = "_expiries"
+# In a history this prefix tells the files that left a live archive from mere copies of its hours.
+EXPIRED = "expired-"
+DATA_FILES = "year=*/month=*/day=*/hour=*/[!_.]*"
 
 
-def read_archive(spark: SparkSession, root: str, schema: StructType = STORED_USAGE) -> DataFrame:
-    """A whole archive. A flat export that has the folder columns as ordinary columns works too."""
-    return spark.read.schema(schema).parquet(root).select(*schema.names)
+@dataclass(frozen=True)
+class Expiry:
+    """An archive's note that files of its folders before ``cutoff`` may be in the history at ``history_root``."""
 
+    cutoff: Instant
+    history_root: str
 
-def read_hour(spark: SparkSession, root: str, instant: Instant, schema: StructType = STORED_USAGE) -> DataFrame:
-    """The rows filed under the UTC hour that contains ``instant``, whatever their own timestamps say.
+    @classmethod
+    def of(cls, archive: Folder) -> "Expiry | None":
+        cutoffs = [int(name) for name in (archive / EXPIRIES).names() if name.isdigit()]
+        if not cutoffs:
+            return None
+        return cls(datetime.fromtimestamp(max(cutoffs), UTC), (archive / EXPIRIES / str(max(cutoffs))).read_text())
+
+    def note_in(self, archive: Folder) -> None:
+        notes = archive / EXPIRIES
+        note, draft = notes / str(max(epoch_seconds(self.cutoff, HOUR), 0)), notes / f"draft-{uuid.uuid4().hex}"
+        if not note.exists():
+            draft.write_text(self.history_root)
+            draft.move_to(note)
+
+
+class ArchiveWriter:
+    """Adds batches of rows to a live archive, each batch once however often it is tried.
 
-    Where it is safe, only that hour's folder is listed. An archive that a stream writes is read through the
-    stream's log instead, because its folders can also hold files of failed attempts.
+    A batch is saved where readers do not look, and only then are its files moved into their hours' folders.
     """
-    utc = parse_instant(instant)
-    wanted = {name: getattr(utc, name) for name in HOUR_FOLDER.names}
-    archive = Folder(spark, root)
-    folder = archive / "/".join(f"{name}={value}" for name, value in wanted.items())
-    if not archive.is_file() and not (archive / STREAM_LOG).exists() and folder.exists():
-        rows = spark.read.schema(schema).option("basePath", root).parquet(folder.path).select(*schema.names)
-    else:
-        rows = read_archive(spark, root, schema)
-    for name, value in wanted.items():
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.archive = Folder(spark, root)
+        refuse_stream_log(self.archive)
+        self.archive.make()
+        self._incoming = Workspace(self.archive / INCOMING)
+
+    def add(self, rows: DataFrame, batch: str) -> None:
+        """Add rows that have the folder columns. A batch is repeated, if at all, before the next one begins.
+
+        Late messages scatter a batch over many hours. Rebalancing gives each of those one file instead of one per
+        task, and still spreads the current hour over as many tasks as its size needs.
+        """
+        attempts = [entry for entry in self._incoming.folder.entries() if entry.name.rpartition("-")[0] == batch]
+        saved = next(filter(Folder.is_complete, attempts), None)
+        if saved is None:
+            saved = self._incoming.folder / f"{batch}-{uuid.uuid4().hex}"
+            self._incoming.save(rows.hint("rebalance", *HOUR_FOLDER.names), saved.name, HOUR_FOLDER.names)
+        for file in saved.matching(DATA_FILES):
+            (saved / file).move_to(self.archive / file)
+        self._incoming.discard_all_but(1)
+
+
+def read_archive(spark: SparkSession, root: str, schema: StructType = STORED_USAGE) -> DataFrame:
+    """A whole archive, expired hours included. A flat export with the folder columns as ordinary ones works too."""
+    return _with_expired(Folder(spark, root), schema, None)
+
+
+def read_unexpired(spark: SparkSession, root: str, schema: StructType = STORED_USAGE) -> DataFrame:
+    """The rows that lie below ``root`` itself."""
+    return _read(Folder(spark, root), schema, None)
+
+
+def read_hours(
+    spark: SparkSession, root: str, instants: Sequence[Instant], schema: StructType = STORED_USAGE
+) -> DataFrame:
+    """The rows filed under the UTC hours that contain the instants, whatever their own timestamps say."""
+    folders = {"/".join(f"{name}={value}" for name, value in folder_of(instant).items()) for instant in instants}
+    return _with_expired(Folder(spark, root), schema, sorted(folders)).where(filed_under(*instants))
+
+
+def read_hour(spark: SparkSession, root: str, instant: Instant, schema: StructType = STORED_USAGE) -> DataFrame:
+    """``read_hours`` for one hour, with conditions by which a flat export can skip row groups."""
+    rows = read_hours(spark, root, [instant], schema)
+    for name, value in folder_of(instant).items():
         rows = rows.where(F.col(name) == value)
     return rows
 
@@ -40,8 +106,7 @@ def write_hours(rows: DataFrame, root: str) -> None:
 
     Rebalancing gives a small hour one file and spreads a large hour over as many tasks as its size needs.
     """
-    if (Folder(rows.sparkSession, root) / STREAM_LOG).exists():
-        raise ValueError(f"{root} is written by a stream, whose log would hide these rows from readers")
+    refuse_stream_log(Folder(rows.sparkSession, root))
     (
         rows.hint("rebalance", *HOUR_FOLDER.names)
         .write.partitionBy(*HOUR_FOLDER.names)
@@ -49,3 +114,25 @@ def write_hours(rows: DataFrame, root: str) -> None:
         .mode("overwrite")
         .parquet(root)
     )
+
+
+def _with_expired(archive: Folder, schema: StructType, folders: Sequence[str] | None) -> DataFrame:
+    """The live files are listed first, so a file that expires meanwhile fails the read instead of being missed."""
+    rows = _read(archive, schema, folders)
+    if expiry := Expiry.of(archive):
+        return rows.union(_read(Folder(archive.spark, expiry.history_root), schema, folders, f"{EXPIRED}*"))
+    return rows
+
+
+def _read(archive: Folder, schema: StructType, folders: Sequence[str] | None, files: str | None = None) -> DataFrame:
+    """At least the given folders. A flat export, or an archive behind the log of Spark's file sink, is listed whole."""
+    reader, names = archive.spark.read.schema(schema), archive.names()
+    if folders is None or STREAM_LOG in names or not any(name.startswith("year=") for name in names):
+        return reader.parquet(archive.path, pathGlobFilter=files).select(*schema.names)
+    present = [(archive / folder).path for folder in folders if (archive / folder).exists()]
+    return reader.option("basePath", archive.path).parquet(*present, pathGlobFilter=files).select(*schema.names)
+
+
+def refuse_stream_log(archive: Folder) -> None:
+    if (archive / STREAM_LOG).exists():
+        raise ValueError(f"{archive.path} is written by a stream whose log would hide other rows from readers")

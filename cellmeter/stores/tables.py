@@ -1,6 +1,6 @@
 """The tables that jobs write, with their schemas and keys."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,32 +60,22 @@ USERS = Table("user_metadata", USER, key=(), time=None)
 ANTENNAS = Table("antenna_metadata", ANTENNA, key=(), time=None)
 
 # The speed layer's results.
-APP_SUM = Table("app_sum", _APP, ("app", "date"))
-ANTENNA_SUM = Table("antenna_sum", _ANTENNA, ("antenna_id", "date"))
-EMAIL_SUM = Table("email_sum", _EMAIL, ("email", "date"))
-USER_QUOTES = Table("user_quotes", _VERDICT, _QUOTA_KEY)
-
-# The batch layer's results. An hourly run sees one archive folder, which it names in ``run_hour``; misfiled
-# usage can therefore give an hour rows from several runs, and these add up. Without ``run_hour`` a row is the
-# hour's whole total. ``merged_bytes`` and ``change`` are filled when late messages restate a total.
-APP_1H_SUM = Table("app_1h_sum", columns(_APP, run_hour=TIMESTAMP), ("app", "date"))
-ANTENNA_1H_SUM = Table(
-    "antenna_1h_sum",
-    columns(_ANTENNA, run_hour=TIMESTAMP, merged_bytes=BIGINT, change=TEXT),
-    ("antenna_id", "date"),
-    folder_seconds=HOUR,
-)
-EMAIL_1H_SUM = Table("email_1h_sum", columns(_EMAIL, run_hour=TIMESTAMP), ("email", "date"))
-USER_QUOTES_1H = Table("userQuotes_1h", columns(_VERDICT, run_hour=TIMESTAMP), _QUOTA_KEY)
-
+APP_SUM = Table("app_sum", _APP, ("app", "date"), folder_seconds=HOUR)
+ANTENNA_SUM = Table("antenna_sum", _ANTENNA, ("antenna_id", "date"), folder_seconds=HOUR)
+EMAIL_SUM = Table("email_sum", _EMAIL, ("email", "date"), folder_seconds=HOUR)
+USER_QUOTES = Table("user_quotes", _VERDICT, _QUOTA_KEY, folder_seconds=HOUR)
+
+# The batch layer's results, with one row per key. Which run found what is kept apart, in each table's ledger.
+APP_1H_SUM = replace(APP_SUM, name="app_1h_sum")
+ANTENNA_1H_SUM = replace(ANTENNA_SUM, name="antenna_1h_sum")
+EMAIL_1H_SUM = replace(EMAIL_SUM, name="email_1h_sum")
+USER_QUOTES_1H = replace(USER_QUOTES, name="userQuotes_1h")
 ANTENNA_PERCENT_AGG = Table(
-    "antenna_percent_agg",
-    columns(date=TIMESTAMP, id=TEXT, enable=DOUBLE, disable=DOUBLE, error=DOUBLE, run_hour=TIMESTAMP),
-    ("id", "date"),
+    "antenna_percent_agg", columns(date=TIMESTAMP, id=TEXT, enable=DOUBLE, disable=DOUBLE, error=DOUBLE), ("id", "date")
 )
 ANTENNA_ERRORS_AGG = Table(
     "antenna_errors_agg",
-    columns(model=TEXT, version=TEXT, antennas_num=BIGINT, date=TIMESTAMP, run_hour=TIMESTAMP),
+    columns(model=TEXT, version=TEXT, antennas_num=BIGINT, date=TIMESTAMP),
     ("model", "version", "date"),
 )
 
@@ -94,10 +84,7 @@ OVER_QUOTA = Table("over_quota", _QUOTA, _QUOTA_KEY)
 QUOTA_ALERTS = Table("quota_alerts", _QUOTA, _QUOTA_KEY, folder_seconds=HOUR)
 CLONE_ALERTS = Table("clone_alerts", columns(id=TEXT, date=TIMESTAMP, antennas=BIGINT, messages=BIGINT), ("id", "date"))
 MERGED_RECORDS = Table(
-    "merged_records",
-    columns(TOPIC_POSITION, antenna_id=TEXT, date=TIMESTAMP, bytes=BIGINT),
-    _RECORD_KEY,
-    folder_seconds=HOUR,
+    "merged_records", columns(TOPIC_POSITION, USAGE_MESSAGE, date=TIMESTAMP), _RECORD_KEY, folder_seconds=HOUR
 )
 CLEAN_USAGE = Table(
     "clean_usage", columns(USAGE_MESSAGE, date=TIMESTAMP), tuple(USAGE_MESSAGE.names), folder_seconds=HOUR

@@ -2,8 +2,10 @@
 
 import json
 import threading
+import uuid
 import zlib
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cellmeter.folders import Folder
 from cellmeter.functions.time import hour_folder, utc_day
-from cellmeter.schemas import HOUR_FOLDER
-from cellmeter.session import enable_overflow_checks, settings, shuffle_partitions
+from cellmeter.session import cached, enable_overflow_checks, settings, shuffle_partitions
+from cellmeter.sources.archive import ArchiveWriter
 from cellmeter.stores.base import Store
 from cellmeter.stores.tables import Table
 
@@ -100,18 +102,22 @@ class Streams:
         writer = rows.withColumn("utc_day", utc_day(F.unix_seconds(by_day_of))).writeStream.partitionBy("utc_day")
         self.start(name, writer.format("parquet").option("path", root))
 
-    def to_archive(self, name: str, messages: DataFrame, root: str, retention: str | None = None) -> None:
-        """File messages under the UTC hour of their timestamps; those without a usable one get null folders.
-
-        Late messages scatter a micro-batch over many hours. Rebalancing gives each of those one file instead of
-        one per task, and still spreads the current hour over as many tasks as its size needs.
+    def to_archive(
+        self, name: str, messages: DataFrame, root: str, then: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """File messages once under the UTC hour of their timestamps; those without a usable one get null folders.
 
-        Readers find the files in the stream's log. A ``retention`` such as ``"30d"`` keeps that log from growing
-        for ever: older files stay on disk but are no longer listed, so copy them to the history in time.
+        ``then`` gets each micro-batch, with its folder columns, as soon as readers of the archive can see it.
         """
-        filed = messages.withColumns(hour_folder("timestamp")).hint("rebalance", *HOUR_FOLDER.names)
-        writer = filed.writeStream.partitionBy(*HOUR_FOLDER.names).format("parquet").option("path", root)
-        self.start(name, writer if retention is None else writer.option("retention", retention))
+        writer, identity = ArchiveWriter(self.spark, root), self.remembered(f"{name}-id", lambda: uuid.uuid4().hex)
+
+        def add(batch: DataFrame, number: int) -> None:
+            with cached(batch) if then else nullcontext():
+                writer.add(batch, f"{identity}-{number}")
+                if then:
+                    then(batch)
+
+        self.start(name, batch_writer(messages.withColumns(hour_folder("timestamp")), add))
 
     def remembered[T](self, name: str, decide: Callable[[], T]) -> T:
         """A decision that saved state depends on: taken by the first run, and read as JSON by all later ones."""

@@ -1,11 +1,12 @@
-"""Reading one hour of an archive, and copying and repairing archives."""
+"""Reading one hour of an archive, and adding to, copying, expiring and repairing archives."""
 
 import pytest
 
+from cellmeter.folders import Folder
 from cellmeter.functions.time import HOUR
-from cellmeter.plans.archiving import copy_to_history, repair_archive
-from cellmeter.sources.archive import STREAM_LOG, read_archive, read_hour, write_hours
-from tests.support import FEB_15, assert_rows, at, usage_frame, usage_row
+from cellmeter.plans.archiving import copy_to_history, expire, repair_archive
+from cellmeter.sources.archive import STREAM_LOG, ArchiveWriter, read_archive, read_hour, read_unexpired, write_hours
+from tests.support import FEB_15, Interruption, assert_rows, at, crash_after, usage_frame, usage_row
 
 TWO = FEB_15 + 14 * HOUR
 IN_HOUR = [usage_row(TWO), usage_row(TWO), usage_row(TWO + 3599, None), usage_row(TWO - 5, filed_at=TWO)]
@@ -24,8 +25,39 @@ def test_only_the_folder_decides_what_an_hour_holds(spark, archive):
     assert [path.split("/")[-2] for path in hour.inputFiles()] == ["hour=14"]
 
 
-def test_an_hour_without_a_folder_is_empty(spark, archive):
-    assert read_hour(spark, archive, at(FEB_15)).isEmpty()
+def test_an_hour_without_a_folder_is_empty_and_lists_no_other(spark, archive):
+    hour = read_hour(spark, archive, at(FEB_15))
+    assert hour.isEmpty() and not hour.inputFiles()
+
+
+def test_a_batch_that_was_cut_short_between_two_files_is_added_once(spark, tmp_path, monkeypatch):
+    rows = usage_frame(spark, *IN_HOUR, *ELSEWHERE)
+    crash_after(monkeypatch, Folder, "move_to")
+    with pytest.raises(Interruption):
+        ArchiveWriter(spark, str(tmp_path)).add(rows, "first")
+    for _ in range(2):
+        ArchiveWriter(spark, str(tmp_path)).add(rows, "first")
+    assert_rows(read_archive(spark, str(tmp_path)), *IN_HOUR, *ELSEWHERE)
+
+
+def test_expiry_loses_and_doubles_nothing_despite_copies_crashes_and_late_rows(spark, archive, tmp_path, monkeypatch):
+    history, late = str(tmp_path / "history"), usage_row(TWO, "late")
+    copy_to_history(spark, archive, history, at(TWO))
+    crash_after(monkeypatch, Folder, "move_to", calls=2)
+    with pytest.raises(Interruption):
+        expire(spark, archive, history, at(TWO + HOUR))
+    assert_rows(read_hour(spark, archive, at(TWO)), *IN_HOUR)
+
+    expire(spark, archive, history, at(TWO + HOUR))
+    ArchiveWriter(spark, archive).add(usage_frame(spark, late), "late")
+    copy_to_history(spark, archive, history, at(TWO))
+    assert_rows(read_archive(spark, archive), *IN_HOUR, late, *ELSEWHERE)
+
+    expire(spark, archive, history, at(TWO + HOUR))
+    assert_rows(read_unexpired(spark, archive), *ELSEWHERE)
+    assert_rows(read_archive(spark, history), *IN_HOUR, late)
+    with pytest.raises(ValueError, match="already expires"):
+        expire(spark, archive, str(tmp_path / "elsewhere"), at(TWO))
 
 
 def test_copying_an_hour_again_replaces_that_hour_alone(spark, archive, tmp_path):

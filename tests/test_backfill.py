@@ -9,6 +9,7 @@ from cellmeter.metrics import ANTENNA_1H, APP_1H, APP_5M, HOURLY_METRICS, read_m
 from cellmeter.plans.backfill import backfill
 from cellmeter.plans.restatement import merge_messages, restated_totals
 from cellmeter.queries import plain_sql
+from cellmeter.sources.archive import read_archive, write_hours
 from cellmeter.sources.dataset import Dataset
 from cellmeter.stores.parquet import ParquetStore
 from tests.support import (
@@ -39,9 +40,11 @@ def test_a_backfill_that_is_interrupted_in_both_phases_repeats_no_finished_sums(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
     data, store, progress = Dataset(spark, awkward_dir), ParquetStore(spark, str(tmp_path / "tables")), tmp_path / "run"
+    write_hours(data.usage, str(tmp_path / "archive"))
 
     def attempt():
-        backfill(data.usage, data.users, store, str(progress), rows_per_step=400)
+        usage = read_archive(spark, str(tmp_path / "archive"))
+        backfill(usage, data.users, store, str(progress), files_per_step=len(usage.inputFiles()) // 3)
 
     crash_after(monkeypatch, Workspace, "save")
     crash_after(monkeypatch, store, "replace", calls=3)
@@ -55,11 +58,16 @@ def test_a_backfill_that_is_interrupted_in_both_phases_repeats_no_finished_sums(
     assert_same_rows(read_metrics(store, HOURLY_METRICS), run_sql(awkward_dir, plain_sql("batch_backfill_job")))
 
 
-def test_a_resumed_backfill_notices_that_the_archive_has_grown(rebuild, store, monkeypatch):
+def test_a_resumed_backfill_notices_that_the_archive_has_grown(spark, users, store, tmp_path, monkeypatch):
+    def rebuild_from(*rows):
+        write_hours(usage_frame(spark, *rows), str(tmp_path / "archive"))
+        backfill(read_archive(spark, str(tmp_path / "archive")), users, store, str(tmp_path / "run"), metrics=[APP_1H])
+
     crash_after(monkeypatch, store, "replace")
     with pytest.raises(Interruption):
-        rebuild(APP_1H, usage_row(FEB_15))
-    assert_rows(rebuild(APP_1H, usage_row(FEB_15), usage_row(FEB_15 + 5)), (at(FEB_15), 20))
+        rebuild_from(usage_row(FEB_15))
+    rebuild_from(usage_row(FEB_15), usage_row(FEB_15 + 5))
+    assert_rows(store.read(APP_1H.table), ("chat", at(FEB_15), 20))
 
 
 def test_a_second_backfill_replaces_totals_and_clears_days_that_lost_their_usage(rebuild):

@@ -28,6 +28,7 @@ OUTPUTS = {
     f"backfill {STORE} {ARCHIVE} --progress {{work}}/run --speed-tables --end 2021-02-16T00:00Z": "tables/app_sum",
     f"both-layers {STORE} --topic {{data}}/usage_messages.parquet --root {{work}}/root": "tables/email_1h_sum",
     f"restate {STORE} --records {{data}}/usage_messages.parquet": "tables/antenna_1h_sum",
+    f"append-totals {STORE} {ARCHIVE} --start 2021-02-15T14:00Z": "tables/app_1h_sum",
     f"over-quota {STORE} {ARCHIVE}": "tables/over_quota",
     f"audiences {STORE} {ARCHIVE} {RUN_HOUR}": "tables/app_audiences",
     f"copy-history {ARCHIVE} --history {{work}}/history --hour 2021-02-15T14:00Z": "history",
@@ -58,7 +59,7 @@ def test_both_layers_publish_to_a_database(spark, run, awkward_dir):
     store = JdbcStore.embedded(spark, {"app_sum": "live_apps"})
     database = f"--store '{store.url}' --table app_sum=live_apps"
     run(f"import-users {database} --users {{data}}/user_metadata.parquet")
-    run(f"speed-layer {database} {STREAM} --archive {{work}}/archive --retention 30d")
+    run(f"speed-layer {database} {STREAM} --archive {{work}}/archive")
     run(f"usage-hour {database} {RUN_HOUR} {ARCHIVE} --history {{work}}/history")
 
     layers = {"speed_layer_job": metrics.SPEED_METRICS, "batch_layer_job": metrics.HOURLY_METRICS}

@@ -1,16 +1,34 @@
 """The jobs that run once per hour can be repeated and interrupted."""
 
+from itertools import permutations
+
 import pytest
 
 from cellmeter import schemas
 from cellmeter.functions.time import HOUR
 from cellmeter.metrics import HOURLY_METRICS, read_metrics
+from cellmeter.plans.archiving import expire
 from cellmeter.plans.backfill import backfill
 from cellmeter.plans.hourly import read_status, run_status_hour, run_usage_hour
+from cellmeter.plans.plain_tables import append_missing_totals
+from cellmeter.plans.restatement import merge_messages
 from cellmeter.session import settings
-from cellmeter.sources.archive import read_archive, write_hours
+from cellmeter.sources.archive import ArchiveWriter, read_archive, write_hours
+from cellmeter.stores.jdbc import JdbcStore
+from cellmeter.stores.parquet import ParquetStore
 from cellmeter.stores.tables import APP_1H_SUM
-from tests.support import FEB_15, Interruption, assert_rows, at, crash_after, frame, usage_frame, usage_row
+from tests.support import (
+    FEB_15,
+    Interruption,
+    Producer,
+    assert_rows,
+    at,
+    crash_after,
+    frame,
+    message,
+    usage_frame,
+    usage_row,
+)
 
 TWO, THREE = FEB_15 + 14 * HOUR, FEB_15 + 15 * HOUR
 IN_HOUR = [usage_row(TWO), usage_row(TWO + 3599), usage_row(TWO, "b", 100, app="mail"), usage_row(TWO, "stranger")]
@@ -50,15 +68,82 @@ def test_an_hour_is_published_once_however_often_it_is_tried(spark, run_hour, st
 def test_misfiled_usage_is_added_to_its_own_hour_by_the_run_that_finds_it(run_hour, store):
     run_hour(TWO)
     run_hour(THREE)
-    chat = store.read(APP_1H_SUM).where("total_bytes < 100").select("date", "total_bytes", "run_hour")
-    assert_rows(chat, (at(TWO), 20, at(TWO)), (at(TWO), 2, at(THREE)), (at(THREE), 1, at(THREE)))
+    assert_rows(store.read(APP_1H_SUM), ("chat", at(TWO), 22), ("mail", at(TWO), 100), ("chat", at(THREE), 1))
 
 
 def test_an_hour_that_a_backfill_covered_is_not_added_again(spark, run_hour, store, roots, users, tmp_path):
     backfill(read_archive(spark, roots[0]), users, store, str(tmp_path / "progress"))
     run_hour(THREE)
     expected = [("chat", at(TWO), 22), ("mail", at(TWO), 100), ("chat", at(THREE), 1)]
-    assert_rows(store.read(APP_1H_SUM).drop("run_hour"), *expected)
+    assert_rows(store.read(APP_1H_SUM), *expected)
+
+
+@pytest.mark.parametrize(
+    ("order", "in_database"),
+    [(order, number % 2) for number, order in enumerate(permutations(["hours", "backfill", "restate"]))],
+)
+@pytest.mark.side_by_side
+def test_all_writers_in_any_order_give_one_verdict_on_the_whole_hour(spark, tmp_path_factory, order, in_database):
+    work = tmp_path_factory.mktemp("orders")
+    store = JdbcStore.embedded(spark) if in_database else ParquetStore(spark, str(work / "tables"))
+    archive, producer = str(work / "archive"), Producer(spark, work / "topic")
+    users = frame(spark, schemas.USER, [("a", None, "e", 14)])
+
+    def run_both_hours():
+        for hour in (THREE, TWO):
+            run_usage_hour(spark, at(hour), archive, str(work / "history"), users, store)
+
+    writers = {
+        "hours": run_both_hours,
+        "backfill": lambda: backfill(read_archive(spark, archive), users, store, str(work / "progress")),
+        "restate": lambda: merge_messages(producer.topic.batch(), users, store),
+    }
+    write_hours(usage_frame(spark, usage_row(TWO, size=1)), archive)
+    producer.send(message(TWO + 9, size=8))
+    writers[order[0]]()
+    rest = usage_frame(spark, usage_row(TWO + 3000, size=2), usage_row(TWO + 5, size=4, filed_at=THREE))
+    ArchiveWriter(spark, archive).add(rest, "rest")
+    for name in order[1:]:
+        writers[name]()
+    assert_rows(
+        read_metrics(store, HOURLY_METRICS),
+        ("app_1h_sum", "chat", None, at(TWO), 15, None),
+        ("antenna_1h_sum", "n1", None, at(TWO), 15, None),
+        ("email_1h_sum", "e", None, at(TWO), 15, None),
+        ("userQuotes_1h", "e", 14, at(TWO), 15, "fraude"),
+    )
+
+
+def test_a_backfill_of_earlier_folders_keeps_what_later_runs_found(spark, run_hour, store, roots, users, tmp_path):
+    run_hour(THREE)
+    backfill(read_archive(spark, roots[0]), users, store, str(tmp_path / "progress"), folders_before=at(THREE))
+    assert_rows(store.read(APP_1H_SUM), ("chat", at(TWO), 22), ("mail", at(TWO), 100), ("chat", at(THREE), 1))
+
+
+def test_totals_of_another_writer_are_kept_and_misfiled_usage_adds_to_them(spark, run_hour, store):
+    store.append_new(APP_1H_SUM, frame(spark, APP_1H_SUM.schema, [("chat", at(TWO), 500), ("maps", at(TWO), 7)]))
+    run_hour(THREE)
+    assert_rows(store.read(APP_1H_SUM), ("chat", at(TWO), 502), ("maps", at(TWO), 7), ("chat", at(THREE), 1))
+
+
+def test_plain_tables_get_only_the_rows_they_lack(spark, users):
+    store = JdbcStore.embedded(spark)
+    theirs = spark.createDataFrame([(at(TWO), "chat", 500)], "date timestamp, app string, total_bytes bigint")
+    theirs.write.jdbc(store.url, "app_1h_sum")
+    for _ in range(2):
+        append_missing_totals(usage_frame(spark, *NEXT_HOUR), users, store)
+    assert_rows(spark.read.jdbc(store.url, "app_1h_sum"), (at(TWO), "chat", 500), (at(THREE), "chat", 1))
+
+
+def test_runs_and_backfills_still_see_expired_hours(spark, roots, users, tmp_path):
+    store = ParquetStore(spark, str(tmp_path / "tables"))
+    write_hours(usage_frame(spark, *IN_HOUR), roots[0])
+    expire(spark, *roots, at(THREE))
+    run_usage_hour(spark, at(TWO), *roots, users, store)
+    assert_rows(read_metrics(store, HOURLY_METRICS), *PUBLISHED)
+    backfill(read_archive(spark, roots[0]), users, store, str(tmp_path / "progress"))
+    assert_rows(read_metrics(store, HOURLY_METRICS), *PUBLISHED)
+    assert_rows(read_archive(spark, roots[1]), *IN_HOUR)
 
 
 def test_a_total_beyond_64_bits_fails_the_job_even_in_a_lenient_session(spark, roots, users, store):
@@ -83,3 +168,18 @@ def test_the_status_job_counts_listed_antennas_once(spark, roots, store):
         ("antenna_errors_agg", None, "m", None, at(TWO), None, None, None, 1),
     )
     assert_rows(read_archive(spark, roots[1], schemas.ANTENNA_REPORT), *reports)
+
+
+def test_misfiled_reports_correct_the_percentages_and_count_an_antenna_once(spark, roots, store):
+    filed = [(14, "n1", 1), (14, "n1", -1), (15, "n1", -1), (15, "n1", 0), (15, "n2", -1)]
+    reports = [(2021, 2, 15, hour, at(TWO), antenna, "status", value) for hour, antenna, value in filed]
+    write_hours(frame(spark, schemas.ANTENNA_REPORT, reports), roots[0])
+    antennas = frame(spark, schemas.ANTENNA, [("n1", "m", "1"), ("n2", "m", "1")])
+    for hour in (TWO, THREE, TWO):
+        run_status_hour(spark, at(hour), *roots, antennas, store)
+    assert_rows(
+        read_status(store),
+        ("antenna_percent_agg", "n1", None, None, at(TWO), 25.0, 25.0, 50.0, None),
+        ("antenna_percent_agg", "n2", None, None, at(TWO), 0.0, 0.0, 100.0, None),
+        ("antenna_errors_agg", None, "m", "1", at(TWO), None, None, None, 2),
+    )

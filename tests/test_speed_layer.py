@@ -3,9 +3,10 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cellmeter.folders import Workspace
 from cellmeter.functions.time import DAY
 from cellmeter.metrics import ANTENNA_1M, EMAIL_1M, SPEED_METRICS, read_metrics
-from cellmeter.plans.both_layers import archive_and_backfill
+from cellmeter.plans.both_layers import archive_and_publish
 from cellmeter.plans.provisioning import import_users
 from cellmeter.session import settings
 from cellmeter.sources.archive import read_archive, read_hour
@@ -15,7 +16,7 @@ from cellmeter.stores.tables import APP_1H_SUM, USERS
 from cellmeter.streaming.pairing import PairedTopic
 from cellmeter.streaming.runner import Streams
 from cellmeter.streaming.speed_layer import start_archive, start_metrics, start_speed_layer
-from tests.support import FEB_16, NO_BROADCASTS, assert_rows, at, crash_after, message, usage_frame, usage_row
+from tests.support import FEB_16, NO_BROADCASTS, assert_rows, at, crash_after, message, usage_row
 
 START = FEB_16
 
@@ -115,19 +116,28 @@ def test_kept_users_are_not_shuffled_again_for_a_micro_batch(spark, producer, us
     assert join_inputs.count("Exchange") == 1
 
 
-def test_files_that_a_failed_attempt_left_in_the_archive_are_not_read(spark, producer, tmp_path):
-    archive = str(tmp_path / "archive")
-    producer.send(message(START))
-    with Streams(spark, str(tmp_path / "run")) as streams:
-        start_archive(streams, producer.topic, archive)
-    leftover = usage_frame(spark, usage_row(START)).drop("year", "month", "day", "hour")
-    leftover.write.parquet(f"{archive}/year=2021/month=2/day=16/hour=0", mode="append")
-    assert_rows(read_hour(spark, archive, at(START)), usage_row(START))
+def test_files_that_a_failed_attempt_left_in_the_archive_are_not_read(spark, producer, tmp_path, monkeypatch):
+    def archive_topic():
+        with Streams(spark, str(tmp_path / "run")) as streams:
+            start_archive(streams, producer.topic, str(tmp_path / "archive"))
+
+    producer.send(message(START), message(START + DAY))
+    crash_after(monkeypatch, Workspace, "save")
+    with pytest.raises(StreamingQueryException):
+        archive_topic()
+    next((tmp_path / "archive").rglob("_SUCCESS")).unlink()
+    archive_topic()
+    hour = read_hour(spark, str(tmp_path / "archive"), at(START))
+    assert_rows(hour, usage_row(START))
+    assert len(hour.inputFiles()) == 1
 
 
-def test_both_layers_in_a_row_count_late_messages_and_can_be_run_again(spark, producer, users, tmp_path):
+def test_both_layers_in_a_row_count_late_messages_and_rewrite_only_their_hours(spark, producer, users, tmp_path):
     store = ParquetStore(spark, str(tmp_path / "tables"))
+    next_day_files = set()
     for delivery in ([message(START, size=1), message(START + DAY, size=2)], [message(START + 5, size=4)], []):
         producer.send(*delivery)
-        archive_and_backfill(producer.topic, users, store, str(tmp_path / "storage"))
+        archive_and_publish(producer.topic, users, store, str(tmp_path / "storage"))
+        next_day_files |= set(tmp_path.glob("tables/app_1h_sum/period=2021021700/*.parquet"))
+    assert len(next_day_files) == 1
     assert_rows(store.read(APP_1H_SUM).select("date", "total_bytes"), (at(START), 5), (at(START + DAY), 2))
