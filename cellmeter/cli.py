@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cellmeter import metrics, schemas
-from cellmeter.functions.time import delivery_every, parse_instant
+from cellmeter.functions.time import parse_instant
 from cellmeter.plans import archiving, hourly, provisioning
 from cellmeter.plans.audiences import update_audiences
 from cellmeter.plans.backfill import backfill
@@ -34,7 +34,6 @@ from cellmeter.stores.tables import ANTENNAS, USERS
 from cellmeter.streaming import alerts, antennas, speed_layer
 from cellmeter.streaming.deduplication import start_deduplication
 from cellmeter.streaming.enrichment import start_enrichment
-from cellmeter.streaming.late_messages import late_per_delivery, start_late_messages
 from cellmeter.streaming.pairing import PairedTopic
 from cellmeter.streaming.quarantine import read_quarantine, rejects_per_reason, start_quarantine
 from cellmeter.streaming.runner import Streams
@@ -69,10 +68,9 @@ OPTIONS = {
     "--topic-option": {**_ASSIGNMENTS, "help": "an option of the stream source, such as maxOffsetsPerTrigger"},
     "--checkpoints": {"required": True, "help": "folder in which the streams keep their progress"},
     "--interval": {"help": "time between micro-batches, such as '10 seconds'; without it, catch up and stop"},
-    "--max-lead-seconds": {"type": int, "help": "ignore messages dated more than this after their arrival"},
-    "--keep-users": {"action": "store_true", "help": "read the users once instead of for every micro-batch"},
-    "--max-delay": {"default": "2 days", "help": "how long to wait for late rows (default: %(default)s)"},
-    "--delivery-minutes": {"type": int, "default": 1, "help": "the speed layer's interval (default: %(default)s)"},
+    "--max-lead-seconds": {"type": int, "help": "set aside messages dated more than this after their arrival"},
+    "--user-check-seconds": {"type": int, "default": 0, "help": "look for changed users at most this often"},
+    "--keep-late": {"action": "store_true", "help": "keep what misses the one-minute windows in late_messages"},
     "--console": {"action": "store_true", "help": "also show each metric's closed windows"},
     "--archive": {"required": True, "help": "root of the year/month/day/hour archive"},
     "--before": {"required": True, "type": instant, "help": "an instant in the first hour that stays"},
@@ -99,7 +97,7 @@ OPTIONS = {
 STORE = ("--store", "--table")
 TOPIC = ("--topic", "--brokers", "--topic-option")
 STREAMS = ("--checkpoints", "--interval")
-PAIRED_STREAM = (*STORE, *TOPIC, *STREAMS, "--max-lead-seconds", "--keep-users")
+PAIRED_STREAM = (*STORE, *TOPIC, *STREAMS, "--max-lead-seconds", "--user-check-seconds")
 
 
 class Job:
@@ -132,7 +130,7 @@ class Job:
         return self.store.read(USERS)
 
     def paired(self) -> PairedTopic:
-        return PairedTopic(self.topic, self.users(), self.args.max_lead_seconds, self.args.keep_users)
+        return PairedTopic(self.topic, self.store, self.args.max_lead_seconds, self.args.user_check_seconds)
 
     def streams(self) -> Streams:
         return Streams(self.spark, self.args.checkpoints, self.args.interval)
@@ -184,12 +182,12 @@ def _import_antennas(job: Job) -> None:
     provisioning.import_antennas(job.store, job.read(job.args.antennas, schemas.ANTENNA))
 
 
-@command("speed-layer", *PAIRED_STREAM, "--archive", "--console")
+@command("speed-layer", *PAIRED_STREAM, "--archive", "--console", "--keep-late")
 def _speed_layer(job: Job) -> None:
     """Archive the topic by hour and publish the four live metrics."""
     args = job.args
     with job.streams() as streams:
-        speed_layer.start_speed_layer(streams, job.paired(), job.store, args.archive, args.console)
+        speed_layer.start_speed_layer(streams, job.paired(), job.store, args.archive, args.console, args.keep_late)
     log.info("partial totals dropped as too late: %d", streams.dropped_as_late())
 
 
@@ -262,11 +260,11 @@ def _repair_archive(job: Job) -> None:
     archiving.repair_archive(job.spark, job.args.archive, job.args.target)
 
 
-@command("quota-alerts", *PAIRED_STREAM, "--max-delay")
+@command("quota-alerts", *PAIRED_STREAM)
 def _quota_alerts(job: Job) -> None:
     """Keep a table of the accounts that are above quota, the running hour included."""
     with job.streams() as streams:
-        alerts.start_quota_alerts(streams, job.paired(), job.store, job.args.max_delay)
+        alerts.start_quota_alerts(streams, job.paired(), job.store)
 
 
 @command("clone-alerts", *PAIRED_STREAM)
@@ -297,14 +295,6 @@ def _deduplicate(job: Job) -> None:
         start_deduplication(streams, job.topic, job.store)
 
 
-@command("late-messages", *STORE, *TOPIC, *STREAMS, "--delivery-minutes")
-def _late_messages(job: Job) -> None:
-    """Keep the records that arrive too late for the one-minute windows."""
-    with job.streams() as streams:
-        start_late_messages(streams, job.topic, job.users(), job.store, delivery_every(job.args.delivery_minutes))
-    log.info("late records per delivery: %s", late_per_delivery(job.store))
-
-
 @command("quarantine", *TOPIC, *STREAMS, "--archive", "--target")
 def _quarantine(job: Job) -> None:
     """Archive the usable messages and write the other records, with a reason, to the target."""
@@ -327,11 +317,11 @@ def _antenna_state(job: Job) -> None:
         antennas.start_current_state(streams, job.report_stream(), job.store)
 
 
-@command("usage-before-errors", *TOPIC, *STREAMS, "--reports", "--target", "--max-delay")
+@command("usage-before-errors", *STORE, *TOPIC, *STREAMS, "--reports")
 def _usage_before_errors(job: Job) -> None:
-    """Write the messages that each antenna carried in the 20 minutes up to an error."""
+    """Keep a table of the messages that each antenna carried in the 20 minutes up to an error."""
     with job.streams() as streams:
-        antennas.start_usage_before_errors(streams, job.topic, job.report_stream(), job.args.target, job.args.max_delay)
+        antennas.start_usage_before_errors(streams, job.topic, job.report_stream(), job.store)
 
 
 @command("list")

@@ -96,8 +96,3 @@ def delivery_at(*starts: Instant) -> Column:
     """Number topic records from 1 by arrival time, a new delivery beginning at each of ``starts``."""
     passed = [(F.col("received_at") >= F.lit(parse_instant(start))).cast("int") for start in starts]
     return sum(passed, F.lit(1))
-
-
-def delivery_every(minutes: int) -> Column:
-    """Number topic records by the clock-aligned period in which they arrived."""
-    return F.floor(F.unix_seconds("received_at") / (minutes * MINUTE)).cast("int")

@@ -9,7 +9,7 @@ from pyspark.sql.types import MapType
 
 from cellmeter.functions.sums import sum_or_zero
 from cellmeter.schemas import INT, TEXT
-from cellmeter.session import parallelism, shuffle_partitions
+from cellmeter.session import parallelism
 
 BROADCAST_LIMIT_SETTING = "spark.cellmeter.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -64,21 +64,10 @@ def for_every_salt(table: DataFrame, key: str, hot: Mapping[str, int]) -> DataFr
     return table.dropna(subset=key).withColumn("salt", F.explode(F.sequence(F.lit(0), _pieces_of(key, hot) - 1)))
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, typical: DataFrame, how: str = "inner", *, keep: bool = False
-) -> DataFrame:
-    """An inner or left join that spreads the keys which dominate the batch ``typical``.
-
-    ``rows`` may be a stream. With ``keep`` the table is then cached for the rest of the session, partitioned and
-    sorted for the join, so that a micro-batch shuffles only its own rows.
-    """
-    hot, on = hot_keys(typical, key), [key, "salt"]
-    table = for_every_salt(table, key, hot)
-    if keep:
-        table = table.repartition(shuffle_partitions(table.sparkSession), *on).sortWithinPartitions(*on).persist()
-        # Spark relies on a cached table's partitioning only once the table has been computed.
-        table.count()
-    return with_salt(rows, key, hot).join(table, on, how).drop("salt")
+def salted_join(rows: DataFrame, table: DataFrame, key: str, typical: DataFrame, how: str = "inner") -> DataFrame:
+    """An inner or left join that spreads the keys which dominate the batch ``typical``."""
+    hot = hot_keys(typical, key)
+    return with_salt(rows, key, hot).join(for_every_salt(table, key, hot), [key, "salt"], how).drop("salt")
 
 
 def lookup(

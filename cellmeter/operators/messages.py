@@ -2,7 +2,7 @@
 
 import secrets
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -43,11 +43,8 @@ def timed(usage: DataFrame) -> DataFrame:
     return usage.where(is_usable("timestamp"))
 
 
-def not_ahead(messages: DataFrame, max_lead_seconds: int | None) -> DataFrame:
-    """The messages dated at most this long after their ``received_at``; all of them if there is no limit.
-
-    A stream closes windows by the latest timestamp it has seen, so one clock far ahead would close them all.
-    """
+def is_ahead(max_lead_seconds: int | None) -> Column:
+    """Whether a message is dated more than this long after its ``received_at``; never if there is no limit."""
     if max_lead_seconds is None:
-        return messages
-    return messages.where(F.col("timestamp") <= F.unix_seconds("received_at") + max_lead_seconds)
+        return F.lit(False)
+    return F.col("timestamp") > F.unix_seconds("received_at") + max_lead_seconds

@@ -33,26 +33,12 @@ def user_copies(users: DataFrame, details: Sequence[str] = ()) -> DataFrame:
     return users.where(F.col("id").isNotNull()).groupBy("id", *details).agg(F.count("*").alias("copies"))
 
 
-def with_users(
-    usage: DataFrame,
-    users: DataFrame,
-    details: Sequence[str] = (),
-    *,
-    typical: DataFrame | None = None,
-    how: str = "inner",
-    keep: bool = False,
-) -> DataFrame:
-    """Each usage row with its id's rows of ``user_copies``.
-
-    Usage that is a stream comes with a batch of ``typical`` rows, by which its busiest ids are salted.
-    With ``keep`` a stream reads the users once instead of for every micro-batch.
-    """
+def with_users(usage: DataFrame, users: DataFrame, details: Sequence[str] = (), *, how: str = "inner") -> DataFrame:
+    """Each row of a batch of usage with its id's rows of ``user_copies``."""
     accounts = user_copies(users, details)
     if fits_broadcast(users.select("id", *details)):
-        return usage.join(F.broadcast(accounts.persist() if keep else accounts), "id", how)
-    if typical is None:
-        return lookup(usage, accounts, ["id"], how)
-    return salted_join(usage, accounts, "id", typical, how, keep=keep)
+        return usage.join(F.broadcast(accounts), "id", how)
+    return lookup(usage, accounts, ["id"], how)
 
 
 def latest_requests(feed: DataFrame, per: Sequence[str] = ("id",)) -> DataFrame:

@@ -1,14 +1,14 @@
 """The streaming jobs, each run over the records at hand until they are used up."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter import metrics
 from cellmeter.folders import work_folder
-from cellmeter.functions.time import Instant, delivery_at
+from cellmeter.functions.time import Instant
 from cellmeter.plans.both_layers import archive_and_publish
 from cellmeter.sources.archive import read_archive
 from cellmeter.sources.dataset import Dataset
@@ -16,7 +16,7 @@ from cellmeter.sources.topic import ReceivedBefore
 from cellmeter.stores import tables
 from cellmeter.stores.jdbc import JdbcStore
 from cellmeter.stores.parquet import ParquetStore
-from cellmeter.streaming import antennas, late_messages, quarantine, speed_layer
+from cellmeter.streaming import antennas, quarantine, speed_layer
 from cellmeter.streaming.alerts import start_clone_alerts, start_quota_alerts
 from cellmeter.streaming.deduplication import start_deduplication
 from cellmeter.streaming.pairing import PairedTopic
@@ -25,8 +25,6 @@ from cellmeter.streaming.sessions import start_sessions
 
 log = logging.getLogger(__name__)
 
-DELIVERY_STARTS = ("2021-02-16T06:00:00Z", "2021-02-16T12:00:00Z", "2021-02-16T18:00:00Z")
-
 
 @contextmanager
 def _new_run(spark: SparkSession, purpose: str) -> Iterator[tuple[Streams, ParquetStore, str]]:
@@ -110,17 +108,6 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.drop("received_at", "value")
 
 
-def stream_late_messages(
-    spark: SparkSession, data_dir: str, *, delivery_starts: Sequence[Instant] = DELIVERY_STARTS
-) -> DataFrame:
-    """The records whose minute had already been published when their delivery arrived."""
-    data = Dataset(spark, data_dir)
-    with _new_run(spark, "late-messages") as (streams, store, _):
-        late_messages.start_late_messages(streams, data.topic, data.users, store, delivery_at(*delivery_starts))
-    log.warning("late records per delivery: %s", late_messages.late_per_delivery(store))
-    return store.read(tables.LATE_MESSAGES).drop("received_at")
-
-
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timed message of the topic once, however often and in whatever layout it was sent."""
     with _new_run(spark, "deduplication") as (streams, store, _):
@@ -128,11 +115,11 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(tables.CLEAN_USAGE).drop("date")
 
 
-def stream_hourly_quota_alerts(spark: SparkSession, data_dir: str, *, max_delay: str | None = None) -> DataFrame:
+def stream_hourly_quota_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table once the topic is used up: accounts above quota, in the unfinished last hour too."""
     data = Dataset(spark, data_dir)
     with _new_run(spark, "quota-alerts") as (streams, store, _):
-        start_quota_alerts(streams, PairedTopic(data.topic, data.users), store, max_delay)
+        start_quota_alerts(streams, PairedTopic(data.topic, data.users), store)
     return store.read(tables.QUOTA_ALERTS)
 
 
@@ -166,9 +153,9 @@ def stream_antenna_current_state(spark: SparkSession, data_dir: str) -> DataFram
     return store.read(tables.ANTENNA_STATE)
 
 
-def stream_usage_before_errors(spark: SparkSession, data_dir: str, *, max_delay: str | None = None) -> DataFrame:
+def stream_usage_before_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that an antenna carried in the 20 minutes up to each of its errors, from two joined streams."""
     data = Dataset(spark, data_dir)
-    with _new_run(spark, "usage-before-errors") as (streams, _, work):
-        antennas.start_usage_before_errors(streams, data.topic, data.report_stream, f"{work}/pairs", max_delay)
-    return antennas.read_usage_before_errors(spark, f"{work}/pairs")
+    with _new_run(spark, "usage-before-errors") as (streams, store, _):
+        antennas.start_usage_before_errors(streams, data.topic, data.report_stream, store)
+    return store.read(tables.USAGE_BEFORE_ERRORS)

@@ -92,10 +92,6 @@ class Store(ABC):
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the content of a snapshot table in one step. They may derive from the table."""
 
-    def compactor(self, table: Table) -> Callable[[], None]:
-        """A function to call after each of many small appends in time order, for stores that need tidying up."""
-        return lambda: None
-
     def appender(self, table: Table) -> Callable[[DataFrame], None]:
         """A function that appends rows, leaving out those whose key the table holds at this moment.
 
@@ -115,6 +111,10 @@ class Store(ABC):
 
         return append_unless_present
 
+    def stream_appender(self, table: Table) -> Callable[[DataFrame], None]:
+        """An ``appender`` for many small batches that come in time order."""
+        return self.appender(table)
+
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key the table lacks, which makes repeating the call harmless."""
         self.appender(table)(rows)

@@ -94,16 +94,19 @@ class ParquetStore(Store):
         versions.save(table.conform(rows), f"{VERSION}={newest + 1}")
         versions.discard_all_but(VERSIONS_KEPT)
 
-    def compactor(self, table: Table) -> Callable[[], None]:
+    def stream_appender(self, table: Table) -> Callable[[DataFrame], None]:
         """Once a newer period has begun, the one that was newest is rewritten in as few files as its size needs."""
+        append = self.appender(table)
         newest = self._entries(table, PERIOD)[-1:]
 
-        def compact_closed_period() -> None:
-            before, newest[:] = list(newest), self._entries(table, PERIOD)[-1:]
+        def append_and_compact(rows: DataFrame) -> None:
+            nonlocal newest
+            append(rows)
+            before, newest = newest, self._entries(table, PERIOD)[-1:]
             if before and before != newest and sum(name.endswith(".parquet") for name in before[0].names()) > 1:
                 self.replace(table, self._load(table, before), _hours_in(table, before[0]))
 
-        return compact_closed_period
+        return append_and_compact
 
     def _apply(self, table: Table, pending: Folder) -> None:
         replaced = set((pending / REPLACES).read_text().split())

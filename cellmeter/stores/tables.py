@@ -53,6 +53,8 @@ _ANTENNA = columns(antenna_id=TEXT, date=TIMESTAMP, total_bytes=BIGINT)
 _EMAIL = columns(email=TEXT, date=TIMESTAMP, total_bytes=BIGINT)
 _QUOTA = columns(email=TEXT, quota=BIGINT, date=TIMESTAMP, total_bytes=BIGINT)
 _VERDICT = columns(_QUOTA, fraude=TEXT)
+_ERROR = columns(antenna_id=TEXT, error_at=TIMESTAMP)
+_CARRIED = columns(TOPIC_POSITION, timestamp=BIGINT, id=TEXT, bytes=BIGINT)
 _QUOTA_KEY = ("email", "quota", "date")
 _RECORD_KEY = tuple(TOPIC_POSITION.names)
 
@@ -97,7 +99,6 @@ LATE_MESSAGES = Table(
     _RECORD_KEY,
     time="received_at",
 )
-DELIVERY_MARKS = Table("delivery_marks", columns(delivery=INT, timestamp=BIGINT), ("delivery",), time=None)
 ANTENNA_LOAD = Table(
     "antenna_load",
     columns(antenna_id=TEXT, date=TIMESTAMP, messages=BIGINT, total_bytes=BIGINT),
@@ -112,3 +113,10 @@ DEVICE_SESSIONS = Table(
 ANTENNA_STATE = Table(
     "antenna_state", columns(id=TEXT, reported_at=TIMESTAMP, state=TEXT, last_error_at=TIMESTAMP), ("id",), time=None
 )
+USAGE_BEFORE_ERRORS = Table("usage_before_errors", columns(_ERROR, _CARRIED), ("error_at", *_RECORD_KEY), "error_at")
+
+# What streaming jobs remember beside their checkpoints.
+DELIVERY_MARKS = Table("delivery_marks", columns(delivery=INT, timestamp=BIGINT), ("delivery",), time=None)
+RUNNING_TOTALS = Table("running_totals", columns(_QUOTA, batch=BIGINT), _QUOTA_KEY, folder_seconds=HOUR)
+SEEN_ERRORS = Table("seen_errors", _ERROR, tuple(_ERROR.names), time="error_at")
+SEEN_USAGE = Table("seen_usage", columns(_CARRIED, antenna_id=TEXT, date=TIMESTAMP), _RECORD_KEY, folder_seconds=HOUR)

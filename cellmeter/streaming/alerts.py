@@ -4,41 +4,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions.labels import over_quota
-from cellmeter.operators.joins import without_keys_of
+from cellmeter.functions.time import hour_of
 from cellmeter.operators.lateness import with_watermark
 from cellmeter.reports.mobility import CLONE_ANTENNAS
-from cellmeter.session import cached
 from cellmeter.stores.base import Store, hours_of
-from cellmeter.stores.tables import CLONE_ALERTS, QUOTA_ALERTS
+from cellmeter.stores.tables import CLONE_ALERTS, QUOTA_ALERTS, RUNNING_TOTALS
+from cellmeter.streaming.clock_guard import start_clock_guard
 from cellmeter.streaming.pairing import PairedTopic
 from cellmeter.streaming.runner import Streams
 
 
-def start_quota_alerts(streams: Streams, paired: PairedTopic, store: Store, max_delay: str | None) -> None:
+def start_quota_alerts(streams: Streams, paired: PairedTopic, store: Store) -> None:
     """Keep ``quota_alerts`` equal to the e-mails, quotas and hours that are above quota so far.
 
-    An alert follows its total and is withdrawn if negative bytes bring the total back within quota. Running
-    totals are kept for ``max_delay`` (such as ``"7 days"``) after their hour, or for good if it is None.
+    An alert follows its total and is withdrawn if negative bytes bring the total back within quota. No message is
+    too late: the running totals are kept by the hour in a table, of which a micro-batch merges only the hours it
+    touches. Each total names the last micro-batch that went into it, so a repeated one adds nothing.
     """
-    messages = paired.stream(["email", "quota"]).dropna(subset=["quota", "bytes"])
-    if max_delay is not None:
-        messages = messages.withWatermark("event_time", max_delay)
-    # A total never exceeded the sum of its positive parts, so most accounts need not reach the table at all.
-    candidates = (
-        messages.groupBy("email", "quota", F.window("event_time", "1 hour"))
-        .agg(F.sum("bytes").alias("total_bytes"), F.sum(F.greatest("bytes", F.lit(0))).alias("positive_bytes"))
-        .where(over_quota("positive_bytes"))
-        .select("email", "quota", F.col("window.start").alias("date"), "total_bytes")
-    )
-
-    def update_alerts(changed: DataFrame) -> None:
-        with cached(changed):
-            if hours := hours_of(changed):
-                unchanged = without_keys_of(store.read(QUOTA_ALERTS, hours), changed, QUOTA_ALERTS.key)
-                store.replace(QUOTA_ALERTS, unchanged.unionByName(changed.where(over_quota())), hours)
+
+    def counted(messages: DataFrame) -> DataFrame:
+        with_quota = messages.dropna(subset=["quota", "paired_bytes"])
+        return with_quota.select("email", "quota", hour_of("event_time").alias("date"), "paired_bytes")
+
+    def merge(batch: DataFrame, number: int) -> None:
+        hours = hours_of(batch)
+        added = F.when(~F.max("batch").eqNullSafe(number), F.sum("paired_bytes"))
+        totals = (
+            batch.unionByName(streams.state.read(RUNNING_TOTALS, hours), allowMissingColumns=True)
+            .groupBy(*RUNNING_TOTALS.key)
+            .agg((F.zeroifnull(F.sum("total_bytes")) + F.zeroifnull(added)).alias("total_bytes"))
+        )
+        streams.state.replace(RUNNING_TOTALS, totals.withColumn("batch", F.lit(number)), hours)
+        store.replace(QUOTA_ALERTS, streams.state.read(RUNNING_TOTALS, hours).where(over_quota()).drop("batch"), hours)
 
     store.prepare(QUOTA_ALERTS)
-    streams.each_batch(QUOTA_ALERTS.name, candidates, update_alerts, mode="update")
+    streams.state.prepare(RUNNING_TOTALS)
+    start_clock_guard(streams, paired.topic, store, QUOTA_ALERTS.name, paired.max_lead_seconds)
+    streams.each_batch(QUOTA_ALERTS.name, lambda: paired.plan(["email", "quota"]).then(counted), merge)
 
 
 def start_clone_alerts(streams: Streams, paired: PairedTopic, store: Store, min_antennas: int = CLONE_ANTENNAS) -> None:
@@ -46,13 +48,17 @@ def start_clone_alerts(streams: Streams, paired: PairedTopic, store: Store, min_
 
     A stream cannot count distinct values, so a first aggregation finds the antennas and a second counts them.
     """
-    suspects = (
-        with_watermark(paired.stream())
-        .groupBy("id", "antenna_id", F.window("event_time", "1 minute"))
-        .agg(F.count("*").alias("messages"))
-        .groupBy("id", "window")
-        .agg(F.count("antenna_id").alias("antennas"), F.sum("messages").alias("messages"))
-        .where(F.col("antennas") >= min_antennas)
-        .select("id", F.col("window.start").alias("date"), "antennas", "messages")
-    )
-    streams.to_table(suspects, store, CLONE_ALERTS)
+
+    def suspects(messages: DataFrame) -> DataFrame:
+        return (
+            with_watermark(messages)
+            .groupBy("id", "antenna_id", F.window("event_time", "1 minute"))
+            .agg(F.count("*").alias("messages"))
+            .groupBy("id", "window")
+            .agg(F.count("antenna_id").alias("antennas"), F.sum("messages").alias("messages"))
+            .where(F.col("antennas") >= min_antennas)
+            .select("id", F.col("window.start").alias("date"), "antennas", "messages")
+        )
+
+    start_clock_guard(streams, paired.topic, store, CLONE_ALERTS.name, paired.max_lead_seconds)
+    streams.to_table(lambda: paired.plan().then(suspects), store, CLONE_ALERTS)

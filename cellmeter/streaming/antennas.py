@@ -1,23 +1,20 @@
 """Live views of the antennas' own reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions.labels import ERROR, STATES, is_error_code, severity, state_name, state_severity
-from cellmeter.functions.time import MINUTE, round_down
-from cellmeter.operators.joins import for_every_salt, hot_keys, with_salt
+from cellmeter.functions.time import MICROS, MINUTE, round_down
+from cellmeter.operators.joins import lookup
 from cellmeter.operators.messages import decode, timed
 from cellmeter.operators.status import status_reports
-from cellmeter.schemas import BIGINT, TEXT, TIMESTAMP, TOPIC_POSITION, columns
+from cellmeter.schemas import TOPIC_POSITION
 from cellmeter.sources.topic import Topic
-from cellmeter.stores.base import Store
-from cellmeter.stores.tables import ANTENNA_STATE
+from cellmeter.stores.base import Store, hours_of
+from cellmeter.stores.tables import ANTENNA_STATE, SEEN_ERRORS, SEEN_USAGE, USAGE_BEFORE_ERRORS
 from cellmeter.streaming.runner import Streams
 
 LOOK_BACK_SECONDS = 20 * MINUTE
-AFFECTED_USAGE = columns(
-    columns(antenna_id=TEXT, error_at=TIMESTAMP), TOPIC_POSITION, timestamp=BIGINT, id=TEXT, bytes=BIGINT
-)
 
 
 def start_current_state(streams: Streams, reports: DataFrame, store: Store) -> None:
@@ -26,7 +23,7 @@ def start_current_state(streams: Streams, reports: DataFrame, store: Store) -> N
     Each batch is folded into the table by taking maxima, so neither arrival order nor a repeated batch matters.
     """
 
-    def fold_in(batch: DataFrame) -> None:
+    def fold_in(batch: DataFrame, _: int) -> None:
         known = store.read(ANTENNA_STATE).withColumn("severity", state_severity("state")).drop("state")
         current = (
             batch.unionByName(known)
@@ -46,39 +43,45 @@ def start_current_state(streams: Streams, reports: DataFrame, store: Store) -> N
     streams.each_batch(ANTENNA_STATE.name, statuses, fold_in)
 
 
-def start_usage_before_errors(
-    streams: Streams, topic: Topic, reports: DataFrame, output_root: str, max_delay: str | None
-) -> None:
-    """Write every pair of an antenna error and a message that the antenna carried in the 20 minutes up to it.
+def start_usage_before_errors(streams: Streams, topic: Topic, reports: DataFrame, store: Store) -> None:
+    """Append to ``usage_before_errors`` each pair of an error and a message of its antenna in the 20 minutes up to it.
 
-    Both streams are remembered for ``max_delay`` (such as ``"2 days"``), or for good if it is None.
-
-    The join key holds the 20-minute slot and a salt besides the antenna. An error is thus compared with two slots
-    of messages instead of the antenna's whole history, and the antennas that were busiest when the job first
-    started are spread over many tasks. Errors are rare, so they are the side that is repeated.
+    Either may come first, by any delay. Both streams are therefore filed by the hour in tables instead of state,
+    and what is new on each side is joined with only those hours of the other side that are near it.
     """
-    busiest = streams.remembered("busiest_antennas", lambda: hot_keys(decode(topic.probe()), "antenna_id"))
-    usage = with_salt(timed(decode(topic.stream(), *TOPIC_POSITION.names)), "antenna_id", busiest).withColumns(
-        {
-            # The end of the message's second: Spark's first watermark, the epoch, would drop a clock reset to 0.
-            "used_until": F.timestamp_seconds(F.col("timestamp") + 1),
-            "slot": round_down("timestamp", LOOK_BACK_SECONDS),
-        }
-    )
-    errors = reports.where(is_error_code()).select("id", "timestamp").toDF("antenna_id", "error_at")
-    if max_delay is not None:
-        usage, errors = usage.withWatermark("used_until", max_delay), errors.withWatermark("error_at", max_delay)
 
-    last_slot = round_down(F.unix_seconds("error_at"), LOOK_BACK_SECONDS)
-    slots = F.explode(F.array(last_slot - LOOK_BACK_SECONDS, last_slot))
-    errors = for_every_salt(errors.dropna().dropDuplicates(), "antenna_id", busiest).withColumn("slot", slots)
-    in_look_back = F.col("used_until").between(
-        F.col("error_at") - F.expr(f"INTERVAL {LOOK_BACK_SECONDS - 1} SECONDS"),
-        F.col("error_at") + F.expr("INTERVAL 1 SECOND"),
-    )
-    pairs = errors.join(usage, ["antenna_id", "slot", "salt"]).where(in_look_back)
-    streams.to_folder("usage_before_errors", pairs.select(*AFFECTED_USAGE.names), output_root, by_day_of="error_at")
+    def pair_up(batch: DataFrame, _: int) -> None:
+        is_error = F.col("error_at").isNotNull()
+        usage = batch.where(~is_error).select(*SEEN_USAGE.schema.names)
+        errors = batch.where(is_error).select(*SEEN_ERRORS.schema.names).distinct()
+        # A repeated micro-batch files its rows twice, which is harmless: a pair is published once all the same.
+        state.append(SEEN_USAGE, usage)
+        earlier_errors = state.read(SEEN_ERRORS, _hours_within(usage, "date", LOOK_BACK_SECONDS)).distinct()
+        near_usage = state.read(SEEN_USAGE, _hours_within(errors, "error_at", -LOOK_BACK_SECONDS))
+        pairs = _pairs(usage, earlier_errors).union(_pairs(near_usage, errors))
+        store.append_new(USAGE_BEFORE_ERRORS, pairs.distinct())
+        state.append(SEEN_ERRORS, errors)
 
+    state = streams.state
+    state.prepare(SEEN_USAGE)
+    state.prepare(SEEN_ERRORS)
+    store.prepare(USAGE_BEFORE_ERRORS)
+    messages = timed(decode(topic.stream(), *TOPIC_POSITION.names)).withColumn("date", F.timestamp_seconds("timestamp"))
+    failures = reports.where(is_error_code()).select("id", "timestamp").toDF("antenna_id", "error_at").dropna()
+    both = messages.drop("app").dropna(subset="antenna_id").unionByName(failures, allowMissingColumns=True)
+    streams.each_batch(USAGE_BEFORE_ERRORS.name, both, pair_up)
 
-def read_usage_before_errors(spark: SparkSession, output_root: str) -> DataFrame:
-    return spark.read.schema(AFFECTED_USAGE).parquet(output_root).select(*AFFECTED_USAGE.names)
+
+def _hours_within(rows: DataFrame, time: str, seconds: int) -> set[int]:
+    """The hours that lie between the rows' times and so many seconds after them, which is less than an hour."""
+    ends = F.array(time, F.col(time) + F.make_dt_interval(secs=F.lit(seconds)))
+    return hours_of(rows.select(F.explode(ends).alias("date")))
+
+
+def _pairs(usage: DataFrame, errors: DataFrame) -> DataFrame:
+    """An error is compared with two 20-minute slots of its antenna's messages; a busy antenna's are split up."""
+    last_slot = round_down(F.unix_seconds("error_at"), LOOK_BACK_SECONDS)
+    slots = errors.withColumn("slot", F.explode(F.array(last_slot - LOOK_BACK_SECONDS, last_slot)))
+    near = lookup(usage.withColumn("slot", round_down("timestamp", LOOK_BACK_SECONDS)), slots, ["antenna_id", "slot"])
+    age = F.unix_micros("error_at") - F.unix_micros("date")
+    return near.where(age.between(0, LOOK_BACK_SECONDS * MICROS)).select(*USAGE_BEFORE_ERRORS.schema.names)

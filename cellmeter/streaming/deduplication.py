@@ -1,8 +1,8 @@
 """Removing messages that devices sent more than once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cellmeter.functions.time import HOUR, window_start
 from cellmeter.operators.messages import decode, timed
 from cellmeter.sources.topic import Topic
 from cellmeter.stores.base import Store
@@ -14,11 +14,12 @@ def start_deduplication(streams: Streams, topic: Topic, store: Store) -> None:
     """Append each distinct timed message once to ``clean_usage``, however late a copy of it arrives.
 
     Streaming state would have to either remember every message or forget after a delay. The clean table already
-    holds every message, so each micro-batch is checked against those of its hours that the batch touches.
+    holds every message, so each micro-batch is checked against the stored messages of its own seconds, and only
+    if these are not later than the whole table.
     """
 
-    def append_unseen(batch: DataFrame) -> None:
-        store.append_new(CLEAN_USAGE, batch.distinct().withColumn("date", window_start("timestamp", HOUR)))
+    def append_unseen(batch: DataFrame, _: int) -> None:
+        store.append_new(CLEAN_USAGE, batch.distinct().withColumn("date", F.timestamp_seconds("timestamp")))
 
     store.prepare(CLEAN_USAGE)
     streams.each_batch(CLEAN_USAGE.name, timed(decode(topic.stream())), append_unseen)

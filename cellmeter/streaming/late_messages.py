@@ -1,51 +1,56 @@
-"""Keeping the messages that the one-minute windows drop without a word."""
+"""Keeping the messages that the one-minute windows would drop without a word.
 
-from pyspark.sql import Column, DataFrame
+The messages travel through the same query as the windows, so one cutoff decides both: a message is either counted
+in its minute or listed as late, never both and never neither.
+"""
+
+import logging
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.operators.lateness import delivery_cutoff, is_closed, latest_per_delivery
-from cellmeter.operators.messages import decode, timed
-from cellmeter.operators.users import with_users
+from cellmeter.operators.lateness import LATENESS_SECONDS, is_closed
 from cellmeter.schemas import TOPIC_POSITION
 from cellmeter.session import cached
-from cellmeter.sources.topic import Topic
 from cellmeter.stores.base import Store
 from cellmeter.stores.tables import DELIVERY_MARKS, LATE_MESSAGES
-from cellmeter.streaming.runner import Streams
+from cellmeter.streaming.runner import BatchAction
+
+log = logging.getLogger(__name__)
 
+MESSAGE_COLUMNS = (*TOPIC_POSITION.names, "timestamp", "id", "bytes", "received_at")
+# With this, Spark drops rows by the cutoff of ``operators.lateness`` and not by that of one micro-batch earlier.
+SAME_CUTOFF = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
-def start_late_messages(streams: Streams, topic: Topic, users: DataFrame, store: Store, delivery: Column) -> None:
-    """Append to ``late_messages`` each record of a known user whose minute had closed before its delivery.
 
-    ``delivery`` numbers records by their arrival at the broker, so the verdicts do not depend on how the stream
-    happens to be cut into micro-batches. How far each delivery got is kept in ``delivery_marks``.
+def late_message_keeper(store: Store, state: Store) -> BatchAction:
+    """An action that takes each micro-batch's counted messages and appends the late ones to ``late_messages``.
+
+    ``state`` remembers the latest timestamp before the last delivery and that within it, so that a micro-batch
+    which is repeated gets the same cutoff again.
     """
-    store.prepare(DELIVERY_MARKS)
-    append = store.appender(LATE_MESSAGES)
+    state.prepare(DELIVERY_MARKS)
+    append = store.stream_appender(LATE_MESSAGES)
 
-    def keep_late(batch: DataFrame) -> None:
-        with cached(with_users(batch, users).drop("copies")) as counted:
-            cutoff = delivery_cutoff(_advance_marks(store, counted))
-            append(counted.withColumn("cutoff", cutoff).where(is_closed(F.col("cutoff"))))
+    def keep_late(messages: DataFrame, delivery: int) -> None:
+        earlier = state.read(DELIVERY_MARKS).where(F.col("delivery") < delivery)
+        reached = earlier.agg(F.max("timestamp")).first()[0]
+        state.overwrite(DELIVERY_MARKS, _mark(earlier, delivery - 1).union(_mark(messages, delivery)))
+        if reached is not None:
+            cutoff = F.lit(reached - LATENESS_SECONDS)
+            late = messages.where(is_closed(cutoff)).select(*MESSAGE_COLUMNS).distinct()
+            with cached(late.withColumns({"delivery": F.lit(delivery), "cutoff": cutoff})) as rows:
+                if count := rows.count():
+                    log.warning("%d records of delivery %d came too late", count, delivery)
+                    append(rows)
 
-    messages = timed(decode(topic.stream(), *TOPIC_POSITION.names, "received_at")).drop("antenna_id", "app")
-    streams.each_batch(LATE_MESSAGES.name, messages.withColumn("delivery", delivery), keep_late)
+    return keep_late
 
 
-def late_per_delivery(store: Store) -> dict[int, int]:
+def late_per_delivery(late: DataFrame) -> dict[int, int]:
     """The number of late records of each delivery that had any."""
-    return dict(sorted(store.read(LATE_MESSAGES).groupBy("delivery").count().collect()))
-
+    return dict(sorted(late.groupBy("delivery").count().collect()))
 
-def _advance_marks(store: Store, counted: DataFrame) -> dict[int, int]:
-    """Record a batch's progress, and return the latest timestamps that its cutoffs depend on.
 
-    Taking a maximum twice changes nothing, so a repeated batch gets the same cutoffs.
-    """
-    first = counted.agg(F.min("delivery")).first()[0]
-    if first is None:
-        return {}
-    marks = store.read(DELIVERY_MARKS).unionByName(counted.select("delivery", "timestamp"))
-    store.overwrite(DELIVERY_MARKS, marks.groupBy("delivery").agg(F.max("timestamp").alias("timestamp")))
-    earlier_as_one = F.greatest("delivery", F.lit(first - 1))
-    return latest_per_delivery(store.read(DELIVERY_MARKS).withColumn("delivery", earlier_as_one))
+def _mark(rows: DataFrame, delivery: int) -> DataFrame:
+    return rows.agg(F.lit(delivery).alias("delivery"), F.max("timestamp").alias("timestamp"))

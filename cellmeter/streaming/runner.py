@@ -6,8 +6,11 @@ import uuid
 import zlib
 from collections.abc import Callable, Mapping
 from contextlib import nullcontext
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,6 +20,7 @@ from cellmeter.functions.time import hour_folder, utc_day
 from cellmeter.session import cached, enable_overflow_checks, settings, shuffle_partitions
 from cellmeter.sources.archive import ArchiveWriter
 from cellmeter.stores.base import Store
+from cellmeter.stores.parquet import ParquetStore
 from cellmeter.stores.tables import Table
 
 POLL_SECONDS = 0.2
@@ -29,14 +33,93 @@ STATE_SETTINGS = {
     # Counting the rows in the state for progress reports costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stateful query runs without adaptive execution, but the work on its output needs it to size files and split skew.
+BATCH_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 # Neither lending settings to a query nor PySpark's first ``foreachBatch`` is safe from two threads at once.
 _STARTING = threading.Lock()
 
+type BatchAction = Callable[[DataFrame, int], None]
+
 
-def batch_writer(rows: DataFrame, action: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def batch_writer(rows: DataFrame, action: BatchAction) -> DataStreamWriter:
     """A writer that hands every micro-batch and its number to ``action``."""
+
+    def process(batch: DataFrame, number: int) -> None:
+        with settings(batch.sparkSession, BATCH_SETTINGS):
+            action(batch, number)
+
     with _STARTING:
-        return rows.writeStream.foreachBatch(action)
+        return rows.writeStream.foreachBatch(process)
+
+
+@dataclass(frozen=True)
+class Plan:
+    """A stream that is right only for a while, such as one joined with a snapshot that it holds in the cache."""
+
+    rows: DataFrame
+    is_outdated: Callable[[], bool] = lambda: False
+    release: Callable[[], object] = lambda: None
+
+    def then(self, step: Callable[[DataFrame], DataFrame]) -> "Plan":
+        return replace(self, rows=step(self.rows))
+
+
+class PlanOutdated(Exception):
+    """Ends a query before a micro-batch has done anything, so that it can go on from there with a new plan."""
+
+
+class _Query:
+    """A running query."""
+
+    def __init__(self, running: StreamingQuery):
+        self.running = running
+
+    def attend[T](self, wait: Callable[[StreamingQuery], T]) -> T:
+        return wait(self.running)
+
+    def stop(self) -> None:
+        self.running.stop()
+
+
+class _PlannedQuery(_Query):
+    """A query that is restarted from its checkpoint whenever its plan is outdated, by whoever waits for it."""
+
+    def __init__(self, plan: Callable[[], Plan], action: BatchAction, launch: Callable[..., StreamingQuery]):
+        self._make_plan, self._action, self._launch = plan, action, launch
+        self._renewed_for: int | None = None
+        self._start()
+
+    def attend[T](self, wait: Callable[[StreamingQuery], T]) -> T:
+        while True:
+            try:
+                return wait(self.running)
+            except StreamingQueryException:
+                if not self._outdated:
+                    raise
+            self.stop()
+            self._start()
+
+    def stop(self) -> None:
+        self.running.stop()
+        self._plan.release()
+
+    def _start(self) -> None:
+        self._plan, self._outdated = self._make_plan(), False
+        self.running = self._launch(batch_writer(self._plan.rows, self._process))
+
+    def _process(self, batch: DataFrame, number: int) -> None:
+        # One renewal for a micro-batch is enough, or a table that never stops changing would stall the stream.
+        if number != self._renewed_for and self._plan.is_outdated():
+            self._renewed_for, self._outdated = number, True
+            raise PlanOutdated
+        # Without the cache, every action on the batch would decode it and update the state again.
+        with cached(batch):
+            if batch.count():
+                self._action(batch, number)
 
 
 class Streams:
@@ -45,13 +128,16 @@ class Streams:
     Each query keeps its progress in its own folder below ``checkpoint_root`` and resumes from there. With an
     ``interval`` such as ``"10 seconds"`` the queries run until they are stopped; without one they process what
     has arrived and finish. Leaving a ``with`` block waits for all of them.
+
+    ``state`` is a store beside the checkpoints, for what a job must remember for good and so keeps in tables.
     """
 
     def __init__(self, spark: SparkSession, checkpoint_root: str, interval: str | None = None):
         enable_overflow_checks(spark)
         self.spark = spark
         self.checkpoint_root = checkpoint_root.rstrip("/")
-        self.queries: list[StreamingQuery] = []
+        self.state = ParquetStore(spark, f"{self.checkpoint_root}/state-tables")
+        self._queries: list[_Query] = []
         self._trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
 
     def __enter__(self) -> Self:
@@ -64,38 +150,34 @@ class Streams:
         finally:
             self.stop()
 
-    def start(self, name: str, writer: DataStreamWriter, sql_settings: Mapping[str, str] | None = None) -> None:
-        """Start a query. It takes a copy of the session's settings, so ``sql_settings`` apply to it alone.
+    @property
+    def queries(self) -> list[StreamingQuery]:
+        return [query.running for query in self._queries]
 
-        Whatever the session has set itself goes before both these and the library's defaults.
-        """
-        partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(self.spark))}
-        defaults = {**STATE_SETTINGS, **partitions, **(sql_settings or {})}
-        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
-        configured = (
-            writer.queryName(f"{name}-{zlib.crc32(self.checkpoint_root.encode()):08x}")
-            .option("checkpointLocation", f"{self.checkpoint_root}/{name}")
-            .trigger(**self._trigger)
-        )
-        with _STARTING, settings(self.spark, unset):
-            self.queries.append(configured.start())
+    def start(self, name: str, writer: DataStreamWriter) -> None:
+        self._queries.append(_Query(self._launch(name, None, writer)))
 
     def each_batch(
         self,
         name: str,
-        rows: DataFrame,
-        action: Callable[[DataFrame], None],
-        mode: str = "append",
+        rows: DataFrame | Callable[[], Plan],
+        action: BatchAction,
         sql_settings: Mapping[str, str] | None = None,
     ) -> None:
-        """Hand every micro-batch to ``action``, which gets the last one again if the query stopped during it."""
-        self.start(name, batch_writer(rows, lambda batch, _: action(batch)).outputMode(mode), sql_settings)
+        """Hand each micro-batch that has rows to ``action``, the last one again if the query stopped during it."""
+        plan = partial(Plan, rows) if isinstance(rows, DataFrame) else rows
+        self._queries.append(_PlannedQuery(plan, action, partial(self._launch, name, sql_settings)))
 
     def to_table(
-        self, rows: DataFrame, store: Store, table: Table, sql_settings: Mapping[str, str] | None = None
+        self,
+        rows: DataFrame | Callable[[], Plan],
+        store: Store,
+        table: Table,
+        sql_settings: Mapping[str, str] | None = None,
     ) -> None:
         """Append a stream that emits each key once. Keys published before, even by a lost run, are skipped."""
-        self.each_batch(table.name, rows, store.appender(table), sql_settings=sql_settings)
+        append = store.stream_appender(table)
+        self.each_batch(table.name, rows, lambda batch, _: append(batch), sql_settings)
 
     def to_folder(self, name: str, rows: DataFrame, root: str, by_day_of: str) -> None:
         """Write rows exactly once as Parquet, in a ``utc_day`` folder for each day of a timestamp column."""
@@ -134,15 +216,31 @@ class Streams:
 
     def catch_up(self) -> None:
         """Block until the running queries have processed everything that has arrived so far."""
-        for query in self.queries:
-            query.processAllAvailable()
+        for query in self._queries:
+            query.attend(StreamingQuery.processAllAvailable)
 
     def wait(self) -> None:
         """Block until every query has ended, and raise as soon as one of them fails."""
-        running = list(self.queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
+        waiting, has_ended = list(self._queries), partial(StreamingQuery.awaitTermination, timeout=POLL_SECONDS)
+        while waiting:
+            waiting = [query for query in waiting if not query.attend(has_ended)]
 
     def stop(self) -> None:
-        for query in self.queries:
+        for query in self._queries:
             query.stop()
+
+    def _launch(self, name: str, sql_settings: Mapping[str, str] | None, writer: DataStreamWriter) -> StreamingQuery:
+        """A query takes a copy of the session's settings, so ``sql_settings`` apply to it alone.
+
+        Whatever the session has set itself goes before the library's defaults.
+        """
+        defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_partitions(self.spark))}
+        configured = (
+            writer.queryName(f"{name}-{zlib.crc32(self.checkpoint_root.encode()):08x}")
+            .option("checkpointLocation", f"{self.checkpoint_root}/{name}")
+            .trigger(**self._trigger)
+        )
+        with _STARTING:
+            unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+            with settings(self.spark, unset | dict(sql_settings or {})):
+                return configured.start()

@@ -3,11 +3,12 @@
 from pyspark.sql import functions as F
 
 from cellmeter.operators.lateness import with_watermark
-from cellmeter.operators.messages import decode, not_ahead, timed
+from cellmeter.operators.messages import decode, is_ahead, timed
 from cellmeter.reports.mobility import SESSION_GAP_SECONDS
 from cellmeter.sources.topic import Topic
 from cellmeter.stores.base import Store
 from cellmeter.stores.tables import DEVICE_SESSIONS
+from cellmeter.streaming.clock_guard import start_clock_guard
 from cellmeter.streaming.runner import Streams
 
 # Without this, all messages of a busy gateway would be shuffled to one task before any of them are merged.
@@ -22,7 +23,7 @@ def start_sessions(
     max_lead_seconds: int | None = None,
 ) -> None:
     """Append each session to ``device_sessions`` when the stream has moved a gap and a minute past its end."""
-    messages = not_ahead(timed(decode(topic.stream(), "received_at")), max_lead_seconds).dropna(subset="id")
+    messages = timed(decode(topic.stream(), "received_at")).where(~is_ahead(max_lead_seconds)).dropna(subset="id")
     sessions = (
         with_watermark(messages.withColumn("event_time", F.timestamp_seconds("timestamp")))
         .groupBy("id", F.session_window("event_time", f"{gap_seconds} seconds"))
@@ -34,4 +35,5 @@ def start_sessions(
         )
         .drop("session_window")
     )
+    start_clock_guard(streams, topic, store, DEVICE_SESSIONS.name, max_lead_seconds)
     streams.to_table(sessions, store, DEVICE_SESSIONS, _MERGE_BEFORE_SHUFFLE)

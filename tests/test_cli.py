@@ -38,11 +38,11 @@ OUTPUTS = {
     f"antenna-load {STORE} {STREAM}": "tables/antenna_load",
     f"sessions {STORE} {STREAM}": "tables/device_sessions",
     f"deduplicate {STORE} {STREAM} --topic-option maxFilesPerTrigger=1": "tables/clean_usage",
-    f"late-messages {STORE} {STREAM}": "tables/late_messages",
+    f"speed-layer {STORE} {STREAM} --archive {{work}}/archive --keep-late": "tables/email_sum",
     f"quarantine {STREAM} --archive {{work}}/archive --target {{work}}/rejects": "rejects",
     f"enrich {STORE} {STREAM} --target {{work}}/enriched": "enriched",
     f"antenna-state {STORE} --checkpoints {{work}}/checkpoints --reports {REPORTS}": "tables/antenna_state",
-    f"usage-before-errors {STREAM} --reports {REPORTS} --target {{work}}/pairs": "pairs",
+    f"usage-before-errors {STORE} {STREAM} --reports {REPORTS}": "tables/usage_before_errors",
 }
 
 

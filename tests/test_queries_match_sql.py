@@ -15,7 +15,7 @@ SIZE_DEPENDENT = [
     "late_usage_restatement",
     "quota_check_as_of",
     "speed_layer_job",
-    "stream_late_messages",
+    "stream_hourly_quota_alerts",
     "top_apps_per_antenna",
     "user_quota_1h",
 ]

@@ -4,8 +4,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cellmeter.folders import Workspace
-from cellmeter.functions.time import DAY
+from cellmeter.functions.time import DAY, HOUR
 from cellmeter.metrics import ANTENNA_1M, EMAIL_1M, SPEED_METRICS, read_metrics
+from cellmeter.operators.joins import BROADCAST_LIMIT_SETTING
 from cellmeter.plans.both_layers import archive_and_publish
 from cellmeter.plans.provisioning import import_users
 from cellmeter.session import settings
@@ -13,6 +14,7 @@ from cellmeter.sources.archive import read_archive, read_hour
 from cellmeter.stores.jdbc import JdbcStore
 from cellmeter.stores.parquet import ParquetStore
 from cellmeter.stores.tables import APP_1H_SUM, USERS
+from cellmeter.streaming.clock_guard import set_aside_table
 from cellmeter.streaming.pairing import PairedTopic
 from cellmeter.streaming.runner import Streams
 from cellmeter.streaming.speed_layer import start_archive, start_metrics, start_speed_layer
@@ -21,6 +23,10 @@ from tests.support import FEB_16, NO_BROADCASTS, assert_rows, at, crash_after, m
 START = FEB_16
 
 
+def last_plan(streams):
+    return streams.queries[0]._jsq.explainInternal(False)
+
+
 @pytest.fixture
 def run_antenna_totals(spark, producer, users, tmp_path):
     """Catch up with the topic and return all published minutes."""
@@ -48,11 +54,37 @@ def test_replaying_the_topic_without_a_checkpoint_repeats_no_window(producer, ru
     assert_rows(run_antenna_totals("new-checkpoints"), (at(START), 1), (at(START + 120), 2))
 
 
-def test_neither_a_stranger_nor_a_clock_far_ahead_closes_windows(producer, run_antenna_totals):
+def test_neither_a_stranger_nor_a_clock_far_ahead_closes_windows(spark, producer, run_antenna_totals, tmp_path, caplog):
     producer.send(message(START, size=1), message(START + 200, "stranger"), message(START + DAY), received=START)
     assert run_antenna_totals(max_lead_seconds=300).isEmpty()
     producer.send(message(START + 5, size=2), message(START + 120))
     assert_rows(run_antenna_totals(max_lead_seconds=300), (at(START), 3))
+    set_aside = ParquetStore(spark, str(tmp_path / "tables")).read(set_aside_table("speed_layer"))
+    assert_rows(set_aside.select("topic_offset", "timestamp"), (2, START + DAY))
+    assert "1 records dated too far ahead" in caplog.text
+
+
+def test_files_follow_the_size_of_a_batch_and_a_closed_hour_is_compacted(spark, producer, run_antenna_totals, tmp_path):
+    def files_after(second, antennas, file_size="64m"):
+        producer.send(*(message(second, antenna=f"n{number}") for number in range(antennas)), message(second + 120))
+        sizes = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_size}
+        with settings(spark, sizes):
+            run_antenna_totals()
+        return len(list(tmp_path.glob("tables/antenna_sum/period=2021021600/*.parquet")))
+
+    assert files_after(START, 200) == 1
+    assert files_after(START + 600, 5000, file_size="16k") > 3
+    assert files_after(START + HOUR, 1) == 1
+    assert run_antenna_totals().count() == 5203
+
+
+def test_an_empty_micro_batch_sends_nothing_to_the_database(spark, producer, users, tmp_path, monkeypatch):
+    store = JdbcStore.embedded(spark)
+    monkeypatch.setattr(store, "_loaded", None)
+    producer.send(message(START))
+    with Streams(spark, str(tmp_path / "run")) as streams:
+        start_metrics(streams, PairedTopic(producer.topic, users), store, [ANTENNA_1M])
+    assert store.read(ANTENNA_1M.table).isEmpty()
 
 
 def test_a_live_total_beyond_64_bits_fails_the_stream(producer, run_antenna_totals):
@@ -89,30 +121,30 @@ def test_a_failing_output_stops_all_and_a_restart_repeats_nothing(spark, produce
     assert_rows(read_archive(spark, archive), *archived)
 
 
-def test_users_added_to_the_database_count_without_a_restart(spark, producer, users, tmp_path):
-    store = JdbcStore.embedded(spark)
+def test_users_added_to_the_store_count_from_the_next_micro_batch(spark, producer, users, store, tmp_path):
     import_users(store, users.where("id = 'a'"))
-    with Streams(spark, str(tmp_path / "run"), "0 seconds") as streams:
-        start_metrics(streams, PairedTopic(producer.topic, store.read(USERS)), store, [EMAIL_1M])
-        producer.send(message(START, "b", 1))
+    room_for_one_user = {BROADCAST_LIMIT_SETTING: "100"}
+    with settings(spark, room_for_one_user), Streams(spark, str(tmp_path / "run"), "0 seconds") as streams:
+        start_metrics(streams, PairedTopic(producer.topic, store), store, [EMAIL_1M])
+        producer.send(message(START, "b", 1), message(START, "a", 4))
         streams.catch_up()
+        assert "BroadcastHashJoin" in last_plan(streams)
         import_users(store, users)
         producer.send(message(START, "b", 2), message(START + 120))
         streams.catch_up()
+        assert "SortMergeJoin" in last_plan(streams)
         streams.stop()
-    assert_rows(store.read(EMAIL_1M.table), ("ben@example.org", at(START), 2))
+    assert_rows(store.read(EMAIL_1M.table), ("ana@example.org", at(START), 4), ("ben@example.org", at(START), 2))
 
 
-def test_kept_users_are_not_shuffled_again_for_a_micro_batch(spark, producer, users, tmp_path, capsys):
+def test_unchanged_users_are_not_shuffled_again_for_a_micro_batch(spark, producer, users, tmp_path):
     store = ParquetStore(spark, str(tmp_path / "tables"))
     producer.send(message(START, "b", 2), message(START + 120))
     with settings(spark, NO_BROADCASTS), Streams(spark, str(tmp_path / "run")) as streams:
-        start_metrics(streams, PairedTopic(producer.topic, users, keep_users=True), store, [EMAIL_1M])
-    spark.catalog.clearCache()
+        start_metrics(streams, PairedTopic(producer.topic, users), store, [EMAIL_1M])
     assert_rows(store.read(EMAIL_1M.table), ("ben@example.org", at(START), 2))
 
-    streams.queries[0].explain()
-    join_inputs = capsys.readouterr().out.partition("SortMergeJoin")[2].partition("InMemoryTableScan")[0]
+    join_inputs = last_plan(streams).partition("SortMergeJoin")[2].partition("InMemoryTableScan")[0]
     assert join_inputs.count("Exchange") == 1
 
 

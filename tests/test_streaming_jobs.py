@@ -1,23 +1,26 @@
 """The other streaming jobs, each stopped and resumed; those that write tables also crash after a write."""
 
+import time
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cellmeter.functions.time import DAY, HOUR, delivery_every
+from cellmeter.functions.time import DAY, HOUR
+from cellmeter.metrics import ANTENNA_1M
 from cellmeter.plans.provisioning import import_users
 from cellmeter.schemas import ANTENNA_REPORT
 from cellmeter.sources.archive import read_archive
-from cellmeter.sources.topic import stream_files
+from cellmeter.sources.topic import FileTopic, stream_files
 from cellmeter.stores import tables
-from cellmeter.streaming import alerts, antennas, late_messages, quarantine
+from cellmeter.stores.parquet import ParquetStore
+from cellmeter.streaming import alerts, antennas, quarantine
 from cellmeter.streaming.deduplication import start_deduplication
 from cellmeter.streaming.enrichment import read_enriched, start_enrichment
 from cellmeter.streaming.pairing import PairedTopic
 from cellmeter.streaming.runner import Streams
 from cellmeter.streaming.sessions import start_sessions
-from cellmeter.streaming.speed_layer import start_antenna_load
+from cellmeter.streaming.speed_layer import start_antenna_load, start_metrics
 from tests.support import FEB_16, add_file, arrow_table, assert_rows, at, crash_after, message, usage_row
 
 START = FEB_16
@@ -39,8 +42,8 @@ def catch_up(spark, tmp_path):
 def crash(catch_up, store, monkeypatch):
     """Run a job until its store has finished a write, so that the next run gets that micro-batch again."""
 
-    def run(method, start, *arguments, calls=1):
-        crash_after(monkeypatch, store, method, calls)
+    def run(method, start, *arguments):
+        crash_after(monkeypatch, store, method)
         with pytest.raises(StreamingQueryException, match="Interruption"):
             catch_up(start, *arguments)
 
@@ -64,8 +67,27 @@ def report(spark, tmp_path):
     return send
 
 
+@pytest.fixture
+def rows_reread(monkeypatch):
+    """Start noting the number of rows in each read of a table from a kind of store."""
+
+    def watch(kind, watched):
+        read, counts = kind.read, []
+
+        def counting_read(self, table, *arguments, **keywords):
+            rows = read(self, table, *arguments, **keywords)
+            if table == watched:
+                counts.append(rows.count())
+            return rows
+
+        monkeypatch.setattr(kind, "read", counting_read)
+        return counts
+
+    return watch
+
+
 def test_an_alert_follows_its_total_and_is_withdrawn_within_quota(producer, paired, store, catch_up, crash):
-    job = (alerts.start_quota_alerts, paired, store, "2 days")
+    job = (alerts.start_quota_alerts, paired, store)
     producer.send(message(START, "a", 16), message(START, "b", 100), message(START + HOUR, "a", 20))
     crash("replace", *job)
     catch_up(*job)
@@ -78,6 +100,17 @@ def test_an_alert_follows_its_total_and_is_withdrawn_within_quota(producer, pair
     assert_rows(alerted, (15, at(START), 16), (100, at(START), 101))
 
 
+def test_alerts_survive_a_clock_far_ahead_and_merge_only_touched_hours(producer, paired, store, catch_up, rows_reread):
+    producer.send(*(message(START + day * DAY, "b") for day in range(4)), message(START - 30 * DAY), received=START)
+    catch_up(alerts.start_quota_alerts, paired, store)
+    producer.send(message(START, size=999), message(START - 30 * DAY, size=6), received=START)
+    counts = rows_reread(ParquetStore, tables.RUNNING_TOTALS)
+    [query] = catch_up(alerts.start_quota_alerts, paired, store).queries
+    assert counts == [2, 3] and not query.lastProgress.stateOperators
+    alerted = store.read(tables.QUOTA_ALERTS).select("date", "total_bytes")
+    assert_rows(alerted, (at(START), 999), (at(START - 30 * DAY), 16))
+
+
 def test_a_clone_is_found_although_its_messages_straddle_a_restart(producer, paired, store, catch_up):
     producer.send(*(message(START, device, antenna=antenna) for device in "ab" for antenna in ("n1", "n2", "n3", None)))
     catch_up(alerts.start_clone_alerts, paired, store)
@@ -88,7 +121,7 @@ def test_a_clone_is_found_although_its_messages_straddle_a_restart(producer, pai
 
 def test_a_message_counts_in_three_sliding_windows(producer, paired, store, catch_up, crash):
     producer.send(message(START, size=1), message(START + 360, size=2))
-    crash("append", start_antenna_load, paired, store, calls=2)
+    crash("append", start_antenna_load, paired, store)
     producer.send(message(START + 960, size=4))
     catch_up(start_antenna_load, paired, store)
     windows = [(at(START - 600), 1, 1), (at(START - 300), 2, 3), (at(START), 2, 3)]
@@ -104,7 +137,7 @@ def test_a_stream_tells_how_much_it_dropped_as_too_late(producer, paired, store,
 
 def test_a_session_goes_on_across_a_restart_and_a_pause_of_exactly_the_gap(producer, store, catch_up, crash):
     producer.send(message(START, "b", None), message(START + 700, "a", 1))
-    crash("append", start_sessions, producer.topic, store, calls=2)
+    crash("append", start_sessions, producer.topic, store)
     producer.send(message(START + 1300, "a", 2), message(START + 1901, "a", 4), message(START + 1960, "b"))
     catch_up(start_sessions, producer.topic, store)
     closed = [("b", at(START), at(START), 1, None), ("a", at(START + 700), at(START + 1300), 2, 3)]
@@ -121,18 +154,28 @@ def test_a_copy_is_removed_however_late_it_comes(producer, store, catch_up, cras
     assert_rows(clean, (START, "a", 10), (START, None, None), (START, "a", 11), (START + 30 * DAY, "a", 10))
 
 
-def test_lateness_depends_on_deliveries_and_not_on_micro_batches(producer, users, store, catch_up, crash):
-    job = (late_messages.start_late_messages, producer.topic, users, store, delivery_every(60))
-    producer.send(message(START + 180), message(START + 3000, "stranger"), received=START)
-    catch_up(*job)
-    producer.send(message(START, size=1), received=START + 5)
-    producer.send(message(START + 119, size=2), message(START + 120, size=3), received=START + HOUR)
+def test_deduplication_rereads_only_the_seconds_of_a_batch(producer, store, catch_up, rows_reread):
+    producer.send(*(message(START + second) for second in range(100)))
+    catch_up(start_deduplication, producer.topic, store)
+    producer.send(message(START + 7), message(START + 100))
+    counts = rows_reread(type(store), tables.CLEAN_USAGE)
+    catch_up(start_deduplication, producer.topic, store)
+    assert counts == [1] and store.read(tables.CLEAN_USAGE).count() == 101
+
+
+def test_a_message_is_either_in_its_window_or_late_never_both(spark, producer, users, store, catch_up, crash):
+    file_by_file = PairedTopic(FileTopic(spark, producer.topic.path, {"maxFilesPerTrigger": "1"}), users)
+    job = (partial(start_metrics, keep_late=True), file_by_file, store, [ANTENNA_1M])
+    producer.send(message(START + 180, size=1), message(START, size=2), message(START + 3000, "stranger"))
+    time.sleep(0.01)
+    producer.send(message(START + 119, size=4), message(START + 120, size=8), received=START + HOUR)
     crash("append", *job)
-    producer.send(message(START, size=4), message(START, "stranger"), received=START + 5 * HOUR)
+    catch_up(*job)
+    producer.send(message(START, size=16), message(START, "stranger"), message(START + 600), received=START + HOUR)
     catch_up(*job)
 
-    assert_rows(store.read(tables.LATE_MESSAGES).select("bytes", "cutoff"), (2, START + 120), (4, START + 120))
-    assert late_messages.late_per_delivery(store) == {START // HOUR + 1: 1, START // HOUR + 5: 1}
+    assert_rows(store.read(ANTENNA_1M.table).select("total_bytes"), (1,), (2,), (8,))
+    assert_rows(store.read(tables.LATE_MESSAGES).select("bytes", "cutoff"), (4, START + 120), (16, START + 120))
 
 
 def test_every_record_is_either_archived_or_quarantined(spark, producer, catch_up, tmp_path):
@@ -171,13 +214,19 @@ def test_an_older_report_never_overwrites_a_newer_state(report, store, catch_up,
     assert_rows(store.read(tables.ANTENNA_STATE), *states)
 
 
-@pytest.mark.parametrize("max_delay", [None, "1 day"])
-def test_errors_meet_usage_whichever_arrives_first(spark, producer, report, catch_up, tmp_path, max_delay):
-    output, error = str(tmp_path / "pairs"), START + 1500
-    producer.send(*(message(error - before, size=before) for before in (1201, 1200, 0, -1)))
-    catch_up(antennas.start_usage_before_errors, producer.topic, report((error, "n2", -1)), output, max_delay)
+def test_errors_meet_usage_whichever_arrives_first_however_late(producer, report, store, catch_up, crash, rows_reread):
+    error, month_later = START + 1500, START + 30 * DAY
+    producer.send(*(message(error - before, size=before) for before in (1201, 1200, 0, -1)), message(month_later))
+    reports = report((error, "n2", -1), (month_later, "n3", -1))
+    catch_up(antennas.start_usage_before_errors, producer.topic, reports, store)
     producer.send(message(error - 7, size=7, antenna="n2"))
-    reports = report((error, "n1", -1), (error, "n2", -1), (error + 1, "n2", -2))
-    catch_up(antennas.start_usage_before_errors, producer.topic, reports, output, max_delay)
-    pairs = antennas.read_usage_before_errors(spark, output).select("antenna_id", "bytes")
+    report((error, "n1", -1), (error, "n1", -1), (error + 1, "n2", -2))
+    counts = rows_reread(ParquetStore, tables.SEEN_USAGE)
+    crash("append_new", antennas.start_usage_before_errors, producer.topic, reports, store)
+    assert counts == [5]
+
+    report((error, "n2", -1))
+    [query] = catch_up(antennas.start_usage_before_errors, producer.topic, reports, store).queries
+    assert not query.lastProgress.stateOperators
+    pairs = store.read(tables.USAGE_BEFORE_ERRORS).select("antenna_id", "bytes")
     assert_rows(pairs, ("n1", 1200), ("n1", 0), ("n2", 7))

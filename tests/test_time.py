@@ -6,7 +6,6 @@ from cellmeter.functions.time import (
     HOUR,
     LAST_SECOND_OF_9999,
     delivery_at,
-    delivery_every,
     epoch_seconds,
     first_second_from,
     hour_folder,
@@ -52,4 +51,4 @@ def test_fractions_of_a_second_round_the_right_way_on_both_sides_of_the_epoch(sp
 
 def test_a_delivery_includes_its_first_instant(spark):
     arrivals = frame(spark, columns(received_at=TIMESTAMP), [(at(299.9),), (at(300),), (at(900),)])
-    assert_rows(arrivals.select(delivery_at(at(300), at(600)), delivery_every(5)), (1, 0), (2, 1), (3, 3))
+    assert_rows(arrivals.select(delivery_at(at(300), at(600))), (1,), (2,), (3,))
