@@ -69,14 +69,14 @@ def report(spark, tmp_path):
 
 @pytest.fixture
 def rows_reread(monkeypatch):
-    """Start noting the number of rows in each read of a table from a kind of store."""
+    """Start noting the number of rows in each non-empty read of a table from a kind of store."""
 
     def watch(kind, watched):
         read, counts = kind.read, []
 
         def counting_read(self, table, *arguments, **keywords):
             rows = read(self, table, *arguments, **keywords)
-            if table == watched:
+            if table == watched and not rows.isEmpty():
                 counts.append(rows.count())
             return rows
 
