@@ -14,13 +14,23 @@ INLINE = frozenset(
     "small source span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-NOT_TEXT = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+NOT_TEXT = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
+PARAGRAPHS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
 # An element on the left ends one on the right that was left open.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Elements, roles and the words of class names and ids by which pages mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
+FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog menu menubar navigation search".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share "
@@ -42,7 +52,7 @@ class _Element:
 
 
 class Outline(HTMLParser):
-    """``blocks`` are a page's texts in order, and ``subtrees`` are each a hash with a range of these blocks.
+    """``blocks`` are a page's texts in order, and ``subtrees`` are each a hash, a tag and a range of these blocks.
 
     A hash covers an element's name, its texts and its children's hashes, but no attributes, which often carry ids
     of their own. Broken markup is read much as a browser would: stray end tags are ignored, open ones are closed.
@@ -51,7 +61,7 @@ class Outline(HTMLParser):
     def __init__(self, html: str):
         super().__init__()
         self.blocks: list[str] = []
-        self.subtrees: list[tuple[int, int, int]] = []
+        self.subtrees: list[tuple[int, str, int, int]] = []
         self._marked: dict[str, list[tuple[int, int]]] = {"furniture": [], "article": [], "main": [], "links": []}
         self._open, self._open_tags = [_Element("", 0)], Counter()
         self._pieces: list[str] = []
@@ -75,9 +85,19 @@ class Outline(HTMLParser):
                 return chosen
         return [a and not b for a, b in zip(allowed, self._inside("links"), strict=True)]
 
+    def subtrees_with_boxes(self) -> list[tuple[int, int, int, bool]]:
+        """Each subtree's hash and range, and whether it is a box: a container beside the article, with little text."""
+        lengths, in_article = [0, *accumulate(map(len, self.blocks))], self._inside("article")
+
+        def is_box(tag: str, first: int, stop: int) -> bool:
+            return not (tag in PARAGRAPHS or in_article[first] or 3 * (lengths[stop] - lengths[first]) > lengths[-1])
+
+        return [(digest, first, stop, is_box(tag, first, stop)) for digest, tag, first, stop in self.subtrees]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = {name: value or "" for name, value in attrs}
-        hidden = tag in NOT_TEXT or "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+        style = attributes.get("style", "").replace(" ", "")
+        hidden = tag in NOT_TEXT or "hidden" in attributes or "display:none" in style
         self._in_link |= tag == "a" and "href" in attributes
         if tag in INLINE and not hidden and not self._open[-1].hidden:
             return
@@ -133,7 +153,7 @@ class Outline(HTMLParser):
             parent, blocks = self._open[-1], (element.first_block, len(self.blocks))
             element.digest.update(element.tag.encode())
             parent.digest.update(digest := element.digest.digest())
-            self.subtrees.append((int.from_bytes(digest, signed=True), *blocks))
+            self.subtrees.append((int.from_bytes(digest, signed=True), element.tag, *blocks))
             # Whatever wraps the main element or a headlined article is a frame for the page and no furniture.
             if element.role and not (element.role == "furniture" and element.holds_content):
                 self._marked[element.role].append(blocks)

@@ -4,12 +4,12 @@ What a site repeats on many of its pages is its template: menus, notices, teaser
 calls them. Each page is parsed once into blocks of text and hashes of its element subtrees. Spark counts these
 hashes by host, and deletes from every page the subtrees that recur.
 
-Counting cannot see furniture that changes from page to page, such as adverts and comments, nor anything on a host
-with a single page. So blocks that the page's own markup sets apart from the article go as well.
+Counting cannot see furniture that differs on every page, such as reader comments, nor anything on a host with
+very few pages. So blocks that the page's own markup sets apart from the article go as well.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.folders import Workspace
@@ -19,14 +19,26 @@ from cellmeter.llm.tasks import per_slice, short_lived_shuffles
 from cellmeter.operators.joins import lookup
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
-_OUTLINE = "blocks array<string>, content array<boolean>, subtrees array<struct<hash: long, first: int, stop: int>>"
-_SUBTREE = pa.struct({"hash": pa.int64(), "first": pa.int32(), "stop": pa.int32()})
+_OUTLINE = """
+    blocks array<string>,
+    content array<boolean>,
+    subtrees array<struct<hash: long, first: int, stop: int, box: boolean>>
+"""
+_SUBTREE = pa.struct({"hash": pa.int64(), "first": pa.int32(), "stop": pa.int32(), "box": pa.bool_()})
 
 
-def extract(pages: DataFrame, min_pages: int = 4, min_share: float = 0.6, *, use_markup: bool = True) -> DataFrame:
+def extract(
+    pages: DataFrame,
+    *,
+    min_pages: int = 4,
+    min_share: float = 0.6,
+    min_box_share: float = 0.01,
+    use_markup: bool = True,
+) -> DataFrame:
     """For each row of ``page_id``, ``url`` and ``html``, the first two, the main ``text`` and ``template_blocks``.
 
-    A subtree is template if it is on at least ``min_pages`` and ``min_share`` of its host's pages. Pages with the
+    A subtree is template if it is on at least ``min_pages`` and ``min_share`` of its host's pages. Sites rotate
+    their menus and adverts, so for a small container outside the article ``min_box_share`` is enough. Pages with the
     same content count once, so that repeated rows and mirrors of an article do not erase it. Hosts compare without
     case and port; a page whose ``url`` is null or names no host has no template.
 
@@ -42,8 +54,9 @@ def extract(pages: DataFrame, min_pages: int = 4, min_share: float = 0.6, *, use
         )
     )
     with short_lived_shuffles(pages.sparkSession):
-        templates = workspace.save(_templates(outlines, min_pages, min_share))
-    deleted = F.filter("subtrees", lambda subtree: F.array_contains("template", subtree["hash"]))
+        share = F.when(F.col("box"), min_box_share).otherwise(min_share)
+        templates = workspace.save(_templates(outlines, min_pages, share))
+    deleted = F.filter("subtrees", lambda it: F.array_contains("template", F.xxhash64(it["hash"], it["box"])))
     places = F.array_distinct(F.flatten(F.transform(deleted, lambda it: F.sequence(it["first"], it["stop"] - 1))))
     allowed = F.transform("content", lambda is_content, place: F.when(is_content | F.lit(not use_markup), place))
     kept = F.transform(F.array_except(F.array_compact(allowed), "deleted"), lambda place: F.col("blocks")[place])
@@ -54,7 +67,7 @@ def extract(pages: DataFrame, min_pages: int = 4, min_share: float = 0.6, *, use
     )
 
 
-def _templates(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+def _templates(outlines: DataFrame, min_pages: int, min_share: Column) -> DataFrame:
     """For each ``host``, the hashes of its ``template``: at most its mean subtrees per page over ``min_share``.
 
     All counts are summed within tasks first, so a host may hold any share of the pages.
@@ -62,16 +75,17 @@ def _templates(outlines: DataFrame, min_pages: int, min_share: float) -> DataFra
     hosted = outlines.dropna(subset="host").where(F.size("subtrees") > 0)
     sizes = hosted.groupBy("host").agg(F.count_distinct("version").alias("host_pages"))
     recurring = (
-        hosted.select("host", "version", F.explode("subtrees.hash").alias("hash"))
-        .groupBy("host", "hash")
+        hosted.select("host", "version", F.inline("subtrees"))
+        .groupBy("host", "hash", "box")
         .agg(F.count_distinct("version").alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
     widespread = lookup(recurring, sizes, ["host"]).where(F.col("pages") >= min_share * F.col("host_pages"))
-    return widespread.groupBy("host").agg(F.collect_list("hash").alias("template"))
+    return widespread.groupBy("host").agg(F.collect_list(F.xxhash64("hash", "box")).alias("template"))
 
 
 def _outlines(pages: pa.Array) -> pa.StructArray:
-    outlines = [(page.blocks, page.marked_as_content(), page.subtrees) for page in map(Outline, pages.to_pylist())]
+    parsed = map(Outline, pages.to_pylist())
+    outlines = [(page.blocks, page.marked_as_content(), page.subtrees_with_boxes()) for page in parsed]
     fields = {"blocks": pa.list_(pa.string()), "content": pa.list_(pa.bool_()), "subtrees": pa.list_(_SUBTREE)}
     return pa.array(outlines, pa.struct(fields))

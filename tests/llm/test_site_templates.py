@@ -55,6 +55,12 @@ def test_only_what_recurs_on_most_pages_of_one_host_is_deleted(spark, use_markup
     assert sorted(found) == [*expected, (10, "Welcome\nRead us daily\nAlone\nAll rights reserved", 0)]
 
 
+def test_rotating_boxes_are_deleted_without_any_hint_in_their_markup(spark):
+    rows = [(at, "http://a.example", f"<div>Offer {at % 10}</div><p>{prose(at)}<p>Motto {at % 3}") for at in range(40)]
+    found = tuples(extract(pages_of(spark, rows)), "page_id", "text")
+    assert sorted(found) == [(at, f"{prose(at)}\nMotto {at % 3}") for at in range(40)]
+
+
 def test_mirrors_repeated_rows_nulls_and_a_very_long_page(spark):
     lines = [f"line {number}" for number in range(60_000)]
     cases = [(page_id, "http://a.example", f"<div class=ad>{page_id}</div><p>Mirrored", "Mirrored") for page_id in range(6)]
