@@ -37,7 +37,11 @@ _PIECES_AT_A_TIME = 1 << 16
 
 
 class ByteBpe:
-    """A vocabulary of byte strings, whose ranks are both their ids and their order of merging."""
+    """A vocabulary of byte strings, whose ranks are both their ids and their order of merging.
+
+    What counts as a letter or digit in the pattern follows the Unicode version of the ``regex`` package. A tool
+    built on an older version may split differently around characters that have been added since.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):

@@ -39,8 +39,8 @@ def test_odd_rows_encode_like_the_library_and_decode_to_themselves(spark, vocabu
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.text() | st.text("aeinst' \n.0é", max_size=80))
-def test_any_text(vocabulary, expected_ids, text):
+@given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("aeinst' \n.0é", max_size=80))
+def test_any_text_of_characters_that_unicode_versions_agree_on(vocabulary, expected_ids, text):
     assert vocabulary.encode(pa.array([text])).to_pylist() == [expected_ids(text)]
 
 
