@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellmeter.folders import Folder
 from cellmeter.llm.arrays import column_hashes, offsets_of, ranges, to_struct

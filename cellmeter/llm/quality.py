@@ -72,8 +72,8 @@ def preferences_from_labels(labels: DataFrame, max_labelled: int, rivals: int =
     sizes = dict(seated.groupBy("label").count().collect())
     other_size = F.when(F.col("label") == 1, sizes.get(0, 1)).otherwise(sizes.get(1, 1))
     seats = F.array(*(F.pmod(F.xxhash64("doc_id", F.lit(draw)), other_size) + 1 for draw in range(rivals)))
-    challengers = seated.select(F.col("doc_id").alias("rival"), (1 - F.col("label")).alias("label"), seats.alias("seat"))
-    met = challengers.withColumn("seat", F.explode("seat")).join(seated, ["label", "seat"])
+    challengers = seated.withColumn("seat", F.explode(seats)).withColumn("label", 1 - F.col("label"))
+    met = challengers.withColumnRenamed("doc_id", "rival").join(seated, ["label", "seat"])
     won = F.col("label") == 1
     return met.select(
         F.when(won, F.col("doc_id")).otherwise(F.col("rival")).alias("winner"),

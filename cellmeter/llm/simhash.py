@@ -64,16 +64,15 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int =
     return unpacked(keyed(docs).dropDuplicates(ROW_KEY).join(keepers, ROW_KEY, "left_semi"))
 
 
-def links(
-    fingerprints: DataFrame, max_distance: int, positions: int, block_length: int = BLOCK_LENGTH
-) -> DataFrame:
+def links(fingerprints: DataFrame, max_distance: int, positions: int, block_length: int = BLOCK_LENGTH) -> DataFrame:
     """Edges that connect distinct fingerprints just as all pairs within ``max_distance`` bits would.
 
     Each list is that of ``positions`` byte positions at once. Of a pair's matching bytes, the first ``positions``
     lie among the first ``max_distance + positions``, so lists for later bytes would add nothing. A task returns only
     a spanning forest of what it finds, so the edges number no more than the index entries.
     """
-    masks = [sum(0xFF << 8 * at for at in chosen) for chosen in combinations(range(max_distance + positions), positions)]
+    choices = combinations(range(max_distance + positions), positions)
+    masks = [sum(0xFF << 8 * at for at in chosen) for chosen in choices]
     postings = fingerprints.withColumn("mask", F.explode(F.lit(np.array(masks, np.uint64).view(np.int64))))
     postings = postings.withColumn("bytes", F.col("fingerprint").bitwiseAND(F.col("mask")))
     long_lists = (

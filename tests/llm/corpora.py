@@ -62,8 +62,7 @@ def corpus(spark, rows):
 
 
 def labels_of(spark, rows):
-    schema = pa.schema({"doc_id": pa.int64(), "label": pa.int32()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema))
+    return spark.createDataFrame(rows, "doc_id long, label int").coalesce(1)
 
 
 def tuples(frame, *columns):

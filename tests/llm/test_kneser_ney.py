@@ -55,7 +55,9 @@ class Textbook:
         return sum(math.log10(self.probability(gram)) for gram in self.grams(text))
 
 
-@pytest.mark.parametrize(("order", "shard_bytes", "odd"), [(1, 4000, 7), (2, 4000, 7), (3, 400_000, None), (5, 4000, 7)])
+@pytest.mark.parametrize(
+    ("order", "shard_bytes", "odd"), [(1, 4000, 7), (2, 4000, 7), (3, 400_000, None), (5, 4000, 7)]
+)
 def test_scores_equal_the_textbook_model(spark, tmp_path, monkeypatch, order, shard_bytes, odd):
     monkeypatch.setattr(kneser_ney, "TEXT_BYTES_PER_SHARD", shard_bytes)
     training = [*((doc_id, prose(doc_id % 37, 30 + doc_id % 5)) for doc_id in range(120)), *ODD_ROWS[:odd]]

@@ -81,10 +81,10 @@ def test_components_larger_than_a_task(spark):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(3, prose(1)), (2, prose(1)), (2, prose(1)), (None, prose(1)), (2, prose(2)), (None, prose(3)), (None, prose(3))]
-    docs = corpus(spark, [*rows, (7, None), (8, " ")])
+    a, b, c = map(prose, range(3))
+    docs = corpus(spark, [(3, a), (2, a), (2, a), (None, a), (2, b), (None, c), (None, c), (7, None), (8, " ")])
     kept = simhash.drop_near_duplicates(docs)
-    assert Counter(tuples(kept, "doc_id", "text")) == Counter([(2, prose(1)), (2, prose(2)), (None, prose(3)), (7, None)])
+    assert Counter(tuples(kept, "doc_id", "text")) == Counter([(2, a), (2, b), (None, c), (7, None)])
     assert kept.dtypes == docs.dtypes
     assert_extra_columns_survive(kept)
 

@@ -63,7 +63,7 @@ def test_rotating_boxes_are_deleted_without_any_hint_in_their_markup(spark):
 
 def test_mirrors_repeated_rows_nulls_and_a_very_long_page(spark):
     lines = [f"line {number}" for number in range(60_000)]
-    cases = [(page_id, "http://a.example", f"<div class=ad>{page_id}</div><p>Mirrored", "Mirrored") for page_id in range(6)]
+    cases = [(at, "http://a.example", f"<div class=ad>{at}</div><p>Mirrored", "Mirrored") for at in range(6)]
     cases += [(None, None, f"<p>Hostless<p>{number}", f"Hostless\n{number}") for number in range(6)]
     cases += [(7, "http://b.example", "<p>Same row", "Same row")] * 6
     cases += [(8, "", None, ""), (9, "not a url %", "<p>".join(lines), "\n".join(lines))]

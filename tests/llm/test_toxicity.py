@@ -39,7 +39,7 @@ def test_unseen_documents_are_classified_from_their_whole_texts(spark, network):
 def test_wider_filters_learn_a_phrase_of_harmless_words():
     labels = np.arange(600) % 2
     phrases = ["away go", "go away"]
-    texts = pa.array([f"{prose(seed, 4)} {phrases[label]} {prose(seed + 1000, 4)}" for seed, label in enumerate(labels)])
+    texts = pa.array([f"{prose(at, 4)} {phrases[label]} {prose(at + 1000, 4)}" for at, label in enumerate(labels)])
     fitted = TextCnn.fit(word_buckets(texts[:500]), labels[:500], Training())
     assert np.mean((fitted.scores(texts[500:]).to_numpy() >= 0.5) == labels[500:]) >= 0.95
 
@@ -63,7 +63,8 @@ def test_each_language_with_enough_labels_gets_its_own_threshold(spark):
     levels = {"shy": (0.05, 0.205), "loud": (0.705, 1.0), "plain": (0.1, 0.9), None: (0.705, 1.0)}
     rows = [(lang, scores[label], label) for lang, scores in levels.items() for label in (0, 1, 0, 1)]
     rows += [("rare", 0.705, 0), ("rare", 0.9, 1)]
-    scored = spark.createDataFrame([(at, *row) for at, row in enumerate(rows)], "doc_id long, lang string, score double, label int")
+    numbered = [(at, *row) for at, row in enumerate(rows)]
+    scored = spark.createDataFrame(numbered, "doc_id long, lang string, score double, label int")
     judged = toxicity.judge(scored, toxicity.calibrate(scored, scored, min_examples=2))
     assert dict(tuples(judged, "lang", "threshold")) == {"shy": 0.2, "loud": 0.71, "plain": 0.5, None: 0.5, "rare": 0.5}
     assert set(tuples(judged.where("rejected <> (label = 1)"), "lang")) == {(None,), ("rare",)}
@@ -72,8 +73,10 @@ def test_each_language_with_enough_labels_gets_its_own_threshold(spark):
 def test_dropping_leaves_the_other_rows_and_all_columns_unchanged(spark, network):
     docs = corpus(spark, [(1, text_of(405), "a"), (2, text_of(405), "lenient"), (3, None), (3, None)])
     docs = docs.withColumns(dict.fromkeys(("score", "threshold", "rejected"), F.lit("own")))
-    kept = toxicity.drop_toxic(docs, network, spark.createDataFrame([("lenient", 1.1)], "lang string, threshold double"))
-    assert kept.dtypes == docs.dtypes and sorted(tuples(kept, "doc_id", "score")) == [(2, "own"), (3, "own"), (3, "own")]
+    thresholds = spark.createDataFrame([("lenient", 1.1)], "lang string, threshold double")
+    kept = toxicity.drop_toxic(docs, network, thresholds)
+    assert kept.dtypes == docs.dtypes
+    assert sorted(tuples(kept, "doc_id", "score")) == [(2, "own"), (3, "own"), (3, "own")]
     assert_extra_columns_survive(kept)
 
 

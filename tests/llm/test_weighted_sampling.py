@@ -13,14 +13,22 @@ from tests.llm.corpora import ODD_ROWS, assert_extra_columns_survive, corpus, pr
 
 @pytest.mark.parametrize(
     ("first", "second"),
-    [([1], [3]), ([0.1, 5, 2], [0.3, 1, 2]), ([1, 1, 0], [0, 1, 1]), ([100, 1], [1, 100]), ([2, 7], [2, 7]), ([1, 0], [0, 1])],
+    [
+        ([1], [3]),
+        ([0.1, 5, 2], [0.3, 1, 2]),
+        ([1, 1, 0], [0, 1, 1]),
+        ([100, 1], [1, 100]),
+        ([2, 7], [2, 7]),
+        ([1, 0], [0, 1]),
+    ],
 )
 def test_the_collision_rate_is_the_generalised_jaccard_similarity(first, second):
     weights = np.array([*first, *second], float)
     terms = np.tile(np.arange(len(first), dtype=np.uint64), 2)
     samples = sample_sets(terms[weights > 0], weights[weights > 0], np.array([0, np.count_nonzero(first)]), 3000)
     expected = np.minimum(first, second).sum() / np.maximum(first, second).sum()
-    assert np.mean(samples[0] == samples[1]) == pytest.approx(expected, abs=4 * math.sqrt(expected * (1 - expected) / 3000))
+    deviation = math.sqrt(expected * (1 - expected) / 3000)
+    assert np.mean(samples[0] == samples[1]) == pytest.approx(expected, abs=4 * deviation)
 
 
 def test_likeness_estimates_the_similarity_of_texts(spark):
@@ -28,7 +36,8 @@ def test_likeness_estimates_the_similarity_of_texts(spark):
         return Counter({term: 1 + math.log(count) for term, count in Counter(text.split()).items()})
 
     pairs = [(prose(seed, 300), f"{prose(seed, 10 * seed)} {prose(seed + 50, 300 - 10 * seed)}") for seed in range(31)]
-    signed = with_fingerprints(spark.createDataFrame(pairs, "a string, b string").coalesce(2), {"a": "x", "b": "y"}, 512)
+    texts = spark.createDataFrame(pairs, "a string, b string").coalesce(2)
+    signed = with_fingerprints(texts, {"a": "x", "b": "y"}, 512)
     found = np.ravel(tuples(signed, likeness(F.col("x"), F.col("y"))))
     errors = found - [(weights(a) & weights(b)).total() / (weights(a) | weights(b)).total() for a, b in pairs]
     assert abs(errors).max() < 0.08 and abs(errors.mean()) < 0.02
