@@ -1,7 +1,7 @@
 """Reducing one HTML page to its blocks of text and a hash for each element subtree that holds some."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import accumulate, pairwise
@@ -36,8 +36,11 @@ FURNITURE_WORDS = frozenset(
     "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
+# Words by which pages without an article or main element name the container of their text.
+CONTENT_WORDS = frozenset("article content entry main post story".split())
 _NEGATIONS = frozenset(("has", "no", "with", "without"))
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 @dataclass
@@ -62,12 +65,12 @@ class Outline(HTMLParser):
         super().__init__()
         self.blocks: list[str] = []
         self.subtrees: list[tuple[int, str, int, int]] = []
-        self._marked: dict[str, list[tuple[int, int]]] = {"furniture": [], "article": [], "main": [], "links": []}
+        self._marked: dict[str, list[tuple[int, int]]] = defaultdict(list)
         self._open, self._open_tags = [_Element("", 0)], Counter()
         self._pieces: list[str] = []
         self._in_link = self._has_plain_text = False
-        # The parser rejects unknown marked sections, which a browser takes for comments.
-        self.feed(html.replace("<![", "<!_["))
+        # The parser would fail on unknown marked sections, which a browser takes for comments, and on huge numbers.
+        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<!_[")))
         self.close()
         self._end_block()
         while len(self._open) > 1:
@@ -77,20 +80,25 @@ class Outline(HTMLParser):
         """For each block, whether the page's own markup allows it to be main text.
 
         Furniture never is. If other text lies in an article, or else in the main element, only that is. On a page
-        that marks neither, blocks made only of links are taken for menus.
+        that has neither, blocks made only of links are taken for menus, and containers that are named for content
+        are believed if they hold most of what is left, in which case only a headline may stand outside them.
         """
-        allowed = [not inside for inside in self._inside("furniture")]
-        for role in ("article", "main"):
-            if any(chosen := [a and b for a, b in zip(allowed, self._inside(role), strict=True)]):
-                return chosen
-        return [a and not b for a, b in zip(allowed, self._inside("links"), strict=True)]
+        allowed = set(range(len(self.blocks))) - self._inside("furniture")
+        chosen = allowed & self._inside("article") or allowed & self._inside("main")
+        if not chosen:
+            allowed -= self._inside("links")
+            named = allowed & self._inside("named")
+            believed = 2 * self._length(named) > self._length(allowed)
+            chosen = named | (allowed & self._inside("headline")) if believed else allowed
+        return [place in chosen for place in range(len(self.blocks))]
 
     def subtrees_with_boxes(self) -> list[tuple[int, int, int, bool]]:
         """Each subtree's hash and range, and whether it is a box: a container beside the article, with little text."""
         lengths, in_article = [0, *accumulate(map(len, self.blocks))], self._inside("article")
 
         def is_box(tag: str, first: int, stop: int) -> bool:
-            return not (tag in PARAGRAPHS or in_article[first] or 3 * (lengths[stop] - lengths[first]) > lengths[-1])
+            is_small = 3 * (lengths[stop] - lengths[first]) <= lengths[-1]
+            return is_small and tag not in PARAGRAPHS and first not in in_article
 
         return [(digest, first, stop, is_box(tag, first, stop)) for digest, tag, first, stop in self.subtrees]
 
@@ -101,7 +109,7 @@ class Outline(HTMLParser):
         self._in_link |= tag == "a" and "href" in attributes
         if tag in INLINE and not hidden and not self._open[-1].hidden:
             return
-        if tag not in INLINE and tag not in NOT_TEXT:
+        if tag not in INLINE and tag not in NOT_TEXT and tag not in VOID:
             while self._open[-1].tag == "p" or self._open[-1].tag in ENDS.get(tag, ()):
                 self._close_innermost()
         hidden |= self._open[-1].hidden
@@ -127,14 +135,19 @@ class Outline(HTMLParser):
         for content in ("article", "main"):
             if content == tag or content == role:
                 return "furniture" if "comment" in attributes.get("class", "").split() else content
-        marks = {tag} & FURNITURE_TAGS | {role} & FURNITURE_ROLES
+        names = set()
         if attributes and tag not in ("html", "body"):
             words = map(str.lower, _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}"))
-            marks |= {word for before, word in pairwise(["", *words]) if before not in _NEGATIONS} & FURNITURE_WORDS
-        if self._open_tags["article"]:
+            names = {word for before, word in pairwise(["", *words]) if before not in _NEGATIONS}
+        marks = ({tag} & FURNITURE_TAGS) | ({role} & FURNITURE_ROLES) | (names & FURNITURE_WORDS)
+        if self._open_tags["article"] or self._open_tags["main"] or names & {"article", "entry", "post"}:
             # An article's own header holds its headline.
             marks -= {"header"}
-        return "furniture" if marks else None
+        if marks:
+            return "furniture"
+        if tag == "h1":
+            return "headline"
+        return "named" if names & CONTENT_WORDS and tag not in PARAGRAPHS else None
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
@@ -157,14 +170,17 @@ class Outline(HTMLParser):
             # Whatever wraps the main element or a headlined article is a frame for the page and no furniture.
             if element.role and not (element.role == "furniture" and element.holds_content):
                 self._marked[element.role].append(blocks)
-            is_content = element.role == "main" or (element.role == "article" and element.holds_headline)
+            is_content = element.role == "main" or (element.role in ("article", "named") and element.holds_headline)
             parent.holds_content |= element.holds_content or is_content
             parent.holds_headline |= element.holds_headline
         return element.tag
 
-    def _inside(self, role: str) -> list[bool]:
+    def _length(self, places: set[int]) -> int:
+        return sum(len(self.blocks[place]) for place in places)
+
+    def _inside(self, role: str) -> set[int]:
         changes = [0] * (len(self.blocks) + 1)
         for first, stop in self._marked[role]:
             changes[first] += 1
             changes[stop] -= 1
-        return [depth > 0 for depth in accumulate(changes[:-1])]
+        return {place for place, depth in enumerate(accumulate(changes)) if depth}

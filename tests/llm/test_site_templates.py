@@ -23,6 +23,11 @@ MAIN_TEXTS = {
     "<div class=has-sidebar><div><a href=a>A</a> | <a href=b>B</a></div><p>see <a href=c>C</a></div>": "see C",
     "<table><tr><td class=menu>m<td>one<tr><td>two</table>": "one\ntwo",
     "<![bogus]><?xml?><p title='a>b'>text</p>": "text",
+    "<p class=ad>buy<br>now</p><p>a<br>b</p>c": "a\nb\nc",
+    "<p>intro<h1>Title</h1><div class=entry-content><p>most of the page</div><p>outro": "Title\nmost of the page",
+    "<div class=content>teaser</div><p>the text is elsewhere": "teaser\nthe text is elsewhere",
+    "<form><div id=content><h1>Title</h1>text</div></form>": "Title\ntext",
+    "a&#" + "1" * 5000 + ";b": "a\ufffdb",
     "<div>" * 20_000 + "deep": "deep",
 }
 
