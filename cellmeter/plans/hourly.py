@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +34,8 @@ def run_usage_hour(
 ) -> None:
     """Publish the four hourly metrics for one hour of the usage archive and copy the hour to the history."""
     refuse_overlap(spark, archive_root, history_root)
-    publish_folders(archive_root, [run_hour], users, store)
-    copy_to_history(spark, archive_root, history_root, run_hour)
+    publish = partial(publish_folders, archive_root, [run_hour], users, store)
+    side_by_side(spark, call, [publish, partial(copy_to_history, spark, archive_root, history_root, run_hour)])
 
 
 def publish_folders(archive_root: str, folder_hours: Sequence[Instant], users: DataFrame, store: Store) -> None:
