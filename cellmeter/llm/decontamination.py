@@ -29,6 +29,7 @@ from cellmeter.llm.words import Words
 # A longer item is sought in equal parts, each of which one passage can still resemble.
 MAX_PROBE_TERMS = 2 * PASSAGE
 
+_PROBES_AT_A_TIME = 4096
 _LEAK = f"{ROW_KEY_SCHEMA}, item_id long, first_term long, cosine double, overlap double, answer_found boolean"
 
 
@@ -36,6 +37,9 @@ _LEAK = f"{ROW_KEY_SCHEMA}, item_id long, first_term long, cosine double, overla
 class Search:
     """The latent space (see ``latent_space.fit``), the bars that a leak must clear, and the size of a block.
 
+    A single rare word can give a passage the direction of an item, so a candidate must also reach ``min_projection``
+    of the item's length along that direction.
+
     Overlaps are shares of an item's weight. Short of the whole item, the matched terms must also weigh
     ``min_evidence`` in all, since in a large corpus chance alone repeats most of a few common words.
     """
@@ -44,6 +48,7 @@ class Search:
     rank: int = 192
     fit_passages: int | None = 50_000
     min_cosine: float = 0.45
+    min_projection: float = 0.2
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.45
     min_answer_share: float = 0.8
@@ -173,7 +178,7 @@ def _leaks(search: Search, shared: Broadcast, batches: Iterator[pa.RecordBatch])
         hashes = terms.hashes()
         best: dict[tuple[int, int | None], tuple[int, float, float, bool]] = {}
         passages = Passages.of(hashes, terms.counts, search.term_columns)
-        for text, start, number, cosine in _candidates(space, passages, vectors, search.min_cosine):
+        for text, start, number, cosine in _candidates(space, passages, vectors, search):
             probe = probes[number]
             own, reach = hashes[terms.offsets[text] : terms.offsets[text + 1]], len(probe.text.hashes)
             if verdict := verify(probe, own[max(start - reach, 0) : start + PASSAGE + reach], search):
@@ -187,13 +192,22 @@ def _leaks(search: Search, shared: Broadcast, batches: Iterator[pa.RecordBatch])
 
 
 def _candidates(
-    space: LatentSpace, passages: Passages, probes: np.ndarray, min_cosine: float
+    space: LatentSpace, passages: Passages, probes: np.ndarray, search: Search
 ) -> Iterator[tuple[int, int, int, float]]:
     """The text, first term, probe and cosine of every passage and probe that are close enough."""
+    probe_lengths = _lengths(probes)
+    directions = probes / probe_lengths[:, None]
     for first_passage, vectors in space.passage_vectors(passages):
-        for first_probe in range(0, len(probes), 4096):
-            cosines = vectors @ probes[first_probe : first_probe + 4096].T
-            rows, columns = np.unravel_index(np.flatnonzero(cosines >= min_cosine), cosines.shape)
-            close = rows + first_passage
-            found = passages.texts[close], passages.starts[close], columns + first_probe, cosines[rows, columns]
-            yield from zip(*(values.tolist() for values in found), strict=True)
+        lengths = _lengths(vectors)
+        for first_probe in range(0, len(probes), _PROBES_AT_A_TIME):
+            block = slice(first_probe, first_probe + _PROBES_AT_A_TIME)
+            along = vectors @ directions[block].T
+            reaching = np.flatnonzero(along >= search.min_projection * probe_lengths[block])
+            rows, columns = np.unravel_index(reaching, along.shape)
+            cosines, numbers = along[rows, columns] / lengths[rows], rows + first_passage
+            found = passages.texts[numbers], passages.starts[numbers], columns + first_probe, cosines
+            yield from zip(*(values[cosines >= search.min_cosine].tolist() for values in found), strict=True)
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors) + 1e-20)
