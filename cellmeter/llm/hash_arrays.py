@@ -24,8 +24,8 @@ MAPPED_SHARDS = 8192
 class HashArrays:
     """The shards in a folder. A hash belongs to the shard ``hash % shards`` and has ``width`` counts.
 
-    With 32-bit remainders, about one absent hash in 10**8 is mistaken for another, however many shards there are.
-    With 64 bits none is.
+    With 32-bit remainders, about one absent hash in 10**8 is mistaken for another, as long as there are no
+    more than 2**18 shards. With 64 bits none is.
     """
 
     folder: str

@@ -61,6 +61,7 @@ def test_decoded_bytes_are_those_of_the_texts(spark, sample_dir, documents):
 
 def test_each_stage_takes_out_its_own_cases_and_leaves_odd_rows_alone(spark, sample_dir):
     item = pq.read_table(f"{sample_dir}/benchmark.parquet")["text"][0].as_py()
+    # The planted texts, insults included, are made up for the test.
     planted = [
         (1, f"{prose(1)} idiot moron loser {prose(2)}", "en"),
         (2, prose(3, 3000)),
