@@ -25,12 +25,12 @@ from cellmeter.folders import Folder
 from cellmeter.llm.arrays import column_hashes, offsets_of, ranges, to_struct
 from cellmeter.llm.corpus import text_bytes, whole_text, with_fields
 from cellmeter.llm.hash_arrays import HashArrays
-from cellmeter.llm.packed_counts import KEYS_AT_A_TIME, PACKETS, for_each_shard, packets
-from cellmeter.llm.tasks import SLICE_BYTES, gathered, per_slice, per_task, short_lived_shuffles
+from cellmeter.llm.packed_counts import PACKETS, for_each_shard, packets
+from cellmeter.llm.tasks import gathered, per_slice, per_task, short_lived_shuffles
 from cellmeter.llm.words import Words
 
 # This much text has about half a million tokens, and so no more n-grams than that.
-TEXT_BYTES_PER_SHARD = 3 << 20
+SHARD_BYTES = 3 << 20
 # For counts of 1, 2 and more, where a corpus is too small or too odd to estimate discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -52,6 +52,7 @@ class LanguageModel:
     order: int
     shards: int
     word_shards: int
+    shard_bytes: int
     keep_singletons: bool
     words: int = 0
     tokens: int = 0
@@ -97,19 +98,25 @@ class LanguageModel:
         return chances
 
 
-def train(docs: DataFrame, folder: str, order: int = 3, *, keep_singletons: bool = True) -> LanguageModel:
+def train(
+    docs: DataFrame, folder: str, order: int = 3, *, keep_singletons: bool = True, shard_bytes: int = SHARD_BYTES
+) -> LanguageModel:
     """Count all n-grams of all texts, repeated rows again, and store the model in a new folder that executors share.
 
     The model grows with the corpus, and every machine that scores maps all of it. Without ``keep_singletons`` an
     n-gram of two or more tokens with a count of 1 is discounted in full and left out, which is most of the size.
     A corpus without rows gives a model to which every token is unknown, with probability 1.
+
+    There is a shard for every ``shard_bytes`` of text, and a worker needs about a hundred times that in memory, in
+    training and in scoring. Every task touches all shards, so beyond some thousands of them the time goes into
+    small steps: choose it as large as memory allows. It has no effect on the probabilities.
     """
     spark, home = docs.sparkSession, Folder(docs.sparkSession, folder)
     if order < 1 or home.names():
         raise ValueError("a model needs an order of 1 or more and an empty folder")
-    shards = text_bytes(docs) // TEXT_BYTES_PER_SHARD + 1
+    shards = text_bytes(docs) // shard_bytes + 1
     # A vocabulary grows with less than this power of its corpus.
-    model = LanguageModel(home.uri, order, shards, math.ceil(shards**0.7 / 2), keep_singletons)
+    model = LanguageModel(home.uri, order, shards, math.ceil(shards**0.7 / 2), shard_bytes, keep_singletons)
     texts = docs.select(whole_text())
     with short_lived_shuffles(spark):
         sent = per_task(texts, partial(_word_packets, model), PACKETS)
@@ -133,7 +140,8 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     So are ``n_tokens``, which is 1 for a null or empty text, ``n_known``, the tokens seen in training, and
     ``unigram_log10``, the text's probability by add-one word frequencies, as a baseline that ignores word order.
     """
-    return with_fields(docs, per_slice(partial(_scores, model), _SCORES, whole_text(), size=2 * SLICE_BYTES))
+    scores = per_slice(partial(_scores, model), _SCORES, whole_text(), size=model.shard_bytes * 2 // 3)
+    return with_fields(docs, scores)
 
 
 def estimated_discounts(*above: int) -> tuple[float, ...]:
@@ -164,15 +172,15 @@ def _grams_ending(sequence: np.ndarray, places: np.ndarray, length: int) -> np.n
     return np.stack([sequence[places - back] for back in reversed(range(length))])
 
 
-def _counted_once(tables: Iterator[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
-    for parts in gathered(tables, KEYS_AT_A_TIME, lambda part: part.shape[1]):
+def _counted_once(model: LanguageModel, tables: Iterator[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
+    for parts in gathered(tables, model.shard_bytes // 3, lambda part: part.shape[1]):
         table = np.pad(np.hstack(parts), ((0, 1), (0, 0)), constant_values=1)
         parts.clear()
         yield packets(table, len(table) - 1, shards)
 
 
 def _word_packets(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _counted_once((_tokens(batch[0])[0] for batch in batches), model.word_shards)
+    return _counted_once(model, (_tokens(batch[0])[0] for batch in batches), model.word_shards)
 
 
 def _store_words(model: LanguageModel, shard: int, hashes: np.ndarray, table: np.ndarray) -> list[pa.RecordBatch]:
@@ -188,7 +196,7 @@ def _longest_gram_packets(model: LanguageModel, batches: Iterator[pa.RecordBatch
         ids, _ = model.vocabulary.lookup(column_hashes(tokens))
         return _grams_ending(*_with_starts(ids, lengths, model.order), model.order)
 
-    return _counted_once(map(grams, batches), model.grams[model.order].shards)
+    return _counted_once(model, map(grams, batches), model.grams[model.order].shards)
 
 
 def _store_grams(

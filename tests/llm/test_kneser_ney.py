@@ -58,11 +58,10 @@ class Textbook:
 @pytest.mark.parametrize(
     ("order", "shard_bytes", "odd"), [(1, 4000, 7), (2, 4000, 7), (3, 400_000, None), (5, 4000, 7)]
 )
-def test_scores_equal_the_textbook_model(spark, tmp_path, monkeypatch, order, shard_bytes, odd):
-    monkeypatch.setattr(kneser_ney, "TEXT_BYTES_PER_SHARD", shard_bytes)
+def test_scores_equal_the_textbook_model(spark, tmp_path, order, shard_bytes, odd):
     training = [*((doc_id, prose(doc_id % 37, 30 + doc_id % 5)) for doc_id in range(120)), *ODD_ROWS[:odd]]
     rows = [*training[110:], (1, prose("unseen")), (2, "never seen words"), (3, prose(3, 40).title())]
-    kneser_ney.train(corpus(spark, training), str(tmp_path), order)
+    kneser_ney.train(corpus(spark, training), str(tmp_path), order, shard_bytes=shard_bytes)
     scored = kneser_ney.score(corpus(spark, rows), LanguageModel.load(spark, str(tmp_path)))
 
     textbook = Textbook([text for _, text in training], order)
