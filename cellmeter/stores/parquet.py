@@ -14,7 +14,8 @@ from cellmeter.stores.tables import Table
 
 PERIOD = "period"
 VERSION = "version"
-# Earlier versions of a snapshot stay for a while, since a reader may still be at work on one.
+# Earlier versions of a snapshot stay for a while, since a reader may still be at work on one. This limits those
+# that one run writes, such as a stream; versions of other runs are never deleted.
 VERSIONS_KEPT = 3
 # A replacement is first saved below ``PENDING``, with a list of the folders it replaces and markers of its progress.
 PENDING = "_pending"
