@@ -15,12 +15,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cellmeter.llm.arrays import from_lists, offsets_of, owners, ranges, run_hashes, run_starts, sigmoid, to_lists
+from cellmeter.llm.arrays import from_lists, offsets_of, ranges, run_hashes, run_starts, sigmoid, to_lists
 from cellmeter.llm.words import Words
 
 STEM_BYTES = 6
 # A rare word's embedding starts near zero and learns slowly, or it would soon explain away its texts' wrong labels.
 TEXTS_FOR_HALF_FREEDOM = 100
+_PART_TEXTS = 256
 
 
 @dataclass(frozen=True)
@@ -73,13 +74,15 @@ class TextCnn:
         return pa.array(sigmoid((pooled * self.output).sum(axis=1, dtype=np.float64) + self.output_bias))
 
     @classmethod
-    def fit(cls, sequences: pa.ListArray, labels: np.ndarray, training: Training) -> "TextCnn":
-        """Minimise the logistic loss on sequences of word buckets by stochastic gradient descent."""
-        sequences, labels = _without_copies(sequences, labels)
+    def fit(cls, batches: Sequence[pa.ListArray], labels: np.ndarray, training: Training) -> "TextCnn":
+        """Minimise the logistic loss on batches of ``word_buckets`` by stochastic gradient descent."""
+        examples = [buckets for batch in batches for buckets in np.split(*from_lists(batch))[1:-1]]
+        originals = _without_copies(examples, labels)
         random = np.random.default_rng(training.seed)
         widths = np.repeat(training.widths, training.filters_per_width)
         in_use = (np.arange(widths.max())[:, None] < widths)[:, None, :]
-        buckets, texts, evidence = _word_evidence(sequences, labels, training.max_embeddings)
+        classes = ([examples[text] for text in originals if labels[text] == label] for label in (0, 1))
+        buckets, texts, evidence = _word_evidence(*classes, training.max_embeddings)
         freedom = np.append(0, texts / (texts + TEXTS_FOR_HALF_FREEDOM))[:, None]
         # Pooling passes the gradient to one window only, so from a random start few texts would ever teach the
         # telling words. The first coordinate therefore starts as each word's evidence, with the filters tuned to it.
@@ -91,12 +94,12 @@ class TextCnn:
         network = cls(
             buckets, embeddings, filters * in_use, np.zeros(len(widths)), np.full(len(widths), 0.3), np.log(base_odds)
         )
-        if len(labels):
-            rows, offsets = network._padded_rows(sequences)
-            epochs = max(training.epochs, training.min_steps // len(labels))
-            order = np.concatenate([random.permutation(len(labels)) for _ in range(epochs)])
-            for text, rate in zip(order, np.linspace(training.learning_rate, 0, len(order)), strict=True):
-                network._descend(rows[offsets[text] : offsets[text + 1]], labels[text], rate, in_use, freedom)
+        parts = (batch.slice(at, _PART_TEXTS) for batch in batches for at in range(0, len(batch), _PART_TEXTS))
+        padded = [rows for part in parts for rows in np.split(*network._padded_rows(part))[1:-1]]
+        epochs = max(training.epochs, training.min_steps // max(len(originals), 1))
+        order = np.concatenate([random.permutation(originals) for _ in range(epochs)])
+        for text, rate in zip(order, np.linspace(training.learning_rate, 0, len(order)), strict=True):
+            network._descend(padded[text], labels[text], rate, in_use, freedom)
         return network
 
     def _descend(self, rows: np.ndarray, label: int, rate: float, in_use: np.ndarray, freedom: np.ndarray) -> None:
@@ -131,28 +134,33 @@ class TextCnn:
         return (self.embeddings @ self.filters).astype(np.float32)
 
 
-def _without_copies(sequences: pa.ListArray, labels: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
-    """One of the texts that share a label and the lowest and highest hash of their word triples.
+def _without_copies(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """The number of one of each set of texts that share a label and the extreme hashes of their word triples.
 
     Copies would make every rare word of one toxic text look like evidence from many.
     """
-    buckets, offsets = from_lists(sequences)
-    triples = (run_hashes(text.astype(np.uint64), 3) for text in np.split(buckets[::2], offsets // 2)[1:-1])
+    triples = (run_hashes(buckets[::2].astype(np.uint64), 3) for buckets in examples)
     marks = np.array([hashes.min() ^ (hashes.max() >> 1) if len(hashes) else 0 for hashes in triples], np.uint64)
-    kept = np.unique(marks << 1 | labels.astype(np.uint64), return_index=True)[1]
-    return sequences.take(kept), labels[kept]
+    # The choice follows the texts' contents, since the order in which they arrive may vary from run to run.
+    order = np.argsort([buckets.sum() for buckets in examples])
+    return order[np.unique((marks << 1 | labels.astype(np.uint64))[order], return_index=True)[1]]
 
 
-def _word_evidence(sequences: pa.ListArray, labels: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def _word_evidence(negatives: list[np.ndarray], positives: list[np.ndarray], limit: int) -> tuple[np.ndarray, ...]:
     """The commonest buckets, their numbers of texts, at least two, and how surely each favours label 1."""
-    buckets, offsets = from_lists(sequences)
-    seen = np.sort((buckets.astype(np.int64) << 32) | owners(np.diff(offsets)))
-    seen = seen[run_starts(seen)]
-    firsts = run_starts(seen >> 32)
-    texts, positive = np.diff(firsts, append=len(seen)), np.add.reduceat(labels[seen & 0xFFFFFFFF], firsts)
-    base_rate = positive.sum() / (len(seen) + 1)
+    in_any, in_positive = _once_per_text(negatives + positives), _once_per_text(positives)
+    firsts = run_starts(in_any)
+    texts = np.diff(firsts, append=len(in_any))
     kept = np.argsort(-texts, kind="stable")[: min(limit, np.count_nonzero(texts > 1))]
-    texts, positive = texts[kept], positive[kept]
+    buckets, texts = in_any[firsts[kept]], texts[kept]
+    positive = np.searchsorted(in_positive, buckets, side="right") - np.searchsorted(in_positive, buckets)
     # The lower end of Wilson's interval at two standard deviations.
     surely = (positive + 2 - 2 * np.sqrt(positive * (1 - positive / texts) + 1)) / (texts + 4)
-    return (seen[firsts[kept]] >> 32).astype(np.int32), texts, np.maximum(surely - base_rate, 0) / (1 - base_rate)
+    base_rate = len(in_positive) / (len(in_any) + 1)
+    return buckets, texts, np.maximum(surely - base_rate, 0) / (1 - base_rate)
+
+
+def _once_per_text(examples: list[np.ndarray]) -> np.ndarray:
+    """All buckets in order, each as often as there are texts that have it."""
+    distinct = (buckets[run_starts(buckets)] for buckets in map(np.sort, examples))
+    return np.sort(np.concatenate([np.empty(0, np.int32), *distinct]))

@@ -22,13 +22,9 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000, training
 
     Null and contradicting labels are ignored. Without a toxic example, every text scores below one half.
     """
-    examples = texts_of(docs, label_sample(labels, max_labelled)).select(
-        "label",
-        F.xxhash64("text").alias("place"),
-        per_slice(word_buckets, "array<int>", F.col("text")).alias("buckets"),
-    )
-    table = examples.toArrow().sort_by([("place", "ascending"), ("label", "ascending")])
-    return TextCnn.fit(table["buckets"].combine_chunks(), table["label"].to_numpy(), training or Training())
+    buckets = per_slice(word_buckets, "array<int>", F.col("text")).alias("buckets")
+    examples = texts_of(docs, label_sample(labels, max_labelled)).select("label", buckets).toArrow()
+    return TextCnn.fit(examples["buckets"].chunks, examples["label"].to_numpy(), training or Training())
 
 
 def score(docs: DataFrame, network: TextCnn) -> DataFrame:

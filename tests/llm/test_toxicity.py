@@ -40,7 +40,7 @@ def test_wider_filters_learn_a_phrase_of_harmless_words():
     labels = np.arange(600) % 2
     phrases = ["away go", "go away"]
     texts = pa.array([f"{prose(at, 4)} {phrases[label]} {prose(at + 1000, 4)}" for at, label in enumerate(labels)])
-    fitted = TextCnn.fit(word_buckets(texts[:500]), labels[:500], Training())
+    fitted = TextCnn.fit([word_buckets(texts[:500])], labels[:500], Training())
     assert np.mean((fitted.scores(texts[500:]).to_numpy() >= 0.5) == labels[500:]) >= 0.95
 
 
