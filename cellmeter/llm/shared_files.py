@@ -5,10 +5,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyarrow import fs
 from pyspark import SparkFiles
+from pyspark.sql import SparkSession
+
+from cellmeter.folders import Folder, work_folder
 
 
 @contextmanager
@@ -44,6 +48,28 @@ def mapped(path: str) -> pa.Buffer:
         return file.read_buffer()
 
 
+def save_array(path: str, values: np.ndarray) -> None:
+    with created(path) as stream:
+        pa.ipc.write_tensor(pa.Tensor.from_numpy(values), stream)
+
+
+def mapped_array(path: str) -> np.ndarray:
+    """What ``save_array`` stored, read-only and without a copy."""
+    return pa.ipc.read_tensor(pa.BufferReader(mapped(path))).to_numpy()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new shared folder that is removed again, with all that was written to it, at the end of the block."""
+    uri = Folder(spark, work_folder(spark, purpose)).uri
+    store, name = _resolve(uri)
+    store.create_dir(name)
+    try:
+        yield uri
+    finally:
+        store.delete_dir(name)
+
+
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
     """Hadoop writes local paths without percent escapes, so they are not parsed as URIs."""
     if path.startswith("file:") or "://" not in path:

@@ -1,21 +1,24 @@
 """Randomised singular value decomposition of a tall sparse matrix whose rows are a DataFrame.
 
-Each row has its non-zero ``columns`` and their ``values``. Rows never leave the executors: only a thin basis of
-``width`` rows is broadcast and collected, whatever the height of the matrix.
+Each row has its distinct non-zero ``columns`` and their ``values``. Rows never leave the executors. Only a thin basis
+of ``width`` rows goes back and forth, whatever the height of the matrix, and it does so through shared files, since
+Spark would hold several copies of it for each broadcast and each result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from cellmeter.llm.arrays import from_lists, owners, run_starts
+from cellmeter.llm.arrays import from_lists, owners
+from cellmeter.llm.shared_files import mapped_array, save_array, scratch_folder
 from cellmeter.llm.tasks import per_task
 
 _BLOCKS = 16
+# So few rows use few columns between them, and make a dense matrix that is small enough to multiply as such.
+_ROWS_AT_A_TIME = 64
 
 
 def right_singular_vectors(
@@ -27,57 +30,61 @@ def right_singular_vectors(
     """
     basis = np.random.default_rng(seed).standard_normal((width, rank + oversampling), np.float32)
     for _ in range(iterations):
-        basis = _orthonormal(_gram_product(rows, basis))
+        basis = _gram_product(rows, basis)
+        _orthonormalise(basis)
     squares, directions = np.linalg.eigh(basis.T @ _gram_product(rows, basis))
     return basis @ directions[:, np.argsort(-squares)[:rank]]
 
 
-def _orthonormal(vectors: np.ndarray) -> np.ndarray:
-    """Orthonormal columns with the same span, and zero columns for the dimensions that it lacks."""
-    vectors = vectors.astype(np.float64)
-    squares, directions = np.linalg.eigh(vectors.T @ vectors)
+def _orthonormalise(vectors: np.ndarray) -> None:
+    """Turn columns into orthonormal ones with the same span, and into zeros for the dimensions that it lacks."""
+    blocks = np.array_split(vectors, _BLOCKS)
+    squares, directions = np.linalg.eigh(sum(exact.T @ exact for exact in map(np.float64, blocks)))
     spanned = squares > 1e-11 * squares.max()
-    return (vectors @ (directions * spanned / np.sqrt(np.where(spanned, squares, 1)))).astype(np.float32)
+    for block in blocks:
+        block[:] = block @ (directions * spanned / np.sqrt(np.where(spanned, squares, 1)))
 
 
 def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
     """``A.T @ A @ basis``. Every task sums over its own rows, and blocks of these sums are added up after a shuffle."""
-    shared, schema = rows.sparkSession.sparkContext.broadcast(basis), "block long, total binary"
-    parts = per_task(rows.select("columns", "values"), partial(_own_product, shared), schema)
-    blocks = parts.groupBy("block").applyInArrow(_added, schema).toArrow().sort_by("block")
-    shared.destroy()
-    if not len(blocks):
-        return np.zeros_like(basis)
-    return np.frombuffer(b"".join(blocks["total"].to_pylist()), np.float32).reshape(basis.shape)
-
-
-def _own_product(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = None
+    with scratch_folder(rows.sparkSession, "svd") as folder:
+        save_array(f"{folder}/basis", basis)
+        parts = per_task(rows.select("columns", "values"), partial(_own_product, folder), "block long, total binary")
+        summed = parts.groupBy("block").applyInArrow(_adder(folder), "block long").collect()
+        product = np.zeros_like(basis)
+        for (block,) in summed:
+            np.array_split(product, _BLOCKS)[block].ravel()[:] = mapped_array(f"{folder}/{block}")
+    return product
+
+
+def _own_product(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    basis, total = mapped_array(f"{folder}/basis"), None
     for batch in batches:
-        basis = shared.value
-        (columns, offsets), values = from_lists(batch["columns"]), from_lists(batch["values"])[0]
-        owner = owners(np.diff(offsets))
-        projected = np.zeros((len(batch), basis.shape[1]), np.float32)
         total = np.zeros_like(basis) if total is None else total
-        _add_product(projected, owner, columns, values, basis)
-        _add_product(total, columns, owner, values, projected)
+        for first in range(0, len(batch), _ROWS_AT_A_TIME):
+            used, dense = _used_columns(batch.slice(first, _ROWS_AT_A_TIME))
+            total[used] += dense.T @ (dense @ basis[used])
     if total is not None:
         blocks = [block.tobytes() for block in np.array_split(total, _BLOCKS)]
         yield pa.record_batch({"block": range(_BLOCKS), "total": blocks})
 
 
-def _add_product(out: np.ndarray, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray) -> None:
-    """Add a sparse matrix, given by its entries, times a dense one to ``out``, a cache-sized piece at a time."""
-    order = np.argsort(rows, kind="stable")
-    for at in range(0, len(order), 1024):
-        piece = order[at : at + 1024]
-        firsts = run_starts(rows[piece])
-        out[rows[piece[firsts]]] += np.add.reduceat(dense[columns[piece]] * values[piece, None], firsts)
+def _used_columns(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The columns in which some rows have values, and the rows as a dense matrix of those alone."""
+    columns, offsets = from_lists(rows["columns"])
+    used, places = np.unique(columns, return_inverse=True)
+    dense = np.zeros((len(rows), len(used)), np.float32)
+    dense[owners(np.diff(offsets)), places] = from_lists(rows["values"])[0]
+    return used, dense
 
 
-def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.float64(0)
-    for batch in batches:
-        for part in batch["total"]:
-            total = total + np.frombuffer(part.as_buffer(), np.float32)
-    yield pa.record_batch({"block": batch["block"][:1], "total": [total.astype(np.float32).tobytes()]})
+def _adder(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.float64(0)
+        for batch in batches:
+            for part in batch["total"]:
+                total = total + np.frombuffer(part.as_buffer(), np.float32)
+        save_array(f"{folder}/{batch['block'][0]}", total.astype(np.float32))
+        yield batch.select(["block"]).slice(0, 1)
+
+    return add_up
