@@ -4,6 +4,7 @@ A score depends on the text alone. The same score need not mean the same in ever
 fewer labelled examples, so the line between accepted and rejected is calibrated by ``lang``.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,11 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000, training
     """
     buckets = per_slice(word_buckets, "array<int>", F.col("text")).alias("buckets")
     examples = texts_of(docs, label_sample(labels, max_labelled)).select("label", buckets).toArrow()
-    return TextCnn.fit(examples["buckets"].chunks, examples["label"].to_numpy(), training or Training())
+    network = TextCnn.fit(examples["buckets"].chunks, examples["label"].to_numpy(), training or Training())
+    # Arrow would otherwise keep the sample's memory for the rest of the job.
+    del examples
+    pa.default_memory_pool().release_unused()
+    return network
 
 
 def score(docs: DataFrame, network: TextCnn) -> DataFrame:
