@@ -78,6 +78,13 @@ def test_encoding_equals_the_library_even_when_words_are_forgotten(spark, monkey
     assert [own.encode(pa.array([text]))[0].as_py() for text in texts] == library_ids(own, texts)
 
 
+def test_ids_that_were_encoded_earlier_are_written_in_their_given_order(spark, encoder, tmp_path):
+    rows = [(9, prose(9)), (2, None), (5, prose(5))]
+    token_files.write(tokenizing.encode(corpus(spark, rows), encoder), str(tmp_path), bits=17)
+    expected = np.concatenate(library_ids(encoder, (text for _, text in rows)))
+    assert np.array_equal(token_files.read_range(spark, str(tmp_path), 0, len(expected)), expected)
+
+
 def test_an_empty_corpus_is_stored_and_never_overwritten(spark, encoder, tmp_path):
     token_files.write_corpus(corpus(spark, []), encoder, str(tmp_path))
     assert token_files.read(spark, str(tmp_path)).isEmpty()
