@@ -23,6 +23,7 @@ from cellmeter.llm.tasks import SLICE_BYTES, per_slice
 from cellmeter.llm.words import Words
 
 SAMPLE_BYTES = 4
+_TERMS_AT_A_TIME = 8192
 
 
 def with_fingerprints(docs: DataFrame, columns: Mapping[str, str] | None = None, samples: int = 128) -> DataFrame:
@@ -55,12 +56,17 @@ def sample_sets(terms: np.ndarray, weights: np.ndarray, firsts: np.ndarray, samp
     # A positive float orders like its bits, so one integer minimum finds the lowest cost and whose it is.
     ranked = np.zeros(len(terms), [("whose", "<u4"), ("cost", "<f4")])
     ranked["whose"] = np.arange(len(terms))
+    # Buffers are reused and draws made in small parts, since fresh large arrays cost more than the arithmetic.
+    levels, offers = np.empty(len(terms), np.float32), np.empty(len(member), "<i8")
+    parts = [slice(at, at + _TERMS_AT_A_TIME) for at in range(0, len(terms), _TERMS_AT_A_TIME)]
     chosen = np.empty((len(firsts), samples), "<u4")
     for sample, seed in enumerate(np.arange(1, samples + 1, dtype=np.uint64) * GOLDEN):
-        step, scale, shift = _draws(terms + seed)
-        levels = np.floor(log_weights / step + shift)
-        ranked["cost"] = scale * np.exp(step * (shift - levels - 1))
-        winners = np.minimum.reduceat(ranked.view("<i8").take(member), firsts) & 0xFFFFFFFF
+        for part in parts:
+            step, scale, shift = _draws(terms[part] + seed)
+            levels[part] = np.floor(log_weights[part] / step + shift)
+            ranked["cost"][part] = scale * np.exp(step * (shift - levels[part] - 1))
+        ranked.view("<i8").take(member, out=offers, mode="clip")
+        winners = np.minimum.reduceat(offers, firsts) & 0xFFFFFFFF
         chosen[:, sample] = mix(terms[winners] + levels[winners].astype(np.int64).view(np.uint64) * GOLDEN)
     return chosen
 
@@ -68,15 +74,14 @@ def sample_sets(terms: np.ndarray, weights: np.ndarray, firsts: np.ndarray, samp
 def _draws(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Two Gamma(2, 1) numbers and a uniform one for each seed. Such a gamma is the sum of two exponentials."""
     hashed = mix(seeds)
-    halves = [half.astype(np.uint32) for bits in (hashed, mix(hashed)) for half in (bits, bits >> 32)]
-    a, b, c, d = (_uniform(half >> 10) for half in halves)
-    leftover = (halves[0] & 1023) << 12 | (halves[1] & 1023) << 2 | halves[2] & 3
-    return -np.log(a * b), -np.log(c * d), _uniform(leftover)
+    four_each = _uniform(hashed.view(np.uint16).reshape(-1, 4).T)
+    gammas = -np.log(four_each[:2] * four_each[2:])
+    return gammas[0], gammas[1], _uniform((hashed * GOLDEN).view(np.uint16)[3::4])
 
 
 def _uniform(bits: np.ndarray) -> np.ndarray:
-    """22 random bits as a number strictly between 0 and 1."""
-    return (bits.view(np.int32).astype(np.float32) + 0.5) * 2.0**-22
+    """16 random bits as a number strictly between 0 and 1."""
+    return (bits.astype(np.float32, order="C") + 0.5) * 2.0**-16
 
 
 def _of_columns(names: list[str], samples: int, *columns: pa.Array) -> pa.StructArray:
