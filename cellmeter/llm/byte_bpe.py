@@ -9,11 +9,11 @@ Every prefix has only one compatible encoding. No position is therefore entered
 """
 
 import base64
-import struct
-from collections.abc import Mapping
+from array import array
+from collections.abc import Iterable, Iterator, Mapping
 from functools import cached_property, lru_cache
 from hashlib import sha256
-from itertools import batched, pairwise
+from itertools import pairwise
 from math import inf
 
 import ahocorasick
@@ -25,22 +25,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.folders import Folder
-from cellmeter.llm.arrays import from_lists, little_endian_rows, to_lists, to_struct
+from cellmeter.llm.arrays import from_lists, little_endian_rows, offsets_of, to_lists, to_struct
 from cellmeter.llm.corpus import whole_text, with_fields
 from cellmeter.llm.tasks import per_slice
+from cellmeter.llm.word_memo import WordMemo
 
 # The split pattern published with the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 1 << 18
+REMEMBERED_WORDS = 450_000
 REMEMBERED_PAIRS = 1 << 18
-_PIECES_AT_A_TIME = 1 << 16
+# The bytes with which a white-space character can begin in UTF-8.
+_SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
+_NEVER_ASSIGNED = "\uffff"
 
 
 class ByteBpe:
     """A vocabulary of byte strings, whose ranks are both their ids and their order of merging.
 
-    What counts as a letter or digit in the pattern follows the Unicode version of the ``regex`` package. A tool
-    built on an older version may split differently around characters that have been added since.
+    The ``regex`` package adopts new Unicode versions before tokenizers do. So that both split alike, a character is
+    neither letter nor digit to the pattern unless Arrow's Unicode tables know it too.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -57,13 +60,10 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Every match of the pattern is encoded separately, and no token is special."""
-        packed, offsets = bytearray(), [0]
-        for text in texts.to_pylist():
-            matches = self.pattern.finditer(text, concurrent=False)
-            for pieces in batched(map(regex.Match.group, matches), _PIECES_AT_A_TIME):
-                packed += b"".join(map(self._remembered_piece, pieces))
-            offsets.append(len(packed) // 4)
-        return to_lists(np.frombuffer(packed, "<i4"), np.array(offsets))
+        if self.pattern.pattern == SPLIT_PATTERN:
+            return to_lists(*self._memo.ids(_cut_between_matches(texts), self._packed_words))
+        pieces = pa.array([list(self._pieces(text)) for text in texts.to_pylist()], pa.list_(pa.binary()))
+        return to_lists(*self._memo.ids(pieces, self._packed_pieces))
 
     def decode(self, sequences: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each sequence of ids."""
@@ -106,13 +106,27 @@ class ByteBpe:
                 ranks[at] = rank(parts[at] + parts[at + 1], inf)
         return parts == ([left, right] if left else [right])
 
-    def _packed_ids(self, piece: str) -> bytes:
-        ids = self.encode_piece(piece.encode().decode("latin-1"))
-        return struct.pack(f"<{len(ids)}i", *ids)
+    def _pieces(self, text: str) -> Iterator[bytes]:
+        seen = text if text.isascii() or text.isprintable() else "".join(map(_as_pattern_sees, text))
+        return (text[match.start() : match.end()].encode() for match in self.pattern.finditer(seen, concurrent=False))
+
+    def _packed_pieces(self, pieces: Iterable[bytes]) -> Iterator[bytes]:
+        return map(self._packed_ids, pieces)
+
+    def _packed_words(self, words: Iterable[bytes]) -> Iterator[bytes]:
+        """The ids of runs of whole matches. Most are plain words, and so a single match."""
+        for word in words:
+            if word.removeprefix(b" ").isalpha():
+                yield self._packed_ids(word)
+            else:
+                yield b"".join(self._packed_pieces(self._pieces(word.decode())))
+
+    def _packed_ids(self, piece: bytes) -> bytes:
+        return array("i", self.encode_piece(piece.decode("latin-1"))).tobytes()
 
     @cached_property
-    def _remembered_piece(self):
-        return lru_cache(REMEMBERED_PIECES)(self._packed_ids)
+    def _memo(self) -> WordMemo:
+        return WordMemo(REMEMBERED_WORDS)
 
     @cached_property
     def _remembered_pair(self):
@@ -163,6 +177,30 @@ def round_trip(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     return with_fields(docs, per_slice(lambda texts: _round_trip(shared.value, texts), schema, whole_text()))
 
 
+def _cut_between_matches(texts: pa.Array) -> pa.ListArray:
+    """Each text's bytes, cut wherever two neighbouring bytes prove that a match of ``SPLIT_PATTERN`` begins.
+
+    One does at a space that no white space follows, and at the ASCII character that ends a run of letters or digits.
+    """
+    data = b"".join(texts.cast(pa.large_binary()).to_pylist())
+    codes, text_starts = np.frombuffer(data, np.uint8), offsets_of(pc.binary_length(texts).to_numpy())
+    letter, digit = (codes | 0x20) - ord("a") < 26, codes - ord("0") < 10
+    begins = np.zeros(len(codes) + 1, bool)
+    begins[1:-1] = (codes[1:] < 0x80) & ((letter[:-1] & ~letter[1:]) | (digit[:-1] & ~digit[1:]))
+    spaces = np.flatnonzero(codes[:-1] == ord(" "))
+    begins[spaces[np.isin(codes[spaces + 1], list(_SPACE_LEADS), invert=True)]] = True
+    begins[text_starts] = True
+    cuts = np.flatnonzero(begins)
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return to_lists(words, np.searchsorted(cuts, text_starts))
+
+
+@lru_cache(1 << 16)
+def _as_pattern_sees(character: str) -> str:
+    too_new = regex.match(r"[\p{L}\p{M}\p{N}]", character) and not pc.utf8_is_printable(character).as_py()
+    return _NEVER_ASSIGNED if too_new else character
+
+
 def _round_trip(vocabulary: ByteBpe, texts: pa.Array) -> pa.StructArray:
     ids = vocabulary.encode(texts)
     decoded = vocabulary.decode(ids)

@@ -1,8 +1,9 @@
 """Token ids from a tokenizer file of the ``tokenizers`` library."""
 
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched, chain, pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from cellmeter.folders import Folder
-from cellmeter.llm.arrays import from_lists, offsets_of, to_lists
+from cellmeter.llm.arrays import from_lists, to_lists
 from cellmeter.llm.corpus import whole_text
 from cellmeter.llm.tasks import per_slice
+from cellmeter.llm.word_memo import WordMemo
 
 REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 256
@@ -30,7 +32,6 @@ class TextEncoder:
     definition: str
     end_id: int
     by_word: bool = False
-    _remembered: dict[bytes, bytes] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, end_id: int, *, by_word: bool = False) -> "TextEncoder":
@@ -50,26 +51,18 @@ class TextEncoder:
         return from_lists(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().cast(pa.binary()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        packed = np.array(list(map(self._remembered.get, distinct)), object)
-        new = np.equal(packed, None)
-        packed[new] = list(chain.from_iterable(map(self._packed_ids, batched(distinct[new], _WORDS_PER_CALL))))
-        if len(self._remembered) > REMEMBERED_WORDS:
-            # Common words are met first, so the newest entries are the ones to give up.
-            for _ in range(REMEMBERED_WORDS // 4):
-                self._remembered.popitem()
-        self._remembered.update(zip(distinct[new], packed[new], strict=True))
-        ids = to_lists(np.frombuffer(b"".join(packed), np.int32), offsets_of(list(map(len, packed))) // 4)
-        values, offsets = from_lists(ids.take(words.indices))
-        return values, offsets[split.offsets.to_numpy()]
-
-    def _packed_ids(self, words: tuple[bytes, ...]) -> list[bytes]:
-        encoding = self._tokenizer.encode([*map(bytes.decode, words)], is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, np.int32).tobytes()
-        starts = 4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return [packed[start:stop] for start, stop in pairwise(starts.tolist())]
+        return self._memo.ids(pc.ascii_split_whitespace(texts), self._packed_ids)
+
+    def _packed_ids(self, words: Sequence[bytes]) -> Iterator[bytes]:
+        for part in batched(map(bytes.decode, words), _WORDS_PER_CALL):
+            encoding = self._tokenizer.encode(list(part), is_pretokenized=True, add_special_tokens=False)
+            packed = np.array(encoding.ids, np.int32).tobytes()
+            starts = 4 * np.searchsorted(encoding.word_ids, np.arange(len(part) + 1))
+            yield from [packed[start:stop] for start, stop in pairwise(starts.tolist())]
+
+    @cached_property
+    def _memo(self) -> WordMemo:
+        return WordMemo(REMEMBERED_WORDS)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cellmeter.llm import byte_bpe
-from cellmeter.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
+from cellmeter.llm.byte_bpe import ByteBpe
 from cellmeter.llm.queries import BYTE_BPE_FILE, tokenizer_path
 from tests.llm.corpora import ODD_ROWS, assert_extra_columns_survive, corpus, tuples
 
@@ -18,7 +18,8 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 def merge_loop(vocabulary):
     ranks = {token.encode("latin-1"): rank for token, rank in vocabulary.ranks.items()}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    pattern = vocabulary.pattern.pattern
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -38,10 +39,23 @@ def test_odd_rows_encode_like_the_library_and_decode_to_themselves(spark, vocabu
     assert_extra_columns_survive(decoded)
 
 
-@settings(deadline=None, database=None, max_examples=300)
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("aeinst' \n.0é", max_size=80))
-def test_any_text_of_characters_that_unicode_versions_agree_on(vocabulary, expected_ids, text):
-    assert vocabulary.encode(pa.array([text])).to_pylist() == [expected_ids(text)]
+@settings(deadline=None, database=None, max_examples=600)
+@given(st.lists(st.text() | st.text("aeinstlZ'  \n\t\x1c\x85\xa0\u2003\u3000.@[09é²…\U000323b0", max_size=80)))
+def test_any_texts(vocabulary, expected_ids, texts):
+    assert vocabulary.encode(pa.array(texts, pa.string())).to_pylist() == list(map(expected_ids, texts))
+
+
+def test_characters_of_every_unicode_version_split_like_the_library():
+    # These tokens arise only where a character shares a piece with the letter or digit before it.
+    joined = [bytes([first, lead]) for first in b"a1" for lead in range(256)]
+    own = ByteBpe(BYTES | {token: rank for rank, token in enumerate(joined, start=256)})
+    text = " ".join(f"a{chr(code)} 1{chr(code)}" for code in [*range(0xD800), *range(0xE000, 0x40000, 7)])
+    assert own.encode(pa.array([text])).to_pylist() == [merge_loop(own)(text)]
+
+
+def test_another_split_pattern():
+    own, texts = ByteBpe(BYTES | {b"a ": 256, b"a b": 257, b"11": 258}, r"\d{1,3}|\D+"), ["a b a 11111", "", "a b"]
+    assert own.encode(pa.array(texts)).to_pylist() == list(map(merge_loop(own), texts))
 
 
 @settings(deadline=None, database=None)
