@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.functions.time import HOUR, MICROS, round_down
+from cellmeter.functions.time import HOUR, MICROS, MINUTE, round_down
 from cellmeter.operators.joins import without_keys_of
 from cellmeter.session import cached
 from cellmeter.stores.tables import Table
@@ -14,8 +14,9 @@ from cellmeter.stores.tables import Table
 type Hours = Collection[int]
 type Span = tuple[int, int]
 
-# Up to this many seconds are selected one by one; with more, their whole hours are read.
-MAX_LISTED_SECONDS = 500
+# Stored rows are selected by the shortest of these periods of which a batch touches few enough, or else by the hour.
+PERIOD_LENGTHS = (1, MINUTE)
+MAX_LISTED_PERIODS = 500
 
 
 def hours_of(rows: DataFrame, time: str = "date") -> set[int]:
@@ -66,7 +67,7 @@ class Store(ABC):
 
     @abstractmethod
     def read(self, table: Table, starts: Collection[int] | None = None, length: int = HOUR) -> DataFrame:
-        """All rows of a table, or those of the hours that begin at ``starts``; with ``length`` 1, of those seconds."""
+        """All rows of a table, or those of the hours, or periods of a shorter ``length``, that begin at ``starts``."""
 
     @abstractmethod
     def version(self, table: Table) -> object:
@@ -95,8 +96,9 @@ class Store(ABC):
     def appender(self, table: Table) -> Callable[[DataFrame], None]:
         """A function that appends rows, leaving out those whose key the table holds at this moment.
 
-        Only the stored rows of the same seconds are read for that. Rows later than all stored ones need no check, so
-        a stream stops reading its table once it has moved past what was published before it began.
+        Only the stored rows of the same seconds are read for that, or of the same minutes or hours if those are many.
+        Rows later than all stored ones need no check, so a stream stops reading its table once it has moved past
+        what was published before it began.
         """
         self.prepare(table)
         latest = self.latest_second(table)
@@ -120,7 +122,8 @@ class Store(ABC):
         self.appender(table)(rows)
 
     def _at_times_of(self, table: Table, rows: DataFrame) -> DataFrame:
-        seconds = rows.select(F.unix_seconds(table.time)).distinct().take(MAX_LISTED_SECONDS + 1)
-        if len(seconds) > MAX_LISTED_SECONDS:
-            return self.read(table, hours_of(rows, table.time))
-        return self.read(table, [second for (second,) in seconds], length=1)
+        for length in PERIOD_LENGTHS:
+            starts = rows.select(round_down(F.unix_seconds(table.time), length)).distinct().take(MAX_LISTED_PERIODS + 1)
+            if len(starts) <= MAX_LISTED_PERIODS:
+                return self.read(table, [start for (start,) in starts], length)
+        return self.read(table, hours_of(rows, table.time))

@@ -156,7 +156,20 @@ class JdbcStore(Store):
         raise RuntimeError(f"tasks were repeated in each of {LOAD_ATTEMPTS} attempts to fill {load_table}")
 
     def _hours_in(self, name: str, time: str) -> set[int]:
-        return hours_of(self._read(f"(SELECT DISTINCT {self._quote(time)} FROM {name}) times"), time)
+        """The database sends only the first and last time of each quarter of an hour, however many rows it has.
+
+        Its clock may be in any zone, but a quarter of its hours never straddles two hours of UTC.
+        """
+        column = self._quote(time)
+        quarters = (
+            f"SELECT {column} AS instant, CAST({column} AS DATE) AS on_day, {{fn HOUR({column})}} AS in_hour, "
+            f"FLOOR({{fn MINUTE({column})}} / 15) AS in_quarter FROM {name}"
+        )
+        ends = self._read(
+            f"(SELECT MIN(instant) AS earliest, MAX(instant) AS latest FROM ({quarters}) quarters "
+            "GROUP BY on_day, in_hour, in_quarter) quarter_ends"
+        )
+        return hours_of(ends.select(F.explode(F.array(*ends.columns)).alias(time)), time)
 
     def _time_slices(self, table: Table, starts: Collection[int], length: int) -> list[str]:
         """Conditions that share out the given hours or seconds among the connections."""

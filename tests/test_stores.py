@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.folders import Folder
 from cellmeter.functions.time import DAY, HOUR
+from cellmeter.stores.base import MAX_LISTED_PERIODS
 from cellmeter.stores.jdbc import JdbcStore
 from cellmeter.stores.parquet import VERSIONS_KEPT, ParquetStore
 from cellmeter.stores.tables import APP_SUM, QUOTA_ALERTS, USERS
@@ -63,6 +64,37 @@ def test_single_seconds_are_read_on_their_own(store):
     assert_rows(filled(store).read(APP_SUM, [FIRST + 1, SECOND, SECOND + 300], length=1), STORED[1])
 
 
+def test_a_batch_of_many_seconds_is_checked_against_its_minutes_and_not_its_whole_hour(store, monkeypatch):
+    batch = [("chat", at(FIRST + second), 1) for second in range(MAX_LISTED_PERIODS + 1)]
+    later = ("chat", at(SECOND - 1), 7)
+    store.append_new(APP_SUM, totals(store, batch[-1], later))
+    read, reread = store.read, []
+
+    def counting_read(*arguments):
+        reread.append(read(*arguments).count())
+        return read(*arguments)
+
+    monkeypatch.setattr(store, "read", counting_read)
+    store.append_new(APP_SUM, totals(store, *batch))
+    assert reread == [1]
+    assert_rows(read(APP_SUM), *batch, later)
+
+
+def test_a_database_names_its_hours_without_sending_every_time(spark, monkeypatch):
+    store = JdbcStore.embedded(spark)
+    seconds = [-1, *range(FIRST, SECOND + 1, 5), 253_402_300_799]
+    store.append_new(APP_SUM, totals(store, *(("chat", at(second), 1) for second in seconds)))
+    read, sent = store._read, []
+
+    def counting_read(source):
+        sent.append(read(source).count())
+        return read(source)
+
+    monkeypatch.setattr(store, "_read", counting_read)
+    assert store.occupied_hours(APP_SUM) == {second - second % HOUR for second in seconds}
+    assert sent == [7]
+
+
 def test_a_snapshot_has_a_new_version_only_after_it_changed(store, users):
     store.prepare(USERS)
     store.overwrite(USERS, users)
