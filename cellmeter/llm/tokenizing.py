@@ -1,9 +1,12 @@
 """Token ids from a tokenizer file of the ``tokenizers`` library."""
 
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import batched, compress, pairwise
+from operator import not_
+from string import ascii_lowercase, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from cellmeter.folders import Folder
-from cellmeter.llm.arrays import from_lists, to_lists
+from cellmeter.llm.arrays import from_lists, offsets_of, to_lists
 from cellmeter.llm.corpus import whole_text
 from cellmeter.llm.tasks import per_slice
 from cellmeter.llm.word_memo import WordMemo
 
 REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 256
+_MARKS = ".,;:!?"
+_IS_MARK, _IS_SPACE = (np.isin(np.arange(256), list(members.encode())) for members in (_MARKS, whitespace))
 
 
 @dataclass
@@ -51,14 +56,26 @@ class TextEncoder:
         return from_lists(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._memo.ids(pc.ascii_split_whitespace(texts), self._packed_ids)
+        words = pc.ascii_split_whitespace(_in_plain_words(texts) if self._has_plain_words else texts)
+        return self._memo.ids(words, self._packed_ids)
 
     def _packed_ids(self, words: Sequence[bytes]) -> Iterator[bytes]:
-        for part in batched(map(bytes.decode, words), _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(list(part), is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoding.ids, np.int32).tobytes()
-            starts = 4 * np.searchsorted(encoding.word_ids, np.arange(len(part) + 1))
-            yield from [packed[start:stop] for start, stop in pairwise(starts.tolist())]
+        """Plain words go straight to the model, since the costly steps before it would leave them as they are."""
+        plain = [self._has_plain_words and word.isalpha() and word.islower() for word in words]
+        others, tokenize = _pack(self._tokenizer, compress(words, map(not_, plain))), self._tokenizer.model.tokenize
+        for word, is_plain in zip(words, plain, strict=True):
+            yield array("i", [token.id for token in tokenize(word.decode())]).tobytes() if is_plain else next(others)
+
+    @cached_property
+    def _has_plain_words(self) -> bool:
+        """Whether the tokenizer lowers a capital, keeps a run of a-z whole and parts it from a closing mark."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if not normalizer or not splitter or any(text[0].isalpha() or set(text) & set(_MARKS) for text in added):
+            return False
+        probes = (splitter.pre_tokenize_str(normalizer.normalize_str(f"A{ascii_lowercase}{mark}")) for mark in _MARKS)
+        pieces = [[piece for piece, _ in probe] for probe in probes]
+        return pieces == [[f"a{ascii_lowercase}", mark] for mark in _MARKS]
 
     @cached_property
     def _memo(self) -> WordMemo:
@@ -76,3 +93,25 @@ def encode(docs: DataFrame, encoder: TextEncoder) -> DataFrame:
     """Each document with its ``ids`` added, without a shuffle. A null or empty text has only the end id."""
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
     return docs.withColumn("ids", per_slice(lambda texts: shared.value.encode(texts), "array<int>", whole_text()))
+
+
+def _pack(tokenizer: Tokenizer, words: Iterable[bytes]) -> Iterator[bytes]:
+    """Each word's ids as 32-bit integers."""
+    for part in batched(map(bytes.decode, words), _WORDS_PER_CALL):
+        encoding = tokenizer.encode(list(part), is_pretokenized=True, add_special_tokens=False)
+        packed = np.array(encoding.ids, np.int32).tobytes()
+        starts = 4 * np.searchsorted(encoding.word_ids, np.arange(len(part) + 1))
+        yield from [packed[start:stop] for start, stop in pairwise(starts.tolist())]
+
+
+def _in_plain_words(texts: pa.Array) -> pa.Array:
+    """Texts with first capitals lowered and closing marks set apart, so that a word's forms share one memo entry."""
+    codes = np.frombuffer(b" ".join([*texts.cast(pa.large_binary()).to_pylist(), b""]), np.uint8).copy()
+    offsets = offsets_of(pc.binary_length(texts).to_numpy() + 1)
+    capitals = np.flatnonzero(codes - ord("A") < 26)
+    # A capital stays before anything but ASCII, since a combining accent may compose with the small letter only.
+    codes[capitals[_IS_SPACE[codes[capitals - 1]] & (codes[capitals + 1] < 0x80)]] |= 0x20
+    marks = np.flatnonzero(_IS_MARK[codes])
+    marks = marks[(codes[marks - 1] - ord("a") < 26) & _IS_SPACE[codes[marks + 1]]]
+    buffers = offsets + np.searchsorted(marks, offsets), np.insert(codes, marks, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
