@@ -46,7 +46,7 @@ class Search:
 
     term_columns: int = 1 << 15
     rank: int = 192
-    fit_passages: int | None = 50_000
+    fit_passages: int | None = None
     min_cosine: float = 0.45
     min_projection: float = 0.2
     min_overlap: float = 0.6

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.folders import Workspace
-from cellmeter.llm.arrays import mix, offsets_of, owners, ranges, run_starts, to_lists
+from cellmeter.llm.arrays import offsets_of, owners, ranges
 from cellmeter.llm.corpus import whole_text
 from cellmeter.llm.shared_files import mapped_array, save_array
 from cellmeter.llm.svd import right_singular_vectors
@@ -23,8 +23,12 @@ from cellmeter.llm.words import Words
 
 STRIP = 16
 PASSAGE = 2 * STRIP
-PASSAGES_PER_TASK = 20_000
+# Every task of the decomposition sends on a whole basis, so tasks grow to the larger size once all cores have one.
+MIN_PASSAGES_PER_TASK = 20_000
+MAX_PASSAGES_PER_TASK = 2_000_000
 _VECTORS_AT_A_TIME = 512
+_STRIPS_PER_ROW = 128
+_FREQUENT = 64
 
 
 @dataclass(frozen=True)
@@ -72,10 +76,7 @@ class LatentSpace:
         """The vectors of all passages, in blocks that fit a processor's cache, each with its first number."""
         for at in range(0, len(passages.firsts), _VECTORS_AT_A_TIME):
             firsts = passages.firsts[at : at + _VECTORS_AT_A_TIME]
-            places = passages.strips[firsts[0] : firsts[-1] + 2].T
-            sums = self.term_vectors.take(places[0], axis=0)
-            for columns in places[1:]:
-                sums += self.term_vectors.take(columns, axis=0)
+            sums = _summed(self.term_vectors, passages.strips[firsts[0] : firsts[-1] + 2])
             yield at, (sums[:-1] + sums[1:]).take(firsts - firsts[0], axis=0)
 
 
@@ -83,24 +84,30 @@ def term_columns(hashes: np.ndarray, width: int) -> np.ndarray:
     return ((hashes >> 32) * (width - 1) >> 32).astype(np.int32) + 1
 
 
-def fit(docs: DataFrame, focus: DataFrame, width: int, rank: int, max_passages: int | None) -> LatentSpace:
+def fit(docs: DataFrame, focus: DataFrame, width: int, rank: int, max_passages: int | None = None) -> LatentSpace:
     """A space for searching ``docs`` for the texts of ``focus``.
 
-    Frequencies are counted over all documents. The decomposition covers all passages of ``focus`` and an even
-    sample of about ``max_passages`` of the corpus, or all of them if that is None. Both sides get the same total
-    weight, so that the rare terms which tell the sought texts apart survive the reduction.
+    Frequencies are counted over all documents, and the decomposition covers every passage of both sides. They get
+    the same total weight, so that the rare terms which tell the sought texts apart survive the reduction.
+
+    For a quick trial, ``max_passages`` narrows the decomposition to documents with about so many passages in all.
     """
+    spark = docs.sparkSession
     idf, strips = _inverse_frequencies(docs, width)
-    share = 1.0 if max_passages is None else min(1.0, max_passages / max(strips, 1))
-    workspace = Workspace.fresh(docs.sparkSession, "passages")
-    corpus, sought = workspace.save(_tf_idf(docs, idf, share)), workspace.save(_tf_idf(focus, idf, 1.0))
-    heights = corpus.count(), sought.count()
+    if max_passages is not None:
+        docs = docs.where(F.pmod(F.xxhash64("text"), F.lit(max(strips, 1))) < max_passages)
+    workspace = Workspace.fresh(spark, "passages")
+    corpus, sought = workspace.save(_tf_idf(docs, idf)), workspace.save(_tf_idf(focus, idf))
+    heights = [side.agg(F.sum("passages")).first()[0] or 0 for side in (corpus, sought)]
     weight = math.sqrt(max(1.0, heights[0] / max(heights[1], 1)))
-    sought = sought.withColumn("values", F.transform("values", lambda value: (value * weight).cast("float")))
-    matrix = corpus.union(sought).coalesce(sum(heights) // PASSAGES_PER_TASK + 1)
+    matrix = corpus.withColumn("weight", F.lit(1.0)).union(sought.withColumn("weight", F.lit(weight)))
+    tasks = max(spark.sparkContext.defaultParallelism, sum(heights) // MAX_PASSAGES_PER_TASK + 1)
+    matrix = matrix.coalesce(min(tasks, sum(heights) // MIN_PASSAGES_PER_TASK + 1))
     space = LatentSpace(idf, (workspace.folder / "term-vectors").uri)
-    with short_lived_shuffles(docs.sparkSession):
-        save_array(space.path, right_singular_vectors(matrix, width, rank) * idf[:, None])
+    with short_lived_shuffles(spark):
+        directions = right_singular_vectors(matrix, width, rank, multiply=partial(_passage_product, idf))
+    save_array(space.path, directions * idf[:, None])
+    workspace.discard_all_but(0)
     return space
 
 
@@ -127,29 +134,84 @@ def _strip_counts(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     yield pa.record_batch({"column": np.flatnonzero(totals), "strips": totals[totals > 0]})
 
 
-def _tf_idf(docs: DataFrame, idf: np.ndarray, share: float) -> DataFrame:
-    """Unit-length sparse rows for a share of the passages.
+def _tf_idf(docs: DataFrame, idf: np.ndarray) -> DataFrame:
+    """The unit-length TF-IDF rows of all passages, in a form that stores each term once.
 
-    The square root of the share is drawn from the documents and again from their passages, so that few texts need
-    splitting and no long one fills the sample.
+    A row holds successive ``strips`` and their ``scales``: the inverse length of the passage that begins at a strip,
+    or 0 if none does.
     """
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 32)) < math.sqrt(share) * (1 << 32)
-    schema = "columns array<int>, values array<float>"
-    return per_task(docs.where(draw).select(whole_text()), partial(_sparse_rows, idf, math.sqrt(share)), schema)
+    schema = "strips binary, scales binary, passages long"
+    return per_task(docs.select(whole_text()), partial(_scaled_strips, idf), schema)
 
 
-def _sparse_rows(idf: np.ndarray, share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scaled_strips(idf: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        terms = Words.terms_of(batch[0].unique())
+        terms = Words.terms_of(batch[0])
         passages = Passages.of(terms.hashes(), terms.counts, len(idf))
-        draws = mix(passages.strips[passages.firsts].sum(axis=1, dtype=np.uint64)) >> 32
-        firsts = passages.firsts[draws < share * (1 << 32)]
-        columns = np.sort(np.hstack([passages.strips[firsts], passages.strips[firsts + 1]])).ravel()
-        owner = np.arange(len(columns)) // PASSAGE
-        distinct = run_starts(owner * len(idf) + columns)
-        values = np.diff(distinct, append=len(columns)) * idf[columns[distinct]]
-        values /= np.sqrt(np.bincount(owner[distinct], values**2))[owner[distinct]]
-        offsets = offsets_of(np.bincount(owner[distinct]))
-        yield pa.record_batch(
-            {"columns": to_lists(columns[distinct], offsets), "values": to_lists(values.astype(np.float32), offsets)}
-        )
+        strips, scales = passages.strips.astype(_column_type(idf)), np.zeros(len(passages.strips), np.float32)
+        scales[passages.firsts] = 1 / _tf_idf_lengths(passages, idf)
+        rows = []
+        for at in range(0, len(strips) - 1, _STRIPS_PER_ROW):
+            # A row ends with the first strip of the next one, which completes its last passage.
+            own = slice(at, at + _STRIPS_PER_ROW + 1)
+            begun = np.append(scales[own][:-1], np.float32(0))
+            rows.append({"strips": strips[own].tobytes(), "scales": begun.tobytes(), "passages": (begun > 0).sum()})
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+
+def _column_type(idf: np.ndarray) -> np.dtype:
+    return np.min_scalar_type(len(idf) - 1)
+
+
+def _tf_idf_lengths(passages: Passages, idf: np.ndarray) -> np.ndarray:
+    """The occurrences of a term count 1, 3, 5 and so on, which adds up to the square of their number."""
+    columns = np.sort(np.hstack([passages.strips[passages.firsts], passages.strips[passages.firsts + 1]])).T.copy()
+    odd, repeats = np.ones(columns.shape, np.uint8), columns[1:] == columns[:-1]
+    for place in range(1, PASSAGE):
+        odd[place] += (odd[place - 1] + 1) * repeats[place - 1]
+    return np.sqrt(((idf**2).take(columns) * odd).sum(axis=0))
+
+
+def _passage_product(idf: np.ndarray, batches: Iterator[pa.RecordBatch], basis: np.ndarray) -> np.ndarray:
+    """``A.T @ A @ basis`` for rows of ``_tf_idf``, each multiplied by its ``weight``."""
+    term_vectors, total = basis * idf[:, None], np.zeros_like(basis)
+    for batch in batches:
+        strips = np.frombuffer(b"".join(batch["strips"].to_pylist()), _column_type(idf)).reshape(-1, STRIP)
+        weighted = zip(batch["scales"].to_pylist(), batch["weight"].to_pylist(), strict=True)
+        squares = np.concatenate([np.frombuffer(scales, np.float32) * weight for scales, weight in weighted]) ** 2
+        by_strip = np.zeros((len(strips), basis.shape[1]), np.float32)
+        for at in range(0, len(strips) - 1, _VECTORS_AT_A_TIME):
+            stop = min(at + _VECTORS_AT_A_TIME, len(strips) - 1)
+            sums = _summed(term_vectors, strips[at : stop + 1])
+            passages = (sums[:-1] + sums[1:]) * squares[at:stop, None]
+            by_strip[at:stop] += passages
+            by_strip[at + 1 : stop + 1] += passages
+        _add_to_terms(total, strips, by_strip)
+    total *= idf[:, None]
+    return total
+
+
+def _add_to_terms(total: np.ndarray, strips: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each strip's vector to the rows of its term columns. Columns that are equally rare are summed together."""
+    holders = np.argsort(strips.ravel(), kind="stable") // STRIP
+    counts = np.bincount(strips.ravel())
+    starts = offsets_of(counts)
+    counts[0] = 0
+    for column in np.flatnonzero(counts >= _FREQUENT):
+        own = holders[starts[column] : starts[column + 1]]
+        for at in range(0, len(own), _VECTORS_AT_A_TIME):
+            total[column] += vectors.take(own[at : at + _VECTORS_AT_A_TIME], axis=0).sum(axis=0)
+    for count in range(1, _FREQUENT):
+        alike = np.flatnonzero(counts == count)
+        for at in range(0, len(alike), _VECTORS_AT_A_TIME):
+            columns = alike[at : at + _VECTORS_AT_A_TIME]
+            total[columns] += _summed(vectors, holders[starts[columns, None] + np.arange(count)])
+
+
+def _summed(vectors: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """For each row of ``picks``, the sum of the vectors that it names."""
+    sums = vectors.take(picks[:, 0], axis=0)
+    for numbers in picks.T[1:]:
+        sums += vectors.take(numbers, axis=0)
+    return sums

@@ -7,6 +7,7 @@ Spark would hold several copies of it for each broadcast and each result.
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +21,31 @@ _BLOCKS = 16
 # So few rows use few columns between them, and make a dense matrix that is small enough to multiply as such.
 _ROWS_AT_A_TIME = 64
 
+# Given batches that hold the rows ``A``, and a basis, it returns ``A.T @ A @ basis``.
+type Product = Callable[[Iterator[pa.RecordBatch], np.ndarray], np.ndarray]
+
 
 def right_singular_vectors(
-    rows: DataFrame, width: int, rank: int, oversampling: int = 16, iterations: int = 2, seed: int = 0
+    rows: DataFrame,
+    width: int,
+    rank: int,
+    oversampling: int = 16,
+    iterations: int = 2,
+    seed: int = 0,
+    multiply: Product | None = None,
 ) -> np.ndarray:
     """The ``rank`` leading right singular vectors as columns, by subspace iteration from a random start.
 
     It takes ``iterations + 1`` passes over the rows. Directions beyond the matrix's own rank are left as zeros.
+    A matrix that is stored in another form than ``columns`` and ``values`` brings its own way to ``multiply``.
     """
+    if multiply is None:
+        rows, multiply = rows.select("columns", "values"), _sparse_product
     basis = np.random.default_rng(seed).standard_normal((width, rank + oversampling), np.float32)
     for _ in range(iterations):
-        basis = _gram_product(rows, basis)
+        basis = _gram_product(rows, basis, multiply)
         _orthonormalise(basis)
-    squares, directions = np.linalg.eigh(basis.T @ _gram_product(rows, basis))
+    squares, directions = np.linalg.eigh(basis.T @ _gram_product(rows, basis, multiply))
     return basis @ directions[:, np.argsort(-squares)[:rank]]
 
 
@@ -45,11 +58,11 @@ def _orthonormalise(vectors: np.ndarray) -> None:
         block[:] = block @ (directions * spanned / np.sqrt(np.where(spanned, squares, 1)))
 
 
-def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
+def _gram_product(rows: DataFrame, basis: np.ndarray, multiply: Product) -> np.ndarray:
     """``A.T @ A @ basis``. Every task sums over its own rows, and blocks of these sums are added up after a shuffle."""
     with scratch_folder(rows.sparkSession, "svd") as folder:
         save_array(f"{folder}/basis", basis)
-        parts = per_task(rows.select("columns", "values"), partial(_own_product, folder), "block long, total binary")
+        parts = per_task(rows, partial(_own_product, folder, multiply), "block long, total binary")
         summed = parts.groupBy("block").applyInArrow(_adder(folder), "block long").collect()
         product = np.zeros_like(basis)
         for (block,) in summed:
@@ -57,16 +70,20 @@ def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
     return product
 
 
-def _own_product(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    basis, total = mapped_array(f"{folder}/basis"), None
+def _own_product(folder: str, multiply: Product, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if (first := next(batches, None)) is not None:
+        total = multiply(chain([first], batches), mapped_array(f"{folder}/basis"))
+        blocks = [block.tobytes() for block in np.array_split(total, _BLOCKS)]
+        yield pa.record_batch({"block": range(_BLOCKS), "total": blocks})
+
+
+def _sparse_product(batches: Iterator[pa.RecordBatch], basis: np.ndarray) -> np.ndarray:
+    total = np.zeros_like(basis)
     for batch in batches:
-        total = np.zeros_like(basis) if total is None else total
         for first in range(0, len(batch), _ROWS_AT_A_TIME):
             used, dense = _used_columns(batch.slice(first, _ROWS_AT_A_TIME))
             total[used] += dense.T @ (dense @ basis[used])
-    if total is not None:
-        blocks = [block.tobytes() for block in np.array_split(total, _BLOCKS)]
-        yield pa.record_batch({"block": range(_BLOCKS), "total": blocks})
+    return total
 
 
 def _used_columns(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

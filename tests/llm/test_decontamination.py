@@ -105,3 +105,31 @@ def test_dropping_tells_rows_with_one_id_apart(spark):
 def test_an_empty_benchmark_and_an_empty_corpus(spark, rows):
     kept = decontamination.drop_contaminated(corpus(spark, rows), benchmark_of(spark, []), Search(**SMALL))
     assert tuples(kept, "doc_id", "text") == rows
+
+
+def test_the_space_is_that_of_all_passages_of_a_large_corpus(spark):
+    search, item = Search(term_columns=1 << 10, rank=12), prose("item", 20)
+    copies = {prose("common", 40): 40_000} | {prose(f"rare {at}", 25): 1 + at % 2 for at in range(8)}
+    texts = pa.array([text for text, count in copies.items() for _ in range(count)])
+    docs, benchmark = spark.createDataFrame(pa.table({"text": texts})), benchmark_of(spark, [(1, item, None)])
+    space = latent_space.fit(docs, benchmark, search.term_columns, search.rank, search.fit_passages)
+
+    directions = space.term_vectors[1:] / space.idf[1:, None]
+    assert np.linalg.norm(unit_rows([*list(copies)[1:], item], space)[:, 1:] @ directions, axis=1).min() > 0.95
+
+
+def test_the_space_has_the_leading_directions_of_the_dense_matrix(spark):
+    texts = [prose(0, 3000), "echo " * 3000, "", "one", *(prose(at, 10 + at) for at in range(60))]
+    docs, item = corpus(spark, list(enumerate(texts))), prose("item", 50)
+    space = latent_space.fit(docs, benchmark_of(spark, [(1, item, None)]), 20, 4, None)
+    own, sought = unit_rows(texts, space), unit_rows([item], space)
+    exact = np.linalg.svd(np.vstack([own, sought * np.sqrt(len(own) / len(sought))])).Vh[:4, 1:]
+    assert abs(exact @ (space.term_vectors[1:] / space.idf[1:, None])) == pytest.approx(np.eye(4), abs=1e-3)
+
+
+def unit_rows(texts, space):
+    terms = Words.terms_of(pa.array(texts))
+    passages = latent_space.Passages.of(terms.hashes(), terms.counts, len(space.idf))
+    counts = [np.bincount(passages.strips[at : at + 2].ravel(), minlength=len(space.idf)) for at in passages.firsts]
+    rows = np.array(counts) * space.idf
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
