@@ -133,3 +133,18 @@ def unit_rows(texts, space):
     counts = [np.bincount(passages.strips[at : at + 2].ravel(), minlength=len(space.idf)) for at in passages.firsts]
     rows = np.array(counts) * space.idf
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def test_dropping_learns_from_every_passage_of_a_large_corpus(spark, monkeypatch):
+    item, decomposed = prose("item", 30), []
+
+    def counting(rows, *arguments, **keywords):
+        decomposed.append(rows.groupBy().sum("passages").first()[0])
+        return right_singular_vectors(rows, *arguments, **keywords)
+
+    monkeypatch.setattr(latent_space, "right_singular_vectors", counting)
+    texts = [item, *(f"note {at}" for at in range(60_000))]
+    docs = spark.createDataFrame(pa.table({"doc_id": range(len(texts)), "text": texts}))
+    kept = decontamination.drop_contaminated(docs, benchmark_of(spark, [(1, item, None)]), Search(**SMALL))
+    assert decomposed == [len(texts) + 1]
+    assert tuples(kept.selectExpr("min(doc_id)", "count(*)")) == [(1, 60_000)]
