@@ -5,12 +5,13 @@ from itertools import groupby
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellmeter.folders import Folder
 from cellmeter.functions.time import Instant, filed_before, folder_of, hour_folder
+from cellmeter.operators.repeats import merge_copies, with_copies
 from cellmeter.schemas import BIGINT, HOUR_FOLDER, STORED_USAGE, USAGE_MESSAGE, columns
+from cellmeter.session import small_tasks
 from cellmeter.sources.archive import (
     DATA_FILES,
     EXPIRED,
@@ -90,8 +91,15 @@ def repair_archive(spark: SparkSession, source_root: str, repaired_root: str) ->
     """Write each distinct message once, filed under its own UTC hour, and return the new archive.
 
     ``copies`` keeps the number of stored rows that a message stands for.
+
+    One shuffle by ranges both unites the copies and gives each hour to few tasks. A device's messages stand together
+    in that shuffle and in the files, where their repeated texts compress to a fraction.
     """
     refuse_overlap(spark, source_root, repaired_root)
-    distinct = read_archive(spark, source_root).groupBy(*USAGE_MESSAGE.names).agg(F.count("*").alias("copies"))
-    write_hours(distinct.withColumns(hour_folder("timestamp")), repaired_root)
+    order = [*HOUR_FOLDER.names, "id", "antenna_id", "app", "timestamp", "bytes"]
+    filed = with_copies(read_archive(spark, source_root).select(*USAGE_MESSAGE.names))
+    ranged = filed.withColumns(hour_folder("timestamp")).sortWithinPartitions(*order).repartitionByRange(*order)
+    distinct = merge_copies(ranged, order).sortWithinPartitions(*order).select(*REPAIRED_USAGE.names)
+    with small_tasks(spark):
+        write_hours(distinct, repaired_root, rebalance=False)
     return read_archive(spark, repaired_root, REPAIRED_USAGE)

@@ -101,14 +101,15 @@ def read_hour(spark: SparkSession, root: str, instant: Instant, schema: StructTy
     return rows
 
 
-def write_hours(rows: DataFrame, root: str) -> None:
+def write_hours(rows: DataFrame, root: str, *, rebalance: bool = True) -> None:
     """Replace the hours of an archive that ``rows`` are filed under, and leave the other hours alone.
 
-    Rebalancing gives a small hour one file and spreads a large hour over as many tasks as its size needs.
+    Rebalancing gives a small hour one file and spreads a large hour over as many tasks as its size needs. Rows that
+    are already partitioned by ranges of hours can do without that shuffle.
     """
     refuse_stream_log(Folder(rows.sparkSession, root))
     (
-        rows.hint("rebalance", *HOUR_FOLDER.names)
+        (rows.hint("rebalance", *HOUR_FOLDER.names) if rebalance else rows)
         .write.partitionBy(*HOUR_FOLDER.names)
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
