@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellmeter.folders import Workspace
 from cellmeter.functions.sums import sum_if, sum_or_zero
 from cellmeter.functions.time import DAY, HOUR, hour_folder, is_usable
-from cellmeter.operators.joins import lookup
+from cellmeter.operators.joins import fits_broadcast, lookup
 from cellmeter.operators.messages import decode
 from cellmeter.operators.totals import in_windows, matched
 from cellmeter.operators.users import user_copies
 from cellmeter.schemas import HOUR_FOLDER, STORED_USAGE, USER
+from cellmeter.session import small_tasks
 
 
 def join_balance(usage: DataFrame, users: DataFrame) -> DataFrame:
@@ -30,7 +32,15 @@ def join_balance(usage: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def unknown_devices(usage: DataFrame, users: DataFrame) -> DataFrame:
-    """The usage of each id that no user has, which escapes every metric and quota. Null ids form one row."""
+    """The usage of each id that no user has, which escapes every metric and quota. Null ids form one row.
+
+    Known devices are dropped during the scan if their ids can be broadcast. Otherwise they are summed too, to keep
+    the join small. A task holds each of its pairs of device and antenna, so the result is saved by small tasks.
+    """
+    spark, known = usage.sparkSession, user_copies(users)
+    drop_early = fits_broadcast(users.select("id"))
+    if drop_early:
+        usage = usage.join(F.broadcast(known), "id", "left_anti")
     per_device = usage.groupBy("id").agg(
         F.count("*").alias("messages"),
         F.sum("bytes").alias("total_bytes"),
@@ -38,7 +48,9 @@ def unknown_devices(usage: DataFrame, users: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
     )
-    return per_device.join(user_copies(users), "id", "left_anti")
+    unknown = per_device if drop_early else per_device.join(known, "id", "left_anti")
+    with small_tasks(spark):
+        return Workspace.fresh(spark, "unknown-devices").save(unknown)
 
 
 def user_problems(users: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from cellmeter.functions.time import HOUR
-from cellmeter.queries import batch
+from cellmeter.queries import batch, reports
+from cellmeter.session import SMALL_TASK_BYTES, settings, small_tasks
 from tests.support import FEB_15, assert_rows, final_plan, usage_row, write_dataset
 
 
@@ -36,3 +37,24 @@ def test_a_repair_shuffles_messages_once_and_files_those_of_a_device_together(sp
     assert [steps_from_usage(plan) for plan in written_plans.values()] == [["Exchange", "Window"]]
     devices = [row.id for row in repaired.where("hour = 0").collect()]
     assert devices == sorted(devices) and len(repaired.inputFiles()) == 3
+
+
+@pytest.mark.parametrize(("threshold", "dropped_early"), [("1", True), ("-1", False)])
+def test_known_devices_are_dropped_before_any_sum_if_their_ids_fit(
+    spark, tmp_path, written_plans, threshold, dropped_early
+):
+    usage = [usage_row(FEB_15 + n, device, antenna=f"n{n % 2}") for device in ("a", "b", None) for n in range(3)]
+    data_dir = write_dataset(tmp_path, stored_usage=usage, user_metadata=[("a", None, None, 1), (None,) * 4] * 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        unknown = reports.unknown_device_usage(spark, data_dir)
+    assert_rows(unknown, *((device, 3, 30, 2, FEB_15, FEB_15 + 2) for device in ("b", None)))
+    [plan] = written_plans.values()
+    assert (plan.index("partial_sum") < plan.index("LeftAnti")) == dropped_early
+
+
+def test_small_tasks_only_ever_lower_a_size_and_put_it_back(spark):
+    files, shuffles = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with settings(spark, {files: "1g", shuffles: "1k"}):
+        with small_tasks(spark):
+            assert (spark.conf.get(files), spark.conf.get(shuffles)) == (str(SMALL_TASK_BYTES), "1024")
+        assert (spark.conf.get(files), spark.conf.get(shuffles)) == ("1g", "1k")
