@@ -7,6 +7,7 @@ Jobs that publish several metrics read, join and sum the usage once, into *share
 ``dimension`` (app, antenna_id or email), its value as ``name`` and, for e-mails, the ``quota``.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.labels import quota_verdict
 from cellmeter.functions.time import HOUR, MINUTE, window_start
-from cellmeter.operators.totals import in_windows, paired, windowed_bytes
+from cellmeter.operators.totals import in_windows, paired, paired_per_message, short_window_bytes, windowed_bytes
 from cellmeter.schemas import BIGINT, TEXT, TIMESTAMP, columns
 from cellmeter.stores import tables
 from cellmeter.stores.base import Store
@@ -58,8 +59,11 @@ class Metric:
     def from_shared(self, totals: DataFrame, among: Sequence["Metric"]) -> DataFrame:
         """The metric's rows from the shared totals of the metrics that it is ``among``."""
         own = self.own_totals(totals)
-        split_by_quota = any(other.checks_quota and other.dimension == self.dimension for other in among)
-        return self.added_up(own) if split_by_quota and not self.checks_quota else self.from_totals(own)
+        return self.added_up(own) if self.is_split_by_quota(among) else self.from_totals(own)
+
+    def is_split_by_quota(self, among: Sequence["Metric"]) -> bool:
+        """Whether the shared totals keep quotas apart for another metric, where this one adds them up."""
+        return not self.checks_quota and any(one.checks_quota and one.dimension == self.dimension for one in among)
 
 
 APP_5M = Metric(tables.APP_SUM, "app", 5 * MINUTE)
@@ -94,12 +98,14 @@ def shared_totals(usage: DataFrame, users: DataFrame, metrics: Sequence[Metric],
     if any(metric.seconds != lengths[metric.dimension] for metric in metrics):
         raise ValueError("metrics that are computed together need one window length per dimension")
     starts = [F.when(F.col("dimension") == name, window_start("timestamp", length)) for name, length in lengths.items()]
-    rows = paired(in_windows(usage, min(lengths.values())), users, [*keys_of(metrics), *per, "timestamp"])
-    return (
-        per_dimension(rows, metrics)
-        .groupBy(*SHARED_KEY, F.coalesce(*starts).alias("date"), *per)
-        .agg(F.sum("bytes").alias("total_bytes"))
-    )
+    shortest = min(lengths.values())
+    pair = paired_per_message if shortest < HOUR else paired
+    rows = pair(in_windows(usage, shortest), users, [*keys_of(metrics), *per, "timestamp"])
+    rows = per_dimension(rows, metrics).withColumn("date", F.coalesce(*starts))
+    if shortest < HOUR:
+        totals = short_window_bytes(rows, [*SHARED_KEY, *per], math.gcd(*lengths.values()))
+        return totals.select(*SHARED_KEY, "date", *per, "total_bytes")
+    return rows.groupBy(*SHARED_KEY, "date", *per).agg(F.sum("bytes").alias("total_bytes"))
 
 
 def read_metrics(store: Store, metrics: Sequence[Metric]) -> DataFrame:

@@ -14,6 +14,9 @@ from cellmeter.operators.messages import timed
 from cellmeter.operators.users import USER_DETAILS, user_copies, with_users
 from cellmeter.session import enable_overflow_checks
 
+# Each of these windows has one bit of a 64-bit number to say whether it has any rows.
+WINDOWS_PER_ROW = 30
+
 
 def in_windows(usage: DataFrame, seconds: int) -> DataFrame:
     """The timed usage rows, each with its ``timestamp`` moved to the start of its clock-aligned window."""
@@ -50,6 +53,13 @@ def paired(usage: DataFrame, users: DataFrame, keys: Sequence[str]) -> DataFrame
     return _times_copies(matched(usage, users, keys), keys)
 
 
+def paired_per_message(usage: DataFrame, users: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``paired``, for ``keys`` so fine that summing before the join would add a shuffle and save few rows."""
+    enable_overflow_checks(usage.sparkSession)
+    details = [key for key in keys if key in USER_DETAILS]
+    return _times_copies(with_users(usage, users, details).withColumn("messages", F.lit(1)), keys)
+
+
 def paired_per_device(usage: DataFrame, users: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Like ``paired``, but with exactly one row per id and ``columns``, so that devices can be counted."""
     return _times_copies(with_users(device_totals(usage, columns), users), ["id", *columns])
@@ -67,5 +77,24 @@ def windowed_bytes(usage: DataFrame, users: DataFrame, keys: Sequence[str], seco
     )
 
 
+def short_window_bytes(rows: DataFrame, keys: Sequence[str], seconds: int) -> DataFrame:
+    """``bytes`` summed into ``total_bytes`` per ``keys`` and ``date``, which is a multiple of ``seconds``.
+
+    Successive windows of a key travel as the columns of one row. So its texts are shuffled once for all of them, and
+    the results stand together, where files and later shuffles compress them well.
+    """
+    second, span, slots = F.unix_seconds("date"), seconds * WINDOWS_PER_ROW, range(WINDOWS_PER_ROW)
+    totals = F.array(*(F.sum(F.when(F.col("slot") == slot, F.col("bytes"))) for slot in slots))
+    date = F.timestamp_seconds(F.col("first") + F.col("slot") * seconds)
+    return (
+        rows.withColumns({"first": round_down(second, span), "slot": (F.pmod(second, span) / seconds).cast("int")})
+        .groupBy(*keys, "first")
+        .agg(totals.alias("totals"), F.bit_or(F.expr("shiftleft(1L, slot)")).alias("occupied"))
+        .select(*keys, "first", "occupied", F.posexplode("totals").alias("slot", "total_bytes"))
+        .where(F.bit_get("occupied", "slot") == 1)
+        .select(*keys, date.alias("date"), "total_bytes")
+    )
+
+
 def _times_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*keys, *((F.col(name) * F.col("copies")).alias(name) for name in ("bytes", "messages")))

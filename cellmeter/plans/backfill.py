@@ -17,6 +17,7 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,11 +25,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.folders import Folder, Workspace
-from cellmeter.functions.time import DAY, HOUR, LAST_SECOND_OF_9999, Instant, epoch_seconds, filed_before, round_down
+from cellmeter.functions.time import (
+    DAY,
+    HOUR,
+    LAST_SECOND_OF_9999,
+    Instant,
+    epoch_seconds,
+    filed_before,
+    hour_of,
+    round_down,
+)
 from cellmeter.metrics import HOURLY_METRICS, SHARED_TOTALS, Metric, shared_totals
 from cellmeter.plans.ledger import enter_totals, is_merged
 from cellmeter.schemas import BIGINT, HOUR_FOLDER, columns
-from cellmeter.session import side_by_side
+from cellmeter.session import side_by_side, small_tasks
 from cellmeter.stores.base import Store
 
 log = logging.getLogger(__name__)
@@ -63,12 +73,14 @@ def backfill(
     run = _Run(_open_run(Folder(store.spark, progress_root) / task), store, metrics, hours, covered)
 
     wanted = covered & (F.col("timestamp") >= hours.start) & (F.col("timestamp") < hours.stop)
-    for step in _steps(usage, ["year", "month", "day"], files_per_step):
-        run.add_sums(usage.where(wanted & step.holds), users, step.name)
-
-    summed = [list(map(int, step.folders)) for step in _steps(run.sums(), [_DAY_START], files_per_step)]
-    for days in summed:
-        run.publish(days)
+    # Sums over windows shorter than an hour are nearly as many as the messages.
+    with small_tasks(store.spark) if any(metric.seconds < HOUR for metric in metrics) else nullcontext():
+        for step in _steps(usage, ["year", "month", "day"], files_per_step):
+            run.add_sums(usage.where(wanted & step.holds), users, step.name)
+
+        summed = [list(map(int, step.folders)) for step in _steps(run.sums(), [_DAY_START], files_per_step)]
+        for days in summed:
+            run.publish(days)
     # What was published for days that no longer have any usage is replaced by nothing.
     run.publish(sorted(run.published_days().difference(*summed)))
     run.finish()
@@ -94,14 +106,16 @@ class _Run:
         self.covered = covered
         self._workspace = Workspace(folder)
         self._parts: list[Folder] = []
+        # Only a ledger needs to know which folder a sum came from.
+        self._per = HOUR_FOLDER.names if any(metric in HOURLY_METRICS for metric in metrics) else []
 
     def add_sums(self, usage: DataFrame, users: DataFrame, name: str) -> None:
-        step = self.folder / f"sums-{name}"
+        step = self.folder / f"sums-{_fingerprint([name, *self._per])}"
         attempts = step.entries()
         if not attempts or not attempts[-1].is_complete():
             log.info("summing usage into %s", step.path)
             attempts.append(step / f"{len(attempts) + 1:06}")
-            sums = shared_totals(usage, users, self.metrics, per=HOUR_FOLDER.names)
+            sums = shared_totals(usage, users, self.metrics, per=self._per)
             filed = sums.withColumn(_DAY_START, round_down(F.unix_seconds("date"), DAY))
             self._workspace.save(filed, f"{step.name}/{attempts[-1].name}", [_DAY_START])
         self._parts.append(attempts[-1])
@@ -124,7 +138,7 @@ class _Run:
                     enter_totals(self.store, [metric], totals, hours, replacing=self.covered & ~is_merged())
                 else:
                     self.store.prepare(metric.table)
-                    self.store.replace(metric.table, metric.added_up(metric.own_totals(totals)), hours)
+                    self.store.replace(metric.table, self._rows_of(metric, totals), hours)
                 marker.mark_complete()
                 log.info("replaced %d hours of %s", len(hours), self.store.name_of(metric.table))
 
@@ -142,6 +156,15 @@ class _Run:
         self.folder.mark_complete()
         self._workspace.discard_all_but(0)
 
+    def _rows_of(self, metric: Metric, totals: DataFrame) -> DataFrame:
+        """A metric's rows. If sums must be added up, a key's windows of one hour stay together, to compress well."""
+        own = metric.own_totals(totals)
+        if len(self._parts) == 1 and not self._per and not metric.is_split_by_quota(self.metrics):
+            return metric.from_totals(own)
+        by_hour = own.withColumn("hour", hour_of("date")).repartition(metric.dimension, "hour")
+        by_window = by_hour.groupBy(*metric.keys, "hour", "date")
+        return metric.from_totals(by_window.agg(F.sum("total_bytes").alias("total_bytes")))
+
 
 def _whole_hours(start: Instant | None, end: Instant | None) -> range:
     first = 0 if start is None else epoch_seconds(start, HOUR)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from cellmeter.functions.time import HOUR
 from cellmeter.queries import batch, reports
 from cellmeter.session import SMALL_TASK_BYTES, settings, small_tasks
-from tests.support import FEB_15, assert_rows, final_plan, usage_row, write_dataset
+from tests.support import FEB_15, NO_BROADCASTS, assert_rows, at, final_plan, usage_row, write_dataset
 
 
 @pytest.fixture
@@ -58,3 +58,16 @@ def test_small_tasks_only_ever_lower_a_size_and_put_it_back(spark):
         with small_tasks(spark):
             assert (spark.conf.get(files), spark.conf.get(shuffles)) == (str(SMALL_TASK_BYTES), "1024")
         assert (spark.conf.get(files), spark.conf.get(shuffles)) == ("1g", "1k")
+
+
+def test_a_rebuild_shuffles_the_minutes_of_a_key_as_one_row(spark, tmp_path, written_plans):
+    sizes = {0: 4, 29: None, 30: -3, 59: 0, 60: 9}
+    usage = [usage_row(FEB_15 + 60 * minute + 59, size=size) for minute, size in sizes.items()]
+    usage.append(usage_row(FEB_15, size=1, filed_at=FEB_15 + HOUR))
+    data_dir = write_dataset(tmp_path, stored_usage=usage, user_metadata=[("a", None, "x", 5), ("a", None, "x", 6)])
+    with settings(spark, NO_BROADCASTS):
+        totals = batch.speed_tables_rebuild(spark, data_dir).where("metric = 'email_sum'").select("date", "total_bytes")
+    expected = {0: 10, 29: None, 30: -6, 59: 0, 60: 18}
+    assert_rows(totals, *((at(FEB_15 + 60 * minute), total) for minute, total in expected.items()))
+    [plan] = [plan for path, plan in written_plans.items() if "/sums-" in path]
+    assert steps_from_usage(plan) == ["Exchange", "Expand", "HashAggregate", "Exchange", "HashAggregate", "Generate"]
