@@ -8,6 +8,7 @@ from cellmeter.functions.sums import sum_if, sum_or_zero
 from cellmeter.functions.time import DAY, HOUR, hour_folder, is_usable
 from cellmeter.operators.joins import fits_broadcast, lookup
 from cellmeter.operators.messages import decode
+from cellmeter.operators.repeats import merge_copies, with_copies
 from cellmeter.operators.totals import in_windows, matched
 from cellmeter.operators.users import user_copies
 from cellmeter.schemas import HOUR_FOLDER, STORED_USAGE, USER
@@ -89,8 +90,7 @@ def folder_problems(usage: DataFrame) -> DataFrame:
     is_timed = is_usable("timestamp").eqNullSafe(True)
     own_folder = F.struct(*(value.alias(name) for name, value in hour_folder("timestamp").items()))
     return (
-        usage.groupBy(*STORED_USAGE.names)
-        .agg(F.count("*").alias("copies"))
+        merge_copies(with_copies(usage.select(*STORED_USAGE.names)), STORED_USAGE.names)
         .groupBy(*HOUR_FOLDER.names)
         .agg(
             F.sum("copies").alias("stored_rows"),

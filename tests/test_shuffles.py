@@ -71,3 +71,11 @@ def test_a_rebuild_shuffles_the_minutes_of_a_key_as_one_row(spark, tmp_path, wri
     assert_rows(totals, *((at(FEB_15 + 60 * minute), total) for minute, total in expected.items()))
     [plan] = [plan for path, plan in written_plans.items() if "/sums-" in path]
     assert steps_from_usage(plan) == ["Exchange", "Expand", "HashAggregate", "Exchange", "HashAggregate", "Generate"]
+
+
+def test_the_folder_audit_keeps_no_hash_table_of_timed_messages(spark, tmp_path):
+    untimed = (None, *usage_row(FEB_15)[1:])
+    usage = [usage_row(FEB_15), usage_row(FEB_15, None), usage_row(FEB_15 - 1, filed_at=FEB_15), untimed] * 2
+    audit = reports.archive_partition_audit(spark, write_dataset(tmp_path, stored_usage=usage))
+    assert_rows(audit, (2021, 2, 15, 0, 8, 4, 2, 2))
+    assert steps_from_usage(final_plan(audit))[:2] == ["Exchange", "Window"]
