@@ -3,7 +3,7 @@
 Windows in this module run over totals per period, so their size follows the calendar and not the traffic.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions.sums import sum_or_zero
@@ -34,18 +34,55 @@ def subtotals(usage: DataFrame, users: DataFrame) -> DataFrame:
 
     The ``by_`` flags say which dimensions a row is grouped by, which tells a subtotal from a real null key.
     """
-    flags = {"usage_day": "by_day", "app": "by_app", "antenna_id": "by_antenna"}
+    daily = in_windows(usage, DAY)
+    per_antenna, overall = (_by_day_and_app(daily, users, fixed) for fixed in (["antenna_id"], []))
     return (
-        paired_per_device(in_windows(usage, DAY), users, ["timestamp", "app", "antenna_id"])
-        .withColumn("usage_day", utc_day("timestamp"))
-        .cube(*flags)
+        per_antenna.withColumn("by_antenna", F.lit(True))
+        .unionByName(overall.withColumn("by_antenna", F.lit(False)), allowMissingColumns=True)
+        .select(
+            "by_day", "by_app", "by_antenna", "usage_day", "app", "antenna_id", "messages", "devices", "total_bytes"
+        )
+    )
+
+
+def _by_day_and_app(daily: DataFrame, users: DataFrame, fixed: list[str]) -> DataFrame:
+    """The subtotals for every subset of day and app, within each value of the ``fixed`` columns.
+
+    One row of a device is marked in each subtotal and the marks are counted, so that no id is shuffled once per
+    subset. The marking takes one row per day and app of a device, however much it sends and wherever it goes.
+    """
+
+    def is_first(*dimensions: str) -> Column:
+        others = [name for name in ("timestamp", "app") if name not in dimensions]
+        return F.row_number().over(Window.partitionBy("id", *fixed, *dimensions).orderBy(*others)) == 1
+
+    def subset(by_day: bool, by_app: bool, counts: Column) -> Column:
+        return F.struct(
+            F.lit(by_day).alias("by_day"),
+            F.lit(by_app).alias("by_app"),
+            F.when(F.lit(by_day), utc_day("timestamp")).alias("usage_day"),
+            F.when(F.lit(by_app), F.col("app")).alias("app"),
+            counts.alias("counts"),
+        )
+
+    subsets = F.array(
+        subset(False, False, F.col("first")),
+        subset(True, False, F.col("first_of_day")),
+        subset(False, True, F.col("first_of_app")),
+        subset(True, True, F.lit(True)),
+    )
+    return (
+        paired_per_device(daily, users, ["timestamp", "app", *fixed])
+        .withColumn("first", is_first())
+        .withColumn("first_of_day", is_first("timestamp"))
+        .withColumn("first_of_app", is_first("app"))
+        .select(F.inline(subsets), *fixed, "messages", "bytes")
+        .groupBy("by_day", "by_app", "usage_day", "app", *fixed)
         .agg(
-            *((F.grouping(dimension) == 0).alias(flag) for dimension, flag in flags.items()),
             F.sum("messages").alias("messages"),
-            F.count_distinct("id").alias("devices"),
+            F.count_if("counts").alias("devices"),
             F.sum("bytes").alias("total_bytes"),
         )
-        .select(*flags.values(), *flags, "messages", "devices", "total_bytes")
     )
 
 

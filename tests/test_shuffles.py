@@ -79,3 +79,15 @@ def test_the_folder_audit_keeps_no_hash_table_of_timed_messages(spark, tmp_path)
     audit = reports.archive_partition_audit(spark, write_dataset(tmp_path, stored_usage=usage))
     assert_rows(audit, (2021, 2, 15, 0, 8, 4, 2, 2))
     assert steps_from_usage(final_plan(audit))[:2] == ["Exchange", "Window"]
+
+
+def test_subtotals_count_devices_without_shuffling_them_for_every_subset(spark, tmp_path):
+    places = [(FEB_15 + day * 24 * HOUR, app, antenna) for day in (0, 1) for app in ("chat", None) for antenna in "mn"]
+    usage = [usage_row(second, device, app=app, antenna=antenna) for second, app, antenna in places for device in "ab"]
+    users = [(device, None, None, None) for device in "aab"]
+    totals = reports.usage_subtotals(spark, write_dataset(tmp_path, stored_usage=usage, user_metadata=users))
+    expected = [(3 * cells, 2, 30 * cells) for cells, rows in {1: 8, 2: 12, 4: 6, 8: 1}.items() for _ in range(rows)]
+    assert_rows(totals.select("messages", "devices", "total_bytes"), *expected)
+    steps = steps_from_usage(final_plan(totals))
+    assert "Expand" not in steps and steps[-4:] == ["Generate", "HashAggregate", "Exchange", "HashAggregate"]
+    assert steps.count("Exchange") == 3
