@@ -60,11 +60,13 @@ def _runs_within_hours(events: DataFrame, key: str) -> DataFrame:
     )
 
 
-def with_previous(events: DataFrame, key: str, value: str, within: int) -> DataFrame:
+def with_previous(events: DataFrame, key: str, value: str, within: int, *, distinct: bool = False) -> DataFrame:
     """Add ``previous``: the value of the key's preceding event, or null if none lies ``within`` seconds before.
 
     Events are ordered by ``timestamp`` (epoch seconds) and then by value. Those near the end of an hour are also
     shown to the next hour, which is all that it needs to know about the past.
+
+    With ``distinct``, only one of the events with equal key, time and value is kept, at no further shuffle.
     """
     if within > HOUR:
         raise ValueError("events can look back one hour at most")
@@ -72,11 +74,13 @@ def with_previous(events: DataFrame, key: str, value: str, within: int) -> DataF
     reached_hour = round_down(F.col("timestamp") + within, HOUR)
     in_hour = Window.partitionBy(key, "_hour").orderBy("timestamp", value)
     is_close = F.col("timestamp") - F.lag("timestamp").over(in_hour) <= within
+    same_time, same_value = (F.lag(name).over(in_hour).eqNullSafe(F.col(name)) for name in ("timestamp", value))
+    repeats = same_time & same_value if distinct else F.lit(False)
     return (
         events.withColumn("_hour", F.explode(F.sequence(own_hour, reached_hour, F.lit(HOUR))))
-        .withColumn("previous", F.when(is_close, F.lag(value).over(in_hour)))
-        .where(F.col("_hour") == own_hour)
-        .drop("_hour")
+        .withColumns({"previous": F.when(is_close, F.lag(value).over(in_hour)), "_repeats": repeats})
+        .where((F.col("_hour") == own_hour) & ~F.col("_repeats"))
+        .drop("_hour", "_repeats")
     )
 
 

@@ -68,8 +68,8 @@ def moves(usage: DataFrame) -> DataFrame:
 
     The two differ for a handover. A device that stayed, or was not seen for a session gap, comes from ``target``.
     """
-    sightings = _located(usage).select("id", "timestamp", "antenna_id").distinct()
-    return with_previous(sightings, "id", "antenna_id", SESSION_GAP_SECONDS).select(
+    sightings = _located(usage).select("id", "timestamp", "antenna_id")
+    return with_previous(sightings, "id", "antenna_id", SESSION_GAP_SECONDS, distinct=True).select(
         "id", F.coalesce("previous", "antenna_id").alias("source"), F.col("antenna_id").alias("target")
     )
 

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrameWriter
 
 from cellmeter.functions.time import HOUR
 from cellmeter.queries import batch, reports
+from cellmeter.reports import mobility
 from cellmeter.session import SMALL_TASK_BYTES, settings, small_tasks
+from cellmeter.sources.dataset import Dataset
 from tests.support import FEB_15, NO_BROADCASTS, assert_rows, at, final_plan, usage_row, write_dataset
 
 
@@ -91,3 +93,21 @@ def test_subtotals_count_devices_without_shuffling_them_for_every_subset(spark,
     steps = steps_from_usage(final_plan(totals))
     assert "Expand" not in steps and steps[-4:] == ["Generate", "HashAggregate", "Exchange", "HashAggregate"]
     assert steps.count("Exchange") == 3
+
+
+def round_trip():
+    """A device that goes from one antenna to another and back as an hour ends, with every message stored twice."""
+    stops = [(HOUR - 1, "n1"), (HOUR - 1, "n2"), (HOUR, "n1")]
+    return [usage_row(FEB_15 + second, antenna=antenna) for second, antenna in stops] * 2
+
+
+def assert_sightings_are_shuffled_once(plans):
+    [plan] = [plan for plan in plans if "lag(antenna_id" in plan]
+    assert steps_from_usage(plan)[:3] == ["Generate", "Exchange", "Window"]
+
+
+def test_ranking_antennas_shuffles_the_sightings_once(spark, tmp_path, written_plans):
+    usage = Dataset(spark, write_dataset(tmp_path, stored_usage=round_trip())).usage
+    assert_rows(mobility.moves(usage), ("a", "n1", "n1"), ("a", "n1", "n2"), ("a", "n2", "n1"))
+    assert dict(mobility.antenna_centrality(usage, 1).collect()) == pytest.approx({"n1": 0.5, "n2": 0.5})
+    assert_sightings_are_shuffled_once(written_plans.values())
