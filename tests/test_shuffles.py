@@ -111,3 +111,12 @@ def test_ranking_antennas_shuffles_the_sightings_once(spark, tmp_path, written_p
     assert_rows(mobility.moves(usage), ("a", "n1", "n1"), ("a", "n1", "n2"), ("a", "n2", "n1"))
     assert dict(mobility.antenna_centrality(usage, 1).collect()) == pytest.approx({"n1": 0.5, "n2": 0.5})
     assert_sightings_are_shuffled_once(written_plans.values())
+
+
+def test_a_quota_is_crossed_by_whole_seconds_after_a_single_shuffle(spark, tmp_path):
+    sizes = [(0, 20), (0, -10), (1, None), (2, 6), (2, 6), (3, -20), (HOUR, 15)]
+    usage = [usage_row(FEB_15 + second, size=size) for second, size in sizes]
+    data_dir = write_dataset(tmp_path, stored_usage=usage, user_metadata=[("a", None, None, 15)])
+    crossings = reports.quota_crossing_time(spark, data_dir)
+    assert_rows(crossings, (None, 15, at(FEB_15), at(FEB_15 + 2), 22, -20))
+    assert steps_from_usage(final_plan(crossings)) == ["Exchange", "Window"]
