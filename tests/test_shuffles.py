@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from cellmeter.functions.time import HOUR
-from cellmeter.queries import batch, reports
+from cellmeter.queries import batch, models, reports
 from cellmeter.reports import mobility
 from cellmeter.session import SMALL_TASK_BYTES, settings, small_tasks
 from cellmeter.sources.dataset import Dataset
@@ -120,3 +120,9 @@ def test_a_quota_is_crossed_by_whole_seconds_after_a_single_shuffle(spark, tmp_p
     crossings = reports.quota_crossing_time(spark, data_dir)
     assert_rows(crossings, (None, 15, at(FEB_15), at(FEB_15 + 2), 22, -20))
     assert steps_from_usage(final_plan(crossings)) == ["Exchange", "Window"]
+
+
+def test_planning_areas_shuffles_the_sightings_once(spark, tmp_path, written_plans):
+    areas = models.antenna_tracking_areas(spark, write_dataset(tmp_path, stored_usage=round_trip()))
+    assert_rows(areas.selectExpr("antenna_id", "inner_handovers + border_handovers"), ("n1", 2), ("n2", 2))
+    assert_sightings_are_shuffled_once(written_plans.values())
