@@ -126,3 +126,9 @@ def test_planning_areas_shuffles_the_sightings_once(spark, tmp_path, written_pla
     areas = models.antenna_tracking_areas(spark, write_dataset(tmp_path, stored_usage=round_trip()))
     assert_rows(areas.selectExpr("antenna_id", "inner_handovers + border_handovers"), ("n1", 2), ("n2", 2))
     assert_sightings_are_shuffled_once(written_plans.values())
+
+
+def test_counting_handovers_shuffles_the_sightings_once(spark, tmp_path):
+    handovers = reports.antenna_handovers(spark, write_dataset(tmp_path, stored_usage=round_trip()))
+    assert_rows(handovers, ("n1", "n2", 1, 1), ("n2", "n1", 1, 1))
+    assert_sightings_are_shuffled_once([final_plan(handovers)])
