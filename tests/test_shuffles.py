@@ -132,3 +132,11 @@ def test_counting_handovers_shuffles_the_sightings_once(spark, tmp_path):
     handovers = reports.antenna_handovers(spark, write_dataset(tmp_path, stored_usage=round_trip()))
     assert_rows(handovers, ("n1", "n2", 1, 1), ("n2", "n1", 1, 1))
     assert_sightings_are_shuffled_once([final_plan(handovers)])
+
+
+def test_clustering_outages_shuffles_the_sightings_once(spark, tmp_path, written_plans):
+    errors = [(2021, 2, 15, 0, at(FEB_15), antenna, "status", -1) for antenna in ("n1", "n2", "n3")]
+    data_dir = write_dataset(tmp_path, stored_usage=round_trip(), antenna_reports=errors)
+    clusters = reports.outage_clusters(spark, data_dir).drop("date")
+    assert_rows(clusters, ("n1", "n1", 2), ("n2", "n1", 2), ("n3", "n3", 1))
+    assert_sightings_are_shuffled_once(written_plans.values())
