@@ -4,7 +4,7 @@ A text is cut into *strips* of 16 terms, and a *passage* is two successive strip
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.folders import Workspace
-from cellmeter.llm.arrays import offsets_of, owners, ranges
+from cellmeter.llm.arrays import offsets_of, owners, ranges, run_starts
 from cellmeter.llm.corpus import whole_text
 from cellmeter.llm.shared_files import mapped_array, save_array
 from cellmeter.llm.svd import right_singular_vectors
 from cellmeter.llm.tasks import per_task, short_lived_shuffles
+from cellmeter.llm.vector_sums import BAND, PIECE, Holders, in_bands, in_blocks, rounded, summed
 from cellmeter.llm.words import Words
 
 STRIP = 16
@@ -28,7 +29,11 @@ MIN_PASSAGES_PER_TASK = 20_000
 MAX_PASSAGES_PER_TASK = 2_000_000
 _VECTORS_AT_A_TIME = 512
 _STRIPS_PER_ROW = 128
-_FREQUENT = 64
+_STRIP_ROWS = pa.schema(
+    {"strips": pa.binary(), "begins": pa.binary(), "passages": pa.int64(), "holding": pa.list_(pa.int64())}
+)
+# A batch with scales further apart, or with several weights, is summed unrounded, so that no passage is drowned.
+_MAX_SCALE_RATIO = 128
 
 
 @dataclass(frozen=True)
@@ -50,6 +55,20 @@ class Passages:
         firsts, texts = ranges(offsets[:-1], passages), owners(passages)
         return cls(strips, firsts, texts, STRIP * (firsts - offsets[texts]))
 
+    def where(self, kept: np.ndarray) -> "Passages":
+        return Passages(self.strips, self.firsts[kept], self.texts[kept], self.starts[kept])
+
+    def sums(self, term_vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each passage's sum of term vectors, in blocks that fit a processor's cache, each with its first number."""
+        for at in range(0, len(self.firsts), _VECTORS_AT_A_TIME):
+            firsts = self.firsts[at : at + _VECTORS_AT_A_TIME]
+            # The next passage adds one strip if it overlaps this one, and otherwise two.
+            places = offsets_of(np.minimum(np.diff(firsts), 2))
+            used = np.empty(places[-1] + 2, np.intp)
+            used[places], used[places + 1] = firsts, firsts + 1
+            sums = summed(term_vectors, in_blocks(self.strips.take(used, axis=0), term_vectors[0].nbytes))
+            yield at, (sums[:-1] + sums[1:]).take(places, axis=0)
+
 
 @dataclass(frozen=True)
 class LatentSpace:
@@ -72,13 +91,6 @@ class LatentSpace:
         """The vector of one sequence of terms."""
         return self.term_vectors[term_columns(hashes, len(self.idf))].sum(axis=0)
 
-    def passage_vectors(self, passages: Passages) -> Iterator[tuple[int, np.ndarray]]:
-        """The vectors of all passages, in blocks that fit a processor's cache, each with its first number."""
-        for at in range(0, len(passages.firsts), _VECTORS_AT_A_TIME):
-            firsts = passages.firsts[at : at + _VECTORS_AT_A_TIME]
-            sums = _summed(self.term_vectors, passages.strips[firsts[0] : firsts[-1] + 2])
-            yield at, (sums[:-1] + sums[1:]).take(firsts - firsts[0], axis=0)
-
 
 def term_columns(hashes: np.ndarray, width: int) -> np.ndarray:
     return ((hashes >> 32) * (width - 1) >> 32).astype(np.int32) + 1
@@ -93,125 +105,130 @@ def fit(docs: DataFrame, focus: DataFrame, width: int, rank: int, max_passages:
     For a quick trial, ``max_passages`` narrows the decomposition to documents with about so many passages in all.
     """
     spark = docs.sparkSession
-    idf, strips = _inverse_frequencies(docs, width)
-    if max_passages is not None:
-        docs = docs.where(F.pmod(F.xxhash64("text"), F.lit(max(strips, 1))) < max_passages)
     workspace = Workspace.fresh(spark, "passages")
-    corpus, sought = workspace.save(_tf_idf(docs, idf)), workspace.save(_tf_idf(focus, idf))
+    corpus, sought = workspace.save(_strips(docs, width)), workspace.save(_strips(focus, width))
+    idf, strips = _inverse_frequencies(corpus, width)
+    if max_passages is not None:
+        trial = docs.where(F.pmod(F.xxhash64("text"), F.lit(max(strips, 1))) < max_passages)
+        corpus = workspace.save(_strips(trial, width))
+    corpus, sought = (side.where(F.col("passages") > 0).drop("holding") for side in (corpus, sought))
     heights = [side.agg(F.sum("passages")).first()[0] or 0 for side in (corpus, sought)]
     weight = math.sqrt(max(1.0, heights[0] / max(heights[1], 1)))
     matrix = corpus.withColumn("weight", F.lit(1.0)).union(sought.withColumn("weight", F.lit(weight)))
     tasks = max(spark.sparkContext.defaultParallelism, sum(heights) // MAX_PASSAGES_PER_TASK + 1)
     matrix = matrix.coalesce(min(tasks, sum(heights) // MIN_PASSAGES_PER_TASK + 1))
     space = LatentSpace(idf, (workspace.folder / "term-vectors").uri)
+    multiply, project = partial(_passage_product, idf), partial(_passage_projections, idf)
     with short_lived_shuffles(spark):
-        directions = right_singular_vectors(matrix, width, rank, multiply=partial(_passage_product, idf))
+        directions = right_singular_vectors(matrix, width, rank, multiply=multiply, project=project)
     save_array(space.path, directions * idf[:, None])
     workspace.discard_all_but(0)
     return space
 
 
-def _inverse_frequencies(docs: DataFrame, width: int) -> tuple[np.ndarray, int]:
-    """The logarithm of the inverse share of strips that hold each term column, and the number of strips."""
-    parts = per_task(docs.select(whole_text()), partial(_strip_counts, width), "column long, strips long")
-    columns, strips = parts.groupBy("column").sum("strips").toArrow().columns
-    holding = np.bincount(columns.to_numpy(), strips.to_numpy(), width)
-    idf = np.log((holding[0] + 2) / (holding + 1))
-    idf[0] = 0
-    return idf.astype(np.float32), int(holding[0])
-
-
-def _strip_counts(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many strips hold each column. The padding column stands for all strips."""
-    totals, strips = np.zeros(width, np.int64), 0
-    for batch in batches:
-        terms = Words.terms_of(batch[0])
-        ordered = np.sort(Passages.of(terms.hashes(), terms.counts, width).strips)
-        ordered[:, 1:] *= ordered[:, 1:] != ordered[:, :-1]
-        totals += np.bincount(ordered.ravel(), minlength=width)
-        strips += len(ordered)
-    totals[0] = strips
-    yield pa.record_batch({"column": np.flatnonzero(totals), "strips": totals[totals > 0]})
-
-
-def _tf_idf(docs: DataFrame, idf: np.ndarray) -> DataFrame:
-    """The unit-length TF-IDF rows of all passages, in a form that stores each term once.
+def _strips(docs: DataFrame, width: int) -> DataFrame:
+    """All passages in a form that stores each term once, and the counts for their inverse frequencies.
 
-    A row holds successive ``strips`` and their ``scales``: the inverse length of the passage that begins at a strip,
-    or 0 if none does.
+    A row holds successive ``strips``, and says of each whether a passage ``begins`` there. Every task adds one row
+    without passages, with the number of its strips ``holding`` each column. The padding column stands for all strips.
     """
-    schema = "strips binary, scales binary, passages long"
-    return per_task(docs.select(whole_text()), partial(_scaled_strips, idf), schema)
+    schema = "strips binary, begins binary, passages long, holding array<long>"
+    return per_task(docs.select(whole_text()), partial(_counted_strips, width), schema)
 
 
-def _scaled_strips(idf: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted_strips(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    holding, height = np.zeros(width, np.int64), 0
     for batch in batches:
         terms = Words.terms_of(batch[0])
-        passages = Passages.of(terms.hashes(), terms.counts, len(idf))
-        strips, scales = passages.strips.astype(_column_type(idf)), np.zeros(len(passages.strips), np.float32)
-        scales[passages.firsts] = 1 / _tf_idf_lengths(passages, idf)
+        passages = Passages.of(terms.hashes(), terms.counts, width)
+        ordered = np.sort(passages.strips)
+        strips, begins = ordered.astype(_column_type(width)), np.zeros(len(ordered), bool)
+        begins[passages.firsts] = True
+        ordered[:, 1:] *= ordered[:, 1:] != ordered[:, :-1]
+        holding += np.bincount(ordered.ravel(), minlength=width)
+        height += len(strips)
         rows = []
         for at in range(0, len(strips) - 1, _STRIPS_PER_ROW):
             # A row ends with the first strip of the next one, which completes its last passage.
             own = slice(at, at + _STRIPS_PER_ROW + 1)
-            begun = np.append(scales[own][:-1], np.float32(0))
-            rows.append({"strips": strips[own].tobytes(), "scales": begun.tobytes(), "passages": (begun > 0).sum()})
+            begun = begins[own][:-1].tobytes() + b"\0"
+            rows.append({"strips": strips[own].tobytes(), "begins": begun, "passages": begun.count(1)})
         if rows:
-            yield pa.RecordBatch.from_pylist(rows)
+            yield pa.RecordBatch.from_pylist(rows, _STRIP_ROWS)
+    if height:
+        holding[0] = height
+        yield pa.RecordBatch.from_pylist([{"passages": 0, "holding": holding}], _STRIP_ROWS)
 
 
-def _column_type(idf: np.ndarray) -> np.dtype:
-    return np.min_scalar_type(len(idf) - 1)
+def _column_type(width: int) -> np.dtype:
+    return np.min_scalar_type(width - 1)
 
 
-def _tf_idf_lengths(passages: Passages, idf: np.ndarray) -> np.ndarray:
-    """The occurrences of a term count 1, 3, 5 and so on, which adds up to the square of their number."""
-    columns = np.sort(np.hstack([passages.strips[passages.firsts], passages.strips[passages.firsts + 1]])).T.copy()
-    odd, repeats = np.ones(columns.shape, np.uint8), columns[1:] == columns[:-1]
-    for place in range(1, PASSAGE):
-        odd[place] += (odd[place - 1] + 1) * repeats[place - 1]
-    return np.sqrt(((idf**2).take(columns) * odd).sum(axis=0))
+def _inverse_frequencies(rows: DataFrame, width: int) -> tuple[np.ndarray, int]:
+    """The logarithm of the inverse share of strips that hold each term column, and the number of strips."""
+    parts = rows.select(F.posexplode("holding").alias("column", "strips")).where(F.col("strips") > 0)
+    columns, strips = parts.groupBy("column").sum("strips").toArrow().columns
+    holding = np.bincount(columns.to_numpy(), strips.to_numpy(), width)
+    idf = np.log((holding[0] + 2) / (holding + 1))
+    idf[0] = 0
+    return idf.astype(np.float32), int(holding[0])
+
+
+def _tf_idf(batch: pa.RecordBatch, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The strips of some rows and their scales, which give the passage that begins there the length ``weight``."""
+    strips = np.frombuffer(b"".join(batch["strips"].to_pylist()), _column_type(len(idf))).reshape(-1, STRIP)
+    begins = batch["begins"].to_pylist()
+    weights = np.repeat(batch["weight"].to_numpy(), list(map(len, begins)))
+    firsts, scales = np.flatnonzero(np.frombuffer(b"".join(begins), bool)), np.zeros(len(strips), np.float32)
+    scales[firsts] = weights[firsts] / _tf_idf_lengths(strips, idf)[firsts]
+    return strips, scales
+
+
+def _tf_idf_lengths(strips: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The length of each strip joined with the next. A term's occurrences count 1, 3, 5 and so on: a square in all."""
+    squares = idf**2
+    once = squares.take(strips) @ np.ones(STRIP, np.float32)
+    columns = np.sort(np.hstack([strips[:-1], strips[1:]], dtype=np.int32)).ravel()
+    repeated = columns[1:] == columns[:-1]
+    repeated[PASSAGE - 1 :: PASSAGE] = False
+    repeats = np.flatnonzero(repeated)
+    runs = run_starts(repeats - np.arange(len(repeats)))
+    places, further = repeats[runs], np.diff(runs, append=len(repeats))
+    more = np.bincount(places // PASSAGE, squares.take(columns[places]) * further * (further + 1), len(strips) - 1)
+    return np.sqrt(once[:-1] + once[1:] + more)
 
 
 def _passage_product(idf: np.ndarray, batches: Iterator[pa.RecordBatch], basis: np.ndarray) -> np.ndarray:
-    """``A.T @ A @ basis`` for rows of ``_tf_idf``, each multiplied by its ``weight``."""
-    term_vectors, total = basis * idf[:, None], np.zeros_like(basis)
+    """``A.T @ A @ basis``, to about three digits, for the TF-IDF rows of the passages."""
+    bands, steps = zip(*(rounded(band * idf[:, None], STRIP, axis=0) for band in in_bands(basis)), strict=True)
+    totals = [np.zeros(band.shape, np.float32) for band in bands]
+    for batch in batches:
+        strips, scales = _tf_idf(batch, idf)
+        terms, holders = in_blocks(strips), Holders.of(strips, len(idf))
+        squares = np.repeat(scales[:-1, None] ** 2, BAND, axis=1)
+        alike = len(batch["weight"].unique()) == 1 and scales.max() <= _MAX_SCALE_RATIO * scales[scales > 0].min()
+        for band, total in zip(bands, totals, strict=True):
+            by_strip = summed(band, terms).astype(np.float32)
+            passages = by_strip[:-1] + by_strip[1:]
+            passages *= squares[:, : band.shape[1]]
+            by_strip[0], by_strip[-1] = passages[0], passages[-1]
+            np.add(passages[:-1], passages[1:], out=by_strip[1:-1])
+            vectors, step = rounded(by_strip, PIECE) if alike else (by_strip, np.float32(1))
+            holders.add(vectors, step, total)
+    product = np.hstack(totals)
+    product *= np.concatenate(steps)
+    product *= idf[:, None]
+    return product
+
+
+def _passage_projections(idf: np.ndarray, batches: Iterator[pa.RecordBatch], basis: np.ndarray) -> Iterator[np.ndarray]:
+    """``A @ basis`` in blocks of rows, for the same matrix and as precisely."""
+    term_vectors, steps = rounded(basis * idf[:, None], STRIP, axis=0)
     for batch in batches:
-        strips = np.frombuffer(b"".join(batch["strips"].to_pylist()), _column_type(idf)).reshape(-1, STRIP)
-        weighted = zip(batch["scales"].to_pylist(), batch["weight"].to_pylist(), strict=True)
-        squares = np.concatenate([np.frombuffer(scales, np.float32) * weight for scales, weight in weighted]) ** 2
-        by_strip = np.zeros((len(strips), basis.shape[1]), np.float32)
+        strips, scales = _tf_idf(batch, idf)
         for at in range(0, len(strips) - 1, _VECTORS_AT_A_TIME):
-            stop = min(at + _VECTORS_AT_A_TIME, len(strips) - 1)
-            sums = _summed(term_vectors, strips[at : stop + 1])
-            passages = (sums[:-1] + sums[1:]) * squares[at:stop, None]
-            by_strip[at:stop] += passages
-            by_strip[at + 1 : stop + 1] += passages
-        _add_to_terms(total, strips, by_strip)
-    total *= idf[:, None]
-    return total
-
-
-def _add_to_terms(total: np.ndarray, strips: np.ndarray, vectors: np.ndarray) -> None:
-    """Add each strip's vector to the rows of its term columns. Columns that are equally rare are summed together."""
-    holders = np.argsort(strips.ravel(), kind="stable") // STRIP
-    counts = np.bincount(strips.ravel())
-    starts = offsets_of(counts)
-    counts[0] = 0
-    for column in np.flatnonzero(counts >= _FREQUENT):
-        own = holders[starts[column] : starts[column + 1]]
-        for at in range(0, len(own), _VECTORS_AT_A_TIME):
-            total[column] += vectors.take(own[at : at + _VECTORS_AT_A_TIME], axis=0).sum(axis=0)
-    for count in range(1, _FREQUENT):
-        alike = np.flatnonzero(counts == count)
-        for at in range(0, len(alike), _VECTORS_AT_A_TIME):
-            columns = alike[at : at + _VECTORS_AT_A_TIME]
-            total[columns] += _summed(vectors, holders[starts[columns, None] + np.arange(count)])
-
-
-def _summed(vectors: np.ndarray, picks: np.ndarray) -> np.ndarray:
-    """For each row of ``picks``, the sum of the vectors that it names."""
-    sums = vectors.take(picks[:, 0], axis=0)
-    for numbers in picks.T[1:]:
-        sums += vectors.take(numbers, axis=0)
-    return sums
+            terms = in_blocks(strips[at : at + _VECTORS_AT_A_TIME + 1], term_vectors[0].nbytes)
+            sums = summed(term_vectors, terms) * steps
+            passages = sums[:-1] + sums[1:]
+            passages *= scales[at : at + len(passages), None]
+            yield passages

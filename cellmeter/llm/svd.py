@@ -23,6 +23,8 @@ _ROWS_AT_A_TIME = 64
 
 # Given batches that hold the rows ``A``, and a basis, it returns ``A.T @ A @ basis``.
 type Product = Callable[[Iterator[pa.RecordBatch], np.ndarray], np.ndarray]
+# Given the same, it yields ``A @ basis`` in blocks of rows.
+type Projection = Callable[[Iterator[pa.RecordBatch], np.ndarray], Iterator[np.ndarray]]
 
 
 def right_singular_vectors(
@@ -33,19 +35,25 @@ def right_singular_vectors(
     iterations: int = 2,
     seed: int = 0,
     multiply: Product | None = None,
+    project: Projection | None = None,
 ) -> np.ndarray:
     """The ``rank`` leading right singular vectors as columns, by subspace iteration from a random start.
 
     It takes ``iterations + 1`` passes over the rows. Directions beyond the matrix's own rank are left as zeros.
-    A matrix that is stored in another form than ``columns`` and ``values`` brings its own way to ``multiply``.
+    A matrix that is stored in another form than ``columns`` and ``values`` brings its own way to ``multiply``. If it
+    also brings one to ``project``, the last pass needs no product with the transposed matrix.
     """
     if multiply is None:
         rows, multiply = rows.select("columns", "values"), _sparse_product
     basis = np.random.default_rng(seed).standard_normal((width, rank + oversampling), np.float32)
     for _ in range(iterations):
-        basis = _gram_product(rows, basis, multiply)
+        basis = _gram_product(rows, basis, multiply, width)
         _orthonormalise(basis)
-    squares, directions = np.linalg.eigh(basis.T @ _gram_product(rows, basis, multiply))
+    if project is None:
+        within_basis = basis.T @ _gram_product(rows, basis, multiply, width)
+    else:
+        within_basis = _gram_product(rows, basis, partial(_projected_product, project), basis.shape[1])
+    squares, directions = np.linalg.eigh(within_basis)
     return basis @ directions[:, np.argsort(-squares)[:rank]]
 
 
@@ -58,13 +66,13 @@ def _orthonormalise(vectors: np.ndarray) -> None:
         block[:] = block @ (directions * spanned / np.sqrt(np.where(spanned, squares, 1)))
 
 
-def _gram_product(rows: DataFrame, basis: np.ndarray, multiply: Product) -> np.ndarray:
-    """``A.T @ A @ basis``. Every task sums over its own rows, and blocks of these sums are added up after a shuffle."""
+def _gram_product(rows: DataFrame, basis: np.ndarray, multiply: Product, height: int) -> np.ndarray:
+    """A product of ``height`` rows. Every task sums over its own rows, and a shuffle adds up blocks of these sums."""
     with scratch_folder(rows.sparkSession, "svd") as folder:
         save_array(f"{folder}/basis", basis)
         parts = per_task(rows, partial(_own_product, folder, multiply), "block long, total binary")
         summed = parts.groupBy("block").applyInArrow(_adder(folder), "block long").collect()
-        product = np.zeros_like(basis)
+        product = np.zeros((height, basis.shape[1]), np.float32)
         for (block,) in summed:
             np.array_split(product, _BLOCKS)[block].ravel()[:] = mapped_array(f"{folder}/{block}")
     return product
@@ -77,6 +85,14 @@ def _own_product(folder: str, multiply: Product, batches: Iterator[pa.RecordBatc
         yield pa.record_batch({"block": range(_BLOCKS), "total": blocks})
 
 
+def _projected_product(project: Projection, batches: Iterator[pa.RecordBatch], basis: np.ndarray) -> np.ndarray:
+    """``basis.T @ A.T @ A @ basis``."""
+    total = np.zeros((basis.shape[1], basis.shape[1]))
+    for block in project(batches, basis):
+        total += block.T @ block
+    return total.astype(np.float32)
+
+
 def _sparse_product(batches: Iterator[pa.RecordBatch], basis: np.ndarray) -> np.ndarray:
     total = np.zeros_like(basis)
     for batch in batches:

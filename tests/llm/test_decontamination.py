@@ -2,13 +2,15 @@
 
 import random
 from functools import cache
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cellmeter.llm import decontamination, latent_space
-from cellmeter.llm.decontamination import Search, WeightedTerms, verify
+from cellmeter.llm.decontamination import Ceilings, Search, WeightedTerms, verify
 from cellmeter.llm.svd import right_singular_vectors
 from cellmeter.llm.words import Words
 from tests.llm.corpora import ODD_ROWS, assert_extra_columns_survive, corpus, prose, tuples
@@ -148,3 +150,43 @@ def test_dropping_learns_from_every_passage_of_a_large_corpus(spark, monkeypatch
     kept = decontamination.drop_contaminated(docs, benchmark_of(spark, [(1, item, None)]), Search(**SMALL))
     assert decomposed == [len(texts) + 1]
     assert tuples(kept.selectExpr("min(doc_id)", "count(*)")) == [(1, 60_000)]
+
+
+def test_fitting_reads_each_text_once_and_counts_all_its_strips(spark):
+    texts, reads = [*(prose(at, 20 * at) for at in range(30)), "echo " * 99], spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs = corpus(spark, list(enumerate(texts))).select(F.udf(counted, "string")("text").alias("text"))
+    space = latent_space.fit(docs, benchmark_of(spark, [(1, prose("item"), None)]), 500, 4)
+    assert reads.value == len(texts)
+    strips = passages_of(texts, 500).strips
+    holding = np.array([(strips == column).any(axis=1).sum() for column in range(1, 500)])
+    assert space.idf[1:] == pytest.approx(np.log((len(strips) + 2) / (holding + 1)))
+
+
+def passages_of(texts, width):
+    terms = Words.terms_of(pa.array(texts))
+    return latent_space.Passages.of(terms.hashes(), terms.counts, width)
+
+
+def test_a_passage_of_one_ubiquitous_word_drowns_no_other(spark):
+    rare = [prose(f"rare {at}", 25) for at in range(6)]
+    docs = spark.createDataFrame(pa.table({"text": ["note"] * 9000 + rare})).coalesce(1)
+    space = latent_space.fit(docs, benchmark_of(spark, [(1, prose("item", 20), None)]), 1 << 10, 12)
+    directions = space.term_vectors[1:] / space.idf[1:, None]
+    assert np.linalg.norm(unit_rows(rare, space)[:, 1:] @ directions, axis=1).min() > 0.95
+
+
+@pytest.mark.parametrize("items", [1, 17, 300])
+def test_ceilings_lie_above_every_projection(items):
+    chance = np.random.default_rng(0)
+    space = SimpleNamespace(term_vectors=chance.standard_normal((500, 24), np.float32))
+    probes = chance.standard_normal((items, 24), np.float32) * 9
+    passages = passages_of([prose(0, 9000), "", "one", "echo " * 99], 500)
+    by_strip = space.term_vectors[passages.strips].sum(axis=1)
+    shares = (by_strip[passages.firsts] + by_strip[passages.firsts + 1]) @ probes.T / (probes**2).sum(axis=1)
+    room = Ceilings.of(space, probes).above(passages) - shares.max(axis=1)
+    assert room.min() >= 0 and (items > 128 or room.max() < 0.01)
