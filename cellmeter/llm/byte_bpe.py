@@ -75,15 +75,16 @@ class ByteBpe:
         """The ids of bytes given as Latin-1 text. A piece that is itself a token is never split."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        untried: list[list[str]] = [[] for _ in piece]
+        # Each position keeps only its longest untried match, since the others are prefixes of that one.
+        untried, shorter = [""] * len(piece), self._shorter
         for last, token in self._automaton.iter(piece):
-            untried[last + 1 - len(token)].append(token)
+            untried[last + 1 - len(token)] = token
         tokens, position, compatible = [""], 0, self._remembered_pair
         while position < len(piece):
-            if not untried[position]:
+            if not (longest := untried[position]):
                 position -= len(tokens.pop())
                 continue
-            longest = untried[position].pop()
+            untried[position] = shorter[longest]
             if compatible(tokens[-1], longest):
                 tokens.append(longest)
                 position += len(longest)
@@ -140,6 +141,14 @@ class ByteBpe:
         automaton.make_automaton()
         return automaton
 
+    @cached_property
+    def _shorter(self) -> dict[str, str]:
+        """The longest other token with which each token begins, or empty for a single byte."""
+        return {
+            token: next((token[:-cut] for cut in range(1, len(token)) if token[:-cut] in self.ranks), "")
+            for token in self.ranks
+        }
+
     @cached_property
     def _tokens(self) -> pa.BinaryArray:
         """The bytes of each id. Unused ids and one more at the end are null."""

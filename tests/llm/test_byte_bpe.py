@@ -1,6 +1,7 @@
 """The backtracking encoder gives the ids of the tiktoken library."""
 
 import time
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -75,6 +76,19 @@ def test_time_grows_in_line_with_the_length_of_one_piece(vocabulary, unit):
     assert seconds(40_000) < 100 * seconds(2_000)
 
 
+@pytest.mark.parametrize("unit", ["a", "-", "ab"])
+def test_a_long_piece_takes_no_object_for_each_byte(vocabulary, expected_ids, unit):
+    piece = unit * 40_000
+    assert vocabulary.encode_piece(piece) == expected_ids(piece)
+    tracemalloc.start()
+    try:
+        vocabulary.encode_piece(piece)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * len(piece)
+
+
 def test_ids_outside_the_vocabulary_decode_to_null(vocabulary):
     sequences = pa.array([None, [], [-1], [0, None], [len(vocabulary.ranks)], [0]], pa.list_(pa.int32()))
     assert vocabulary.decode(sequences).to_pylist() == [b"", b"", None, None, None, b"!"]
