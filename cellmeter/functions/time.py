batch_hour_after_misfiled_rows: let scans skip unwanted rows

Symptom: A backfill and three hourly runs read 58.2 million rows from a flat usage export of 6.5 million.
Evidence: Parquet could not use the folder conditions, built with concat_ws and arrays, so each hourly run read the whole export twice; each of the four backfilled tables also read the sums of all dimensions.
Fix: Give the scans filters that they can apply: compare the folder columns one by one, and file a backfill's sums by dimension.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1379 -> 1408 s, shuffle 2.96 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 3.15 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5248 -> 4522 s, shuffle 42.29 -> 42.30 GB, spill 0.00 -> 0.00 GB, read 35.85 -> 19.15 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1585 -> 1268 s, shuffle 2.87 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 3.07 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -1,6 +1,8 @@
 """UTC calendar arithmetic on epoch seconds. No result here depends on the session's time zone."""
 
 from datetime import UTC, datetime, timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -80,16 +82,25 @@ def folder_of(instant: Instant) -> dict[str, int]:
 
 
 def filed_under(*instants: Instant) -> Column:
-    """Whether a row's folder columns name the hour of one of the instants; never null."""
-    folders = ["/".join(map(str, folder_of(instant).values())) for instant in instants]
-    return F.concat_ws("/", *folder_of(EPOCH)).isin(folders)
+    """Whether a row's folder columns name the hour of one of the instants; never null.
+
+    Each column is also compared on its own, since only such conditions let Parquet skip row groups.
+    """
+    levels, folders = list(folder_of(EPOCH)), [folder_of(instant) for instant in instants]
+    possible = [F.col(level).isin(sorted({folder[level] for folder in folders})) for level in levels]
+    paths = ["/".join(map(str, folder.values())) for folder in folders]
+    return reduce(and_, possible) & F.concat_ws("/", *levels).isin(paths)
 
 
 def filed_before(instant: Instant) -> Column:
-    """Whether a row's folder comes before that of an instant. One with a null column never does."""
-    limit = folder_of(instant)
-    earlier = F.array(*limit) < F.lit(list(limit.values()))
-    return F.forall(F.array(*limit), F.isnotnull) & earlier
+    """Whether a row's folder comes before that of an instant. One with a null column never does.
+
+    The columns are compared one by one, so that Parquet can skip row groups and Spark can compile the condition.
+    """
+    limit, earlier = folder_of(instant), F.lit(False)
+    for level, value in reversed(limit.items()):
+        earlier = (F.col(level) < value) | ((F.col(level) == value) & earlier)
+    return reduce(and_, map(F.isnotnull, limit)) & earlier
 
 
 def delivery_at(*starts: Instant) -> Column:

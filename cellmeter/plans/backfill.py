@@ -117,7 +117,8 @@ class _Run:
             attempts.append(step / f"{len(attempts) + 1:06}")
             sums = shared_totals(usage, users, self.metrics, per=self._per)
             filed = sums.withColumn(_DAY_START, round_down(F.unix_seconds("date"), DAY))
-            self._workspace.save(filed, f"{step.name}/{attempts[-1].name}", [_DAY_START])
+            # A folder for each dimension spares a metric reading the sums of the others.
+            self._workspace.save(filed, f"{step.name}/{attempts[-1].name}", [_DAY_START, "dimension"])
         self._parts.append(attempts[-1])
 
     def sums(self) -> DataFrame:
