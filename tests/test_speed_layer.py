@@ -5,10 +5,11 @@ from pyspark.errors import StreamingQueryException
 
 from cellmeter.folders import Workspace
 from cellmeter.functions.time import DAY, HOUR
-from cellmeter.metrics import ANTENNA_1M, EMAIL_1M, SPEED_METRICS, read_metrics
+from cellmeter.metrics import ANTENNA_1M, APP_5M, EMAIL_1M, SPEED_METRICS, read_metrics
 from cellmeter.operators.joins import BROADCAST_LIMIT_SETTING
 from cellmeter.plans.both_layers import archive_and_publish
 from cellmeter.plans.provisioning import import_users
+from cellmeter.schemas import USER
 from cellmeter.session import settings
 from cellmeter.sources.archive import read_archive, read_hour
 from cellmeter.stores.jdbc import JdbcStore
@@ -18,7 +19,7 @@ from cellmeter.streaming.clock_guard import set_aside_table
 from cellmeter.streaming.pairing import PairedTopic
 from cellmeter.streaming.runner import Streams
 from cellmeter.streaming.speed_layer import start_archive, start_metrics, start_speed_layer
-from tests.support import FEB_16, NO_BROADCASTS, assert_rows, at, crash_after, message, usage_row
+from tests.support import FEB_16, NO_BROADCASTS, Producer, assert_rows, at, crash_after, frame, message, usage_row
 
 START = FEB_16
 
@@ -47,6 +48,36 @@ def test_a_restart_keeps_open_windows_and_drops_what_is_too_late(producer, run_a
     assert_rows(run_antenna_totals(), (at(START), 1), (at(START + 60), 18))
 
 
+def test_windows_of_both_lengths_come_from_one_pass_over_the_topic(spark, producer, users, tmp_path):
+    store = ParquetStore(spark, str(tmp_path / "tables"))
+    producer.send(message(START), message(START + 1))
+    with Streams(spark, str(tmp_path / "run")) as streams:
+        start_metrics(streams, PairedTopic(producer.topic, users), store, SPEED_METRICS)
+    assert sum(progress.numInputRows for query in streams.queries for progress in query.recentProgress) == 2
+
+
+@pytest.mark.parametrize("first_queries", [[[APP_5M, ANTENNA_1M]], [[APP_5M], [ANTENNA_1M]]])
+@pytest.mark.side_by_side
+def test_windows_of_both_lengths_close_on_time_and_resume_as_they_began(spark, tmp_path_factory, first_queries):
+    work = tmp_path_factory.mktemp("lengths")
+    store, producer = ParquetStore(spark, str(work / "tables")), Producer(spark, work / "topic")
+    paired = PairedTopic(producer.topic, frame(spark, USER, [("a", None, None, None), (None,) * 4] * 2))
+
+    def deliver(queries, sizes):
+        counted = [message(START + second, size=size, antenna=None, app="") for second, size in sizes.items()]
+        producer.send(*counted, message(START + DAY, None), message(None), message(-1), received=START)
+        with Streams(spark, str(work / "run")) as streams:
+            for metrics in queries:
+                start_metrics(streams, paired, store, metrics)
+
+    deliver(first_queries, {-1: None, 0: 1, 359: 2})
+    assert_rows(store.read(APP_5M.table), ("", at(START - 300), None))
+    deliver([[APP_5M, ANTENNA_1M]], {-1: 4, 59: 8, 299: 16, 360: 32})
+    assert_rows(store.read(APP_5M.table), ("", at(START - 300), None), ("", at(START), 50))
+    minutes = {-60: None, 0: 2, 240: 32}
+    assert_rows(store.read(ANTENNA_1M.table), *((None, at(START + start), total) for start, total in minutes.items()))
+
+
 def test_replaying_the_topic_without_a_checkpoint_repeats_no_window(producer, run_antenna_totals):
     producer.send(message(START, size=1, antenna=None), message(START + 120, size=2))
     run_antenna_totals()
