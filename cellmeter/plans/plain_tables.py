@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellmeter.functions.time import HOUR, Instant, epoch_seconds
 from cellmeter.metrics import ANTENNA_1H, APP_1H, EMAIL_1H, Metric, shared_totals
 from cellmeter.session import cached, side_by_side
-from cellmeter.stores.base import Store
+from cellmeter.stores.base import Store, hours_of
 
 PLAIN_METRICS = (APP_1H, ANTENNA_1H, EMAIL_1H)
 
@@ -28,8 +28,9 @@ def append_missing_totals(
     if start is not None:
         usage = usage.where(F.col("timestamp") >= epoch_seconds(start, HOUR))
     with cached(shared_totals(usage, users, metrics)) as totals:
+        hours = hours_of(totals)
 
         def append(metric: Metric) -> None:
-            store.append_new(metric.table, metric.from_shared(totals, metrics))
+            store.append_new(metric.table, metric.from_shared(totals, metrics), hours)
 
         side_by_side(store.spark, append, metrics)

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,12 +94,15 @@ class Store(ABC):
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the content of a snapshot table in one step. They may derive from the table."""
 
-    def appender(self, table: Table) -> Callable[[DataFrame], None]:
+    def appender(self, table: Table, hours: Hours | None = None) -> Callable[[DataFrame], None]:
         """A function that appends rows, leaving out those whose key the table holds at this moment.
 
         Only the stored rows of the same seconds are read for that, or of the same minutes or hours if those are many.
         Rows later than all stored ones need no check, so a stream stops reading its table once it has moved past
         what was published before it began.
+
+        A caller may name all the ``hours`` in which the rows lie. Those are then read whole, and the rows need not be
+        cached and searched for their times.
         """
         self.prepare(table)
         latest = self.latest_second(table)
@@ -107,8 +111,8 @@ class Store(ABC):
             if latest is None:
                 self.append(table, rows)
                 return
-            with cached(rows):
-                present = self._at_times_of(table, rows.where(F.unix_seconds(table.time) <= latest))
+            with cached(rows) if hours is None else nullcontext():
+                present = self._at_times_of(table, rows, hours, latest)
                 self.append(table, without_keys_of(rows, present, table.key))
 
         return append_unless_present
@@ -117,11 +121,14 @@ class Store(ABC):
         """An ``appender`` for many small batches that come in time order."""
         return self.appender(table)
 
-    def append_new(self, table: Table, rows: DataFrame) -> None:
-        """Append the rows whose key the table lacks, which makes repeating the call harmless."""
-        self.appender(table)(rows)
+    def append_new(self, table: Table, rows: DataFrame, hours: Hours | None = None) -> None:
+        """Append the rows whose key the table lacks, which makes repeating the call harmless; see ``appender``."""
+        self.appender(table, hours)(rows)
 
-    def _at_times_of(self, table: Table, rows: DataFrame) -> DataFrame:
+    def _at_times_of(self, table: Table, rows: DataFrame, hours: Hours | None, latest: int) -> DataFrame:
+        if hours is not None:
+            return self.read(table, [hour for hour in hours if hour <= latest])
+        rows = rows.where(F.unix_seconds(table.time) <= latest)
         for length in PERIOD_LENGTHS:
             starts = rows.select(round_down(F.unix_seconds(table.time), length)).distinct().take(MAX_LISTED_PERIODS + 1)
             if len(starts) <= MAX_LISTED_PERIODS:

@@ -9,9 +9,11 @@ from cellmeter import schemas
 from cellmeter.functions.time import HOUR, filed_before, filed_under
 from cellmeter.plans.backfill import backfill
 from cellmeter.plans.ledger import Ledger
+from cellmeter.plans.plain_tables import append_missing_totals
 from cellmeter.sources.archive import read_archive, read_hours
 from cellmeter.stores.parquet import ParquetStore
-from tests.support import FEB_15, FEB_16, arrow_table, assert_rows, at, usage_frame, usage_row
+from cellmeter.stores.tables import APP_1H_SUM, EMAIL_1H_SUM
+from tests.support import FEB_15, FEB_16, arrow_table, assert_rows, at, frame, usage_frame, usage_row
 
 TWO = FEB_15 + 14 * HOUR
 
@@ -65,3 +67,28 @@ def test_each_table_of_a_backfill_reads_only_the_sums_of_its_own_dimension(spark
     usage = usage_frame(spark, usage_row(TWO), usage_row(TWO, antenna=None), usage_row(TWO, "b", antenna=""))
     backfill(usage, users, ParquetStore(spark, str(tmp_path / "tables")), str(tmp_path / "progress"))
     assert scanned == {"app_1h_sum": 1, "antenna_1h_sum": 3, "email_1h_sum": 2, "userQuotes_1h": 2}
+
+
+def test_plain_totals_are_cached_once_and_checked_against_just_their_hours(spark, users, tmp_path, monkeypatch):
+    store = ParquetStore(spark, str(tmp_path))
+    append_missing_totals(usage_frame(spark, usage_row(TWO - HOUR), usage_row(TWO)), users, store)
+    persist, read, caches, periods = type(users).persist, store.read, [], []
+    monkeypatch.setattr(type(users), "persist", lambda rows: caches.append(rows) or persist(rows))
+    monkeypatch.setattr(store, "read", lambda table, *period: periods.append(period) or read(table, *period))
+    append_missing_totals(usage_frame(spark, usage_row(TWO), usage_row(TWO + HOUR)), users, store)
+    assert len(caches) == 1
+    assert periods == [([TWO],)] * 3
+
+
+def test_plain_tables_get_missing_null_and_empty_keys_even_in_hours_that_they_hold(spark, tmp_path):
+    store = ParquetStore(spark, str(tmp_path))
+    theirs = [(None, at(TWO), 500), ("chat", at(TWO + 1800), 7), ("", at(TWO + HOUR), None)]
+    store.append_new(APP_1H_SUM, frame(spark, APP_1H_SUM.schema, theirs))
+    users = frame(spark, schemas.USER, [("a", None, None, None), (None, None, "e", 1)] * 2)
+    usage = [usage_row(hour, app=app) for hour in (TWO, TWO + HOUR) for app in (None, "")]
+    usage += [usage_row(TWO, size=None), usage_row(TWO, None), (None,) * 9]
+    added = [("", at(TWO), 20), ("chat", at(TWO), None), (None, at(TWO + HOUR), 20)]
+    for rows in ([], usage, usage):
+        append_missing_totals(usage_frame(spark, *rows), users, store)
+    assert_rows(store.read(APP_1H_SUM), *theirs, *added)
+    assert_rows(store.read(EMAIL_1H_SUM), (None, at(TWO), 40), (None, at(TWO + HOUR), 40))
